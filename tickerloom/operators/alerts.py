@@ -16,7 +16,7 @@ from tickerloom.operators.quotes import QUOTE_ID, TIME_ORDER, over_prices, resol
 from tickerloom.operators.ranking import newest
 from tickerloom.operators.sentiment import leading_titles, score_fetches, with_sentiment
 from tickerloom.operators.series import Series, WholeSeries, as_of, per_series
-from tickerloom.operators.skew import HotKeys, lookup
+from tickerloom.operators.skew import HotKeys, fan_out
 from tickerloom.operators.watchlists import watchlist_tickers
 
 MOVE_COLUMNS = (*QUOTE_ID, "old_price", "new_price", "move_pct")
@@ -109,7 +109,7 @@ def monitors(watchlists: DataFrame, defaults: DataFrame) -> DataFrame:
 
 def monitor_alerts(poll_moves: DataFrame, monitored: DataFrame) -> DataFrame:
     """Each move between polls, once for every row of ``monitors`` whose threshold it reaches."""
-    alerts = reaching(lookup(monitored, poll_moves), F.col("alert_threshold"))
+    alerts = reaching(fan_out(poll_moves, monitored), F.col("alert_threshold"))
     return alerts.select("report_id", *MOVE_COLUMNS)
 
 
@@ -117,7 +117,7 @@ def replayed_poll_moves(quotes: DataFrame) -> DataFrame:
     """The moves that the live monitor saw in stored quotes, which leaves out late arrivals."""
 
     def poll_moves(rows: DataFrame, series: Series) -> DataFrame:
-        timely = without_late(series.gathered(rows).distinct(), series)
+        timely = without_late(series.distinct(rows), series)
         return moves(hourly_polls(timely), POLL_SERIES)
 
     return per_series(resolve(quotes).drop("change_pct"), ["seq"], poll_moves)

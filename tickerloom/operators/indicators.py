@@ -5,8 +5,9 @@ functions after them apply these steps to a table of bars.
 """
 
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.indicators import (
@@ -23,17 +24,12 @@ from tickerloom.functions.signals import intraday_return, rsi_zone
 from tickerloom.operators.ranking import last_bars
 from tickerloom.operators.series import WholeSeries, over_bars
 from tickerloom.operators.smoothing import ExponentialMean, with_exponential_means
+from tickerloom.operators.trailing import total, trail_of, with_trail
 from tickerloom.schemas import BANDS, BAR_KEY, INDICATORS
 
 CLOSES = (*BAR_KEY, "close_price")
 
 
-def moving(aggregate: Column, series: WholeSeries, length: int) -> Column:
-    """An aggregate over the last ``length`` rows; null until there are that many."""
-    is_full = F.row_number().over(series.window) >= length
-    return F.when(is_full, aggregate.over(series.trailing(length)))
-
-
 def with_changes(rows: DataFrame, series: WholeSeries) -> DataFrame:
     """Add ``close_change`` and its parts ``gain`` and ``loss``, which are 0 on the first row."""
     changed = rows.withColumn(
@@ -49,30 +45,39 @@ def with_changes(rows: DataFrame, series: WholeSeries) -> DataFrame:
 def with_rsi(
     rows: DataFrame, series: WholeSeries, settings: IndicatorSettings = STANDARD
 ) -> DataFrame:
-    """Add the changes, their simple means, ``rsi`` and ``rsi_zone``."""
-    means = {
-        "avg_gain": moving(F.avg("gain"), series, settings.rsi_length),
-        "avg_loss": moving(F.avg("loss"), series, settings.rsi_length),
-    }
+    """Add ``avg_gain`` and ``avg_loss``, which are simple means, ``rsi`` and ``rsi_zone``."""
+    length = settings.rsi_length
+    *closes, oldest = trail_of("close_price", length)
+    # A series' first row has no close before it, and counts as unchanged.
+    steps = list(pairwise([*closes, f"nanvl({oldest}, {closes[-1]})"]))
+    twice_gained = total([f"abs({new} - {old}) + ({new} - {old})" for new, old in steps])
+    twice_lost = total([f"abs({new} - {old}) - ({new} - {old})" for new, old in steps])
     return (
-        with_changes(rows, series)
-        .withColumns(means)
+        with_trail(rows, series, "close_price", length)
+        .selectExpr(
+            *rows.columns,
+            f"nanvl({twice_gained} / {2 * length}, NULL) AS avg_gain",
+            f"nanvl({twice_lost} / {2 * length}, NULL) AS avg_loss",
+        )
         .withColumn("rsi", relative_strength(F.col("avg_gain"), F.col("avg_loss")))
         .withColumn("rsi_zone", rsi_zone(F.col("rsi")))
     )
 
 
 def with_moments(rows: DataFrame, series: WholeSeries, column: str, length: int) -> DataFrame:
-    """Add the column's ``moving_mean`` and its sample deviation ``moving_std``."""
-    moments = rows.withColumns(
-        {
-            "moving_mean": moving(F.avg(column), series, length),
-            "moving_std": moving(F.stddev_samp(column), series, length),
-        }
+    """Add the column's ``moving_mean`` and its sample deviation ``moving_std``.
+
+    Sums are taken around the current value, which keeps them small and makes a flat stretch exact.
+    """
+    values = trail_of(column, length - 1)
+    offsets = [f"({value} - {values[0]})" for value in values]
+    plain, squared = total(offsets), total([f"{offset} * {offset}" for offset in offsets])
+    variance = f"try_divide({squared} - pow({plain}, 2) / {length}, {length - 1})"
+    return with_trail(rows, series, column, length - 1).selectExpr(
+        *rows.columns,
+        f"nanvl({values[0]} + {plain} / {length}, NULL) AS moving_mean",
+        f"nanvl(sqrt({variance}), NULL) AS moving_std",
     )
-    # Summing equal values can miss them by a last digit, which would put them outside flat bands.
-    exact_if_flat = F.expr(f"IF(moving_std = 0, double(`{column}`), moving_mean)")
-    return moments.withColumn("moving_mean", exact_if_flat)
 
 
 def with_bands(
@@ -87,6 +92,15 @@ def with_bands(
     )
 
 
+def with_rsi_and_bands(
+    rows: DataFrame, series: WholeSeries, settings: IndicatorSettings = STANDARD
+) -> DataFrame:
+    """Add RSI and the bands, from one set of earlier closes."""
+    trailed = with_trail(rows, series, "close_price", settings.window_reach)
+    both = with_bands(with_rsi(trailed, series, settings), series, settings)
+    return both.drop(*trail_of("close_price", settings.window_reach))
+
+
 def with_macd(
     rows: DataFrame, series: WholeSeries, settings: IndicatorSettings = STANDARD
 ) -> DataFrame:
@@ -104,9 +118,8 @@ def with_indicators(
     rows: DataFrame, series: WholeSeries, settings: IndicatorSettings = STANDARD
 ) -> DataFrame:
     """Add RSI, the bands and MACD."""
-    for step in (with_rsi, with_bands, with_macd):
-        rows = step(rows, series, settings)
-    return rows
+    windowed = with_rsi_and_bands(rows, series, settings).drop("avg_gain", "avg_loss", "rsi_zone")
+    return with_macd(windowed, series, settings)
 
 
 def with_newest_indicators(rows: DataFrame, settings: IndicatorSettings = STANDARD) -> DataFrame:

@@ -70,7 +70,7 @@ def over_prices(
     """Run ``compute`` over each ticker's distinct priced quotes, in order of time."""
 
     def on_distinct(rows: DataFrame, series: Series) -> DataFrame:
-        return compute(series.gathered(rows).distinct(), series)
+        return compute(series.distinct(rows), series)
 
     priced = resolve(quotes.where(quoted_price().isNotNull())).drop("change_pct")
     return per_series(priced, TIME_ORDER, on_distinct, hot=hot or HotKeys.of(quotes))

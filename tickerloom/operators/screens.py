@@ -10,7 +10,14 @@ from tickerloom.functions.numbers import percent_change
 from tickerloom.functions.signals import band_side, macd_side
 from tickerloom.functions.text import exchange_code
 from tickerloom.functions.times import day_of
-from tickerloom.operators.indicators import CLOSES, with_bands, with_macd, with_rsi
+from tickerloom.operators.indicators import (
+    CLOSES,
+    with_bands,
+    with_changes,
+    with_macd,
+    with_rsi,
+    with_rsi_and_bands,
+)
 from tickerloom.operators.series import Series, WholeSeries, over_bars, per_series
 from tickerloom.schemas import BAR_KEY
 from tickerloom.workspace import checkpointed
@@ -113,7 +120,7 @@ def rsi_zone_forward_returns(
         )
 
     cases = over_bars(bars.select(*CLOSES), with_later_close, settings.rsi_length, horizon).where(
-        "rsi_zone IS NOT NULL AND close_price > 0 AND later_close IS NOT NULL"
+        "rsi IS NOT NULL AND close_price > 0 AND later_close IS NOT NULL"
     )
     return_pct = percent_change(F.col("close_price"), F.col("later_close")).alias("return_pct")
     returns = cases.groupBy(F.year("ts").alias("bar_year"), "rsi_zone", return_pct).count()
@@ -125,7 +132,8 @@ def market_breadth(bars: DataFrame, settings: IndicatorSettings = STANDARD) -> D
     """Per exchange and day: how many tickers rose, fell, were at an RSI extreme or left a band."""
 
     def signals(rows: DataFrame, series: WholeSeries) -> DataFrame:
-        return with_bands(with_rsi(with_day_end(rows, series), series, settings), series, settings)
+        changes = with_changes(with_day_end(rows, series), series)
+        return with_rsi_and_bands(changes, series, settings)
 
     day_ends = over_bars(bars.select(*CLOSES), signals, settings.window_reach, after=1)
     return (

@@ -6,8 +6,11 @@ consecutive segments and hands every segment what it needs from the ones before.
 rows, so an operator is written once against their common methods.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,7 +19,10 @@ from pyspark.sql import functions as F
 from tickerloom.operators.skew import HotKeys
 from tickerloom.workspace import checkpointed
 
-_SAMPLES_PER_SEGMENT = 32
+MAX_SEGMENTS = 200_000
+
+_SAMPLES_PER_SEGMENT = 4
+_SEGMENTS_PER_BLOCK = 16
 _BLOCK_TO_OVERLAP = 4
 
 
@@ -46,6 +52,11 @@ class WholeSeries:
         """Place the rows so that an aggregation and the windows after it share one shuffle."""
         return rows.repartition(*self.keys)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop copies of a row. They sort next to it, so no hash table is needed."""
+        repeats = (F.lag(name).over(self.window).eqNullSafe(F.col(name)) for name in self.order)
+        return rows.withColumn("_copy", reduce(and_, repeats)).where("NOT _copy").drop("_copy")
+
     def settled(self, rows: DataFrame) -> DataFrame:
         """Mark rows that are too costly to compute once for each pass over them."""
         return rows
@@ -88,8 +99,8 @@ class WholeSeries:
 class SplitSeries:
     """The series of hot keys, worked on in segments. Methods mean what they do in ``WholeSeries``.
 
-    The number of segments follows the number of shuffle partitions, about eight for each, and not
-    the size of the data. That bounds every table that is broadcast here.
+    Segments grow with the data so that there are at most about ``MAX_SEGMENTS``. That bounds every
+    table that is broadcast here.
     """
 
     is_split = True
@@ -97,11 +108,16 @@ class SplitSeries:
     def __init__(self, rows: DataFrame, key: str, order: tuple[str, ...], hot: HotKeys):
         self._key, self._order, self._hot = key, order, hot
         self._segments = WholeSeries((key, "_segment"), order)
+        self._line = WholeSeries((key,), ("_segment",))
         self._cuts, self._most_cuts = self._choose_cuts(rows)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Copies cannot be cut apart, so they are merged before they are shuffled."""
+        return rows.distinct()
+
     def settled(self, rows: DataFrame) -> DataFrame:
         return checkpointed(rows)
 
@@ -132,17 +148,27 @@ class SplitSeries:
     def sliding(
         self, rows: DataFrame, compute: "WindowStep", before: int, after: int = 0
     ) -> DataFrame:
-        """Cut the series into equal blocks, and lend each block the rows around its edges."""
+        """Join the segments into even blocks, and lend each block the segments at its edges."""
+        rows, keys = self._segmented(rows), list(self._segments.keys)
+        sizes = self._line.with_totals(rows.groupBy(*keys).count(), longest=F.max("count"))
         size = max(self._hot.part_rows, _BLOCK_TO_OVERLAP * (before + after))
-        needed_by = f"sequence((_place - {after}) div {size}, (_place + {before}) div {size})"
-        blocks = self.numbered(rows, "_place").withColumn("_block", F.explode(F.expr(needed_by)))
+        first_reader = f"start - {after} - longest" if after else "start"
+        last_reader = f"start + count - 1 + {before}" if before else "start"
+        routes = self._line.with_earlier_sum(sizes, "start", F.col("count")).selectExpr(
+            *keys,
+            f"start div {size} AS _home",
+            f"explode(sequence(({first_reader}) div {size}, ({last_reader}) div {size})) AS _block",
+        )
+        blocks = rows.join(F.broadcast(routes), keys).drop("_segment")
         computed = compute(blocks, WholeSeries((self._key, "_block"), self._order))
-        return computed.where(f"_block = _place div {size}").drop("_place", "_block")
+        return computed.where("_block = _home").drop("_block", "_home")
 
     def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Per key, the sorted places at which segments start, from a hash sample of the places."""
-        stride = min(_SAMPLES_PER_SEGMENT, self._hot.part_rows)
-        is_sampled = F.pmod(F.xxhash64(*self._order), self._hot.part_rows // stride) == 0
+        hot_rows = sum(self._hot.counts.values())
+        size = math.ceil(max(self._hot.part_rows / _SEGMENTS_PER_BLOCK, hot_rows / MAX_SEGMENTS))
+        stride = min(_SAMPLES_PER_SEGMENT, size)
+        is_sampled = F.pmod(F.xxhash64(*self._order), size // stride) == 0
         places = F.sort_array(F.collect_set(F.struct(*self._order)))
         spaced = F.filter(places, lambda _, index: (index + 1) % stride == 0)
         cuts = rows.where(is_sampled).groupBy(self._key).agg(spaced.alias("_cuts"))
@@ -152,13 +178,12 @@ class SplitSeries:
 
     def _segmented(self, rows: DataFrame) -> DataFrame:
         """Add ``_segment``, the number of cuts up to the row, by an unrolled binary search."""
-        place, segment = F.struct(*self._order), F.col("_segment")
         rows = rows.join(F.broadcast(self._cuts), self._key, "left")
-        rows = rows.withColumn("_segment", F.lit(0))
+        rows = rows.withColumns({"_place": F.struct(*self._order), "_segment": F.lit(0)})
         for bit in reversed(range(self._most_cuts.bit_length())):
-            is_passed = F.get("_cuts", segment + (2**bit - 1)) <= place
-            rows = rows.withColumn("_segment", segment + F.when(is_passed, 2**bit).otherwise(0))
-        return rows.drop("_cuts")
+            step = f"IF(get(_cuts, _segment + {2**bit - 1}) <= _place, {2**bit}, 0)"
+            rows = rows.withColumn("_segment", F.expr(f"_segment + {step}"))
+        return rows.drop("_cuts", "_place")
 
     def _with_carry(
         self, rows: DataFrame, fold: Callable[[Column | str], Column], value: Column
@@ -166,8 +191,7 @@ class SplitSeries:
         """Add ``_segment`` and ``_carry``, the fold of ``value`` over all earlier segments."""
         rows = self._segmented(rows)
         folded = rows.groupBy(*self._segments.keys).agg(fold(value).alias("_carry"))
-        earlier = WholeSeries((self._key,), ("_segment",)).earlier
-        carries = folded.withColumn("_carry", fold("_carry").over(earlier))
+        carries = folded.withColumn("_carry", fold("_carry").over(self._line.earlier))
         return rows.join(F.broadcast(carries), list(self._segments.keys), "left")
 
     @staticmethod

@@ -13,7 +13,9 @@ HOT_KEY_ROWS_SETTING = "spark.tickerloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 32_768
 MAX_BROADCAST_TICKERS = 100_000
 
-_PARTS_PER_LIMIT = 4
+_PARTS_PER_LIMIT = 8
+_EVENTS_PER_TICKER = 64
+_SALTED_KEY = ["ticker", "_salt"]
 
 
 @dataclass(frozen=True)
@@ -28,21 +30,22 @@ class HotKeys:
     part_rows: int = DEFAULT_HOT_KEY_ROWS
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str = "ticker") -> "HotKeys":
+    def of(cls, rows: DataFrame, key: str = "ticker", weight: int = 1) -> "HotKeys":
         """Count the rows per key, which reads one column and shuffles only partial counts.
 
         A key is hot if it has more rows than half an average shuffle partition and than the
         setting ``spark.tickerloom.hotKeyRows``. So there are at most two hot keys per shuffle
         partition however large the table is, and anything with a row per hot key can be broadcast.
+        ``weight`` lowers the setting for rows that will each turn into about that many.
         """
         conf = rows.sparkSession.conf
-        floor = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        most = 2 * int(conf.get("spark.sql.shuffle.partitions"))
+        floor = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))) // weight
+        most = 2 * _shuffle_partitions(rows)
         large = rows.groupBy(key).count().where(f"count > {floor} AND {key} IS NOT NULL")
         largest = large.orderBy(F.desc("count")).limit(most).collect()
         if not largest:
             return cls()
-        limit = max(floor, rows.count() // most)
+        limit = max(1, floor, rows.count() // most)
         counts = {value: count for value, count in largest if count > limit}
         return cls(counts, math.ceil(limit / _PARTS_PER_LIMIT))
 
@@ -56,31 +59,53 @@ NO_HOT_KEYS = HotKeys()
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    how: str = "inner",
-    *,
-    key: str = "ticker",
-    hot: HotKeys | None = None,
+    rows: DataFrame, table: DataFrame, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a table that has few rows per key (inner, left or left_semi).
+    """Join ``rows`` to a table that has one row per ticker (inner, left or left_semi)."""
+    hot = hot or HotKeys.of(rows)
+    if not hot.counts:
+        return rows.join(table, "ticker", how)
+    spread, repeated = _salted(rows, table, hot)
+    return spread.join(repeated, _SALTED_KEY, how).drop("_salt")
+
+
+def fan_out(events: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Each event once for every subscriber of its ticker.
 
-    The rows of a hot key are salted by their content, which a retried task reproduces, and the
-    table's rows for that key are repeated once per salt. Other keys join as usual.
+    Here the output is what grows hot. Both sides are spread over all partitions, since either may
+    be small enough for Spark to broadcast, which would leave the other in a single task.
     """
-    hot = hot or HotKeys.of(rows, key)
+    hot = HotKeys.of(subscribers, weight=_EVENTS_PER_TICKER)
     if not hot.counts:
-        return rows.join(table, key, how)
+        return subscribers.join(events, "ticker")
+    partitions = _shuffle_partitions(events)
+    spread, repeated = (
+        side.repartition(partitions, *_SALTED_KEY) for side in _salted(subscribers, events, hot)
+    )
+    return spread.join(repeated, _SALTED_KEY).drop("_salt")
+
+
+def _salted(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """Give each of a hot ticker's rows one salt, and each of its table rows every salt.
+
+    Salts come from a row's content, so a retried task draws the same ones.
+    """
     parts = [math.ceil(count / hot.part_rows) for count in hot.counts.values()]
-    salts = rows.sparkSession.createDataFrame(pa.table({key: list(hot.counts), "_salts": parts}))
+    salts = rows.sparkSession.createDataFrame(pa.table({"ticker": [*hot.counts], "_salts": parts}))
     count = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(salts), key, "left").withColumn("_salt", salt).drop("_salts")
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(F.broadcast(salts), "ticker", "left")
+        return counted.withColumn("_salt", salt).drop("_salts")
+
+    return (
+        with_salt(rows, F.pmod(F.xxhash64(*rows.columns), count)),
+        with_salt(table, F.explode(F.sequence(F.lit(0), count - 1))),
+    )
+
 
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), count))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 class TickerScope:

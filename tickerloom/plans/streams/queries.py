@@ -16,7 +16,7 @@ def price_monitor_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of the hourly monitor for every watchlist that asks for them; mail is queued."""
     monitor = PriceMonitor(Inputs(spark, data_dir), scratch_folder(spark, "price-monitor"))
     monitor.catch_up()
-    monitor.close_hours()
+    monitor.finish()
     return monitor.result()
 
 

@@ -1,12 +1,13 @@
 """The input tables of a data folder, each read under its declared schema."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.schemas import BAR_FEED, INPUT_TABLES, UNREADABLE_RECORD
 from tickerloom.sources import folders
+from tickerloom.sources.tables import Table
 
 
 def _table(name: str) -> property:
@@ -22,8 +23,8 @@ class Inputs:
 
     spark: SparkSession
     folder: str
+    stored_history: Table | None = None
 
-    history = _table("bar_history")
     feed = _table("bar_feed")
     quotes = _table("quote_ticks")
     news = _table("news_feed")
@@ -34,6 +35,15 @@ class Inputs:
     rated_headlines = _table("rated_headlines")
     lexicon = _table("sentiment_lexicon")
 
+    @property
+    def history(self) -> DataFrame:
+        """The bars as they are now: those of ``stored_history``, or else ``bar_history``."""
+        return self.stored_history.read() if self.stored_history else self.read("bar_history")
+
+    def with_history(self, table: Table) -> "Inputs":
+        """The same inputs, with the bars of a table that loads keep up to date."""
+        return replace(self, stored_history=table)
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"

@@ -94,8 +94,8 @@ class PriceMonitor(StreamJob):
             lambda: self.state.advance(batch_id, polls.where("is_open")),
         )
 
-    def close_hours(self) -> None:
-        """Judge the open polls too. Call it when no more quotes will come for their hours."""
+    def finish(self) -> None:
+        """Judge the open polls too, as no more quotes will come for their hours."""
         self._raise_alerts(self.state.before())
 
     def result(self) -> DataFrame:

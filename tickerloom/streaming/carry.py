@@ -59,7 +59,7 @@ def over_new_quotes(
 
     def on_timely(rows: DataFrame, series: Series) -> DataFrame:
         carried = state.select("ticker", F.struct(*state.columns[1:]).alias("carried"))
-        unseen = series.attach(series.gathered(rows).distinct(), carried).where(
+        unseen = series.attach(series.distinct(rows), carried).where(
             "carried IS NULL OR (seq > carried.seq AND quote_ts >= carried.quote_ts)"
         )
         return compute(without_late(unseen, series), series)

@@ -34,6 +34,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
+    def finish(self) -> None:
+        """Publish whatever is still waiting for more input. Call it when the feed has ended."""
+
     def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start the stream: for good at an interval such as "1 hour", or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}

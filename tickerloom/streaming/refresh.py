@@ -21,7 +21,7 @@ from tickerloom.operators.skew import NO_HOT_KEYS, TickerScope
 from tickerloom.reporting.figures import history_figures
 from tickerloom.schemas import INDICATOR_FIELDS
 from tickerloom.sources.inputs import Inputs
-from tickerloom.sources.tables import RevisableTable, Table
+from tickerloom.sources.tables import RevisableTable
 from tickerloom.streaming.carry import CarriedState, over_new_quotes
 from tickerloom.streaming.job import StreamJob
 from tickerloom.workspace import checkpointed, side_by_side
@@ -34,16 +34,14 @@ class ReportRefresh(StreamJob):
     """A row of figures for each fetched ticker and each hour in which it was quoted.
 
     A refresh is filed under ``tick_ts``, the end of its hour. It appears with the hour's first
-    quote and is revised as more arrive. Bars come from ``history`` if given, else from the inputs.
+    quote and is revised as more arrive.
     """
 
     source = "quote_ticks"
 
-    def __init__(
-        self, inputs: Inputs, folder: str, history: Table | None = None, model: Model = LINEAR
-    ):
+    def __init__(self, inputs: Inputs, folder: str, model: Model = LINEAR):
         super().__init__(inputs, folder)
-        self.history, self.model = history, model
+        self.model = model
         self.state = CarriedState(self.spark, f"{folder}/state")
         schema = (
             "ticker string, tick_ts timestamp_ntz, heading string, price double, "
@@ -73,12 +71,11 @@ class ReportRefresh(StreamJob):
         """Polls and scores have a row per ticker and hour at most, so no ticker is hot here."""
         quoted = polls.select("ticker").distinct()
         scope = TickerScope(fetched_tickers(self.inputs.feed).join(quoted, "ticker"))
-        bars = self.history.read() if self.history else self.inputs.history
         ticks = polls.select("ticker", hour_end("quote_ts").alias("tick_ts"), "price", "change_pct")
         scores = self._hourly_scores(scope, ticks)
         informed = with_sentiment(as_of(ticks, "tick_ts", scores, "known_from", NO_HOT_KEYS))
         heading = fill(HEADING, time=F.format_string("%02d:00:00", F.hour("tick_ts")))
-        figures = informed.join(history_figures(scope, bars, self.model), "ticker")
+        figures = informed.join(history_figures(scope, self.inputs.history, self.model), "ticker")
         return figures.withColumn("heading", heading)
 
     def _hourly_scores(self, scope: TickerScope, ticks: DataFrame) -> DataFrame:
