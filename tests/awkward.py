@@ -40,7 +40,7 @@ TICKERS = [*BARS_PER_TICKER, "NOHISTORY"]
 LEXICON = [("rally", 0.71), ("weak", -0.37), ("slump", -0.67), ("calm", 0.15), ("güçlü", 0.483)]
 TITLES = [
     "Rally!", "NOT weak, never-slump", "no no rally", "calm", "not calm", "GÜÇLÜ rally's 2slump",
-    "weak\nweak <b>update</b>", "slump 市場 🔔", "never", "update", "   ", "", None,
+    "weak\nweak\xa0<b>update</b>", "slump 市場 🔔", "never", "update", "   ", "", None,
     "filler " * 900 + "slump",
 ]
 
@@ -58,9 +58,10 @@ def land(folder: Path, name: str, rows: list[tuple]) -> None:
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
     records = [dict(zip(COLUMNS[name], row, strict=True)) for row in rows]
-    path = table / f"{number}.parquet"
+    path = table / "_landing"
     pq.write_table(pa.Table.from_pylist(records, pa.schema(COLUMNS[name])), path)
     os.utime(path, (path.stat().st_atime, path.stat().st_mtime + number))
+    path.rename(table / f"{number}.parquet")
 
 
 def bars(ticker: str, closes: list[float], start: datetime = datetime(2024, 1, 1)) -> list[tuple]:
@@ -194,7 +195,7 @@ def _payloads() -> list[tuple]:
 
 
 def _watchlists(draw: random.Random) -> list[tuple]:
-    typed = [None, "", " ,\t, ", " busy\n,BUSY,,éñ　", "onlybad, two words", "neverpriced"]
+    typed = [None, "", " ,\t, ", "\xa0busy\n,BUSY,,éñ\u3000", "onlybad, two words", "neverpriced"]
     typed += [",".join(draw.sample(TICKERS, 5)).lower() for _ in range(18)]
     thresholds = [2.0, 0.0, -1.0, None, NAN, 100.0, 3.5]
     return [

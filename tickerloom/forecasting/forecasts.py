@@ -5,13 +5,14 @@ Horizons are calendar days after a ticker's newest bar, weekends included.
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.forecasting.models import ADDITIVE, LINEAR, AdditiveModel, LinearModel, Model
 from tickerloom.functions.text import exchange_code
 from tickerloom.functions.times import SECONDS_PER_DAY, epoch_seconds, plus_days
-from tickerloom.operators.indicators import CLOSES
+from tickerloom.operators.indicators import CLOSES, with_changes
+from tickerloom.operators.series import Series, per_series
 from tickerloom.operators.skew import HotKeys, lookup
 
 
@@ -47,14 +48,16 @@ def additive_forecast(
     return predicted.selectExpr("ticker", "ds", *parts, f"{' + '.join(parts)} AS yhat")
 
 
-def forecast_targets(bars: DataFrame, model: Model, horizon: int = 30) -> DataFrame:
+def forecast_targets(
+    bars: DataFrame, model: Model, horizon: int = 30, hot: HotKeys | None = None
+) -> DataFrame:
     """Each ticker's fit with its ``forecast_price`` for ``forecast_ts``, the end of the horizon.
 
     A ticker whose fit failed has no price, and the reason in ``failure``.
     """
     price = F.when(F.isnull("failure"), model.predict("model", "seconds"))
     return (
-        model.fit(bars)
+        model.fit(bars, hot)
         .withColumn("forecast_ts", plus_days("last_ts", horizon))
         .withColumn("seconds", epoch_seconds("forecast_ts"))
         .withColumn("forecast_price", price)
@@ -64,14 +67,24 @@ def forecast_targets(bars: DataFrame, model: Model, horizon: int = 30) -> DataFr
 def forecast_intervals(
     bars: DataFrame, width: float = 0.8, horizon: int = 30, model: AdditiveModel = ADDITIVE
 ) -> DataFrame:
-    """Each ticker's forecast with the range that should hold the close with chance ``width``."""
-    targets = forecast_targets(bars, model, horizon).where("failure IS NULL")
-    return targets.withColumn("margin", _margin(model, width)).selectExpr(
+    """Each ticker's forecast with two ranges meant to hold the close with chance ``width``.
+
+    ``model_lower`` and ``model_upper`` are the model's own range, from future bends of the trend
+    and independent noise. But a price that strays from its trend stays away, so that range is too
+    narrow for traded prices. ``lower_price`` and ``upper_price`` add the error that the forecast
+    makes if the price simply walks on at random from its last close.
+    ``forecast_interval_coverage`` measures both ranges.
+    """
+    hot = HotKeys.of(bars)
+    targets = forecast_targets(bars, model, horizon, hot).where("failure IS NULL")
+    return _with_margins(targets.join(_walks(bars, hot), "ticker"), model, width).selectExpr(
         "ticker",
         "forecast_ts",
         "forecast_price",
         "forecast_price - margin AS lower_price",
         "forecast_price + margin AS upper_price",
+        "forecast_price - model_margin AS model_lower",
+        "forecast_price + model_margin AS model_upper",
     )
 
 
@@ -100,24 +113,46 @@ def forecast_backtest(
 def forecast_interval_coverage(
     bars: DataFrame, width: float = 0.8, horizon: int = 30, model: AdditiveModel = ADDITIVE
 ) -> DataFrame:
-    """Per exchange and week of the horizon: the share of held-out closes inside their range."""
+    """Per exchange and week of the horizon: the share of held-out closes inside each range."""
     hot = HotKeys.of(bars)
     train, test = _held_out(bars, horizon, hot)
-    fits = model.fit(train, hot).where("failure IS NULL").select("ticker", "model")
-    miss = F.abs(F.col("close_price") - model.predict("model", "seconds"))
+    fits = model.fit(train, hot).where("failure IS NULL").join(_walks(train, hot), "ticker")
+    tested = lookup(test, fits, hot=hot)
+    predicted = tested.withColumn("forecast_price", model.predict("model", "seconds"))
     weeks = (F.col("seconds") - epoch_seconds("cutoff_ts")) / (7 * SECONDS_PER_DAY)
     return (
-        lookup(test, fits, hot=hot)
+        _with_margins(predicted, model, width)
+        .withColumn("miss", F.expr("abs(close_price - forecast_price)"))
         .groupBy(exchange_code().alias("exchange_code"), F.ceil(weeks).cast("int").alias("week"))
         .agg(
-            F.count("*").alias("closes"),
-            F.avg((miss <= _margin(model, width)).cast("double")).alias("coverage"),
+            F.expr("count(*) AS closes"),
+            F.expr("count_if(miss <= margin) / count(*) AS coverage"),
+            F.expr("count_if(miss <= model_margin) / count(*) AS model_coverage"),
         )
     )
 
 
-def _margin(model: AdditiveModel, width: float) -> Column:
-    return model.deviation("model", "seconds") * NormalDist().inv_cdf((1 + width) / 2)
+def _walks(bars: DataFrame, hot: HotKeys) -> DataFrame:
+    """Per ticker: ``last_close``, and the deviation ``walk`` of a random walk over its history.
+
+    It comes from the mean absolute step, which a few wrong closes disturb less than squared ones.
+    """
+
+    def walk(rows: DataFrame, series: Series) -> DataFrame:
+        steps = series.sliding(rows, with_changes, before=1).groupBy("ticker")
+        spread = "avg(abs(close_change)) * sqrt(count(close_change) * pi() / 2) AS walk"
+        return steps.agg(F.expr(spread), F.max_by("close_price", "ts").alias("last_close"))
+
+    return per_series(bars.select(*CLOSES), ["ts"], walk, hot=hot)
+
+
+def _with_margins(rows: DataFrame, model: AdditiveModel, width: float) -> DataFrame:
+    """Add half the width of each range around ``forecast_price``."""
+    quantile = NormalDist().inv_cdf((1 + width) / 2)
+    spread = F.col("walk") * F.sqrt(model.ahead("model", "seconds"))
+    walk_margin = F.hypot(spread, F.expr("forecast_price - last_close")) * quantile
+    modelled = rows.withColumn("model_margin", model.deviation("model", "seconds") * quantile)
+    return modelled.withColumn("margin", F.hypot("model_margin", walk_margin))
 
 
 def _eligible_ends(bars: DataFrame, min_bars: int) -> DataFrame:

@@ -14,7 +14,11 @@ from tickerloom.forecasting.trend_fit import Season, TrendSpec, fit_trends
 from tickerloom.functions.times import SECONDS_PER_DAY, epoch_seconds
 from tickerloom.operators.skew import HotKeys
 
-SEASONS = (Season("weekly", 7, order=3), Season("yearly", 365.25, order=10, min_days=730))
+# The narrow priors keep the seasons calm on days that never trade, where no bar pins them down.
+SEASONS = (
+    Season("weekly", period_days=7, order=3, size=0.01),
+    Season("yearly", period_days=365.25, order=10, size=0.1, min_days=730),
+)
 
 
 @dataclass(frozen=True)
@@ -59,16 +63,15 @@ class AdditiveModel:
     """A piecewise-linear trend plus weekly and yearly seasons.
 
     ``bend_scale`` is the scale of a Laplace prior on the trend's slope changes; a larger one bends
-    more readily. ``season_ridge`` keeps the seasons calm on days that never trade.
+    more readily.
     """
 
     min_bars: int = 30
     bend_scale: float = 0.05
-    season_ridge: float = 10.0
 
     def fit(self, bars: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Fit every ticker on its own."""
-        spec = TrendSpec(1 / self.bend_scale, True, SEASONS, self.season_ridge)
+        spec = TrendSpec(1 / self.bend_scale, per_variance=True, seasons=SEASONS)
         rmse = "scale * sqrt(squared_error / bars)"
         bends = (
             "filter(zip_with(knots, slope_changes, (knot, change) ->"
@@ -109,6 +112,10 @@ class AdditiveModel:
         trend, *seasons = self.components(model, seconds).values()
         return sum(seasons, trend)
 
+    def ahead(self, model: str, seconds: str) -> Column:
+        """How far a time lies beyond the newest bar, in lengths of the history."""
+        return F.expr(f"greatest(({seconds} - {model}.origin) / {model}.span - 1, 0)")
+
     def deviation(self, model: str, seconds: str) -> Column:
         """The standard deviation of a future close.
 
@@ -116,10 +123,9 @@ class AdditiveModel:
         their past rate, each with a Laplace-distributed slope change of the past mean size. The
         variance of that process has a closed form, to which the noise around the fit is added.
         """
-        ahead = f"greatest(({seconds} - {model}.origin) / {model}.span - 1, 0)"
         bending = f"aggregate({model}.bends, 0D, (total, bend) -> total + abs(bend.change))"
-        drift = f"{bending} * sqrt(2 * pow({ahead}, 3) / (3 * greatest({model}.knots, 1)))"
-        return F.expr(f"hypot({model}.noise, {model}.scale * {drift})")
+        drift = F.expr(f"{model}.scale * {bending} * sqrt(2 / (3 * greatest({model}.knots, 1)))")
+        return F.hypot(f"{model}.noise", drift * self.ahead(model, seconds) ** 1.5)
 
 
 Model = LinearModel | AdditiveModel

@@ -29,19 +29,23 @@ KNOTS = 25
 BLOCK_BARS = 2_048
 
 _TICKERS_PER_SOLVE = 256
-_NOISE_UPDATES = 4
-_LEAST_VARIANCE = 1e-12
+_NOISE_UPDATES = 5
+_LEAST_VARIANCE = 1e-10
 
 Totals = Iterator[tuple[dict, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Season:
-    """A Fourier series, fitted only to histories that span at least ``min_days``."""
+    """A Fourier series, fitted only to histories that span at least ``min_days``.
+
+    ``size`` is the deviation of a normal prior on its coefficients, as a share of the largest close.
+    """
 
     name: str
     period_days: float
     order: int
+    size: float
     min_days: float = 0
 
     @property
@@ -55,15 +59,14 @@ class Season:
 class TrendSpec:
     """What to fit, and how strongly to hold it back. Level and base slope are never penalised.
 
-    The fit minimises half the squared errors, plus a penalty times the absolute slope changes, plus
-    half of ``season_ridge`` times the squared seasonal coefficients. That penalty is
-    ``bend_penalty``, which with ``per_variance`` is multiplied by the variance of the errors.
+    The fit minimises half the squared errors, plus ``bend_penalty`` times the absolute slope
+    changes, plus the seasons' priors. With ``per_variance``, the errors count in units of their own
+    estimated deviation, so a noisy history gets a stiffer fit than a clean one.
     """
 
     bend_penalty: float
     per_variance: bool = False
     seasons: tuple[Season, ...] = ()
-    season_ridge: float = 1.0
 
 
 def fit_trends(
@@ -249,21 +252,21 @@ def _coefficients(grams: np.ndarray, spec: TrendSpec) -> np.ndarray:
     """
     if not np.isfinite(grams).all():
         raise np.linalg.LinAlgError("The history holds values that are not finite")
-    kept, free = slice(KNOTS + 1), slice(KNOTS + 1, None)
-    seasonal_terms = sum(2 * season.order for season in spec.seasons)
-    ridge = np.diag([0, 0] + [spec.season_ridge] * seasonal_terms)
-    projection = np.linalg.solve(grams[:, free, free] + ridge, grams[:, free, kept])
-    reduced = grams[:, kept, kept] - grams[:, kept, free] @ projection
-    bars = grams[:, KNOTS + 1, KNOTS + 1]
-
-    weights = np.tile(np.append(np.zeros(KNOTS), -1), (len(grams), 1))
+    bends, kept, free = slice(KNOTS), slice(KNOTS + 1), slice(KNOTS + 1, None)
+    priors = [season.size**-2 for season in spec.seasons for _ in range(2 * season.order)]
+    bars, squared_errors = grams[:, KNOTS + 1, KNOTS + 1], grams[:, KNOTS, KNOTS]
+    weights = np.zeros(grams.shape[:2])
+    weights[:, KNOTS] = -1
     for _ in range(_NOISE_UPDATES if spec.per_variance else 1):
-        penalties = np.full(len(grams), float(spec.bend_penalty))
-        if spec.per_variance:
-            penalties *= quadratic_form(reduced, weights) / bars + _LEAST_VARIANCE
-        weights[:, :KNOTS] = lasso(
-            reduced[:, :KNOTS, :KNOTS], reduced[:, :KNOTS, KNOTS], penalties, weights[:, :KNOTS]
+        variance = np.where(spec.per_variance, squared_errors / bars + _LEAST_VARIANCE, 1)
+        ridge = variance[:, None, None] * np.diag([0, 0, *priors])
+        projection = np.linalg.solve(grams[:, free, free] + ridge, grams[:, free, kept])
+        reduced = grams[:, bends, kept] - grams[:, bends, free] @ projection
+        weights[:, bends] = lasso(
+            reduced[..., bends], reduced[..., KNOTS], spec.bend_penalty * variance, weights[:, bends]
         )
+        weights[:, free] = -np.einsum("bij,bj->bi", projection, weights[:, kept])
+        squared_errors = quadratic_form(grams, weights)
     if not np.isfinite(weights).all():
         raise np.linalg.LinAlgError("The slope changes did not settle")
-    return np.hstack([weights, -np.einsum("bij,bj->bi", projection, weights)])
+    return weights

@@ -140,6 +140,31 @@ def first_sightings(news: DataFrame) -> DataFrame:
     return newest(stories, ["ticker", "link"], [F.bitwise_not("fetch_id"), F.negative("pos")])
 
 
+def news_reach(news: DataFrame, precision: int = 15) -> DataFrame:
+    """Per exchange and day: fetches, linked articles, and estimated distinct stories and tickers.
+
+    The estimates come from HyperLogLog sketches with ``2 ** precision`` registers.
+    """
+    links = F.filter("articles.link", lambda link: link != "").alias("links")
+    sightings = (
+        news.select(*FETCH_ID, links)
+        .dropDuplicates(["fetch_id"])
+        .select("ticker", "fetched_at", F.posexplode_outer("links").alias("index", "link"))
+    )
+
+    def distinct(value: Column | str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, precision))
+
+    return sightings.groupBy(
+        exchange_code().alias("exchange_code"), day_of("fetched_at").alias("news_date")
+    ).agg(
+        F.expr("count_if(coalesce(index, 0) = 0) AS fetches"),
+        F.count("link").alias("sightings"),
+        distinct("link").alias("stories"),
+        distinct(F.expr("nvl2(link, ticker, NULL)")).alias("covered_tickers"),
+    )
+
+
 def sentiment_next_returns(news: DataFrame, lexicon: DataFrame, bars: DataFrame) -> DataFrame:
     """Per exchange and label: the returns of the session after a day with that sentiment."""
     scored = daily_sentiment(news, lexicon).where("score IS NOT NULL")

@@ -31,7 +31,7 @@ def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's forecast with the model's 80% uncertainty range."""
+    """Each ticker's forecast with its 80% range, both as modelled and widened for price drift."""
     return forecasts.forecast_intervals(Inputs(spark, data_dir).history)
 
 

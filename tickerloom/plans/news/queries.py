@@ -44,6 +44,11 @@ def sentiment_next_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.sentiment_next_returns(inputs.news, inputs.lexicon, inputs.history)
 
 
+def news_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates of how many different stories and tickers lie behind each day's fetches."""
+    return sentiment.news_reach(Inputs(spark, data_dir).news)
+
+
 def headline_tone_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated title scored by a saved tone model that four fifths of them have trained."""
     saved = Published(spark, scratch_folder(spark, "tone-model"))
