@@ -113,7 +113,7 @@ def _history(draw: random.Random) -> list[tuple]:
             level *= 1 if is_flat else draw.uniform(0.95, 1.05)
             close = level if is_flat else draw.choices([level, 0.0, level / 100], [40, 1, 1])[0]
             opened = draw.choices([level * 1.013, 0.0], [6, 1])[0]
-            volume = 0 if is_flat else draw.choice([0, draw.randrange(10**4), draw.randrange(2**45)])
+            volume = 0 if is_flat else draw.randrange(draw.choice([1, 10**4, 2**45]))
             rows.append((ticker, ts, opened, level * 1.1, level * 0.9, close, volume))
             hours = [24, 24, 24, 72, 21.5, 2.5] + ([168, 192, 900] if ticker == "GAPPY" else [])
             ts -= timedelta(hours=draw.choice(hours))
@@ -123,14 +123,15 @@ def _history(draw: random.Random) -> list[tuple]:
 def _feed(draw: random.Random) -> list[tuple]:
     spellings = ["{}", "{} 00:00:00", "{} 00:00:00+03:00", "{}T00:00:00Z", "{}T02:30:00-05:00"]
     broken = [None, "", "2025-02-30", "{} 24:00:00", "{}Z", " {}", "{}\n", "{} 00:00", "2025-3-4"]
+    runs = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 12), datetime(2025, 3, 31)]
     rows = []
     for number in draw.sample(range(-50, 5_000), 500):
-        run = draw.choice([datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 12), datetime(2025, 3, 31)])
         day = CLOCK_CHANGE.date() + timedelta(days=draw.choice([-80, -30, -9, -8, -1, 0, 1, 2, 3]))
         spelling = draw.choice(broken if draw.random() < 0.1 else spellings)
         prices = draw.choices([10.5, 11.25, 0.0, -1.0, NAN, None], [40, 8, 1, 1, 1, 1], k=4)
         volume = draw.choices([500, 2**62, None], [20, 2, 1])[0]
-        rows.append((number, run, _ticker(draw), spelling and spelling.format(day), *prices, volume))
+        bar_time = spelling and spelling.format(day)
+        rows.append((number, draw.choice(runs), _ticker(draw), bar_time, *prices, volume))
     return rows + [(5_001, CLOCK_CHANGE, "ONLYBAD", None, 1.0, 1.0, 1.0, 1.0, 1)]
 
 
@@ -158,10 +159,8 @@ def _news(draw: random.Random) -> list[tuple]:
         entries = [article() for _ in range(draw.choice([0, 1, 1, 3, 8]))]
         return entries if draw.random() < 0.9 else None
 
-    return [
-        (number, _ticker(draw), CLOCK_CHANGE + timedelta(hours=draw.randrange(-150, 40)), articles())
-        for number in range(-5, 200)
-    ]
+    times = (CLOCK_CHANGE + timedelta(hours=draw.randrange(-150, 40)) for _ in range(205))
+    return [(number, _ticker(draw), time, articles()) for number, time in enumerate(times, -5)]
 
 
 def _payloads() -> list[tuple]:
@@ -176,7 +175,7 @@ def _payloads() -> list[tuple]:
             "date,Open,High,Low,Close,Volume\n2025-03-03,1,1,1,1,1",
         ],
         "quote": [
-            '{"currentPrice": 0, "regularMarketPrice": 1.23455, "regularMarketChangePercent": -1e-3}',
+            '{"currentPrice":0,"regularMarketPrice":1.23455,"regularMarketChangePercent":-1e-3}',
             ' {\n"currentPrice": "7", "previousClose": 12, "x": {"regularMarketPrice": 3}} ',
             '{"CurrentPrice": 5, "regularMarketPrice": {"raw": 1}, "previousClose": true}',
             '{"currentPrice": 5} and more',

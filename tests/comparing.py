@@ -1,9 +1,5 @@
 """Comparing Spark results with each other and with their statements in SQL."""
 
-import inspect
-import pkgutil
-from collections.abc import Callable
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -11,23 +7,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickerloom import plans
+from tickerloom.plans.catalog import all_queries
 from tickerloom.plans.statements import statement
 from tickerloom.schemas import INPUT_TABLES
 
-
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every ready-made query by name."""
-    areas = [area.name for area in pkgutil.iter_modules(plans.__path__) if area.ispkg]
-    modules = [import_module(f"{plans.__name__}.{area}.queries") for area in areas]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 QUERIES = all_queries()
 
 

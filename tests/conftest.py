@@ -1,4 +1,5 @@
 import os
+import time
 from pathlib import Path
 
 import pytest
@@ -11,9 +12,10 @@ from tickerloom.session import open_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session in a zone with daylight saving, which no result may depend on."""
-    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "4g"}
-    session = open_session(8, settings)
+    """A machine and session in a zone with daylight saving, which no result may depend on."""
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    session = open_session(cores=8)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

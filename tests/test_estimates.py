@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tests.comparing import QUERIES, run_sql, stated
+from tests.comparing import QUERIES, assert_same_rows, run_sql, stated
 from tickerloom.jobs.models import publish_learned_lexicon, publish_tone_model
 from tickerloom.learning.direction import FEATURES, fit_direction_model
 from tickerloom.learning.tone import TONE_MODEL, predict_tone
@@ -13,6 +13,8 @@ from tickerloom.schemas import RATED_HEADLINES, SENTIMENT_LEXICON
 from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.tables import Published
 
+SENTIMENTS = ("ticker_model_sentiment", "ticker_sentiment")
+
 
 def rows_of(table):
     return sorted(zip(*(column.to_pylist() for column in table.columns)))
@@ -85,6 +87,16 @@ def test_saved_tone_model_scores_new_titles_and_ignores_held_out_ratings(spark,
     assert tones == {"UP, up and away": 1, "never up": -1, "flat flat": 0}
 
 
+def test_model_sentiment_covers_the_same_titles_as_the_lexicon(spark, data_dir):
+    covered = ("ticker", "fetch_id", "headlines", "isnull(score)")
+    assert_same_rows(*(QUERIES[name](spark, data_dir).selectExpr(*covered) for name in SENTIMENTS))
+
+
+def test_model_sentiment_agrees_with_the_lexicon_that_it_never_saw(spark, sample_dir):
+    scores = [QUERIES[name](spark, sample_dir).dropna().toArrow() for name in SENTIMENTS]
+    assert np.corrcoef([table.sort_by("ticker")["score"] for table in scores])[0, 1] > 0.7
+
+
 def test_learned_lexicon_can_stand_in_for_the_given_one(spark, sample_dir, tmp_path):
     inputs, saved = Inputs(spark, sample_dir), Published(spark, str(tmp_path))
     learning, testing = inputs.rated_headlines.dropna().randomSplit([0.8, 0.2], seed=1)

@@ -4,6 +4,7 @@ The records here, including the damaged ones, are made up.
 """
 
 import json
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -13,7 +14,7 @@ from tests.comparing import QUERIES, assert_same_rows, stated
 from tickerloom.jobs.history import bar_quarantine, history_table, load_history, quarantine_bars
 from tickerloom.operators.history import bars_in_range, query_history
 from tickerloom.operators.ingest import first_versions, valid_bars
-from tickerloom.schemas import BAR_COLUMNS
+from tickerloom.schemas import BAR_COLUMNS, BAR_HISTORY
 from tickerloom.sources import payloads
 from tickerloom.sources.database import HistoryDatabase
 from tickerloom.sources.inputs import Inputs, read_bar_feed
@@ -135,6 +136,31 @@ def test_a_database_returns_bars_unchanged_and_takes_each_once(spark, awkward_di
     assert_same_rows(database.read(), first_versions(feed).select(*BAR_COLUMNS))
 
 
+def test_a_database_keeps_times_that_the_machines_zone_skips_or_repeats(spark):
+    times = [datetime(2024, 11, 3, hour, 30) for hour in (1, 5, 6)]
+    times += [datetime(2025, 3, 9, 2, 30), datetime(1500, 1, 1, 23, 59, 59, 999_999)]
+    bars = spark.createDataFrame([("A|", ts, *[0.1] * 4, 2**63 - 1) for ts in times], BAR_HISTORY)
+    database = HistoryDatabase.of_session(spark)
+    database.create()
+    database.append_new(bars)
+    assert_same_rows(database.read(), bars)
+
+
+def test_a_database_load_survives_a_task_that_runs_twice(spark, monkeypatch):
+    insert = HistoryDatabase._insert
+
+    def insert_a_part_twice(database, bars):
+        insert(database, bars.where("close_price < 3"))
+        insert(database, bars)
+
+    monkeypatch.setattr(HistoryDatabase, "_insert", insert_a_part_twice)
+    bars = spark.createDataFrame(awkward.bars("A", range(9)), BAR_HISTORY)
+    database = replace(HistoryDatabase.of_session(spark), connections=1)
+    database.create()
+    database.append_new(bars)
+    assert_same_rows(database.read(), bars)
+
+
 def test_a_database_table_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="table name"):
         HistoryDatabase(spark, "jdbc:none", table="bars; DROP TABLE bars")

@@ -103,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="folder that keeps all results")
-        command.add_argument("--cores", type=int, help="run on this machine with so many cores")
+        command.add_argument("--cores", type=int, default=0, help="run locally on so many cores")
     for job in (report, dashboard):
         parsers[job].add_argument(
             "--at",

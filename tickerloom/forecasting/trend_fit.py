@@ -39,7 +39,7 @@ Totals = Iterator[tuple[dict, np.ndarray]]
 class Season:
     """A Fourier series, fitted only to histories that span at least ``min_days``.
 
-    ``size`` is the deviation of a normal prior on its coefficients, as a share of the largest close.
+    ``size`` is the deviation of a normal prior on its coefficients, in scaled closes.
     """
 
     name: str
@@ -124,7 +124,8 @@ def _blocks(closes: DataFrame, series: Series, min_bars: int) -> DataFrame:
     points = series.numbered(counted, "bar_no").where(F.col("bars") >= min_bars)
     # Knot j is bar 4nj/125 of n, which spreads the knots evenly over the first 80% of the bars.
     knot_no = f"(({5 * KNOTS} * bar_no + 4 * bars - 1) div (4 * bars))"
-    is_knot = f"bar_no > 1 AND {knot_no} <= {KNOTS} AND 4 * bars * {knot_no} div {5 * KNOTS} = bar_no"
+    knot_bar = f"4 * bars * {knot_no} div {5 * KNOTS}"
+    is_knot = f"bar_no > 1 AND {knot_no} <= {KNOTS} AND bar_no = {knot_bar}"
     blocks = (
         points.withColumn("seconds", epoch_seconds("ts"))
         .groupBy("ticker", "bars", F.expr(f"bar_no div {BLOCK_BARS} AS block"))
@@ -262,9 +263,8 @@ def _coefficients(grams: np.ndarray, spec: TrendSpec) -> np.ndarray:
         ridge = variance[:, None, None] * np.diag([0, 0, *priors])
         projection = np.linalg.solve(grams[:, free, free] + ridge, grams[:, free, kept])
         reduced = grams[:, bends, kept] - grams[:, bends, free] @ projection
-        weights[:, bends] = lasso(
-            reduced[..., bends], reduced[..., KNOTS], spec.bend_penalty * variance, weights[:, bends]
-        )
+        hinges, targets = reduced[..., bends], reduced[..., KNOTS]
+        weights[:, bends] = lasso(hinges, targets, spec.bend_penalty * variance, weights[:, bends])
         weights[:, free] = -np.einsum("bij,bj->bi", projection, weights[:, kept])
         squared_errors = quadratic_form(grams, weights)
     if not np.isfinite(weights).all():

@@ -59,7 +59,7 @@ class Dashboard:
             "refresh": self._spark.range(1, numPartitions=1).select(stamp),
         }
         with self._published.next_version() as folder:
-            writes = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in fresh.items())
+            writes = (partial(fresh[name].write.parquet, f"{folder}/{name}") for name in fresh)
             side_by_side(self._spark, *writes)
 
     def read(self) -> dict[str, DataFrame]:
@@ -76,8 +76,8 @@ class Dashboard:
         """One row per ticker with what the dashboard shows for it at first glance."""
         shown = self.read()
         latest = shown["latest_bars"].selectExpr("ticker", "ts AS latest_ts", "close_price")
-        chart_ends = (F.max_by(n, "ts").alias(n) for n in ("upper_band", "lower_band", "rsi"))
-        charts = shown["charts"].groupBy("ticker").agg(F.count("*").alias("chart_bars"), *chart_ends)
+        newest = (F.max_by(name, "ts").alias(name) for name in ("upper_band", "lower_band", "rsi"))
+        charts = shown["charts"].groupBy("ticker").agg(F.count("*").alias("chart_bars"), *newest)
         links = F.sort_array(F.collect_list(F.struct("pos", "markdown")))["markdown"]
         news = shown["news"].groupBy("ticker").agg(F.array_join(links, "\n").alias("news_text"))
         return (

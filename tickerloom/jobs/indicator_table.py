@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.indicators import STANDARD, IndicatorSettings
 from tickerloom.operators.indicators import CLOSES, indicator_series
-from tickerloom.operators.ranking import last_bars
+from tickerloom.operators.ranking import bars_since, first_midnight, last_bars
 from tickerloom.operators.skew import lookup
 from tickerloom.schemas import BAR_KEY, INDICATOR_FIELDS
 from tickerloom.sources.tables import RevisableTable
@@ -36,8 +36,10 @@ def update_indicators(
         return
     added = checkpointed(table.unstored(bars.select(*CLOSES)))
     starts = added.groupBy("ticker").agg(F.min("ts").alias("stale_from"))
-    stored = lookup(table.read().select(*CLOSES, *_MEANS), starts)
-    lead_in = last_bars(stored.where("ts < stale_from"), settings.window_reach)
+    reach = settings.window_reach
+    recent = bars_since(table.read().select(*CLOSES, *_MEANS), first_midnight(added, "ts"), reach)
+    stored = lookup(checkpointed(recent), starts)
+    lead_in = last_bars(stored.where("ts < stale_from"), reach)
     stale = stored.where("ts > stale_from").select(*CLOSES).unionByName(added)
     closes = lead_in.selectExpr(*CLOSES, *_MEANS, "false AS is_stale").unionByName(
         stale.selectExpr("*", "true AS is_stale"), allowMissingColumns=True

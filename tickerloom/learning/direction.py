@@ -80,7 +80,7 @@ def fit_direction_model(
 
 def _slope_at(cases: DataFrame, coefficients: np.ndarray, ridge: float) -> _Slope:
     size = len(FEATURES)
-    odds = " + ".join(f"{value!r}D * {name}" for name, value in zip(FEATURES, coefficients.tolist()))
+    odds = " + ".join(f"{value:.17e} * {name}" for name, value in zip(FEATURES, coefficients))
     terms = [
         "greatest(log_odds, 0) + log1p(exp(-abs(log_odds))) - label * log_odds",
         *(f"(chance - label) * {name}" for name in FEATURES),

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import NEGATORS
-from tickerloom.operators.sentiment import signed_words
+from tickerloom.operators.sentiment import (
+    current_titles,
+    score_fetches_with,
+    signed_words,
+    with_sentiment,
+)
 from tickerloom.operators.series import Series, per_series
 from tickerloom.workspace import checkpointed
 
@@ -64,6 +69,12 @@ def predict_tone(rows: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
+def ticker_tone(news: DataFrame, model: DataFrame) -> DataFrame:
+    """Each ticker's score and sentiment, with the tone model in place of the lexicon."""
+    scores = score_fetches_with(current_titles(news), lambda titles: predict_tone(titles, model))
+    return with_sentiment(scores)
+
+
 def learn_polarities(headlines: DataFrame, min_headlines: int = 5) -> DataFrame:
     """Per word, the mean tone of the headlines that it occurs in, turned around after a negator."""
     votes = signed_words(headlines.where(_IS_RATED).select("headline_id", "tone", "title"))

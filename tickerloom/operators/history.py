@@ -10,7 +10,7 @@ from tickerloom.functions.indicators import STANDARD, IndicatorSettings
 from tickerloom.functions.text import exchange_code
 from tickerloom.functions.times import day_of, time_literal
 from tickerloom.operators.ingest import valid_bars
-from tickerloom.operators.series import Series, per_series
+from tickerloom.operators.series import Series, WholeSeries, over_bars, per_series
 from tickerloom.operators.skew import HotKeys
 from tickerloom.schemas import BAR_KEY, BAR_VALUES
 
@@ -103,6 +103,33 @@ def history_readiness(
     return counted.withColumns({name: F.col("bars") >= least for name, least in needs.items()})
 
 
+def suspect_bars(history: DataFrame, factor: float = 10) -> DataFrame:
+    """Stored bars that are probably wrong, and would distort every indicator that spans them.
+
+    A bar is a spike if its close is over ``factor`` times above or below both neighbours' closes.
+    """
+
+    def with_neighbours(rows: DataFrame, series: WholeSeries) -> DataFrame:
+        before, after = (step("close_price").over(series.window) for step in (F.lag, F.lead))
+        return rows.withColumns({"close_before": before, "close_after": after})
+
+    is_spike = (
+        f"(close_price > {factor} * close_before AND close_price > {factor} * close_after)"
+        f" OR (close_price * {factor} < close_before AND close_price * {factor} < close_after)"
+    )
+    checks = {
+        "not_positive": "least(open_price, high_price, low_price, close_price) <= 0",
+        "close_outside_range": "close_price NOT BETWEEN low_price AND high_price",
+        "spike": is_spike,
+    }
+    findings = F.concat_ws(",", *(F.when(F.expr(check), name) for name, check in checks.items()))
+    return (
+        over_bars(history.drop("volume"), with_neighbours, before=1, after=1)
+        .select(*BAR_KEY, "close_before", "close_price", "close_after", findings.alias("findings"))
+        .where("findings != ''")
+    )
+
+
 def history_gaps(history: DataFrame, feed: DataFrame, max_days: int = 7) -> DataFrame:
     """Holes of more than ``max_days`` between stored bars, and how many bars the feed has in each.
 

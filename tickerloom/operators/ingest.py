@@ -43,7 +43,8 @@ def valid_bars(feed: DataFrame) -> DataFrame:
 def rejected_bars(feed: DataFrame) -> DataFrame:
     """The other rows, once each, with their ``bad_fields`` and the number of ``copies``."""
     at_fault = (F.when(is_faulty, name) for name, is_faulty in _faults(feed).items())
-    distinct = feed.where(_is_invalid(feed)).groupBy(*feed.columns).agg(F.count("*").alias("copies"))
+    invalid = feed.where(_is_invalid(feed))
+    distinct = invalid.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
     return distinct.select(*feed.columns, F.concat_ws(",", *at_fault).alias("bad_fields"), "copies")
 
 

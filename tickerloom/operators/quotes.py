@@ -15,7 +15,7 @@ from tickerloom.functions.quotes import arrow, day_change, live_price, price_sou
 from tickerloom.functions.signals import band_side
 from tickerloom.functions.times import day_of, day_start, plus_days
 from tickerloom.operators.indicators import CLOSES, with_bands, with_indicators
-from tickerloom.operators.ranking import first_midnight, last_bars, newest
+from tickerloom.operators.ranking import bars_since, first_midnight, newest
 from tickerloom.operators.screens import with_day_end
 from tickerloom.operators.series import Series, WholeSeries, as_of, per_series
 from tickerloom.operators.skew import HotKeys, lookup
@@ -140,7 +140,8 @@ def quote_band_breaches(
             "lower_band",
         )
 
-    closes = _closes_behind(quotes, bars, settings.band_length)
+    first_day = first_midnight(quotes, "quote_ts")
+    closes = bars_since(bars.select(*CLOSES), first_day, settings.band_length)
     bands = per_series(closes, ["ts"], known_bands, hot=hot, costly=True)
     prices = over_prices(quotes, lambda rows, _: rows, hot)
     return (
@@ -149,11 +150,3 @@ def quote_band_breaches(
         .where("side IS NOT NULL")
         .select(*QUOTE_ID, "price", "bar_ts", "upper_band", "lower_band", "side")
     )
-
-
-def _closes_behind(quotes: DataFrame, bars: DataFrame, length: int) -> DataFrame:
-    """The closes from the first quote's day on, and only the last few of the years before."""
-    closes = bars.select(*CLOSES)
-    is_older = F.col("ts") < first_midnight(quotes, "quote_ts")
-    lead_in = last_bars(closes.where(is_older), length).drop("recency")
-    return lead_in.unionByName(closes.where(~is_older))

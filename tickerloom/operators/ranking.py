@@ -39,6 +39,13 @@ def last_bars(bars: DataFrame, count: int = 30) -> DataFrame:
     return ranked.where(recency <= count).withColumn("recency", recency.cast("int"))
 
 
+def bars_since(bars: DataFrame, start: Column, lead_in: int) -> DataFrame:
+    """The bars from ``start`` on, and of the years before only each ticker's last few."""
+    is_older = F.col("ts") < start
+    older = last_bars(bars.where(is_older), lead_in).drop("recency")
+    return older.unionByName(bars.where(~is_older))
+
+
 def first_midnight(rows: DataFrame, ts: str) -> Column:
     """The start of the first day in a time column, as a literal that other scans can prune by."""
     (midnight,) = rows.agg(F.min(ts).alias(ts)).select(day_start(ts)).first()

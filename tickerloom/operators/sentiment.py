@@ -4,6 +4,8 @@ A title's polarity is the mean polarity of its listed words, each turned around
 0 without any. A fetch's score is the mean polarity of the titles among its first articles.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,10 +68,15 @@ def leading_titles(news: DataFrame, count: int = 5) -> DataFrame:
 
 def score_fetches(fetches: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Replace each distinct fetch's ``titles`` by their number, ``headlines``, and ``score``."""
+    return score_fetches_with(fetches, lambda titles: score_titles(titles, lexicon))
+
+
+def score_fetches_with(fetches: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``score_fetches`` for any ``scorer`` that replaces ``title`` by ``polarity``."""
     kept = [name for name in fetches.columns if name != "titles"]
     titles = fetches.select(*kept, F.posexplode_outer("titles").alias("index", "title"))
     return (
-        score_titles(titles, lexicon)
+        scorer(titles)
         .groupBy(*kept)
         .agg(
             F.expr("int(count(index)) AS headlines"),
@@ -95,13 +102,18 @@ def headline_polarity(news: DataFrame, lexicon: DataFrame) -> DataFrame:
     return score_titles(titles, lexicon)
 
 
+def current_titles(news: DataFrame, count: int = 5) -> DataFrame:
+    """The leading titles of each ticker's newest fetch, even if that fetch failed."""
+    return newest(leading_titles(news, count), ["ticker"], FETCH_ORDER).select(
+        "ticker", "fetch_id", "titles"
+    )
+
+
 def ticker_sentiment(
     news: DataFrame, lexicon: DataFrame, count: int = 5, threshold: float = 0.15
 ) -> DataFrame:
-    """Each ticker's sentiment by its newest fetch, even if that fetch failed."""
-    current = newest(leading_titles(news, count), ["ticker"], FETCH_ORDER)
-    scores = score_fetches(current.select("ticker", "fetch_id", "titles"), lexicon)
-    return with_sentiment(scores, threshold)
+    """Each ticker's score and sentiment by its current titles."""
+    return with_sentiment(score_fetches(current_titles(news, count), lexicon), threshold)
 
 
 def negative_alerts(sentiments: DataFrame) -> DataFrame:

@@ -68,4 +68,5 @@ def _recurrence(values: np.ndarray, restarts: np.ndarray, span: int) -> pa.Array
     weight = smoothing_weight(span)
     decay, mean = 1 - weight, 0.0
     steps = zip(np.where(restarts, values, weight * values).tolist(), restarts.tolist())
-    return pa.array([mean := new if restart else decay * mean + new for new, restart in steps], "f8")
+    means = [mean := new if restart else decay * mean + new for new, restart in steps]
+    return pa.array(means, pa.float64())

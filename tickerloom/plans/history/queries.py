@@ -94,6 +94,11 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.history_gaps(inputs.history, inputs.feed)
 
 
+def suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bars with a zero price, a close outside their range or a one-bar spike."""
+    return history.suspect_bars(Inputs(spark, data_dir).history)
+
+
 def ordered_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history exported as time and close series, in order of ticker and time."""
     export = Published(spark, scratch_folder(spark, "series-export"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs.models import publish_learned_lexicon, publish_tone_model
+from tickerloom.learning.tone import ticker_tone, train_tone_model
 from tickerloom.operators import sentiment
 from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.tables import Published
@@ -55,6 +56,12 @@ def headline_tone_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_tone_model(Inputs(spark, data_dir).rated_headlines, saved)
 
 
+def ticker_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's current sentiment by a tone model, which also knows words the lexicon lacks."""
+    inputs = Inputs(spark, data_dir)
+    return ticker_tone(inputs.news, train_tone_model(inputs.rated_headlines))
+
+
 def lexicon_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word polarities learned from rated headlines, to review and extend the lexicon with."""
     inputs, saved = Inputs(spark, data_dir), Published(spark, scratch_folder(spark, "lexicon"))

@@ -1,7 +1,7 @@
 """The plain SQL statements of query results, in DuckDB's dialect.
 
-A file builds on others by naming them in a line such as ``-- uses: valid_bars, closes = bar_closes``.
-They are put in front of it as common table expressions, in that order.
+A file builds on others by naming them in a line such as ``-- uses: valid_bars``, or as
+``closes = numbered_bars`` to rename one. They are put in front of it as common table expressions.
 """
 
 import re

@@ -1,4 +1,4 @@
-"""A Spark session for callers that do not bring their own."""
+"""A Spark session for callers that do not bring their own. No result depends on its settings."""
 
 from collections.abc import Mapping
 
@@ -7,17 +7,26 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streams checkpoint DataFrames in every micro-batch; this lets Spark release the spent ones.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat the same stages, which these two let share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.defaultJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
-def open_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The session of ``spark-submit``, or with ``cores`` one sized for this machine.
 
-    No result depends on these settings, nor on the session's time zone.
-    """
+def open_session(cores: int = 0, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The session of ``spark-submit``, or with ``cores`` one that runs on this machine."""
     builder = SparkSession.builder.appName("tickerloom").config(map=SETTINGS)
     if cores:
-        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        builder = builder.master(f"local[{cores}]").config(map=SINGLE_MACHINE_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", cores)
     return builder.config(map=dict(settings or {})).getOrCreate()

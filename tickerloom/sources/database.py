@@ -4,22 +4,25 @@ import uuid
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.schemas import BAR_COLUMNS, BAR_HISTORY, BAR_KEY
+from tickerloom.schemas import BAR_COLUMNS, BAR_HISTORY, BAR_KEY, BAR_VALUES
 from tickerloom.sources.tables import no_rows
 from tickerloom.workspace import checkpointed, runs_in_one_process
 
 URL_SETTING = "spark.tickerloom.jdbc.url"
 
-CREATE_TABLE = """
+# Times are ISO text, which sorts like time. A JDBC timestamp would pass through the machine's zone,
+# where daylight saving skips some wall-clock times and repeats others.
+_CREATE_TABLE = """
     CREATE TABLE {table} (
         ticker VARCHAR(1000) NOT NULL,
-        ts TIMESTAMP NOT NULL,
+        ts VARCHAR(26) NOT NULL,
         open_price DOUBLE PRECISION NOT NULL,
         high_price DOUBLE PRECISION NOT NULL,
         low_price DOUBLE PRECISION NOT NULL,
@@ -75,41 +78,54 @@ class HistoryDatabase:
             catalog = connection.getMetaData()
             spellings = {self.table, self.table.lower(), self.table.upper()}
             if not any(catalog.getTables(None, None, name, None).next() for name in spellings):
-                connection.createStatement().executeUpdate(CREATE_TABLE.format(table=self.table))
+                connection.createStatement().executeUpdate(_CREATE_TABLE.format(table=self.table))
 
-    def append_new(self, bars: DataFrame) -> None:
-        """Insert the bars whose key is not stored yet. Each task commits one transaction."""
+    def append_new(self, bars: DataFrame, attempts: int = 3) -> None:
+        """Insert the bars whose key is not stored yet. Each task commits one transaction.
+
+        A task that is lost just after its commit is run again and then fails on the table's key.
+        The next attempt sees what has been stored and inserts only the rest.
+        """
         bars = checkpointed(bars.select(*BAR_COLUMNS))
-        stored = self._read_between(*bars.agg(F.min("ts"), F.max("ts")).first())
-        # The new keys are settled first, so that no task reads the table while others insert.
-        new = checkpointed(bars.join(stored, list(BAR_KEY), "left_anti"))
-        (
-            new.withColumn("ticker", F.regexp_replace("ticker", _NEEDS_CLOSING_BAR, "$1|"))
-            .repartitionByRange(self.connections, *BAR_KEY)
-            .sortWithinPartitions(*BAR_KEY)
-            .write.jdbc(self.url, self.table, "append", self._options)
-        )
+        span = bars.agg(F.min("ts"), F.max("ts")).first()
+        for attempts_left in reversed(range(attempts)):
+            # The new keys are settled first, so that no task reads the table while others insert.
+            new = checkpointed(bars.join(self._read_between(*span), list(BAR_KEY), "left_anti"))
+            try:
+                self._insert(new)
+                return
+            except Py4JJavaError:
+                if not attempts_left:
+                    raise
 
     def read(self) -> DataFrame:
         """All stored bars."""
-        span = f"(SELECT MIN(ts) AS first_ts, MAX(ts) AS last_ts FROM {self.table}) span"
-        first, last = self.spark.read.jdbc(self.url, span, properties=self._options).first()
-        return self._read_between(first, last)
+        query = f"(SELECT MIN(ts) AS first_ts, MAX(ts) AS last_ts FROM {self.table}) span"
+        span = self.spark.read.jdbc(self.url, query, properties=self._options).first()
+        return self._read_between(*(text and datetime.fromisoformat(text) for text in span))
 
     @property
     def _options(self) -> dict[str, str]:
-        return {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+        return {"fetchsize": "10000", **self.properties}
+
+    def _insert(self, bars: DataFrame) -> None:
+        as_stored = {
+            "ticker": F.regexp_replace("ticker", _NEEDS_CLOSING_BAR, "$1|"),
+            "ts": F.col("ts").cast("string"),
+        }
+        ranges = bars.repartitionByRange(self.connections, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+        ranges.withColumns(as_stored).write.jdbc(self.url, self.table, "append", self._options)
 
     def _read_between(self, first: datetime | None, last: datetime | None) -> DataFrame:
         """The bars from ``first`` to ``last``, read in one slice of time per connection."""
         if first is None:
             return no_rows(self.spark, BAR_HISTORY)
-        starts = (first + (last - first) * n // self.connections for n in range(self.connections))
-        edges = [f"{{ts '{edge.isoformat(sep=' ')}'}}" for edge in (*starts, last)]
-        slices = [f"ts >= {start} AND ts < {end}" for start, end in pairwise(edges[:-1])]
-        slices.append(f"ts >= {edges[-2]} AND ts <= {edges[-1]}")
+        step = (last - first + timedelta(minutes=1)) / self.connections
+        edges = ((first + step * n).isoformat(" ", "seconds") for n in range(self.connections + 1))
+        slices = [f"ts >= '{start}' AND ts < '{end}'" for start, end in pairwise(edges)]
         stored = self.spark.read.jdbc(
             self.url, self.table, predicates=slices, properties=self._options
         )
-        bars = stored.select(*BAR_COLUMNS).toDF(*BAR_COLUMNS)
-        return bars.withColumn("ticker", F.regexp_replace("ticker", _CLOSING_BAR, ""))
+        ticker = F.regexp_replace("ticker", _CLOSING_BAR, "")
+        bars = stored.select(ticker, F.col("ts").cast("timestamp_ntz"), *BAR_VALUES)
+        return bars.toDF(*BAR_COLUMNS)

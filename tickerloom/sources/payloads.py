@@ -1,4 +1,4 @@
-"""Parsers for raw feed responses. A bad response never fails a job; it is set aside with a reason."""
+"""Parsers for raw feed responses. A bad one never fails a job; it is set aside with a reason."""
 
 from typing import NamedTuple
 

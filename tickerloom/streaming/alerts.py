@@ -77,17 +77,7 @@ class PriceMonitor(StreamJob):
         self.outbox = alert_outbox(self.spark, f"{folder}/outbox")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        state, poll = self.state.before(batch_id), (*QUOTE_ID, "price")
-        arrived = over_new_quotes(batch, state, lambda quotes, _: hourly_polls(quotes.select(*poll)))
-        merged = hourly_polls(POLL_SERIES.gathered(arrived.select(*poll).union(state.select(*poll))))
-        baselines = state.selectExpr("ticker", "old_price AS baseline")
-        polls = checkpointed(
-            POLL_SERIES.attach(with_old_price(merged, POLL_SERIES), baselines).select(
-                *poll,
-                F.coalesce("old_price", "baseline").alias("old_price"),
-                F.lead("seq").over(POLL_SERIES.window).isNull().alias("is_open"),
-            )
-        )
+        polls = checkpointed(self._polls(batch, self.state.before(batch_id)))
         side_by_side(
             self.spark,
             lambda: self._raise_alerts(polls.where("NOT is_open")),
@@ -96,11 +86,25 @@ class PriceMonitor(StreamJob):
 
     def finish(self) -> None:
         """Judge the open polls too, as no more quotes will come for their hours."""
-        self._raise_alerts(self.state.before())
+        self._raise_alerts(self.state.newest())
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    @staticmethod
+    def _polls(batch: DataFrame, state: DataFrame) -> DataFrame:
+        """The carried and the new polls with their ``old_price``. A ticker's last one is open."""
+        poll = (*QUOTE_ID, "price")
+        arrived = over_new_quotes(batch, state, lambda rows, _: hourly_polls(rows.select(*poll)))
+        candidates = POLL_SERIES.gathered(arrived.select(*poll).union(state.select(*poll)))
+        paired = with_old_price(hourly_polls(candidates), POLL_SERIES)
+        baselines = state.selectExpr("ticker", "old_price AS baseline")
+        return POLL_SERIES.attach(paired, baselines).select(
+            *poll,
+            F.coalesce("old_price", "baseline").alias("old_price"),
+            F.lead("seq").over(POLL_SERIES.window).isNull().alias("is_open"),
+        )
+
     def _raise_alerts(self, polls: DataFrame) -> None:
         monitored = monitors(self.inputs.watchlists, self.inputs.defaults)
         alerts = checkpointed(monitor_alerts(as_moves(polls), monitored))

@@ -36,6 +36,6 @@ class BarIngest(StreamJob):
 
     def _add(self, batch: DataFrame) -> None:
         new = checkpointed(self.history.unstored(first_versions(batch)))
-        # The note comes first: once a bar is in the history, a repeated batch cannot tell it is new.
+        # The note comes first: once a bar is stored, a repeated batch cannot tell that it was new.
         self.additions.append_new(new)
         self.history.append(new)

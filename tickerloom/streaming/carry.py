@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickerloom.operators.quotes import resolve, without_late
 from tickerloom.operators.series import Series, per_series
 from tickerloom.sources import folders
-from tickerloom.sources.tables import Published, no_rows
+from tickerloom.sources.tables import Published
 
 LAST_QUOTE = "ticker string, seq bigint, quote_ts timestamp_ntz"
 
@@ -31,13 +31,17 @@ class CarriedState:
     path: str
     schema: str = LAST_QUOTE
 
-    def before(self, batch_id: float = float("inf")) -> DataFrame:
-        """The state that a micro-batch starts from; by default the newest."""
-        written = (int(label) for label in folders.labels(self.spark, self.path, "batch"))
-        for earlier in sorted((number for number in written if number < batch_id), reverse=True):
-            if self._of_batch(earlier).current():
-                return self._of_batch(earlier).read(self.schema)
-        return no_rows(self.spark, self.schema)
+    def before(self, batch_id: int) -> DataFrame:
+        """The state that a micro-batch starts from."""
+        previous = self._of_batch(batch_id - 1)
+        if batch_id > 0 and not previous.current():
+            raise FileNotFoundError(f"The stream cannot go on without its state in {previous.path}")
+        return previous.read(self.schema)
+
+    def newest(self) -> DataFrame:
+        """The state after the last finished micro-batch."""
+        begun = sorted(map(int, folders.labels(self.spark, self.path, "batch")), reverse=True)
+        return self.before(next((n + 1 for n in begun if self._of_batch(n).current()), 0))
 
     def advance(self, batch_id: int, changed: DataFrame) -> None:
         """Publish the state after a micro-batch, given the rows of the tickers that it changed."""
