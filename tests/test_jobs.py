@@ -17,10 +17,9 @@ from tickerloom.jobs.daily_report import ReportStore, run_daily_report
 from tickerloom.jobs.dashboard import Dashboard
 from tickerloom.jobs.history import export_series, load_history, merge_history
 from tickerloom.jobs.indicator_table import indicator_table, update_indicators
-from tickerloom.operators.indicators import CLOSES
 from tickerloom.operators.ingest import first_versions
 from tickerloom.reporting.documents import ReportRun
-from tickerloom.schemas import INDICATORS
+from tickerloom.schemas import CLOSES, INDICATORS
 from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.tables import Published
 from tickerloom.streaming.alerts import PriceMonitor

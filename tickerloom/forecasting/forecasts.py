@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tickerloom.forecasting.models import ADDITIVE, LINEAR, AdditiveModel, LinearModel, Model
 from tickerloom.functions.text import exchange_code
 from tickerloom.functions.times import SECONDS_PER_DAY, epoch_seconds, plus_days
-from tickerloom.operators.indicators import CLOSES, with_changes
+from tickerloom.operators.indicators import with_changes
 from tickerloom.operators.series import Series, per_series
 from tickerloom.operators.skew import HotKeys, lookup
+from tickerloom.schemas import CLOSES
 
 
 def training_series(bars: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ from pyspark.sql.types import StructType
 
 from tickerloom.forecasting.solver import lasso, quadratic_form
 from tickerloom.functions.times import SECONDS_PER_DAY, epoch_seconds
-from tickerloom.operators.indicators import CLOSES
 from tickerloom.operators.series import Series, per_series
 from tickerloom.operators.skew import HotKeys
+from tickerloom.schemas import CLOSES
 
 KNOTS = 25
 BLOCK_BARS = 2_048

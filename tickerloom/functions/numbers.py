@@ -1,9 +1,10 @@
-"""Percentages, rounding and the printed form of numbers."""
+"""Percentages, quantiles, rounding and the printed form of numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NOT_AVAILABLE = "N/A"
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 _NOISE_PLACES = 8
 
@@ -36,3 +37,9 @@ def printed(
     shown = F.round(F.round(value, _NOISE_PLACES), places) + 0.0
     text = F.format_string(f"%{flags}.{places}f", shown)
     return F.when(F.isnull(value), NOT_AVAILABLE).otherwise(text)
+
+
+def quantile_estimates(column: str, accuracy: int = 5_000) -> list[Column]:
+    """The aggregates p50, p90 and p99 from one mergeable sketch, with rank error 1 / accuracy."""
+    estimates = F.percentile_approx(column, list(QUANTILES.values()), accuracy)
+    return [estimates[index].alias(name) for index, name in enumerate(QUANTILES)]

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.indicators import STANDARD, IndicatorSettings
-from tickerloom.operators.indicators import CLOSES, indicator_series
+from tickerloom.operators.indicators import indicator_series
 from tickerloom.operators.ranking import bars_since, first_midnight, last_bars
 from tickerloom.operators.skew import lookup
-from tickerloom.schemas import BAR_KEY, INDICATOR_FIELDS
+from tickerloom.schemas import BAR_KEY, CLOSES, INDICATOR_FIELDS
 from tickerloom.sources.tables import RevisableTable
 from tickerloom.workspace import checkpointed
 

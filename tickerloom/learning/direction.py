@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.indicators import STANDARD, IndicatorSettings
 from tickerloom.functions.signals import macd_side
-from tickerloom.operators.indicators import CLOSES, with_indicators
+from tickerloom.operators.indicators import with_indicators
 from tickerloom.operators.series import WholeSeries, over_bars
+from tickerloom.schemas import CLOSES
 
 FEATURES = ("intercept", "rsi", "band", "macd")
 

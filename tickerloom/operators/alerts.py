@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.numbers import percent_change
+from tickerloom.functions.numbers import percent_change, quantile_estimates
 from tickerloom.functions.times import day_of, hour_start
-from tickerloom.operators.history import quantile_estimates
 from tickerloom.operators.quotes import QUOTE_ID, TIME_ORDER, over_prices, resolve, without_late
 from tickerloom.operators.ranking import newest
 from tickerloom.operators.sentiment import leading_titles, score_fetches, with_sentiment
@@ -75,10 +74,15 @@ def move_quantiles(quotes: DataFrame) -> DataFrame:
     return over_prices(quotes, summarise)
 
 
-def hourly_polls(quotes: DataFrame) -> DataFrame:
+def hourly_polls(quotes: DataFrame, order: Sequence[str] = TIME_ORDER) -> DataFrame:
     """Each ticker's newest quote of every clock hour, priced or not, with its ``hour_start``."""
     hourly = quotes.withColumn("hour_start", hour_start("quote_ts"))
-    return newest(hourly, ["ticker", "hour_start"], TIME_ORDER)
+    return newest(hourly, ["ticker", "hour_start"], order)
+
+
+def timely_polls(quotes: DataFrame) -> DataFrame:
+    """``hourly_polls`` of quotes none of which is late, so that their arrival alone orders them."""
+    return hourly_polls(quotes, ["seq"])
 
 
 def alert_threshold_sweep(
@@ -118,7 +122,7 @@ def replayed_poll_moves(quotes: DataFrame) -> DataFrame:
 
     def poll_moves(rows: DataFrame, series: Series) -> DataFrame:
         timely = without_late(series.distinct(rows), series)
-        return moves(hourly_polls(timely), POLL_SERIES)
+        return moves(timely_polls(timely), POLL_SERIES)
 
     return per_series(resolve(quotes).drop("change_pct"), ["seq"], poll_moves)
 

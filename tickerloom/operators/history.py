@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.indicators import STANDARD, IndicatorSettings
+from tickerloom.functions.numbers import quantile_estimates
 from tickerloom.functions.text import exchange_code
 from tickerloom.functions.times import day_of, time_literal
 from tickerloom.operators.ingest import valid_bars
@@ -19,14 +20,6 @@ BARS_IN_RANGE = """
     WHERE ticker = :ticker AND ts >= :range_start AND ts < :range_end
 """
 
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-
-
-def quantile_estimates(column: str, accuracy: int = 5_000) -> list[Column]:
-    """The aggregates p50, p90 and p99 from one mergeable sketch, with rank error 1 / accuracy."""
-    estimates = F.percentile_approx(column, list(QUANTILES.values()), accuracy)
-    return [estimates[index].alias(name) for index, name in enumerate(QUANTILES)]
-
 
 def ticker_overview(bars: DataFrame) -> DataFrame:
     """Per ticker: its number of bars, their mean volume and its newest bar."""

@@ -25,9 +25,7 @@ from tickerloom.operators.ranking import last_bars
 from tickerloom.operators.series import WholeSeries, over_bars
 from tickerloom.operators.smoothing import ExponentialMean, with_exponential_means
 from tickerloom.operators.trailing import total, trail_of, with_trail
-from tickerloom.schemas import BANDS, BAR_KEY, INDICATORS
-
-CLOSES = (*BAR_KEY, "close_price")
+from tickerloom.schemas import BANDS, BAR_KEY, CLOSES, INDICATORS
 
 
 def with_changes(rows: DataFrame, series: WholeSeries) -> DataFrame:

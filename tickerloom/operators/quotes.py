@@ -14,12 +14,11 @@ from tickerloom.functions.indicators import STANDARD, IndicatorSettings
 from tickerloom.functions.quotes import arrow, day_change, live_price, price_source, quoted_price
 from tickerloom.functions.signals import band_side
 from tickerloom.functions.times import day_of, day_start, plus_days
-from tickerloom.operators.indicators import CLOSES, with_bands, with_indicators
-from tickerloom.operators.ranking import bars_since, first_midnight, newest
-from tickerloom.operators.screens import with_day_end
+from tickerloom.operators.indicators import with_bands, with_indicators
+from tickerloom.operators.ranking import bars_since, first_midnight, newest, with_day_end
 from tickerloom.operators.series import Series, WholeSeries, as_of, per_series
 from tickerloom.operators.skew import HotKeys, lookup
-from tickerloom.schemas import INDICATORS
+from tickerloom.schemas import CLOSES, INDICATORS
 
 QUOTE_ID = ("ticker", "seq", "quote_ts")
 TIME_ORDER = ("quote_ts", "seq")

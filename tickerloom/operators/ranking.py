@@ -5,15 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.functions.times import day_start, time_literal
-from tickerloom.operators.series import Series, per_series
+from tickerloom.functions.times import day_of, day_start, time_literal
+from tickerloom.operators.series import Series, WholeSeries, per_series
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row with the greatest ``order`` in each group. Works on streams too."""
-    others = F.struct(*(name for name in rows.columns if name not in keys))
-    winners = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    groups, others = rows.groupBy(*keys), [name for name in rows.columns if name not in keys]
+    if len(order) == 1:
+        # Without a struct, Spark can aggregate numbers in a hash table and need not sort.
+        winners = groups.agg(*(F.max_by(name, *order).alias(name) for name in others))
+    else:
+        winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
+        winners = groups.agg(winner).select(*keys, "_winner.*")
+    return winners.select(*rows.columns)
 
 
 def with_recency(rows: DataFrame, series: Series) -> DataFrame:
@@ -23,6 +28,12 @@ def with_recency(rows: DataFrame, series: Series) -> DataFrame:
     return numbered.withColumn("recency", F.expr("_rows - _place + 1")).drop("_rows", "_place")
 
 
+def with_day_end(rows: DataFrame, series: WholeSeries) -> DataFrame:
+    """Add ``ends_day``, which is true on a ticker's newest bar of each date."""
+    next_day = F.lead(day_of("ts")).over(series.window)
+    return rows.withColumn("ends_day", ~next_day.eqNullSafe(day_of("ts")))
+
+
 def last_bars(bars: DataFrame, count: int = 30) -> DataFrame:
     """Each ticker's newest bars with their ``recency``, which is 1 for the newest.
 

@@ -11,24 +11,18 @@ from tickerloom.functions.signals import band_side, macd_side
 from tickerloom.functions.text import exchange_code
 from tickerloom.functions.times import day_of
 from tickerloom.operators.indicators import (
-    CLOSES,
     with_bands,
     with_changes,
     with_macd,
     with_rsi,
     with_rsi_and_bands,
 )
+from tickerloom.operators.ranking import with_day_end
 from tickerloom.operators.series import Series, WholeSeries, over_bars, per_series
-from tickerloom.schemas import BAR_KEY
+from tickerloom.schemas import BAR_KEY, CLOSES
 from tickerloom.workspace import checkpointed
 
 
-def with_day_end(rows: DataFrame, series: WholeSeries) -> DataFrame:
-    """Add ``ends_day``, which is true on a ticker's newest bar of each date."""
-    next_day = F.lead(day_of("ts")).over(series.window)
-    return rows.withColumn("ends_day", ~next_day.eqNullSafe(day_of("ts")))
-
-
 def band_breakouts(bars: DataFrame, settings: IndicatorSettings = STANDARD) -> DataFrame:
     """Closes outside their Bollinger bands, with the volume as a multiple of its recent mean."""
 

@@ -13,10 +13,9 @@ from tickerloom.functions.numbers import NOT_AVAILABLE, percent_change, printed
 from tickerloom.functions.signals import sentiment_label
 from tickerloom.functions.text import NEGATORS, exchange_code, fill, words
 from tickerloom.functions.times import day_of
-from tickerloom.operators.indicators import CLOSES
-from tickerloom.operators.ranking import first_midnight, newest
-from tickerloom.operators.screens import with_day_end
+from tickerloom.operators.ranking import first_midnight, newest, with_day_end
 from tickerloom.operators.series import WholeSeries, over_bars
+from tickerloom.schemas import CLOSES
 
 FETCH_ID = ("fetch_id", "ticker", "fetched_at")
 FETCH_ORDER = ("fetched_at", "fetch_id")

@@ -6,7 +6,7 @@ from tickerloom.jobs.indicator_table import indicator_table, update_indicators
 from tickerloom.learning.direction import direction_cases, fit_direction_model
 from tickerloom.operators import indicators, screens
 from tickerloom.operators.ingest import first_versions
-from tickerloom.schemas import INDICATORS
+from tickerloom.schemas import CLOSES, INDICATORS
 from tickerloom.sources.inputs import Inputs
 from tickerloom.workspace import scratch_folder
 
@@ -52,7 +52,7 @@ def indicator_table_update(spark: SparkSession, data_dir: str) -> DataFrame:
     table = indicator_table(spark, scratch_folder(spark, "indicators"))
     update_indicators(inputs.history, table)
     update_indicators(first_versions(inputs.feed), table)
-    return table.read().select(*indicators.CLOSES, *INDICATORS)
+    return table.read().select(*CLOSES, *INDICATORS)
 
 
 def rsi_zone_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ from tickerloom.sources import folders
 from tickerloom.workspace import checkpointed
 
 PERIOD = "period_start"
+MAX_BROADCAST_KEYS = 2_000_000
+
+_WRITERS_PER_PERIOD = 16
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -61,23 +64,25 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows whose keys are known to be new."""
-        rows, partitions = rows.select(*self.columns), []
-        if self.dated_by:
-            partitions = [PERIOD]
-            rows = rows.withColumn(PERIOD, self._period()).hint("rebalance", PERIOD)
-            rows = rows.sortWithinPartitions(PERIOD, *self.key)
+        rows = rows.select(*self.columns)
+        writer = self._clustered(rows).write.partitionBy(PERIOD) if self.dated_by else rows.write
         # Hadoop commits all task output that it finds under the same attempt number. A number of
         # its own keeps this write from publishing what a crashed one left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        rows.write.options(**attempt).partitionBy(partitions).mode("append").parquet(self.path)
+        writer.options(**attempt).mode("append").parquet(self.path)
 
     def unstored(self, rows: DataFrame) -> DataFrame:
         """Those of the rows whose key is not in the table. Null parts of a key count as equal."""
         if not self.exists():
             return rows
         rows, scope = self._scoped(rows)
-        stored = self._scan(scope).select(F.struct(*self.key).alias("_key"))
-        return rows.join(stored, F.struct(*self.key) == F.col("_key"), "left_anti")
+        key = F.struct(*self.key)
+        stored = self._scan(scope).select(key.alias("_key"))
+        if not self.dated_by and rows.count() <= MAX_BROADCAST_KEYS:
+            # No period narrows this scan, so the hashes of a small batch do before the shuffle.
+            wanted = F.broadcast(rows.select(F.xxhash64(key).alias("_hash")))
+            stored = stored.join(wanted, F.xxhash64("_key") == F.col("_hash"), "left_semi")
+        return rows.join(stored, key == F.col("_key"), "left_anti")
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that a replay adds nothing."""
@@ -94,6 +99,13 @@ class Table:
         day = day_of(self.dated_by)
         return day if self.period == "day" else F.trunc(day, self.period)
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Deal each period out to several writers. Spark merges small shares, splits big ones."""
+        share = F.pmod(F.hash(*self.key), _WRITERS_PER_PERIOD)
+        dealt = rows.withColumns({PERIOD: self._period(), "_share": share})
+        balanced = dealt.hint("rebalance", PERIOD, "_share").drop("_share")
+        return balanced.sortWithinPartitions(PERIOD, *self.key)
+
     def _scan(self, scope: Column) -> DataFrame:
         if not self.exists():
             return no_rows(self.spark, self.schema)
@@ -102,9 +114,10 @@ class Table:
 
     def _scoped(self, rows: DataFrame) -> tuple[DataFrame, Column]:
         """The rows, and a filter for the part of the table in which their keys could be stored."""
+        rows = checkpointed(rows)
         if not self.dated_by:
             return rows, F.lit(True)
-        rows, time = checkpointed(rows), F.col(self.dated_by)
+        time = F.col(self.dated_by)
         first, last, periods = rows.agg(
             F.min(time), F.max(time), F.collect_set(self._period().cast("string"))
         ).first()

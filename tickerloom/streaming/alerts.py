@@ -7,11 +7,11 @@ from tickerloom.operators.alerts import (
     MOVE_FIELDS,
     POLL_SERIES,
     as_moves,
-    hourly_polls,
     monitor_alerts,
     monitors,
     move_size,
     reaching,
+    timely_polls,
     with_old_price,
 )
 from tickerloom.operators.quotes import QUOTE_ID
@@ -95,9 +95,9 @@ class PriceMonitor(StreamJob):
     def _polls(batch: DataFrame, state: DataFrame) -> DataFrame:
         """The carried and the new polls with their ``old_price``. A ticker's last one is open."""
         poll = (*QUOTE_ID, "price")
-        arrived = over_new_quotes(batch, state, lambda rows, _: hourly_polls(rows.select(*poll)))
+        arrived = over_new_quotes(batch, state, lambda rows, _: timely_polls(rows.select(*poll)))
         candidates = POLL_SERIES.gathered(arrived.select(*poll).union(state.select(*poll)))
-        paired = with_old_price(hourly_polls(candidates), POLL_SERIES)
+        paired = with_old_price(timely_polls(candidates), POLL_SERIES)
         baselines = state.selectExpr("ticker", "old_price AS baseline")
         return POLL_SERIES.attach(paired, baselines).select(
             *poll,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.forecasting.models import LINEAR, Model
 from tickerloom.functions.text import fill
 from tickerloom.functions.times import hour_end
-from tickerloom.operators.alerts import hourly_polls
+from tickerloom.operators.alerts import timely_polls
 from tickerloom.operators.ingest import fetched_tickers
 from tickerloom.operators.quotes import QUOTE_ID
 from tickerloom.operators.ranking import first_midnight, newest
@@ -55,7 +55,7 @@ class ReportRefresh(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state.before(batch_id)
         polls = checkpointed(
-            over_new_quotes(batch, state, lambda quotes, _: hourly_polls(quotes.drop("carried")))
+            over_new_quotes(batch, state, lambda quotes, _: timely_polls(quotes.drop("carried")))
         )
         last_quotes = newest(polls.select(*QUOTE_ID), ["ticker"], ["seq"])
         side_by_side(
