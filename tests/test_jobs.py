@@ -16,7 +16,8 @@ from tickerloom.jobs.archive import ReportArchive
 from tickerloom.jobs.daily_report import ReportStore, run_daily_report
 from tickerloom.jobs.dashboard import Dashboard
 from tickerloom.jobs.history import export_series, load_history, merge_history
-from tickerloom.jobs.indicator_table import indicator_table, update_indicators
+from tickerloom.jobs.indicator_table import indicator_table, revise_indicators, update_indicators
+from tickerloom.operators.indicators import indicator_series
 from tickerloom.operators.ingest import first_versions
 from tickerloom.reporting.documents import ReportRun
 from tickerloom.schemas import CLOSES, INDICATORS
@@ -80,6 +81,14 @@ def test_an_indicator_update_writes_only_the_rows_that_change(inputs, tmp_path):
     assert [(row.ticker, row.ts) for row in written.collect()] == [("BUSY", datetime(2025, 3, 10))]
 
 
+def test_corrected_closes_reach_the_indicator_table(inputs, tmp_path):
+    table = indicator_table(inputs.spark, f"{tmp_path}/indicators")
+    unfinished = F.expr("IF(hash(ts) % 9 = 0, open_price, close_price)")
+    update_indicators(inputs.history.withColumn("close_price", unfinished), table)
+    revise_indicators(inputs.history, table)
+    assert_same_rows(table.read(), indicator_series(inputs.history).select(*table.columns))
+
+
 def test_an_export_is_numbered_across_many_files(spark, awkward_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -101,9 +101,11 @@ def test_fan_out_spreads_the_output_of_a_popular_ticker(spark):
     assert largest_task(pairs) < 100_000
 
 
-@pytest.mark.parametrize(("max_broadcast", "rows_read"), [(2, 400), (1, ROWS)])
-def test_a_scope_is_broadcast_only_if_it_is_small(spark, skewed, max_broadcast, rows_read):
-    scope = TickerScope(spark.createDataFrame([("T1",), ("T2",)], "ticker string"), max_broadcast)
+@pytest.mark.parametrize(("limit", "rows_read"), [("1KB", 400), ("20b", ROWS), ("-1", ROWS)])
+def test_a_scope_is_broadcast_only_if_it_is_small(spark, skewed, limit, rows_read):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    scope = TickerScope(session.createDataFrame([("T1",), ("T2",)], "ticker string"))
     thinned = scope.thin(skewed)
     assert thinned.count() == rows_read
     assert dict(scope.trim(thinned.groupBy("ticker").count()).collect()) == {"T1": 200, "T2": 200}

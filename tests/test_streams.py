@@ -6,7 +6,7 @@ from itertools import groupby
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests import awkward
 from tests.comparing import assert_same_rows, stated
@@ -109,6 +109,11 @@ def test_ingest_recovers_from_a_stop_between_its_two_writes(spark, awkward_dir,
     assert ingest.quarantine.read().count() == stated("bar_rejects", awkward_dir).num_rows
 
 
+def test_a_missing_feed_is_an_error_and_not_an_idle_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        PriceAlerts(Inputs(spark, str(tmp_path)), f"{tmp_path}/job").catch_up()
+
+
 def test_the_baseline_follows_every_price(spark, tmp_path):
     alerts = PriceAlerts(without(spark, tmp_path, "quote_ticks"), f"{tmp_path}/job", threshold=25)
     prices = [100.0, None, 125.0, 140.0, 160.0, 80.0, 0.00001, 50.0]

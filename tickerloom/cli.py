@@ -8,7 +8,7 @@ from tickerloom.forecasting.models import MODELS
 from tickerloom.jobs.daily_report import ReportStore, run_daily_report
 from tickerloom.jobs.dashboard import Dashboard
 from tickerloom.jobs.history import load_history, merge_history
-from tickerloom.jobs.indicator_table import indicator_table, update_indicators
+from tickerloom.jobs.indicator_table import indicator_table, revise_indicators
 from tickerloom.jobs.models import publish_forecasts, publish_learned_lexicon, publish_tone_model
 from tickerloom.reporting.documents import ReportRun
 from tickerloom.session import open_session
@@ -58,7 +58,7 @@ def dashboard(inputs: Inputs, options: argparse.Namespace) -> None:
 def indicators(inputs: Inputs, options: argparse.Namespace) -> None:
     """Bring the indicator table up to date with the stored history."""
     table = indicator_table(inputs.spark, f"{options.output}/indicators")
-    update_indicators(_with_stored_history(inputs, options).history, table)
+    revise_indicators(_with_stored_history(inputs, options).history, table)
 
 
 def forecast(inputs: Inputs, options: argparse.Namespace) -> None:

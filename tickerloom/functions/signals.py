@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import percent_change
 
-_PRICE_MARGIN = 1e-6
+PRICE_MARGIN = 1e-6
 
 
 def intraday_return() -> Column:
@@ -29,15 +29,15 @@ def rsi_zone(rsi: Column, high: float = 70, low: float = 30) -> Column:
 
 def band_side(price: Column) -> Column:
     """The side (above or below) of a price outside the row's Bollinger bands, otherwise null."""
-    is_above = price - F.col("upper_band") > _PRICE_MARGIN
-    is_below = F.col("lower_band") - price > _PRICE_MARGIN
+    is_above = price - F.col("upper_band") > PRICE_MARGIN
+    is_below = F.col("lower_band") - price > PRICE_MARGIN
     return F.when(is_above, "above").when(is_below, "below")
 
 
 def macd_side() -> Column:
     """1 where the row's MACD line is above its signal line, -1 below it, and null on it."""
     lead = F.col("macd") - F.col("macd_signal")
-    return F.when(lead > _PRICE_MARGIN, 1).when(lead < -_PRICE_MARGIN, -1)
+    return F.when(lead > PRICE_MARGIN, 1).when(lead < -PRICE_MARGIN, -1)
 
 
 def sentiment_label(score: Column | str, threshold: float = 0.15) -> Column:

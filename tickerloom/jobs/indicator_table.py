@@ -26,22 +26,40 @@ def indicator_table(spark: SparkSession, path: str) -> RevisableTable:
 def update_indicators(
     bars: DataFrame, table: RevisableTable, settings: IndicatorSettings = STANDARD
 ) -> None:
-    """Add the bars that the table lacks, and correct the rows that follow a back-filled one.
+    """Add the bars that the table lacks, and correct the rows that follow a back-filled one."""
+    closes = bars.select(*CLOSES)
+    if table.exists():
+        table.upsert(_recomputed(checkpointed(table.unstored(closes)), table, settings))
+    else:
+        table.append(indicator_series(closes, settings))
 
-    Only tickers with new bars are computed, and only from their earliest new bar on. The few stored
-    rows before it fill the moving windows and hand over the exponential means.
+
+def revise_indicators(
+    bars: DataFrame, table: RevisableTable, settings: IndicatorSettings = STANDARD
+) -> None:
+    """As ``update_indicators``, but also take over closes that differ from the stored ones."""
+    changed = checkpointed(bars.select(*CLOSES).join(table.read(), list(CLOSES), "left_anti"))
+    rows = checkpointed(_recomputed(changed, table, settings))
+    # The changed closes go in last, so that a run which stops before them is done again.
+    table.upsert(rows.join(changed, list(BAR_KEY), "left_anti"))
+    table.upsert(rows.join(changed, list(BAR_KEY), "left_semi"))
+
+
+def _recomputed(
+    changed: DataFrame, table: RevisableTable, settings: IndicatorSettings
+) -> DataFrame:
+    """The rows of the tickers with changed closes, from each one's earliest change on.
+
+    The few stored rows before it fill the moving windows and hand over the exponential means.
     """
-    if not table.exists():
-        table.append(indicator_series(bars.select(*CLOSES), settings))
-        return
-    added = checkpointed(table.unstored(bars.select(*CLOSES)))
-    starts = added.groupBy("ticker").agg(F.min("ts").alias("stale_from"))
     reach = settings.window_reach
-    recent = bars_since(table.read().select(*CLOSES, *_MEANS), first_midnight(added, "ts"), reach)
+    starts = changed.groupBy("ticker").agg(F.min("ts").alias("stale_from"))
+    recent = bars_since(table.read().select(*CLOSES, *_MEANS), first_midnight(changed, "ts"), reach)
     stored = lookup(checkpointed(recent), starts)
     lead_in = last_bars(stored.where("ts < stale_from"), reach)
-    stale = stored.where("ts > stale_from").select(*CLOSES).unionByName(added)
+    following = stored.where("ts > stale_from").join(changed, list(BAR_KEY), "left_anti")
+    stale = following.select(*CLOSES).unionByName(changed)
     closes = lead_in.selectExpr(*CLOSES, *_MEANS, "false AS is_stale").unionByName(
         stale.selectExpr("*", "true AS is_stale"), allowMissingColumns=True
     )
-    table.upsert(indicator_series(checkpointed(closes), settings).where("is_stale"))
+    return indicator_series(checkpointed(closes), settings).where("is_stale")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.indicators import STANDARD, IndicatorSettings
 from tickerloom.functions.numbers import quantile_estimates
 from tickerloom.functions.text import exchange_code
-from tickerloom.functions.times import day_of, time_literal
+from tickerloom.functions.times import day_of, day_start, time_literal
 from tickerloom.operators.ingest import valid_bars
 from tickerloom.operators.series import Series, WholeSeries, over_bars, per_series
 from tickerloom.operators.skew import HotKeys
@@ -127,13 +127,23 @@ def history_gaps(history: DataFrame, feed: DataFrame, max_days: int = 7) -> Data
     """Holes of more than ``max_days`` between stored bars, and how many bars the feed has in each.
 
     Stored and downloaded times are numbered along one timeline, so the bars inside a hole follow
-    from the numbers at its two ends, without a range join.
+    from the numbers at its two ends, without a range join. Only a day's first and last stored bar
+    can be such an end, so the others are dropped first.
     """
 
     def gaps(rows: DataFrame, series: Series) -> DataFrame:
-        times = series.gathered(rows).groupBy(*BAR_KEY).agg(F.max("is_stored").alias("is_stored"))
-        stored = series.settled(series.numbered(times, "place").where("is_stored"))
-        return series.with_previous(stored, "before", F.struct("ts", "place")).selectExpr(
+        stored_day_or_time = F.when(F.col("is_stored"), day_start("ts")).otherwise(F.col("ts"))
+        times = (
+            series.gathered(rows)
+            .groupBy("ticker", "is_stored", stored_day_or_time)
+            .agg(F.array_distinct(F.array(F.min("ts"), F.max("ts"))).alias("ends"))
+            .select("ticker", "is_stored", F.explode("ends").alias("ts"))
+            .groupBy(*BAR_KEY)
+            .agg(F.max("is_stored").alias("is_stored"))
+        )
+        stored = series.numbered(series.settled(times), "place").where("is_stored")
+        day_ends = WholeSeries(("ticker",), ("ts",))
+        return day_ends.with_previous(stored, "before", F.struct("ts", "place")).selectExpr(
             "ticker",
             "before.ts AS gap_start",
             "ts AS gap_end",

@@ -16,9 +16,10 @@ from tickerloom.functions.signals import band_side
 from tickerloom.functions.times import day_of, day_start, plus_days
 from tickerloom.operators.indicators import with_bands, with_indicators
 from tickerloom.operators.ranking import bars_since, first_midnight, newest, with_day_end
-from tickerloom.operators.series import Series, WholeSeries, as_of, per_series
-from tickerloom.operators.skew import HotKeys, lookup
+from tickerloom.operators.series import Series, WholeSeries, as_of, over_bars, per_series
+from tickerloom.operators.skew import NO_HOT_KEYS, HotKeys, lookup
 from tickerloom.schemas import CLOSES, INDICATORS
+from tickerloom.workspace import checkpointed
 
 QUOTE_ID = ("ticker", "seq", "quote_ts")
 TIME_ORDER = ("quote_ts", "seq")
@@ -123,29 +124,35 @@ def quote_feed_health(quotes: DataFrame) -> DataFrame:
 def quote_band_breaches(
     quotes: DataFrame, bars: DataFrame, settings: IndicatorSettings = STANDARD
 ) -> DataFrame:
-    """Live prices outside the daily Bollinger bands that were known before their day."""
-    hot = HotKeys.among(quotes, bars)
-
-    def day_bands(rows: DataFrame, series: WholeSeries) -> DataFrame:
-        return with_bands(with_day_end(rows, series), series, settings)
+    """Live prices outside the daily Bollinger bands that were known before their day.
 
-    def known_bands(rows: DataFrame, series: Series) -> DataFrame:
-        banded = series.sliding(rows, day_bands, settings.window_reach, after=1)
-        return banded.where("ends_day AND upper_band IS NOT NULL").select(
-            "ticker",
-            plus_days(day_start("ts"), 1).alias("known_from"),
-            F.col("ts").alias("bar_ts"),
-            "upper_band",
-            "lower_band",
-        )
-
-    first_day = first_midnight(quotes, "quote_ts")
-    closes = bars_since(bars.select(*CLOSES), first_day, settings.band_length)
-    bands = per_series(closes, ["ts"], known_bands, hot=hot, costly=True)
-    prices = over_prices(quotes, lambda rows, _: rows, hot)
+    Bands are matched to each ticker's quoted days, so the quotes themselves are only looked up.
+    """
+    hot = HotKeys.among(quotes, bars)
+    day = day_start("quote_ts").alias("day")
+    days = checkpointed(quotes.select("ticker", day).distinct())
+    closes = bars_since(bars.select(*CLOSES), first_midnight(days, "day"), settings.band_length)
+    limits = as_of(days, "day", _closing_bands(closes, hot, settings), "known_from", NO_HOT_KEYS)
     return (
-        as_of(prices, "quote_ts", bands, "known_from", hot)
+        lookup(resolve(quotes).select(*QUOTE_ID, "price", day), limits, hot=hot, also_on=["day"])
         .withColumn("side", band_side(F.col("price")))
         .where("side IS NOT NULL")
         .select(*QUOTE_ID, "price", "bar_ts", "upper_band", "lower_band", "side")
+        .distinct()
+    )
+
+
+def _closing_bands(closes: DataFrame, hot: HotKeys, settings: IndicatorSettings) -> DataFrame:
+    """The bands of each day's last bar, which are known from the following midnight."""
+
+    def day_bands(rows: DataFrame, series: WholeSeries) -> DataFrame:
+        return with_bands(with_day_end(rows, series), series, settings)
+
+    banded = over_bars(closes, day_bands, settings.window_reach, after=1, hot=hot, costly=True)
+    return banded.where("ends_day AND upper_band IS NOT NULL").select(
+        "ticker",
+        plus_days(day_start("ts"), 1).alias("known_from"),
+        F.col("ts").alias("bar_ts"),
+        "upper_band",
+        "lower_band",
     )

@@ -2,12 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.indicators import STANDARD, IndicatorSettings
+from tickerloom.functions.indicators import STANDARD, IndicatorSettings, smoothing_weight
 from tickerloom.functions.numbers import percent_change
-from tickerloom.functions.signals import band_side, macd_side
+from tickerloom.functions.signals import PRICE_MARGIN, band_side, macd_side
 from tickerloom.functions.text import exchange_code
 from tickerloom.functions.times import day_of
 from tickerloom.operators.indicators import (
@@ -47,8 +47,9 @@ def macd_crossovers(bars: DataFrame, settings: IndicatorSettings = STANDARD) ->
 
     def crossings(rows: DataFrame, series: Series) -> DataFrame:
         lines = series.sliding(rows, partial(with_macd, settings=settings), settings.full_reach)
-        sided = series.settled(lines.withColumn("side", macd_side()).where("side IS NOT NULL"))
-        return series.with_previous(sided, "side_before", F.col("side"))
+        sided = lines.withColumn("side", macd_side()).where("side IS NOT NULL")
+        candidates = series.settled(sided.where(~_clearly_keeps_side(settings)))
+        return series.with_previous(candidates, "side_before", F.col("side"))
 
     direction = "IF(side > 0, 'bullish', 'bearish') AS direction"
     return (
@@ -58,6 +59,26 @@ def macd_crossovers(bars: DataFrame, settings: IndicatorSettings = STANDARD) ->
     )
 
 
+def _clearly_keeps_side(settings: IndicatorSettings) -> Column:
+    """Whether the bar before was on the same side by more than any rounding error.
+
+    Its means follow from undoing one step of the recurrence. That spares nine bars in ten the
+    shuffle that pairs each bar with the one before.
+    """
+
+    def undone(mean: str, value: str, span: int) -> Column:
+        weight = smoothing_weight(span)
+        return F.try_divide(F.col(mean) - F.col(value) * weight, F.lit(1 - weight))
+
+    lead_before = (
+        undone("ema_fast", "close_price", settings.fast_span)
+        - undone("ema_slow", "close_price", settings.slow_span)
+        - undone("macd_signal", "macd", settings.signal_span)
+    )
+    noise = F.expr("1e-12 * (abs(close_price) + abs(ema_fast) + abs(ema_slow) + abs(macd_signal))")
+    return (lead_before * F.col("side") > PRICE_MARGIN + noise).eqNullSafe(True)
+
+
 def rsi_zone_spells(bars: DataFrame, settings: IndicatorSettings = STANDARD) -> DataFrame:
     """Every unbroken stretch that a ticker spent overbought or oversold."""
 

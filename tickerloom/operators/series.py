@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -171,10 +170,9 @@ class SplitSeries:
         is_sampled = F.pmod(F.xxhash64(*self._order), size // stride) == 0
         places = F.sort_array(F.collect_set(F.struct(*self._order)))
         spaced = F.filter(places, lambda _, index: (index + 1) % stride == 0)
-        cuts = rows.where(is_sampled).groupBy(self._key).agg(spaced.alias("_cuts"))
-        chosen = cuts.toArrow()
-        most = pc.max(pc.list_value_length(chosen["_cuts"])).as_py() or 0
-        return rows.sparkSession.createDataFrame(chosen, cuts.schema), most
+        cuts = checkpointed(rows.where(is_sampled).groupBy(self._key).agg(spaced.alias("_cuts")))
+        (most,) = cuts.agg(F.max(F.size("_cuts"))).first()
+        return cuts, most or 0
 
     def _segmented(self, rows: DataFrame) -> DataFrame:
         """Add ``_segment``, the number of cuts up to the row, by an unrolled binary search."""
@@ -227,11 +225,21 @@ def per_series(
     return ordinary.unionByName(compute(hot_rows, SplitSeries(hot_rows, key, whole.order, hot)))
 
 
-def over_bars(bars: DataFrame, compute: WindowStep, before: int, after: int = 0) -> DataFrame:
+def over_bars(
+    bars: DataFrame,
+    compute: WindowStep,
+    before: int,
+    after: int = 0,
+    *,
+    hot: HotKeys | None = None,
+    costly: bool = False,
+) -> DataFrame:
     """Add columns that depend on a fixed number of a bar's neighbours in time."""
-    return per_series(
-        bars, ["ts"], lambda rows, series: series.sliding(rows, compute, before, after)
-    )
+
+    def slide(rows: DataFrame, series: Series) -> DataFrame:
+        return series.sliding(rows, compute, before, after)
+
+    return per_series(bars, ["ts"], slide, hot=hot, costly=costly)
 
 
 def as_of(

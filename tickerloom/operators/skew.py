@@ -1,7 +1,8 @@
 """Finding the keys that are too large for one task, and joins that do not stall on them."""
 
 import math
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -9,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.workspace import checkpointed
+
 HOT_KEY_ROWS_SETTING = "spark.tickerloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 32_768
-MAX_BROADCAST_TICKERS = 100_000
 
 _PARTS_PER_LIMIT = 8
 _EVENTS_PER_TICKER = 64
+_ROW_OVERHEAD_BYTES = 16
 _SALTED_KEY = ["ticker", "_salt"]
 
 
@@ -59,14 +62,18 @@ NO_HOT_KEYS = HotKeys()
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, how: str = "inner", hot: HotKeys | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """Join ``rows`` to a table that has one row per ticker (inner, left or left_semi)."""
+    """Join ``rows`` by ticker to a table with few matches for each (inner, left or left_semi)."""
     hot = hot or HotKeys.of(rows)
     if not hot.counts:
-        return rows.join(table, "ticker", how)
+        return rows.join(table, ["ticker", *also_on], how)
     spread, repeated = _salted(rows, table, hot)
-    return spread.join(repeated, _SALTED_KEY, how).drop("_salt")
+    return spread.join(repeated, [*_SALTED_KEY, *also_on], how).drop("_salt")
 
 
 def fan_out(events: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -108,13 +115,20 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
+    """Measure the rows against ``spark.sql.autoBroadcastJoinThreshold``."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.match(r"\s*(-?\d+)([kmgt]?)", setting.lower()).groups()
+    (size,) = rows.agg(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)).first()
+    return (size or 0) <= int(amount) * 1024 ** ("", "k", "m", "g", "t").index(unit)
+
+
 class TickerScope:
     """The tickers that a job is about, used to thin large tables out before they are shuffled."""
 
-    def __init__(self, tickers: DataFrame, max_broadcast: int = MAX_BROADCAST_TICKERS):
-        head = tickers.select("ticker").limit(max_broadcast + 1).toArrow()
-        self._is_small = head.num_rows <= max_broadcast
-        self.tickers = tickers.sparkSession.createDataFrame(head) if self._is_small else tickers
+    def __init__(self, tickers: DataFrame):
+        self.tickers = checkpointed(tickers.select("ticker"))
+        self._is_small = fits_broadcast(self.tickers, F.octet_length("ticker"))
 
     def thin(self, rows: DataFrame) -> DataFrame:
         """Drop other tickers' rows at the scan if the scope is small enough to broadcast.

@@ -1,6 +1,7 @@
 -- Every feed row with its wall-clock time and the fields at fault.
 SELECT *,
-       CASE WHEN regexp_full_match(bar_time, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d:\d\d)?)?')
+       CASE WHEN regexp_full_match(bar_time,
+           '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d:\d\d)?)?')
             THEN try_cast(bar_time[:19] AS TIMESTAMP) END AS ts,
        concat_ws(',',
                  CASE WHEN ts IS NULL THEN 'bar_time' END,

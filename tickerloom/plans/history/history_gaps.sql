@@ -5,5 +5,6 @@ WITH steps AS (
     FROM bar_history
 )
 SELECT *, (SELECT count(DISTINCT ts) FROM valid_bars
-           WHERE valid_bars.ticker = steps.ticker AND ts > gap_start AND ts < gap_end) AS refill_bars
+           WHERE valid_bars.ticker = steps.ticker AND ts > gap_start
+               AND ts < gap_end) AS refill_bars
 FROM steps WHERE gap_days > 7

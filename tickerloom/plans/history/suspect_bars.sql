@@ -1,10 +1,14 @@
-SELECT ticker, ts, lag(close_price) OVER in_time AS close_before, close_price, lead(close_price) OVER in_time AS close_after,
+SELECT ticker, ts, lag(close_price) OVER in_time AS close_before, close_price,
+       lead(close_price) OVER in_time AS close_after,
        concat_ws(',',
-                 CASE WHEN least(open_price, high_price, low_price, close_price) <= 0 THEN 'not_positive' END,
-                 CASE WHEN close_price < low_price OR close_price > high_price THEN 'close_outside_range' END,
+                 CASE WHEN least(open_price, high_price, low_price, close_price) <= 0
+                      THEN 'not_positive' END,
+                 CASE WHEN close_price < low_price OR close_price > high_price
+                      THEN 'close_outside_range' END,
                  CASE WHEN close_before + close_after IS NOT NULL
                            AND (close_price > 10 * greatest(close_before, close_after)
-                                OR 10 * close_price < least(close_before, close_after)) THEN 'spike' END) AS findings
+                                OR 10 * close_price < least(close_before, close_after))
+                                    THEN 'spike' END) AS findings
 FROM bar_history
 WINDOW in_time AS (PARTITION BY ticker ORDER BY ts)
 QUALIFY findings <> ''

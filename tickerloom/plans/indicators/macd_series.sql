@@ -1,2 +1,3 @@
 -- uses: closes = numbered_bars, exponential_means
-SELECT ticker, ts, ema_fast, ema_slow, macd, macd_signal FROM closes JOIN exponential_means USING (ticker, n)
+SELECT ticker, ts, ema_fast, ema_slow, macd, macd_signal FROM closes
+JOIN exponential_means USING (ticker, n)

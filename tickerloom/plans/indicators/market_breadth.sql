@@ -2,7 +2,8 @@
 WITH day_ends AS (
     SELECT * FROM bar_indicators QUALIFY ts = max(ts) OVER (PARTITION BY ticker, ts::DATE)
 )
-SELECT regexp_extract(ticker, '\.([^.]*)$', 1) AS exchange_code, ts::DATE AS bar_date, count(*) AS tickers,
+SELECT regexp_extract(ticker, '\.([^.]*)$', 1) AS exchange_code, ts::DATE AS bar_date,
+       count(*) AS tickers,
        count(*) FILTER (close_change > 0) AS risers,
        count(*) FILTER (close_change < 0) AS fallers,
        count(*) FILTER (close_change = 0) AS unchanged,

@@ -1,6 +1,7 @@
 -- uses: bar_indicators
 WITH outcomes AS (
-    SELECT *, (lead(close_price, 5) OVER (PARTITION BY ticker ORDER BY n) - close_price) / close_price * 100 AS pct
+    SELECT *, (lead(close_price, 5) OVER (PARTITION BY ticker ORDER BY n) - close_price)
+               / close_price * 100 AS pct
     FROM bar_indicators
 )
 SELECT year(ts)::INT AS bar_year, rsi_zone, count(*) AS cases, avg(pct) AS mean_return_pct,

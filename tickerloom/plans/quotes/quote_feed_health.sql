@@ -1,5 +1,6 @@
 -- uses: arrivals
-SELECT ticker, quote_ts::DATE AS quote_date, count(*) AS quotes, sum(copies - 1)::BIGINT AS repeated,
+SELECT ticker, quote_ts::DATE AS quote_date, count(*) AS quotes,
+       sum(copies - 1)::BIGINT AS repeated,
        count(*) FILTER (is_late) AS late,
        count(*) FILTER (price_source = 'current_price') AS from_current,
        count(*) FILTER (price_source = 'regular_market_price') AS from_regular,

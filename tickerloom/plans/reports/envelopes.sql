@@ -1,2 +1,3 @@
-SELECT report_id, sender, array_to_string(list_filter(recipients, lambda address: address <> ''), ', ') AS to_line
+SELECT report_id, sender,
+       array_to_string(list_filter(recipients, lambda address: address <> ''), ', ') AS to_line
 FROM report_recipients WHERE to_line <> ''

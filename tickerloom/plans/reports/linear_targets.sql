@@ -1,2 +1,3 @@
 -- uses: forecast_linear
-SELECT ticker, max(ds) AS forecast_ts, arg_max(yhat, ds) AS forecast_price FROM forecast_linear GROUP BY ticker
+SELECT ticker, max(ds) AS forecast_ts, arg_max(yhat, ds) AS forecast_price
+FROM forecast_linear GROUP BY ticker

@@ -1,6 +1,8 @@
 -- uses: technical_snapshot
 WITH exact AS (
-    SELECT ticker, sufficient, volume, COLUMNS('rsi|macd|band|close|intraday')::VARCHAR::DECIMAL(38, 8) FROM technical_snapshot
+    SELECT ticker, sufficient, volume,
+           COLUMNS('rsi|macd|band|close|intraday')::VARCHAR::DECIMAL(38, 8)
+    FROM technical_snapshot
 ), shown AS (
     SELECT ticker, sufficient, volume,
            coalesce(round(rsi, 1)::VARCHAR, 'N/A') AS rsi,
@@ -11,7 +13,9 @@ WITH exact AS (
 )
 SELECT ticker,
        CASE WHEN sufficient
-            THEN printf('   RSI: %s | MACD: %s/%s | BB: $%s vs U:%s M:%s L:%s', rsi, macd, macd_signal, close_price, upper_band, middle_band, lower_band)
-                 || chr(10) || printf('   Price: $%s (%s%%) | Vol: %,d', close_price, intraday_pct, volume)
+            THEN printf('   RSI: %s | MACD: %s/%s | BB: $%s vs U:%s M:%s L:%s',
+                        rsi, macd, macd_signal, close_price, upper_band, middle_band, lower_band)
+                 || chr(10) || printf('   Price: $%s (%s%%) | Vol: %,d',
+                                      close_price, intraday_pct, volume)
             ELSE '   Technical: Insufficient data' END AS line_text
 FROM shown

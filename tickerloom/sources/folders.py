@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(resolved)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at the path."""
+    store, resolved = _resolve(spark, path)
+    return store.isFile(resolved)
+
+
 def labels(spark: SparkSession, path: str, name: str) -> list[str]:
     """The values of the ``name=value`` folders directly under the path."""
     store, pattern = _resolve(spark, f"{path}/{name}=*")

@@ -1,6 +1,5 @@
 """The input tables of a data folder, each read under its declared schema."""
 
-import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +64,11 @@ class Inputs:
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source takes a single file only when it is named by a pattern.
-        return reader.parquet(re.sub(r"(.)$", r"[\1]", self.path(name)))
+        path = self.path(name)
+        if folders.is_file(self.spark, path):
+            # The file source takes a single file only when it is named by a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return reader.parquet(path)
 
 
 def read_bar_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql.types import StructType
 
 from tickerloom.functions.times import day_of, time_literal
 from tickerloom.operators.ranking import newest
+from tickerloom.operators.skew import fits_broadcast
 from tickerloom.sources import folders
 from tickerloom.workspace import checkpointed
 
 PERIOD = "period_start"
-MAX_BROADCAST_KEYS = 2_000_000
 
 _WRITERS_PER_PERIOD = 16
 
@@ -78,7 +78,7 @@ class Table:
         rows, scope = self._scoped(rows)
         key = F.struct(*self.key)
         stored = self._scan(scope).select(key.alias("_key"))
-        if not self.dated_by and rows.count() <= MAX_BROADCAST_KEYS:
+        if not self.dated_by and fits_broadcast(rows, row_bytes=F.lit(8)):
             # No period narrows this scan, so the hashes of a small batch do before the shuffle.
             wanted = F.broadcast(rows.select(F.xxhash64(key).alias("_hash")))
             stored = stored.join(wanted, F.xxhash64("_key") == F.col("_hash"), "left_semi")
