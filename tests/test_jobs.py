@@ -155,6 +155,22 @@ def test_a_dashboard_refresh_replaces_the_one_before(inputs, empty_dir, tmp_path
     assert not any(shown.values())
 
 
+def test_parsing_payloads_twice_stores_them_once(inputs, tmp_path):
+    for job in ("parse", "parse", "query news_payloads_read"):
+        cli.main([*job.split(), "--data", inputs.folder, "--output", str(tmp_path)])
+    statements = {
+        "parsed/bars": "bar_files_read",
+        "parsed/quotes": "quote_payloads_read",
+        "parsed/headlines": "news_payloads_read",
+        "queries/news_payloads_read": "news_payloads_read",
+    }
+    for table, name in statements.items():
+        expected = stated(name, inputs.folder)
+        stored = inputs.spark.read.parquet(f"{tmp_path}/{table}")
+        assert_same_rows(stored.select(*expected.column_names), expected)
+    assert inputs.spark.read.parquet(f"{tmp_path}/parsed/quarantine").count() == 30
+
+
 def test_the_command_line_runs_its_jobs_on_one_output_folder(inputs, tmp_path):
     jobs = ("load", "report --at 2025-04-01T06:30", "indicators", "dashboard", "forecast", "learn")
     for job in (*jobs, "stream monitor --finish"):

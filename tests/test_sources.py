@@ -129,6 +129,14 @@ def test_payload_rejects_name_their_reason(spark, awkward_dir):
     assert reasons(payloads.parse_news) == {"not a JSON array of objects": 8}
 
 
+def test_quote_payloads_can_be_parsed_as_they_land(spark, awkward_dir, tmp_path):
+    quotes = payloads.parse_quotes(Inputs(spark, awkward_dir).stream("feed_payloads")).rows
+    writer = quotes.writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/quotes", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    parsed = spark.read.parquet(f"{tmp_path}/quotes")
+    assert_same_rows(parsed, stated("quote_payloads_read", awkward_dir))
+
+
 def test_a_database_returns_bars_unchanged_and_takes_each_once(spark, awkward_dir, tmp_path):
     database, feed = HistoryDatabase.of_session(spark), Inputs(spark, awkward_dir).feed
     for part in (feed.where("day(run_ts) = 9"), feed, feed):

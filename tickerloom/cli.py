@@ -10,6 +10,8 @@ from tickerloom.jobs.dashboard import Dashboard
 from tickerloom.jobs.history import load_history, merge_history
 from tickerloom.jobs.indicator_table import indicator_table, revise_indicators
 from tickerloom.jobs.models import publish_forecasts, publish_learned_lexicon, publish_tone_model
+from tickerloom.jobs.payloads import parse_payloads
+from tickerloom.plans.catalog import all_queries
 from tickerloom.reporting.documents import ReportRun
 from tickerloom.session import open_session
 from tickerloom.sources.inputs import Inputs
@@ -49,6 +51,11 @@ def load(inputs: Inputs, options: argparse.Namespace) -> None:
         write(inputs.feed, store.history, store.quarantine)
 
 
+def parse(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Turn raw responses into tables of bars, quotes and headlines."""
+    parse_payloads(inputs.payloads, f"{options.output}/parsed")
+
+
 def dashboard(inputs: Inputs, options: argparse.Namespace) -> None:
     """Publish the dashboard's data sets."""
     board = Dashboard(inputs.spark, f"{options.output}/dashboard")
@@ -83,6 +90,12 @@ def stream(inputs: Inputs, options: argparse.Namespace) -> None:
         job.finish()
 
 
+def query(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Publish the result of a ready-made query on the input tables."""
+    rows = all_queries()[options.name](inputs.spark, inputs.folder)
+    Published(inputs.spark, f"{options.output}/queries/{options.name}").write(rows)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = _parser().parse_args(arguments)
@@ -98,7 +111,7 @@ def _with_stored_history(inputs: Inputs, options: argparse.Namespace) -> Inputs:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
     commands, parsers = parser.add_subparsers(required=True, metavar="job"), {}
-    for job in (report, load, dashboard, indicators, forecast, learn, stream):
+    for job in (report, load, parse, dashboard, indicators, forecast, learn, stream, query):
         command = parsers[job] = commands.add_parser(job.__name__, help=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="folder of the input tables")
@@ -115,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     for job in (report, forecast):
         parsers[job].add_argument("--model", choices=MODELS, default="additive")
     parsers[report].add_argument("--zone", default="UTC", help="the label after the run time")
+    parsers[query].add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
 
     every = "keep running at this interval, such as '1 hour'"
     mode = parsers[load].add_mutually_exclusive_group()

@@ -97,14 +97,14 @@ def newest_moments(closes: str, length: int) -> Column:
         END""")
 
 
-def fresh_macd_means(first_close: Column) -> Column:
+def _fresh_means(first_close: Column) -> Column:
     """The ``fast``, ``slow`` and ``signal`` means of a series after its first close."""
     return F.struct(
         first_close.alias("fast"), first_close.alias("slow"), F.lit(0.0).alias("signal")
     )
 
 
-def advanced_macd_means(means: Column, closes: Column, settings: IndicatorSettings) -> Column:
+def _advanced_means(means: Column, closes: Column, settings: IndicatorSettings) -> Column:
     """The three means behind MACD after some further closes."""
 
     def blend(mean: Column, value: Column, span: int) -> Column:
@@ -122,7 +122,7 @@ def advanced_macd_means(means: Column, closes: Column, settings: IndicatorSettin
 
 def macd_means(closes: str, settings: IndicatorSettings, carried: Column | None = None) -> Column:
     """The three means at the array's last close, going on from ``carried`` where it is not null."""
-    start, skipped = fresh_macd_means(F.get(closes, 0)), F.lit(1)
+    start, skipped = _fresh_means(F.get(closes, 0)), F.lit(1)
     if carried is not None:
         start, skipped = F.coalesce(carried, start), carried.isNull().cast("int")
-    return advanced_macd_means(start, F.slice(closes, skipped + 1, F.size(closes)), settings)
+    return _advanced_means(start, F.slice(closes, skipped + 1, F.size(closes)), settings)

@@ -1,11 +1,11 @@
 """The bar history in a relational database, over JDBC."""
 
-import uuid
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from itertools import pairwise
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.schemas import BAR_COLUMNS, BAR_HISTORY, BAR_KEY, BAR_VALUES
 from tickerloom.sources.tables import no_rows
-from tickerloom.workspace import checkpointed, runs_in_one_process
+from tickerloom.workspace import checkpointed, runs_in_one_process, scratch_folder
 
 URL_SETTING = "spark.tickerloom.jdbc.url"
 
@@ -58,16 +58,18 @@ class HistoryDatabase:
     def of_session(cls, spark: SparkSession) -> "HistoryDatabase":
         """The database named in ``spark.tickerloom.jdbc.url``.
 
-        Without the setting, local mode gets a new in-memory database inside Spark's own process.
+        Without the setting, local mode gets a new embedded database in a scratch folder. Only the
+        process that opens it can use it, which rules it out on a cluster.
         """
-        url = spark.conf.get(URL_SETTING, None)
-        if not url and not runs_in_one_process(spark):
+        if url := spark.conf.get(URL_SETTING, None):
+            return cls(spark, url)
+        folder = urlparse(scratch_folder(spark, "database"), scheme="file")
+        if folder.scheme != "file" or not runs_in_one_process(spark):
             raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach")
-        if not url:
-            system = spark._jvm.java.lang.System
-            system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-            url = f"jdbc:derby:memory:history-{uuid.uuid4().hex};create=true"
-        return cls(spark, url)
+        # Derby would otherwise leave a log file in the working directory.
+        no_log = "java.io.OutputStream.nullOutputStream"
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.method", no_log)
+        return cls(spark, f"jdbc:derby:{folder.path};create=true")
 
     def create(self) -> None:
         """Create the table with its key, if it is absent. Spark's own DDL cannot declare a key."""

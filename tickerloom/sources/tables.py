@@ -4,7 +4,7 @@ Each assumes one writer at a time.
 """
 
 import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,6 +21,7 @@ from tickerloom.workspace import checkpointed
 PERIOD = "period_start"
 
 _WRITERS_PER_PERIOD = 16
+_MAX_FILE_ROWS = 20_000_000
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -64,12 +65,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows whose keys are known to be new."""
-        rows = rows.select(*self.columns)
-        writer = self._clustered(rows).write.partitionBy(PERIOD) if self.dated_by else rows.write
-        # Hadoop commits all task output that it finds under the same attempt number. A number of
-        # its own keeps this write from publishing what a crashed one left behind.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        writer.options(**attempt).mode("append").parquet(self.path)
+        self._write(rows, self._dealt_out)
 
     def unstored(self, rows: DataFrame) -> DataFrame:
         """Those of the rows whose key is not in the table. Null parts of a key count as equal."""
@@ -92,19 +88,32 @@ class Table:
         """Start the table from existing rows. Once that has finished, later calls do nothing."""
         marker = f"{self.path}/_SEEDED"
         if not folders.exists(self.spark, marker):
-            self.append_new(rows)
+            self._write(self.unstored(rows), self._in_key_ranges)
             folders.touch(self.spark, marker)
 
     def _period(self) -> Column:
         day = day_of(self.dated_by)
         return day if self.period == "day" else F.trunc(day, self.period)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _write(self, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        rows = rows.select(*self.columns)
+        writer = rows.write
+        if self.dated_by:
+            arranged = arrange(rows.withColumn(PERIOD, self._period()))
+            writer = arranged.sortWithinPartitions(PERIOD, *self.key).write.partitionBy(PERIOD)
+        # Hadoop commits all task output that it finds under the same attempt number. A number of
+        # its own keeps this write from publishing what a crashed one left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.option("maxRecordsPerFile", _MAX_FILE_ROWS).mode("append").parquet(self.path)
+
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
         """Deal each period out to several writers. Spark merges small shares, splits big ones."""
         share = F.pmod(F.hash(*self.key), _WRITERS_PER_PERIOD)
-        dealt = rows.withColumns({PERIOD: self._period(), "_share": share})
-        balanced = dealt.hint("rebalance", PERIOD, "_share").drop("_share")
-        return balanced.sortWithinPartitions(PERIOD, *self.key)
+        return rows.withColumn("_share", share).hint("rebalance", PERIOD, "_share").drop("_share")
+
+    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
+        """Give each file a range of keys, which readers can skip by. It costs a sampling pass."""
+        return rows.repartitionByRange(PERIOD, *self.key)
 
     def _scan(self, scope: Column) -> DataFrame:
         if not self.exists():

@@ -85,7 +85,7 @@ class PriceMonitor(StreamJob):
         )
 
     def finish(self) -> None:
-        """Judge the open polls too, as no more quotes will come for their hours."""
+        """Check the open polls too, as no more quotes will come for their hours."""
         self._raise_alerts(self.state.newest())
 
     def result(self) -> DataFrame:
