@@ -72,6 +72,19 @@ def test_the_last_revision_wins(spark, tmp_path):
     assert stored(table) == ["a", "b", "d"]
 
 
+def test_a_write_does_not_open_the_periods_that_it_leaves_alone(spark, tmp_path):
+    table = RevisableTable(spark, f"{tmp_path}/notes", NOTES, ("id",), "at", "month")
+    table.append(notes(spark, (1, MAY, "a"), (2, JUNE, "b")))
+    # A file that fails any read of May, damaged on purpose.
+    damaged = tmp_path / "notes" / "period_start=2025-05-01" / "damaged.parquet"
+    damaged.write_text("not Parquet")
+    table.append_new(notes(spark, (3, JUNE, "c")))
+    for note in "xy":
+        table.upsert(notes(spark, (2, JUNE, note)))
+    damaged.unlink()
+    assert stored(table) == ["a", "c", "y"]
+
+
 def test_readers_never_see_an_unfinished_version(spark, tmp_path):
     published = Published(spark, str(tmp_path))
     published.write(notes(spark, (1, MAY, "first")))

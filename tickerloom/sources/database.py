@@ -63,13 +63,14 @@ class HistoryDatabase:
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(spark, url)
-        folder = urlparse(scratch_folder(spark, "database"), scheme="file")
-        if folder.scheme != "file" or not runs_in_one_process(spark):
+        if not runs_in_one_process(spark):
             raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach")
         # Derby would otherwise leave a log file in the working directory.
         no_log = "java.io.OutputStream.nullOutputStream"
         spark._jvm.java.lang.System.setProperty("derby.stream.error.method", no_log)
-        return cls(spark, f"jdbc:derby:{folder.path};create=true")
+        folder = urlparse(scratch_folder(spark, "database"), scheme="file")
+        storage = "directory" if folder.scheme == "file" else "memory"
+        return cls(spark, f"jdbc:derby:{storage}:{folder.path};create=true")
 
     def create(self) -> None:
         """Create the table with its key, if it is absent. Spark's own DDL cannot declare a key."""

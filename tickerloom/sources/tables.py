@@ -29,6 +29,10 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _in_periods(starts: Sequence[str]) -> Column:
+    return F.col(PERIOD).cast("string").isin(*starts)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder that only grows, with one row per ``key``.
@@ -130,11 +134,8 @@ class Table:
         first, last, periods = rows.agg(
             F.min(time), F.max(time), F.collect_set(self._period().cast("string"))
         ).first()
-        scope = F.isnull(PERIOD)
-        if periods:
-            in_periods = F.col(PERIOD).isin(*(F.lit(day).cast("date") for day in periods))
-            scope |= in_periods & time.between(time_literal(first), time_literal(last))
-        return rows, scope
+        in_span = time.between(time_literal(first), time_literal(last))
+        return rows, F.isnull(PERIOD) | (_in_periods(periods) & in_span)
 
 
 @dataclass(frozen=True)
@@ -143,7 +144,7 @@ class RevisableTable(Table):
 
     A correction is appended to the subfolder ``_revisions`` and hides the row when the table is
     read. So a merge costs only as much as it changes, and a stop half-way cannot lose a row. To
-    fold the corrections in, append ``read()`` to a new table.
+    fold the corrections in, seed a new table from ``read()``.
     """
 
     def read(self) -> DataFrame:
@@ -174,13 +175,21 @@ class RevisableTable(Table):
         return Table(self.spark, path, schema, (*self.key, "revision"), self.dated_by, self.period)
 
     def _current(self, scope: Column) -> DataFrame:
-        originals = self._scan(scope).withColumn("revision", F.lit(0))
+        """The rows with their ``revision``. Periods without corrections are read without a join."""
+
+        def originals(part: Column) -> DataFrame:
+            return self._scan(part).withColumn("revision", F.lit(0))
+
         if not self._revisions.exists():
-            return originals
+            return originals(scope)
+        periods = folders.labels(self.spark, self._revisions.path, PERIOD)
+        is_revised = F.isnull(PERIOD) | _in_periods(periods) if self.dated_by else F.lit(True)
         revisions = self._revisions._scan(scope)
-        unrevised = originals.join(revisions, list(self.key), "left_anti")
-        current = unrevised.unionByName(newest(revisions, self.key, ["revision"]))
-        return current.select(*originals.columns)
+        return (
+            originals(scope & ~is_revised)
+            .unionByName(originals(scope & is_revised).join(revisions, list(self.key), "left_anti"))
+            .unionByName(newest(revisions, self.key, ["revision"]))
+        )
 
 
 @dataclass(frozen=True)
