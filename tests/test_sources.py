@@ -72,7 +72,7 @@ def test_the_last_revision_wins(spark, tmp_path):
     assert stored(table) == ["a", "b", "d"]
 
 
-def test_a_write_does_not_open_the_periods_that_it_leaves_alone(spark, tmp_path):
+def test_writes_and_ranged_reads_open_only_their_own_periods(spark, tmp_path):
     table = RevisableTable(spark, f"{tmp_path}/notes", NOTES, ("id",), "at", "month")
     table.append(notes(spark, (1, MAY, "a"), (2, JUNE, "b")))
     # A file that fails any read of May, damaged on purpose.
@@ -81,6 +81,8 @@ def test_a_write_does_not_open_the_periods_that_it_leaves_alone(spark, tmp_path)
     table.append_new(notes(spark, (3, JUNE, "c")))
     for note in "xy":
         table.upsert(notes(spark, (2, JUNE, note)))
+    summer = table.read_between(JUNE, datetime(2025, 9, 1))
+    assert sorted(row.note for row in summer.collect()) == ["c", "y"]
     damaged.unlink()
     assert stored(table) == ["a", "c", "y"]
 

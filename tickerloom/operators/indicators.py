@@ -172,13 +172,12 @@ def moving_averages(bars: DataFrame, column: str, length: int = 20) -> DataFrame
     """The moving mean, moving deviation and exponential mean of any numeric bar column."""
 
     def averages(rows: DataFrame, series: WholeSeries) -> DataFrame:
-        moments = with_moments(rows, series, column, length)
-        return with_exponential_means(
-            moments, series, [ExponentialMean("exp_mean", length, of=column)]
-        )
+        mean = ExponentialMean("exp_mean", length, of="value")
+        return with_exponential_means(with_moments(rows, series, "value", length), series, [mean])
 
-    values = over_bars(bars.select(*BAR_KEY, column), averages, memory_of(length))
-    return values.select(*BAR_KEY, "moving_mean", "moving_std", "exp_mean")
+    values = bars.select(*BAR_KEY, F.col(column).alias("value"))
+    averaged = over_bars(values, averages, memory_of(length))
+    return averaged.select(*BAR_KEY, "moving_mean", "moving_std", "exp_mean")
 
 
 def chart_series(

@@ -21,11 +21,11 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return winners.select(*rows.columns)
 
 
-def with_recency(rows: DataFrame, series: Series) -> DataFrame:
+def _with_recency(rows: DataFrame, series: Series) -> DataFrame:
     """Add ``recency``: 1 on the last row of a series, 2 on the one before, and so on."""
     counted = series.with_totals(rows, _rows=F.count("*"))
-    numbered = series.numbered(counted, "_place")
-    return numbered.withColumn("recency", F.expr("_rows - _place + 1")).drop("_rows", "_place")
+    numbered = series.numbered(counted, "_no")
+    return numbered.withColumn("recency", F.expr("_rows - _no + 1")).drop("_rows", "_no")
 
 
 def with_day_end(rows: DataFrame, series: WholeSeries) -> DataFrame:
@@ -45,7 +45,7 @@ def last_bars(bars: DataFrame, count: int = 30) -> DataFrame:
         newest_first = Window.partitionBy("ticker").orderBy(F.desc("ts"))
         ranked = bars.withColumn("recency", F.row_number().over(newest_first))
     else:
-        ranked = per_series(bars, ["ts"], with_recency)
+        ranked = per_series(bars, ["ts"], _with_recency)
     recency = F.col("recency")
     return ranked.where(recency <= count).withColumn("recency", recency.cast("int"))
 
@@ -58,6 +58,6 @@ def bars_since(bars: DataFrame, start: Column, lead_in: int) -> DataFrame:
 
 
 def first_midnight(rows: DataFrame, ts: str) -> Column:
-    """The start of the first day in a time column, as a literal that other scans can prune by."""
+    """The start of the first day in a time column, as a literal to filter other tables by."""
     (midnight,) = rows.agg(F.min(ts).alias(ts)).select(day_start(ts)).first()
     return time_literal(midnight)

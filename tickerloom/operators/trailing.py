@@ -26,7 +26,7 @@ def with_trail(rows: DataFrame, series: WholeSeries, column: str, reach: int) ->
     window = f"PARTITION BY {', '.join(series.keys)} ORDER BY {', '.join(series.order)}"
     current, *earlier = trail_of(column, reach)
     if current not in rows.columns:
-        rows = rows.selectExpr("*", f"coalesce(double({column}), {nan}, 0D) AS {current}")
+        rows = rows.selectExpr("*", f"coalesce(double({column}), {nan}) AS {current}")
     present = set(rows.columns)
     lags = (
         f"lag({current}, {steps}, {nan}) OVER ({window}) AS {name}"

@@ -32,9 +32,9 @@ _CREATE_TABLE = """
     )"""
 
 # Some databases ignore trailing spaces when they compare keys. A ticker that ends in a space is
-# therefore stored with a closing bar, and so is one that ends in a bar itself.
-_NEEDS_CLOSING_BAR = r"([ |])\z"
-_CLOSING_BAR = r"\|\z"
+# therefore stored with the end mark "|", and so is one that ends in that mark itself.
+_NEEDS_END_MARK = r"([ |])\z"
+_END_MARK = r"\|\z"
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,7 @@ class HistoryDatabase:
 
     def _insert(self, bars: DataFrame) -> None:
         as_stored = {
-            "ticker": F.regexp_replace("ticker", _NEEDS_CLOSING_BAR, "$1|"),
+            "ticker": F.regexp_replace("ticker", _NEEDS_END_MARK, "$1|"),
             "ts": F.col("ts").cast("string"),
         }
         ranges = bars.repartitionByRange(self.connections, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
@@ -129,6 +129,6 @@ class HistoryDatabase:
         stored = self.spark.read.jdbc(
             self.url, self.table, predicates=slices, properties=self._options
         )
-        ticker = F.regexp_replace("ticker", _CLOSING_BAR, "")
+        ticker = F.regexp_replace("ticker", _END_MARK, "")
         bars = stored.select(ticker, F.col("ts").cast("timestamp_ntz"), *BAR_VALUES)
         return bars.toDF(*BAR_COLUMNS)

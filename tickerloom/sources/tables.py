@@ -7,12 +7,13 @@ import secrets
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerloom.functions.times import day_of, time_literal
+from tickerloom.functions.times import time_literal
 from tickerloom.operators.ranking import newest
 from tickerloom.operators.skew import fits_broadcast
 from tickerloom.sources import folders
@@ -65,7 +66,16 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows; none if the table is absent."""
-        return self._scan(F.lit(True))
+        return self._visible(F.lit(True))
+
+    def read_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows dated from ``start`` until before ``end``, read from their periods alone.
+
+        A filter on ``read()`` opens every file, as Spark skips none by a zone-less time.
+        """
+        time, first, last = F.col(self.dated_by), time_literal(start), time_literal(end)
+        in_periods = F.col(PERIOD).between(self._period_of(first), self._period_of(last))
+        return self._visible(in_periods & (time >= first) & (time < last))
 
     def append(self, rows: DataFrame) -> None:
         """Append rows whose keys are known to be new."""
@@ -95,15 +105,18 @@ class Table:
             self._write(self.unstored(rows), self._in_key_ranges)
             folders.touch(self.spark, marker)
 
-    def _period(self) -> Column:
-        day = day_of(self.dated_by)
+    def _visible(self, scope: Column) -> DataFrame:
+        return self._scan(scope)
+
+    def _period_of(self, time: Column) -> Column:
+        day = time.cast("date")
         return day if self.period == "day" else F.trunc(day, self.period)
 
     def _write(self, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame]) -> None:
         rows = rows.select(*self.columns)
         writer = rows.write
         if self.dated_by:
-            arranged = arrange(rows.withColumn(PERIOD, self._period()))
+            arranged = arrange(rows.withColumn(PERIOD, self._period_of(F.col(self.dated_by))))
             writer = arranged.sortWithinPartitions(PERIOD, *self.key).write.partitionBy(PERIOD)
         # Hadoop commits all task output that it finds under the same attempt number. A number of
         # its own keeps this write from publishing what a crashed one left behind.
@@ -132,7 +145,7 @@ class Table:
             return rows, F.lit(True)
         time = F.col(self.dated_by)
         first, last, periods = rows.agg(
-            F.min(time), F.max(time), F.collect_set(self._period().cast("string"))
+            F.min(time), F.max(time), F.collect_set(self._period_of(time).cast("string"))
         ).first()
         in_span = time.between(time_literal(first), time_literal(last))
         return rows, F.isnull(PERIOD) | (_in_periods(periods) & in_span)
@@ -147,10 +160,6 @@ class RevisableTable(Table):
     fold the corrections in, seed a new table from ``read()``.
     """
 
-    def read(self) -> DataFrame:
-        """All rows, each in its newest revision."""
-        return self._current(F.lit(True)).drop("revision")
-
     def upsert(self, rows: DataFrame, newer_by: Sequence[str] = ()) -> None:
         """Insert rows with new keys, and replace the stored rows that differ.
 
@@ -174,6 +183,9 @@ class RevisableTable(Table):
         path, schema = f"{self.path}/_revisions/rows", f"{self.schema}, revision int"
         return Table(self.spark, path, schema, (*self.key, "revision"), self.dated_by, self.period)
 
+    def _visible(self, scope: Column) -> DataFrame:
+        return self._current(scope).drop("revision")
+
     def _current(self, scope: Column) -> DataFrame:
         """The rows with their ``revision``. Periods without corrections are read without a join."""
 
