@@ -133,8 +133,12 @@ def quote_band_breaches(
     days = checkpointed(quotes.select("ticker", day).distinct())
     closes = bars_since(bars.select(*CLOSES), first_midnight(days, "day"), settings.band_length)
     limits = as_of(days, "day", _closing_bands(closes, hot, settings), "known_from", NO_HOT_KEYS)
+    prices = resolve(quotes).select(*QUOTE_ID, "price", day)
+    # Copies share a salt, so those of hot tickers are merged before the join.
+    is_hot = F.col("ticker").isin(*hot.counts)
+    merged = prices.where(~is_hot).unionByName(prices.where(is_hot).distinct())
     return (
-        lookup(resolve(quotes).select(*QUOTE_ID, "price", day), limits, hot=hot, also_on=["day"])
+        lookup(merged, limits, hot=hot, also_on=["day"])
         .withColumn("side", band_side(F.col("price")))
         .where("side IS NOT NULL")
         .select(*QUOTE_ID, "price", "bar_ts", "upper_band", "lower_band", "side")

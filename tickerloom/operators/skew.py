@@ -95,7 +95,8 @@ def fan_out(events: DataFrame, subscribers: DataFrame) -> DataFrame:
 def _salted(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     """Give each of a hot ticker's rows one salt, and each of its table rows every salt.
 
-    Salts come from a row's content, so a retried task draws the same ones.
+    Salts come from a row's content, so a retried task draws the same ones. Exact copies of a row
+    are therefore not spread.
     """
     parts = [math.ceil(count / hot.part_rows) for count in hot.counts.values()]
     salts = rows.sparkSession.createDataFrame(pa.table({"ticker": [*hot.counts], "_salts": parts}))
