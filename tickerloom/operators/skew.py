@@ -43,7 +43,7 @@ class HotKeys:
         """
         conf = rows.sparkSession.conf
         floor = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))) // weight
-        most = 2 * _shuffle_partitions(rows)
+        most = 2 * shuffle_partitions(rows)
         large = rows.groupBy(key).count().where(f"count > {floor} AND {key} IS NOT NULL")
         largest = large.orderBy(F.desc("count")).limit(most).collect()
         if not largest:
@@ -85,7 +85,7 @@ def fan_out(events: DataFrame, subscribers: DataFrame) -> DataFrame:
     hot = HotKeys.of(subscribers, weight=_EVENTS_PER_TICKER)
     if not hot.counts:
         return subscribers.join(events, "ticker")
-    partitions = _shuffle_partitions(events)
+    partitions = shuffle_partitions(events)
     spread, repeated = (
         side.repartition(partitions, *_SALTED_KEY) for side in _salted(subscribers, events, hot)
     )
@@ -112,7 +112,8 @@ def _salted(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame,
     )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session's shuffles have."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

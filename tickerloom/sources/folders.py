@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which names the same place to readers other than Spark."""
+    store, resolved = _resolve(spark, path)
+    return store.makeQualified(resolved).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     store, resolved = _resolve(spark, path)

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -41,6 +42,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows, and let Spark free the shuffles that led to them at once.
+
+    It would otherwise keep those until the next garbage collection, so that a job of several large
+    steps would need the disk for all of them together.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
+    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        # A DataFrame takes the setting when it is made.
+        rows = rows.where("true")
+    finally:
+        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return checkpointed(rows)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run independent Spark actions at once, so that one's last tasks do not idle the cluster.
 
