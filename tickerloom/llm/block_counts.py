@@ -9,15 +9,16 @@ the most frequent key costs its shard only one entry per block.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import offsets_of
+from tickerloom.llm.arrays import offsets_of, reuse_freed_memory
+from tickerloom.llm.words import text_slices
 
 # A task needs about 30 times this in memory. A corpus of N bytes wants at least 10 * sqrt(N), so
 # that a block has some dozens of keys for each shard.
@@ -42,7 +43,7 @@ class Keys:
     is_word: np.ndarray | bool = False
 
     def flagged(self) -> np.ndarray:
-        return self.hashes & ~(_COUNTED | _IS_WORD) | self.is_word * _IS_WORD
+        return self.hashes & ~(_COUNTED | _IS_WORD) | self.is_word * np.uint8(_IS_WORD)
 
 
 @dataclass(frozen=True)
@@ -81,18 +82,21 @@ def map_with_counts(
         return rows.repartitionById(count, column).groupBy(column)
 
     def ask(block: pa.Table) -> pa.Table:
-        return _requests(block["block"][0], keys_of(_unpacked_texts(block)), count)
+        reuse_freed_memory()
+        return _requests(block["block"][0], keys_of(_converted_texts(block, _unpacked)), count)
 
     def receive(block: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _unpacked_texts(block)
+        reuse_freed_memory()
+        block = _converted_texts(block, _unpacked)
         return finish(block, _counts(keys_of(block), answers))
 
     blocks = documents.withColumns(
         {
             "block": F.pmod(F.xxhash64(*documents.columns), count).cast("int"),
-            "text": _packed_text(F.coalesce("text", F.lit("")).cast("binary")),
+            "text": F.coalesce("text", F.lit("")).cast("binary"),
         }
     )
+    blocks = blocks.mapInArrow(_packed_texts, blocks.schema)
     requests = dealt(blocks, "block").applyInArrow(
         ask, "sender int, shard int, keys binary, counts binary"
     )
@@ -103,9 +107,12 @@ def map_with_counts(
 
 
 def _requests(sender: pa.Scalar, asked: Keys, shards: int) -> pa.Table:
-    entries = np.sort(asked.flagged() | asked.counted * _COUNTED)
-    firsts = np.flatnonzero(_differs_from_previous(entries & ~_COUNTED))
-    keys, counts = entries[firsts] & ~_COUNTED, np.add.reduceat(entries & _COUNTED, firsts)
+    entries = asked.flagged() | asked.counted
+    entries.sort()
+    counted = offsets_of(entries & _COUNTED > 0)
+    entries &= ~_COUNTED
+    firsts = np.flatnonzero(_differs_from_previous(entries))
+    keys, counts = entries[firsts], np.diff(counted[firsts], append=counted[-1])
     cuts = np.searchsorted(keys, np.arange(1, shards, dtype=np.uint64) * ((2**64 - 1) // shards))
     steps = (np.diff(part, prepend=np.uint64(0)) for part in np.split(keys, cuts))
     return pa.table(
@@ -119,6 +126,7 @@ def _requests(sender: pa.Scalar, asked: Keys, shards: int) -> pa.Table:
 
 
 def _answers(requests: pa.Table) -> pa.Table:
+    reuse_freed_memory()
     asked = [np.cumsum(steps) for steps in _unpacked_numbers(requests["keys"])]
     cuts = offsets_of([len(part) for part in asked])[1:-1]
     keys, places = _distinct(np.concatenate(asked))
@@ -152,9 +160,23 @@ def _differs_from_previous(values: np.ndarray) -> np.ndarray:
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``np.unique`` with its inverse in half the memory. The keys are sorted in place."""
-    order = np.argsort(keys)
-    keys.sort()
+    """``np.unique`` with its inverse, for evenly spread keys.
+
+    Sorting numbers is several times faster than sorting indices, so each key's index takes the
+    place of its lowest bits. The few keys that this leaves out of order are cheap to put right.
+    """
+    spread = int(np.ptp(keys)) if len(keys) else 0
+    index_bits = len(keys).bit_length()
+    order = keys - keys.min(initial=2**64 - 1)
+    order >>= max(spread.bit_length() + index_bits - 64, 0)
+    order <<= index_bits
+    order |= np.arange(len(keys), dtype=np.uint32)
+    order.sort()
+    order = order.astype(np.int32) & (1 << index_bits) - 1
+    keys = keys[order]
+    if np.any(keys[1:] < keys[:-1]):
+        order = order[np.argsort(keys, kind="stable")]
+        keys.sort(kind="stable")
     is_first = _differs_from_previous(keys)
     places = np.empty(len(keys), np.int32)
     places[order] = np.cumsum(is_first, dtype=np.int32) - 1
@@ -171,24 +193,19 @@ def _unpacked(packed: bytes) -> bytes:
 
 def _packed_numbers(numbers: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on, so that unused high bytes cost nothing."""
-    return _packed(numbers.view(np.uint8).reshape(-1, 8).T.tobytes())
+    return _packed(numbers.view(np.uint8).reshape(-1, 8).T.copy().tobytes())
 
 
 def _unpacked_numbers(messages: pa.ChunkedArray) -> list[np.ndarray]:
     planes = (np.frombuffer(_unpacked(message), np.uint8) for message in messages.to_pylist())
-    return [np.frombuffer(plane.reshape(8, -1).T.tobytes(), np.uint64) for plane in planes]
+    return [np.stack(plane.reshape(8, -1), axis=1).ravel().view(np.uint64) for plane in planes]
 
 
-def _packed_text(text: Column) -> Column:
+def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shuffles use LZ4, which leaves prose nearly twice as large as Zstandard does."""
-
-    @F.arrow_udf("binary")
-    def pack(texts: pa.Array) -> pa.Array:
-        return pa.array((_packed(text.as_py()) for text in texts), pa.binary(), size=len(texts))
-
-    return pack(text)
+    return (_converted_texts(batch, _packed) for batch in text_slices(batches))
 
 
-def _unpacked_texts(block: pa.Table) -> pa.Table:
-    texts = pa.array(map(_unpacked, block["text"].to_pylist()), pa.large_binary(), size=len(block))
-    return block.set_column(block.schema.get_field_index("text"), "text", texts)
+def _converted_texts(rows: pa.Table | pa.RecordBatch, convert: Callable[[bytes], bytes]):
+    texts = pa.array([convert(text) for text in rows["text"].to_pylist()], pa.binary())
+    return rows.set_column(rows.schema.get_field_index("text"), rows.schema.field("text"), texts)

@@ -9,7 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import GOLDEN_GAMMA, offsets_of, portions, ranges, scramble
+from tickerloom.llm.arrays import (
+    GOLDEN_GAMMA,
+    offsets_of,
+    portions,
+    ranges,
+    reuse_freed_memory,
+    scramble,
+)
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -57,16 +64,21 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word, the same on every machine."""
         eight_bytes_at = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=1)
+
+        def piece(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+            values = eight_bytes_at[places] & _LOW_BYTES.take(remaining, mode="clip")
+            return scramble(values + remaining.view(np.uint64) * GOLDEN_GAMMA)
+
         hashes = np.empty(len(self), np.uint64)
         for first in range(0, len(self), _WORDS_AT_ONCE):
             part = slice(first, first + _WORDS_AT_ONCE)
-            starts, ends = self._edges[0::2][part], self._edges[1::2][part]
-            pieces = (ends - starts + 7) >> 3
-            places = np.repeat(starts, pieces) + 8 * ranges(np.zeros_like(starts), pieces)
-            remaining = np.repeat(ends, pieces) - places
-            values = eight_bytes_at[places] & _LOW_BYTES[np.minimum(remaining, 8)]
-            values += remaining.view(np.uint64) * GOLDEN_GAMMA
-            hashes[part] = np.add.reduceat(scramble(values), offsets_of(pieces)[:-1])
+            starts = self._edges[0::2][part]
+            lengths = self._edges[1::2][part] - starts
+            hashes[part] = piece(starts, lengths)
+            long = np.flatnonzero(lengths > 8)
+            further = (lengths[long] - 1) >> 3
+            words, skipped = long.repeat(further), 8 * ranges(np.ones_like(long), further)
+            np.add.at(hashes[part], words, piece(starts[words] + skipped, lengths[words] - skipped))
         return hashes
 
 
@@ -79,6 +91,7 @@ def text_slices(
     batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices with about ``size`` bytes of ``text`` each."""
+    reuse_freed_memory()
     for batch in batches:
         for part in portions(text_bytes(batch["text"]) + 1, size):
             yield batch[part]
