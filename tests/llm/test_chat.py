@@ -39,7 +39,8 @@ def read_back(windows):
 def awkward_turns():
     draw = random.Random(0)
     rows = [(1, 0, "system", "be brief"), (2, 0, "system", "only"), (3, 0, "system", "s" * 900)]
-    for conv_id, numbers in {1: range(1, 600), 3: range(1, 4), 4: range(-5000, 90_000, 777)}.items():
+    numbering = {1: range(1, 600), 3: range(1, 4), 4: range(-5000, 90_000, 777)}
+    for conv_id, numbers in numbering.items():
         for number in numbers:
             role = draw.choice(["user", "assistant", "assistant", "system"])
             rows.append((conv_id, number, role, "é<" * draw.choice([0, 1, 5, 9, 20, 30, 70])))
@@ -83,7 +84,9 @@ def test_a_later_window_repeats_the_system_turn_and_some_history_without_loss(sp
 
 
 def test_one_long_conversation_is_spread_over_tasks_without_python(spark, capsys):
-    turns = unaided(spark).range(20_000).selectExpr("1 conv_id", "id turn", "'user' role", "'a' text")
+    turns = unaided(spark).range(20_000).selectExpr(
+        "1 conv_id", "id turn", "'user' role", "'a' text"
+    )
     windows = chat_windows(turns, budget=200, history=50)
     windows.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)

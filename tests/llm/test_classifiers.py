@@ -30,7 +30,9 @@ def test_both_classes_are_found_among_held_out_documents(
     scores = query(spark, sample_dir)
     assert bag(scores.select("doc_id")) == bag(sample_documents.select("doc_id"))
     assert all(row.predicted == (row.score >= threshold) for row in scores.collect())
-    tested = scores.where("held_out").join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+    tested = scores.where("held_out").join(
+        queries.read_table(spark, sample_dir, "labels"), "doc_id"
+    )
     right = F.avg((F.col("predicted") == F.col(column)).cast("int"))
     recalls = dict(tested.groupBy(column).agg(right).collect())
     assert min(recalls[0], recalls[1]) >= least_recall
@@ -43,7 +45,9 @@ def test_held_out_labels_are_never_read(spark, sample_dir):
 
 
 @pytest.mark.parametrize("classifier", [ToxicityClassifier, QualityClassifier])
-def test_awkward_rows_get_scores_that_depend_only_on_their_text(spark, awkward_documents, classifier):
+def test_awkward_rows_get_scores_that_depend_only_on_their_text(
+    spark, awkward_documents, classifier
+):
     marks = [(1, 0), (4, 1), (8, 1), (8, 0), (11, 1), (12, None), (None, 1), (99, 0)]
     scored = classifier.fit(awkward_documents, labels(spark, marks)).score(awkward_documents)
     assert bag(scored.drop("score")) == bag(awkward_documents.drop("score"))
@@ -79,7 +83,9 @@ def test_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
 def test_the_label_model_recovers_accuracies_and_does_not_count_an_echo_twice():
     random = np.random.default_rng(0)
     truth = random.random(200_000) < 0.3
-    firing = np.where(truth[:, None], [0.8, 0.7, 0.6, 0.7, 0.6, 0.1], [0.02, 0.05, 0.1, 0.03, 0.3, 0.7])
+    firing = np.where(
+        truth[:, None], [0.8, 0.7, 0.6, 0.7, 0.6, 0.1], [0.02, 0.05, 0.1, 0.03, 0.3, 0.7]
+    )
     votes = (random.random(firing.shape) < firing).astype(int)[:, [0, 1, 2, 3, 4, 5, 4]]
     sides = np.array([1, 1, 1, 1, 1, 0, 1])
     distinct, counts = np.unique(votes, axis=0, return_counts=True)
@@ -99,7 +105,8 @@ def test_the_linear_time_score_and_its_gradient_equal_the_sum_over_pairs():
 
     def chance(weights):
         pairs = (
-            weights[1:, i] @ weights[1:, j] * values[i] * values[j] for i, j in combinations(range(6), 2)
+            weights[1:, i] @ weights[1:, j] * values[i] * values[j]
+            for i, j in combinations(range(6), 2)
         )
         return 1 / (1 + np.exp(-weights[0] @ values - sum(pairs)))
 
@@ -113,7 +120,9 @@ def test_the_linear_time_score_and_its_gradient_equal_the_sum_over_pairs():
 
 def test_interactions_of_a_word_with_metadata_are_learned_where_a_linear_model_fails(spark):
     rows = [(i, ["alpha", "omega"][i % 2], ["a", None][i // 2 % 2]) for i in range(200)]
-    corpus, marks = documents(spark, rows), labels(spark, [(i, (i + i // 2) % 2) for i in range(200)])
+    corpus, marks = documents(spark, rows), labels(
+        spark, [(i, (i + i // 2) % 2) for i in range(200)]
+    )
 
     def wrong(rank):
         fitted = QualityClassifier.fit(corpus, marks, [F.col("source")], training=Training(rank))

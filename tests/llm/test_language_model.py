@@ -56,12 +56,15 @@ def assert_equals_the_plain_model(scores, corpus, order):
     def in_order(results):
         return sorted(results, key=lambda row: (str(row[:5]), row[6]))
 
-    for found, due in zip(in_order(row[:7] for row in scores.collect()), in_order(expected), strict=True):
+    results = in_order(row[:7] for row in scores.collect())
+    for found, due in zip(results, in_order(expected), strict=True):
         assert found[:5] == due[:5]
         assert found[5:] == pytest.approx(due[5:], rel=1e-9)
 
 
-def test_the_query_equals_the_formula_and_beats_word_frequencies(spark, sample_dir, sample_documents):
+def test_the_query_equals_the_formula_and_beats_word_frequencies(
+    spark, sample_dir, sample_documents
+):
     scores = queries.language_model_scores(spark, sample_dir)
     assert_equals_the_plain_model(scores, sample_documents, 3)
     model, base = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()

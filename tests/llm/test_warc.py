@@ -39,7 +39,9 @@ def test_the_query_equals_brute_force(spark, sample_dir):
 @pytest.mark.parametrize("revisit_min_bytes", [0, 5])
 def test_awkward_pages_come_back_exactly(spark, tmp_path, revisit_min_bytes):
     # Made up to look like the end of a record and like a further header field.
-    rows = [(1, "http://a/\r\nWARC-Type: x", "a\r\n\r\nWARC/1.1\r\n\r\n"), (2, None, None), (3, "", "")]
+    rows = [
+        (1, "http://a/\r\nWARC-Type: x", "a\r\n\r\nWARC/1.1\r\n\r\n"), (2, None, None), (3, "", "")
+    ]
     rows += [(4, "http://é/🙂", "é🙂\x00"), (5, "http://a/long", prose(0, 400_000))]
     rows += [(page_id, "http://a/same", "equal") for page_id in (6, 8, 8, 0, None)]
     rows += [(page_id, "http://a/hot", "hot") for page_id in range(100, 600)]

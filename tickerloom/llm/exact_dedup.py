@@ -65,7 +65,7 @@ def drop_exact_copies(
 
 
 def _refined(documents: DataFrame, row: Column, normalise: Callable[[Column], Column]) -> DataFrame:
-    """Each ``row`` with its ``precedence``, and a ``digest`` if it is ``suspect`` of being a copy."""
+    """Each ``row`` with its ``precedence``, and a ``digest`` if it is a ``suspect`` copy."""
     text, doc_id = F.col("text"), F.col("doc_id")
     precedence = F.struct(-F.coalesce(F.length(text), F.lit(0)), doc_id.isNull(), doc_id)
     contents = documents.select(

@@ -56,7 +56,8 @@ class Features(NamedTuple):
         constant = np.ones((len(measures), 1), np.int64)
         columns = np.hstack([constant - 1, slots, slots + 1 + np.ceil(measures * bins).astype(int)])
         values = np.hstack([constant, measures, np.ones_like(measures)])
-        return cls(np.arange(len(measures)).repeat(columns.shape[1]), columns.ravel(), values.ravel())
+        rows = np.arange(len(measures)).repeat(columns.shape[1])
+        return cls(rows, columns.ravel(), values.ravel())
 
 
 def hashed_columns(hashes: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ _SYMBOLS = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms in lower case. One that ends in ``*`` is a stem, and matches all words that start so."""
+    """Terms in lower case. One that ends in ``*`` is a stem: it matches words that start so."""
 
     name: str
     terms: tuple[str, ...]

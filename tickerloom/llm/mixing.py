@@ -117,9 +117,10 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         recipe.budget * F.sum("source_size").over(everything) - _sum_before("room", filling),
         F.sum(weight).over(everything) - _sum_before("weight", filling),
     )
-    target = F.least(room, weight * F.max("level").over(everything))
-    return weighted.withColumn("level", level).select("origin", "source_size", target.alias("target"))
+    target = F.least(room, weight * F.max("level").over(everything)).alias("target")
+    return weighted.withColumn("level", level).select("origin", "source_size", target)
 
 
 def _sum_before(column: str, order: WindowSpec) -> Column:
-    return F.coalesce(F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(earlier), F.lit(0))

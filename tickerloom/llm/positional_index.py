@@ -20,7 +20,8 @@ from tickerloom.llm.words import ALPHANUMERIC, Words, text_slices
 
 SEGMENT_BYTES = 8 << 20
 
-_COLUMNS = "segment long, term long, positions array<int>, doc_id long, first_word long, n_words long"
+_COLUMNS = """segment long, term long, positions array<int>,
+    doc_id long, first_word long, n_words long"""
 
 
 @dataclass(frozen=True)

@@ -113,7 +113,7 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
             start = wanted["start"]
             with store.open_input_file(f"{root}/{wanted['file']}") as archive:
                 data = archive.read_at(wanted["end"] - start, start)
-            members = (data[one["offset"] - start : one["end"] - start] for one in wanted["records"])
+            members = (data[at["offset"] - start : at["end"] - start] for at in wanted["records"])
             yield pa.RecordBatch.from_pylist([_parsed(member) for member in members], schema)
 
     return plan_reads(selected).mapInArrow(read, _RECORDS)
