@@ -195,3 +195,10 @@ def test_query_parameters_are_only_ever_values(spark, awkward_dir):
         assert bars_in_range(history, ticker, datetime(2000, 1, 1), JUNE).count() == expected
     query = "SELECT ticker FROM {history} GROUP BY ticker HAVING count(*) > :bars"
     assert [row.ticker for row in query_history(history, query, {"bars": 99}).collect()] == ["BUSY"]
+
+
+def test_braces_in_a_query_are_left_alone(spark, awkward_dir):
+    query = """SELECT DISTINCT ticker, '{history} }{' AS text -- isn't {0}
+        FROM {history} WHERE ticker RLIKE '^[A-Z]{4}$' AND volume >= :least"""
+    found = query_history(Inputs(spark, awkward_dir).history, query, {"least": 0})
+    assert found.collect() == [("BUSY", "{history} }{")]

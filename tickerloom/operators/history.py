@@ -1,5 +1,6 @@
 """Questions about the stored bar history."""
 
+import re
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -7,19 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.indicators import STANDARD, IndicatorSettings
-from tickerloom.functions.numbers import quantile_estimates
+from tickerloom.functions.numbers import QUANTILES, quantile_estimates
 from tickerloom.functions.text import exchange_code
 from tickerloom.functions.times import day_of, day_start, time_literal
 from tickerloom.operators.ingest import valid_bars
 from tickerloom.operators.series import Series, WholeSeries, over_bars, per_series
 from tickerloom.operators.skew import HotKeys
-from tickerloom.schemas import BAR_KEY, BAR_VALUES
+from tickerloom.schemas import BAR_KEY, BAR_VALUES, CLOSES
 
 BARS_IN_RANGE = """
     SELECT * FROM {history}
     WHERE ticker = :ticker AND ts >= :range_start AND ts < :range_end
 """
 
+# Comments, quoted text, the table's placeholder and single braces in a caller's SQL.
+_SQL_PIECES = r"""--[^\n]*|/\*.*?\*/|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|\{history\}|[{}]"""
+_LARGEST_EXACT_DOUBLE = 2**53 - 1
+
 
 def ticker_overview(bars: DataFrame) -> DataFrame:
     """Per ticker: its number of bars, their mean volume and its newest bar."""
@@ -48,14 +53,29 @@ def average_volume(bars: DataFrame) -> DataFrame:
 
 
 def volume_quantiles(bars: DataFrame) -> DataFrame:
-    """Estimated typical and heavy volumes per exchange and month."""
-    return bars.groupBy(
-        exchange_code().alias("exchange_code"), F.trunc(day_of("ts"), "month").alias("month_start")
-    ).agg(
+    """Estimated typical and heavy volumes per exchange and month, each a volume that occurs.
+
+    The sketch holds doubles, so an estimate that is too large for one is traced back to its volume.
+    """
+    month = F.trunc(day_of("ts"), "month").alias("month_start")
+    key = F.struct(exchange_code().alias("exchange_code"), month)
+    volumes = bars.select(key.alias("key"), "volume")
+    estimates = volumes.groupBy("key").agg(
         F.count("*").alias("bars"),
         F.max("volume").alias("max_volume"),
         *quantile_estimates("volume"),
     )
+    huge = (
+        volumes.where(~F.col("volume").between(-_LARGEST_EXACT_DOUBLE, _LARGEST_EXACT_DOUBLE))
+        .groupBy("key", F.expr("double(volume) AS rounded"))
+        .agg(F.min("volume").alias("volume"))
+    )
+    traced = (
+        F.expr(f"coalesce(min(IF(rounded = double({name}), volume, NULL)), min({name})) AS {name}")
+        for name in QUANTILES
+    )
+    months = estimates.join(huge, "key", "left").groupBy("key", "bars", "max_volume").agg(*traced)
+    return months.select("key.*", "bars", "max_volume", *QUANTILES)
 
 
 def query_history(history: DataFrame, query: str, parameters: Mapping[str, object]) -> DataFrame:
@@ -63,11 +83,16 @@ def query_history(history: DataFrame, query: str, parameters: Mapping[str, objec
 
     Parameters are bound as values and never become part of the query's text.
     """
+
+    def kept_from_formatting(piece: re.Match) -> str:
+        return piece[0] if piece[0] == "{history}" else re.sub("([{}])", r"\1\1", piece[0])
+
+    template = re.sub(_SQL_PIECES, kept_from_formatting, query, flags=re.DOTALL)
     values = {
         name: time_literal(value) if isinstance(value, datetime) else value
         for name, value in parameters.items()
     }
-    return history.sparkSession.sql(query, args=values, history=history)
+    return history.sparkSession.sql(template, args=values, history=history)
 
 
 def bars_in_range(history: DataFrame, ticker: str, start: datetime, end: datetime) -> DataFrame:
@@ -96,19 +121,30 @@ def history_readiness(
     return counted.withColumns({name: F.col("bars") >= least for name, least in needs.items()})
 
 
+def sound_closes(bars: DataFrame) -> DataFrame:
+    """The closes that are positive and lie within their bar's range."""
+    is_sound = "close_price > 0 AND close_price BETWEEN low_price AND high_price"
+    return bars.where(is_sound).select(*CLOSES)
+
+
 def suspect_bars(history: DataFrame, factor: float = 10) -> DataFrame:
     """Stored bars that are probably wrong, and would distort every indicator that spans them.
 
     A bar is a spike if its close is over ``factor`` times above or below both neighbours' closes.
+    A neighbour that is missing or not positive is replaced by a bar two places away, so the newest
+    bar is judged by the two before it.
     """
 
     def with_neighbours(rows: DataFrame, series: WholeSeries) -> DataFrame:
-        before, after = (step("close_price").over(series.window) for step in (F.lag, F.lead))
-        return rows.withColumns({"close_before": before, "close_after": after})
+        near = {away: F.lead("close_price", away).over(series.window) for away in (-2, -1, 1, 2)}
+        sound = {away: F.when(close > 0, close) for away, close in near.items()}
+        peers = (F.coalesce(sound[side], sound[2 * side], sound[-2 * side]) for side in (-1, 1))
+        return rows.withColumns(
+            {"close_before": near[-1], "close_after": near[1], "peers": F.array(*peers)}
+        )
 
     is_spike = (
-        f"(close_price > {factor} * close_before AND close_price > {factor} * close_after)"
-        f" OR (close_price * {factor} < close_before AND close_price * {factor} < close_after)"
+        f"close_price > {factor} * array_max(peers) OR close_price * {factor} < array_min(peers)"
     )
     checks = {
         "not_positive": "least(open_price, high_price, low_price, close_price) <= 0",
@@ -117,7 +153,7 @@ def suspect_bars(history: DataFrame, factor: float = 10) -> DataFrame:
     }
     findings = F.concat_ws(",", *(F.when(F.expr(check), name) for name, check in checks.items()))
     return (
-        over_bars(history.drop("volume"), with_neighbours, before=1, after=1)
+        over_bars(history.drop("volume"), with_neighbours, before=2, after=2)
         .select(*BAR_KEY, "close_before", "close_price", "close_after", findings.alias("findings"))
         .where("findings != ''")
     )

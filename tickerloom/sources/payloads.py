@@ -1,5 +1,6 @@
 """Parsers for raw feed responses. A bad one never fails a job; it is set aside with a reason."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_MARK = "_"
 _ORIGIN = ("payload_id", "feed", "ticker", "fetched_at")
 
 
@@ -93,37 +96,40 @@ def parse_bar_files(payloads: DataFrame) -> Parsed:
 
 def parse_quotes(payloads: DataFrame) -> Parsed:
     """One typed quote per response. An unreadable one has no price and no change."""
-    fields = ", ".join(f"{key}: variant" for key in QUOTE_KEYS.values())
-    responses = _with_json_body(payloads.where("feed = 'quote'"), f"struct<{fields}>")
+    responses = _with_json_body(payloads.where("feed = 'quote'"), QUOTE_KEYS.values())
     quotes = responses.select(
         "payload_id",
         "ticker",
         F.col("fetched_at").alias("quote_ts"),
         F.isnotnull("body").alias("readable"),
-        *(_json_number(f"body.{key}").alias(column) for column, key in QUOTE_KEYS.items()),
+        *(_json_number(F.col("body"), key).alias(column) for column, key in QUOTE_KEYS.items()),
     ).withColumns(
         {"price": live_price(quoted_price()), "change_pct": day_change("source_change_pct")}
     )
     return Parsed(quotes, _whole_payloads(responses.where("body IS NULL"), "not a JSON object"))
 
 
+def parse_fetches(payloads: DataFrame) -> Parsed:
+    """One row per news response with its ``articles``, which are null if it is unreadable."""
+    keys = ("title", "link")
+    responses = _with_json_body(payloads.where("feed = 'news'"), keys, as_array=True)
+    articles = F.transform(
+        "body", lambda item: F.struct(*(_json_text(item, key).alias(key) for key in keys))
+    )
+    fetches = responses.select("payload_id", "ticker", "fetched_at", articles.alias("articles"))
+    unreadable = responses.where("body IS NULL")
+    return Parsed(fetches, _whole_payloads(unreadable, "not a JSON array of objects"))
+
+
 def parse_news(payloads: DataFrame) -> Parsed:
     """One row per article of each response, numbered in feed order."""
-    responses = _with_json_body(
-        payloads.where("feed = 'news'"), "array<struct<title: variant, link: variant>>"
-    )
+    fetches, rejects = parse_fetches(payloads)
     # The outer form keeps Spark from parsing each payload again in an inferred filter.
-    articles = responses.select(*_ORIGIN, F.posexplode_outer("body").alias("index", "article"))
-    headlines = articles.where("index IS NOT NULL").select(
-        "payload_id",
-        (F.col("index") + 1).alias("pos"),
-        "ticker",
-        "fetched_at",
-        _json_text("article.title").alias("title"),
-        _json_text("article.link").alias("link"),
+    articles = fetches.select("*", F.posexplode_outer("articles").alias("index", "article"))
+    headlines = articles.where("index IS NOT NULL").selectExpr(
+        "payload_id", "index + 1 AS pos", "ticker", "fetched_at", "article.title", "article.link"
     )
-    unreadable = responses.where("body IS NULL")
-    return Parsed(headlines, _whole_payloads(unreadable, "not a JSON array of objects"))
+    return Parsed(headlines, rejects)
 
 
 def _place_in_header(names: tuple[str, ...]) -> Column:
@@ -145,29 +151,36 @@ def _line_fault() -> Column:
     return fault
 
 
-def _with_json_body(payloads: DataFrame, body_type: str) -> DataFrame:
-    """Add ``body``, which is null unless the payload is exactly one JSON value of that type.
+def _with_json_body(payloads: DataFrame, keys: Iterable[str], as_array: bool = False) -> DataFrame:
+    """Add ``body``, which is null unless the payload is exactly one object, or one array of them.
 
-    Spark stops reading after a first complete value. Inside an envelope, any text after that value
-    is a syntax error or a second item.
+    Values are read as text, which no value can fail. Every string of the payload first gets a
+    mark, which tells it from the text of other values. Spark stops reading after a first complete
+    value, so the payload is read inside a list that ends in a seal. As the seal's key has no mark,
+    no payload can supply it.
     """
+    body_type = f"struct<seal: string, {', '.join(f'{_MARK}{key}: string' for key in keys)}>"
+    seal, found_seal = '{"seal": 1}', "envelope.items[1]"
+    if as_array:
+        body_type, seal, found_seal = f"array<{body_type}>", f"[{seal}]", f"get({found_seal}, 0)"
+    marked = F.regexp_replace("payload", _JSON_STRING, f'"{_MARK}$1')
     envelope = F.from_json(
-        F.concat(F.lit('{"items": ['), "payload", F.lit('], "closed": true}')),
-        f"items array<{body_type}>, closed boolean, malformed string",
+        F.concat(F.lit('{"items": ['), marked, F.lit(f", {seal}]}}")),
+        f"items array<{body_type}>, malformed string",
         _STRICT_JSON,
     )
-    is_whole = "envelope.malformed IS NULL AND envelope.closed AND size(envelope.items) = 1"
-    body = F.expr(f"IF({is_whole}, envelope.items[0], NULL)")
+    is_pair = "envelope.malformed IS NULL AND size(envelope.items) = 2"
+    body = F.expr(f"IF({is_pair}, nvl2({found_seal}.seal, envelope.items[0], NULL), NULL)")
     return payloads.withColumn("envelope", envelope).withColumn("body", body).drop("envelope")
 
 
-def _json_number(value: str) -> Column:
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, F.col(value).try_cast("double"))
+def _json_number(item: Column, key: str) -> Column:
+    return item[_MARK + key].try_cast("double")
 
 
-def _json_text(value: str) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", F.col(value).try_cast("string"))
+def _json_text(item: Column, key: str) -> Column:
+    text = item[_MARK + key]
+    return F.when(text.startswith(_MARK), F.substr(text, F.lit(len(_MARK) + 1)))
 
 
 def _whole_payloads(payloads: DataFrame, reason: str) -> DataFrame:
