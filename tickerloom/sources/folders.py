@@ -1,4 +1,10 @@
-"""The few file-system questions that the sinks ask, on any store that Spark can reach."""
+"""The few file-system operations that the sinks need, on any store that Spark can reach."""
+
+import re
+from collections import deque
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +43,52 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     store, resolved = _resolve(spark, path)
     store.createNewFile(resolved)
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file."""
+    store, resolved = _resolve(spark, path)
+    with closing(store.open(resolved)) as file:
+        return file.readAllBytes().decode().splitlines()
+
+
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Create a small text file. It is an error if there is one already."""
+    store, resolved = _resolve(spark, path)
+    with closing(store.create(resolved, False)) as file:
+        file.write("\n".join(lines).encode())
+
+
+def literal_path(uri: str) -> str:
+    """A file's URI as a path in which Spark's readers see no pattern."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", unquote(uri))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, unless it is gone or its target is there, as after an earlier attempt."""
+    (store, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if store.exists(old) and not store.exists(new):
+        store.mkdirs(new.getParent())
+        if not store.rename(old, new):
+            raise OSError(f"Could not move {source} to {target}")
+
+
+class OwnFolders:
+    """The folders that one running job makes one after another, of which only the last few stay.
+
+    Whatever was there before, even from an earlier run of the same job, is never removed.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 3):
+        self._spark, self._keep, self._made = spark, keep, deque()
+
+    @contextmanager
+    def making(self, path: str) -> Iterator[None]:
+        """Count the folder as the job's own if the block creates it."""
+        is_new = not exists(self._spark, path)
+        yield
+        if is_new:
+            self._made.append(path)
+        if len(self._made) > self._keep:
+            store, oldest = _resolve(self._spark, self._made.popleft())
+            store.delete(oldest, True)

@@ -8,6 +8,8 @@ from tickerloom.schemas import BAR_FEED, INPUT_TABLES, UNREADABLE_RECORD
 from tickerloom.sources import folders
 from tickerloom.sources.tables import Table
 
+_FEEDS = ("bar_feed", "quote_ticks", "news_feed")
+
 
 def _table(name: str) -> property:
     return property(lambda inputs: inputs.read(name), doc=f"The table ``{name}`` as it is now.")
@@ -17,12 +19,14 @@ def _table(name: str) -> property:
 class Inputs:
     """A folder that holds each table as ``<name>.parquet``, either a file or a folder of files.
 
-    Every access lists the files anew, so a long-running job sees what has landed since.
+    Every access lists the files anew, so a long-running job sees what has landed since. The bar,
+    quote and news feeds may lie in a folder of their own, ``feeds``.
     """
 
     spark: SparkSession
     folder: str
     stored_history: Table | None = None
+    feeds: str | None = None
 
     feed = _table("bar_feed")
     quotes = _table("quote_ticks")
@@ -45,7 +49,8 @@ class Inputs:
 
     def path(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.folder}/{name}.parquet"
+        folder = self.feeds if self.feeds and name in _FEEDS else self.folder
+        return f"{folder}/{name}.parquet"
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a table."""

@@ -1,12 +1,12 @@
-"""Parquet sinks that can be written again after a failure. None of them deletes or overwrites.
+"""Parquet sinks that can be written again after a failure. None of them overwrites a file.
 
 Each assumes one writer at a time.
 """
 
 import secrets
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +30,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _in_periods(starts: Sequence[str]) -> Column:
+def _in_periods(starts: Iterable[str]) -> Column:
     return F.col(PERIOD).cast("string").isin(*starts)
 
 
@@ -156,10 +156,28 @@ class RevisableTable(Table):
     """A table whose rows can be corrected.
 
     A correction is appended to the subfolder ``_revisions`` and hides the row when the table is
-    read. So a merge costs only as much as it changes, and a stop half-way cannot lose a row. To
-    fold the corrections in, seed a new table from ``read()``.
+    read. So a merge costs only as much as it changes, and a stop half-way cannot lose a row.
+    ``compact`` folds the corrections in.
     """
 
+    def compact(self, spare_newest: bool = False) -> None:
+        """Rewrite the periods that have corrections, after which any Parquet reader sees them.
+
+        The new periods are first finished under ``_compactions``, and then trade places with the
+        old ones, which stay there until their owner removes them. A stop half-way changes nothing
+        that ``read`` returns, and the next write completes the trade. A stream can spare its
+        newest period, which is still being corrected.
+        """
+        self._trade_places()
+        periods = set(folders.labels(self.spark, self._revisions.path, PERIOD))
+        if periods and spare_newest:
+            periods.discard(max(folders.labels(self.spark, self.path, PERIOD)))
+        if periods:
+            rows = self._visible(_in_periods(periods))
+            with self._compactions.next_version() as folder:
+                self._plain(f"{folder}/new").append(rows)
+            self._trade_places()
+
     def upsert(self, rows: DataFrame, newer_by: Sequence[str] = ()) -> None:
         """Insert rows with new keys, and replace the stored rows that differ.
 
@@ -180,8 +198,43 @@ class RevisableTable(Table):
 
     @property
     def _revisions(self) -> Table:
-        path, schema = f"{self.path}/_revisions/rows", f"{self.schema}, revision int"
-        return Table(self.spark, path, schema, (*self.key, "revision"), self.dated_by, self.period)
+        table = self._plain(f"{self.path}/_revisions/rows")
+        return replace(table, schema=f"{self.schema}, revision int", key=(*self.key, "revision"))
+
+    @property
+    def _compactions(self) -> "Published":
+        return Published(self.spark, f"{self.path}/_compactions")
+
+    def _plain(self, path: str) -> Table:
+        return Table(self.spark, path, self.schema, self.key, self.dated_by, self.period)
+
+    def _waiting(self) -> tuple[str | None, list[str]]:
+        """The last compaction's folder, and those of its periods that are not in place yet."""
+        folder = self._compactions.current()
+        return folder, folders.labels(self.spark, f"{folder}/new", PERIOD) if folder else []
+
+    def _trade_places(self) -> None:
+        folder, periods = self._waiting()
+        for name in (f"{PERIOD}={period}" for period in periods):
+            folders.move(self.spark, f"{self.path}/{name}", f"{folder}/old/{name}")
+            folders.move(self.spark, f"{self._revisions.path}/{name}", f"{folder}/revisions/{name}")
+            folders.move(self.spark, f"{folder}/new/{name}", f"{self.path}/{name}")
+
+    def _scan(self, scope: Column) -> DataFrame:
+        folder, periods = self._waiting()
+        if not periods:
+            return super()._scan(scope)
+        in_place = super()._scan(scope & (F.isnull(PERIOD) | ~_in_periods(periods)))
+        return in_place.unionByName(self._plain(f"{folder}/new")._scan(scope))
+
+    def _scoped(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        scoped = super()._scoped(rows)
+        self._trade_places()
+        return scoped
+
+    def _write(self, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        self._trade_places()
+        super()._write(rows, arrange)
 
     def _visible(self, scope: Column) -> DataFrame:
         return self._current(scope).drop("revision")
@@ -192,9 +245,9 @@ class RevisableTable(Table):
         def originals(part: Column) -> DataFrame:
             return self._scan(part).withColumn("revision", F.lit(0))
 
-        if not self._revisions.exists():
-            return originals(scope)
         periods = folders.labels(self.spark, self._revisions.path, PERIOD)
+        if not (periods if self.dated_by else self._revisions.exists()):
+            return originals(scope)
         is_revised = F.isnull(PERIOD) | _in_periods(periods) if self.dated_by else F.lit(True)
         revisions = self._revisions._scan(scope)
         return (
@@ -209,11 +262,13 @@ class Published:
     """A data set that is replaced as a whole.
 
     Every write goes to a new ``version=N`` folder, and readers take the newest finished one, so
-    they never see half a refresh. Older versions are left to the store's retention rules.
+    they never see half a refresh. Older versions are left to the store's retention rules, but for
+    those that a long-running job has written through its ``own_versions``.
     """
 
     spark: SparkSession
     path: str
+    own_versions: folders.OwnFolders | None = None
 
     def current(self) -> str | None:
         """The folder of the newest finished version, if there is one."""
@@ -224,8 +279,9 @@ class Published:
     def next_version(self) -> Iterator[str]:
         """A new folder to write into, which becomes current if the block ends without an error."""
         folder = self._folder(max(self._versions(), default=0) + 1)
-        yield folder
-        folders.touch(self.spark, f"{folder}/_FINISHED")
+        with self.own_versions.making(folder) if self.own_versions else nullcontext():
+            yield folder
+            folders.touch(self.spark, f"{folder}/_FINISHED")
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Publish the rows as the next version, and return them as stored."""

@@ -59,12 +59,11 @@ def settled(rows: DataFrame) -> DataFrame:
     return checkpointed(rows)
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one's last tasks do not idle the cluster.
 
-    All steps are awaited before the first error, if any, is raised.
+    Returns what each step does. All are awaited before the first error, if any, is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]
