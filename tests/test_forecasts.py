@@ -4,6 +4,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -152,3 +153,19 @@ def test_the_models_range_holds_independent_noise_as_often_as_it_claims(spark):
 def test_the_widened_range_holds_traded_prices_as_often_as_it_claims(spark, sample_dir):
     groups = frame(QUERIES["forecast_interval_coverage"](spark, sample_dir), "week")
     assert np.average(groups.coverage, weights=groups.closes) == approx(0.8, abs=0.08)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "forecast_additive",
+        "forecast_intervals",
+        "forecast_backtest",
+        "forecast_interval_coverage",
+        "trend_changepoints",
+    ],
+)
+def test_a_fit_that_runs_out_of_steps_is_never_passed_over(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("tickerloom.forecasting.solver._MAX_STEPS", 1)
+    with pytest.raises(SparkRuntimeException, match="could not be fitted: .* did not settle"):
+        QUERIES[name](spark, awkward_dir).collect()

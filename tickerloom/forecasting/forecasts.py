@@ -1,14 +1,16 @@
 """Forecasts from fitted models, and tests of how far to trust them.
 
-Horizons are calendar days after a ticker's newest bar, weekends included.
+Horizons are calendar days after a ticker's newest bar, weekends included. A failed fit is never
+passed over: ``forecast_targets`` records it, and the results that have no place for it fail.
 """
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.forecasting.models import ADDITIVE, LINEAR, AdditiveModel, LinearModel, Model
+from tickerloom.forecasting.trend_fit import require_fitted
 from tickerloom.functions.text import exchange_code
 from tickerloom.functions.times import SECONDS_PER_DAY, epoch_seconds, plus_days
 from tickerloom.operators.indicators import with_changes
@@ -77,7 +79,7 @@ def forecast_intervals(
     ``forecast_interval_coverage`` measures both ranges.
     """
     hot = HotKeys.of(bars)
-    targets = forecast_targets(bars, model, horizon, hot).where("failure IS NULL")
+    targets = require_fitted(forecast_targets(bars, model, horizon, hot))
     return _with_margins(targets.join(_walks(bars, hot), "ticker"), model, width).selectExpr(
         "ticker",
         "forecast_ts",
@@ -93,21 +95,16 @@ def forecast_backtest(
     bars: DataFrame, horizon: int = 30, additive: AdditiveModel = ADDITIVE
 ) -> DataFrame:
     """Per ticker, the mean absolute errors of three models on its held-out last days."""
-    hot = HotKeys.of(bars)
-    train, test = _held_out(bars, horizon, hot)
-    models = {"linear": LinearModel(additive.min_bars), "additive": additive}
-    fits = train.groupBy("ticker").agg(
-        F.count("*").alias("train_bars"), F.max_by("close_price", "ts").alias("last_close")
-    )
-    predictions = {"naive": F.col("last_close")}
-    for name, model in models.items():
-        fits = fits.join(model.fit(train, hot).selectExpr("ticker", f"model AS {name}"), "ticker")
-        predictions[name] = model.predict(name, "seconds")
+    predictions = {
+        "naive": F.col("last_close"),
+        "linear": LINEAR.predict("linear", "seconds"),
+        "additive": additive.predict("model", "seconds"),
+    }
     errors = (
         F.avg(F.abs(F.col("close_price") - predicted)).alias(f"{name}_mae")
         for name, predicted in predictions.items()
     )
-    tested = lookup(test, fits, hot=hot).groupBy("ticker", "cutoff_ts", "train_bars")
+    tested = _held_out(bars, horizon, additive).groupBy("ticker", "cutoff_ts", "train_bars")
     return tested.agg(F.count("*").alias("test_bars"), *errors)
 
 
@@ -115,10 +112,7 @@ def forecast_interval_coverage(
     bars: DataFrame, width: float = 0.8, horizon: int = 30, model: AdditiveModel = ADDITIVE
 ) -> DataFrame:
     """Per exchange and week of the horizon: the share of held-out closes inside each range."""
-    hot = HotKeys.of(bars)
-    train, test = _held_out(bars, horizon, hot)
-    fits = model.fit(train, hot).where("failure IS NULL").join(_walks(train, hot), "ticker")
-    tested = lookup(test, fits, hot=hot)
+    tested = _held_out(bars, horizon, model)
     predicted = tested.withColumn("forecast_price", model.predict("model", "seconds"))
     weeks = (F.col("seconds") - epoch_seconds("cutoff_ts")) / (7 * SECONDS_PER_DAY)
     return (
@@ -134,23 +128,28 @@ def forecast_interval_coverage(
 
 
 def _walks(bars: DataFrame, hot: HotKeys) -> DataFrame:
-    """Per ticker: ``last_close``, and the deviation ``walk`` of a random walk over its history.
-
-    It comes from the mean absolute step, which a few wrong closes disturb less than squared ones.
-    """
-
     def walk(rows: DataFrame, series: Series) -> DataFrame:
         steps = series.sliding(rows, with_changes, before=1).groupBy("ticker")
-        spread = "avg(abs(close_change)) * sqrt(count(close_change) * pi() / 2) AS walk"
-        return steps.agg(F.expr(spread), F.max_by("close_price", "ts").alias("last_close"))
+        return steps.agg(*(value.alias(name) for name, value in _walk(F.lit(True)).items()))
 
     return per_series(bars.select(*CLOSES), ["ts"], walk, hot=hot)
 
 
+def _walk(is_known: Column) -> dict[str, Column]:
+    """The aggregates that describe the known closes as a random walk.
+
+    A few wrong closes disturb the mean absolute step less than they would squared ones.
+    """
+    step = F.when(is_known, F.abs("close_change"))
+    last_close = F.max_by("close_price", F.when(is_known, F.col("ts")))
+    return {"mean_step": F.avg(step), "steps": F.count(step), "last_close": last_close}
+
+
 def _with_margins(rows: DataFrame, model: AdditiveModel, width: float) -> DataFrame:
     """Add half the width of each range around ``forecast_price``."""
     quantile = NormalDist().inv_cdf((1 + width) / 2)
-    spread = F.col("walk") * F.sqrt(model.ahead("model", "seconds"))
+    steps_ahead = F.col("steps") * model.ahead("model", "seconds")
+    spread = F.col("mean_step") * F.sqrt(steps_ahead * F.pi() / 2)
     walk_margin = F.hypot(spread, F.expr("forecast_price - last_close")) * quantile
     modelled = rows.withColumn("model_margin", model.deviation("model", "seconds") * quantile)
     return modelled.withColumn("margin", F.hypot("model_margin", walk_margin))
@@ -173,13 +172,26 @@ def _modelled_calendar(bars: DataFrame, model: Model, horizon: int) -> DataFrame
     hot = HotKeys.of(bars)
     times = training_series(bars).drop("y")
     calendar = _with_future(times, _eligible_ends(bars, model.min_bars), horizon)
-    fits = model.fit(bars, hot).where("failure IS NULL").select("ticker", "model")
+    fits = require_fitted(model.fit(bars, hot)).select("ticker", "model")
     return lookup(calendar, fits, hot=hot).withColumn("seconds", epoch_seconds("ds"))
 
 
-def _held_out(bars: DataFrame, horizon: int, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
-    """The closes up to each ticker's ``cutoff_ts``, and those of its last days."""
-    cutoffs = bars.groupBy("ticker").agg(plus_days(F.max("ts"), -horizon).alias("cutoff_ts"))
-    closes = lookup(bars.select(*CLOSES), cutoffs, hot=hot)
-    test = closes.where("ts > cutoff_ts").withColumn("seconds", epoch_seconds("ts"))
-    return closes.where("ts <= cutoff_ts"), test
+def _held_out(bars: DataFrame, horizon: int, additive: AdditiveModel) -> DataFrame:
+    """The closes of each ticker's last days, with all that its bars up to ``cutoff_ts`` tell.
+
+    That is the additive ``model``, the ``linear`` one and the random walk. All of them come from
+    one shuffle of the history.
+    """
+    is_known = F.col("ts") <= F.col("cutoff_ts")
+    line = LINEAR.line(F.when(is_known, F.col("close_price")), F.col("seconds"))
+
+    def tested(rows: DataFrame, series: Series) -> DataFrame:
+        ends = series.with_totals(rows, newest_ts=F.max("ts"))
+        times = {"cutoff_ts": plus_days("newest_ts", -horizon), "seconds": epoch_seconds("ts")}
+        cut = series.settled(series.sliding(ends.withColumns(times), with_changes, before=1))
+        fits = require_fitted(additive.fit_series(cut.where(is_known), series))
+        later = series.with_totals(cut, **line, **_walk(is_known)).where(~is_known)
+        fitted = series.attach(later, fits.selectExpr("ticker", "bars AS train_bars", "model"))
+        return fitted.where("train_bars IS NOT NULL").withColumn("linear", LINEAR.from_line())
+
+    return per_series(bars.select(*CLOSES).where("ticker IS NOT NULL"), ["ts"], tested)

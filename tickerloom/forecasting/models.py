@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.forecasting.trend_fit import Season, TrendSpec, fit_trends
 from tickerloom.functions.times import SECONDS_PER_DAY, epoch_seconds
+from tickerloom.operators.series import Series, per_series
 from tickerloom.operators.skew import HotKeys
+from tickerloom.schemas import CLOSES
 
 # The narrow priors keep the seasons calm on days that never trade, where no bar pins them down.
 SEASONS = (
@@ -29,28 +31,45 @@ class LinearModel:
 
     def fit(self, bars: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Fit by plain aggregation, which needs no knowledge of hot tickers."""
+        close, seconds = F.col("close_price"), F.col("seconds")
+        line = self.line(close, seconds)
         sums = (
             bars.withColumn("seconds", epoch_seconds("ts"))
             .groupBy("ticker")
             .agg(
                 F.expr("count(*) AS bars"),
                 F.expr("max(ts) AS last_ts"),
-                F.expr("IF(min(close_price) = max(close_price), max(close_price), NULL) AS flat"),
-                F.expr("avg(seconds) AS mean_seconds"),
-                F.expr("avg(close_price) AS mean_close"),
-                F.expr("regr_slope(close_price, seconds) AS slope"),
                 F.expr("var_pop(close_price) AS variance"),
                 F.expr("covar_pop(close_price, seconds) AS covariance"),
+                *(aggregate.alias(name) for name, aggregate in line.items()),
             )
         )
-        return sums.where(F.col("bars") >= self.min_bars).selectExpr(
+        return sums.where(F.col("bars") >= self.min_bars).select(
             "ticker",
             "bars",
             "last_ts",
-            "sqrt(greatest(variance - slope * covariance, 0)) AS fit_rmse",
-            "IF(slope IS NULL OR isnan(slope), 'The line has no finite slope', NULL) AS failure",
-            "struct(mean_seconds, coalesce(flat, mean_close) AS mean_close,"
-            " IF(flat IS NULL, slope, 0) AS slope) AS model",
+            F.expr("sqrt(greatest(variance - slope * covariance, 0)) AS fit_rmse"),
+            F.expr("IF(nanvl(slope, NULL) IS NULL, 'The line has no finite slope', NULL) failure"),
+            self.from_line().alias("model"),
+        )
+
+    @staticmethod
+    def line(close: Column, seconds: Column) -> dict[str, Column]:
+        """The aggregates that determine the line through the closes that are not null."""
+        return {
+            "lowest": F.min(close),
+            "highest": F.max(close),
+            "mean_seconds": F.avg(F.when(close.isNotNull(), seconds)),
+            "mean_close": F.avg(close),
+            "slope": F.regr_slope(close, seconds),
+        }
+
+    @staticmethod
+    def from_line() -> Column:
+        """The model of a row that holds the aggregates of ``line``. A flat history is exact."""
+        return F.expr(
+            "struct(mean_seconds, IF(lowest = highest, highest, mean_close) AS mean_close,"
+            " IF(lowest = highest, 0, slope) AS slope)"
         )
 
     def predict(self, model: str, seconds: str) -> Column:
@@ -71,13 +90,17 @@ class AdditiveModel:
 
     def fit(self, bars: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """Fit every ticker on its own."""
+        return per_series(bars.select(*CLOSES), ["ts"], self.fit_series, hot=hot)
+
+    def fit_series(self, closes: DataFrame, series: Series) -> DataFrame:
+        """``fit`` as one step of a computation over series, whose shuffle it then shares."""
         spec = TrendSpec(1 / self.bend_scale, per_variance=True, seasons=SEASONS)
         rmse = "scale * sqrt(squared_error / bars)"
         bends = (
             "filter(zip_with(knots, slope_changes, (knot, change) ->"
             " named_struct('seconds', knot.seconds, 'change', change)), bend -> bend.change != 0)"
         )
-        return fit_trends(bars, spec, self.min_bars, hot).selectExpr(
+        return fit_trends(closes, series, spec, self.min_bars).selectExpr(
             "ticker",
             "bars",
             "last_ts",

@@ -10,6 +10,7 @@ summed and solved. No task ever holds a whole history.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, islice
 
 import numpy as np
@@ -22,7 +23,6 @@ from pyspark.sql.types import StructType
 from tickerloom.forecasting.solver import lasso, quadratic_form
 from tickerloom.functions.times import SECONDS_PER_DAY, epoch_seconds
 from tickerloom.operators.series import Series, per_series
-from tickerloom.operators.skew import HotKeys
 from tickerloom.schemas import CLOSES
 
 KNOTS = 25
@@ -69,9 +69,7 @@ class TrendSpec:
     seasons: tuple[Season, ...] = ()
 
 
-def fit_trends(
-    bars: DataFrame, spec: TrendSpec, min_bars: int = 30, hot: HotKeys | None = None
-) -> DataFrame:
+def fit_trends(closes: DataFrame, series: Series, spec: TrendSpec, min_bars: int) -> DataFrame:
     """One row per ticker with enough bars: the outline of its history and its coefficients.
 
     ``origin`` and ``span`` scale epoch seconds and ``scale`` scales closes; everything fitted is in
@@ -81,31 +79,36 @@ def fit_trends(
     def block_sums(batches: Iterator[pa.RecordBatch]) -> Totals:
         return _totals(batches, lambda outline, points: _gram(outline, points, spec))
 
-    def fit(rows: DataFrame, series: Series) -> DataFrame:
-        blocks = _blocks(rows, series, min_bars)
-        outline = f"outline {blocks.schema['outline'].dataType.simpleString()}"
-        solved = (
-            f"{outline}, base_level double, base_slope double, slope_changes array<double>, "
-            "seasonal array<double>, squared_error double, failure string"
-        )
-        if not series.is_split:
-            return _mapped(blocks, lambda batches: _solved(block_sums(batches), spec), solved)
+    blocks = _blocks(closes.select(*CLOSES), series, min_bars)
+    outline = f"outline {blocks.schema['outline'].dataType.simpleString()}"
+    solved = (
+        f"{outline}, base_level double, base_slope double, slope_changes array<double>, "
+        "seasonal array<double>, squared_error double, failure string"
+    )
+    if series.is_split:
         task_sums = _mapped(
             blocks, lambda batches: _packed(block_sums(batches)), f"{outline}, data array<double>"
         )
-        return _mapped(
+        fits = _mapped(
             task_sums.repartition(F.col("outline.ticker")),
             lambda batches: _solved(_totals(batches, _unpacked), spec),
             solved,
         )
-
-    fits = per_series(bars.select(*CLOSES), ["ts"], fit, hot=hot)
+    else:
+        fits = _mapped(blocks, lambda batches: _solved(block_sums(batches), spec), solved)
     return fits.select("outline.*", *fits.columns[1:])
 
 
+def require_fitted(fits: DataFrame) -> DataFrame:
+    """Drop ``failure``, and fail on any row that has one, for results that cannot record it."""
+    reason = F.format_string("%s could not be fitted: %s", "ticker", "failure")
+    return fits.where(F.assert_true(F.isnull("failure"), reason).isNull()).drop("failure")
+
+
 def trend_changepoints(bars: DataFrame, penalty: float = 0.02, min_bars: int = 30) -> DataFrame:
     """Per ticker and candidate knot, how much the scaled trend's slope changes there."""
-    fits = fit_trends(bars, TrendSpec(penalty), min_bars).where("failure IS NULL")
+    fit = partial(fit_trends, spec=TrendSpec(penalty), min_bars=min_bars)
+    fits = require_fitted(per_series(bars.select(*CLOSES), ["ts"], fit))
     bending = "aggregate(slope_changes, 0D, (total, change) -> total + abs(change))"
     return fits.withColumn(
         "objective", F.col("squared_error") / 2 + F.expr(bending) * penalty
