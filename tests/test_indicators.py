@@ -117,3 +117,25 @@ def test_a_look_back_too_long_for_the_scan_is_numbered_as_a_series(long_history)
     cut = last_bars(long_history, 5_000).toArrow().sort_by([("ts", "descending")])
     assert cut["recency"].to_pylist() == list(range(1, 5_001))
     assert cut["ts"][0].as_py() == long_history.agg({"ts": "max"}).first()[0]
+
+
+@pytest.mark.parametrize("span", [26, 200, 50_000])
+def test_means_are_carried_exactly_across_the_segments_of_a_hot_ticker(long_history, span):
+    bars = long_history.where("close_price < 1e100")
+    found = indicators.macd_series(bars, IndicatorSettings(slow_span=span, signal_span=12))
+    closes = bars.orderBy("ts").toPandas().close_price
+    fast, slow = (closes.ewm(span=own, adjust=False).mean() for own in (12, span))
+    signal = (fast - slow).ewm(span=12, adjust=False).mean()
+    assert HotKeys.of(bars).counts
+    found = found.orderBy("ts").toPandas()
+    np.testing.assert_allclose(found.ema_slow, slow, rtol=1e-11)
+    np.testing.assert_allclose(found.macd_signal, signal, atol=1e-9)
+
+
+def test_long_moving_windows_equal_pandas(long_history):
+    bars = long_history.where("close_price < 1e100")
+    found = indicators.moving_averages(bars, "close_price", 200).orderBy("ts").toPandas()
+    closes = bars.orderBy("ts").toPandas().close_price
+    np.testing.assert_allclose(found.moving_mean, closes.rolling(200).mean())
+    np.testing.assert_allclose(found.moving_std, closes.rolling(200).std())
+    np.testing.assert_allclose(found.exp_mean, closes.ewm(span=200, adjust=False).mean())

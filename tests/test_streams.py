@@ -150,3 +150,41 @@ def test_live_indicators_of_a_very_busy_ticker_equal_the_batch(spark, tmp_path):
     (last,) = quote_indicators(inputs.quotes).where("seq = 49999").collect()
     assert live.quotes == 50_000
     assert [live[name] for name in INDICATORS] == pytest.approx([last[name] for name in INDICATORS])
+
+
+def test_a_refresh_without_new_bars_or_news_opens_none_of_their_files(spark, tmp_path):
+    folder = tmp_path / "a 100% odd folder"
+    inputs = without(spark, folder, "quote_ticks")
+    awkward.land(folder, "quote_ticks", [quote(1, 0, 10.0)])
+    first = ReportRefresh(inputs, f"{tmp_path}/job").catch_up().first()
+    # The test blanks these files on purpose, so that any read of them fails.
+    for table in ("bar_history", "bar_feed", "news_feed"):
+        Path(inputs.path(table), "0.parquet").write_bytes(bytes(100))
+    awkward.land(folder, "quote_ticks", [quote(2, 1, 11.0)])
+    (second,) = ReportRefresh(inputs, f"{tmp_path}/job").catch_up().collect()
+    assert first.rsi is not None
+    assert second.asDict() == first.asDict() | {"price": 11.0}
+
+
+def test_a_new_story_opens_no_earlier_day_of_stories(spark, tmp_path):
+    headlines = NewHeadlines(without(spark, tmp_path, "news_feed"), f"{tmp_path}/job")
+    old, new = ({"title": "Rally", "link": link} for link in ("old", "new"))
+    awkward.land(tmp_path, "news_feed", [(1, "A", NOON, [old])])
+    headlines.catch_up()
+    (stored,) = Path(headlines.stories.path).rglob("*.parquet")
+    content = stored.read_bytes()
+    # The test blanks this file on purpose, so that any read of it fails.
+    stored.write_bytes(bytes(len(content)))
+    awkward.land(tmp_path, "news_feed", [(2, "A", NOON + timedelta(days=400), [old, new])])
+    stories = headlines.catch_up()
+    stored.write_bytes(content)
+    assert sorted(stories.select("link", "fetch_id").collect()) == [("new", 2), ("old", 1)]
+
+
+def test_quotes_that_land_out_of_order_are_counted_and_old_states_retired(spark, tmp_path):
+    alerts = PriceAlerts(without(spark, tmp_path, "quote_ticks"), f"{tmp_path}/job")
+    for arrivals in ([5], [2, 3, 6], [7], [8]):
+        awkward.land(tmp_path, "quote_ticks", [quote(seq, seq, 10.0) for seq in arrivals])
+    alerts.catch_up(files_per_batch=1)
+    assert alerts.state.skipped.read().collect() == [(2, "T20", 2)]
+    assert len(list(Path(alerts.state.path).glob("batch=*"))) == 3

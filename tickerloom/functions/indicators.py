@@ -4,7 +4,6 @@ The array forms serve look-backs of bounded length, where only the last value is
 every row of a series come from ``operators.indicators``. Arrays are ordered oldest first.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -16,16 +15,6 @@ def smoothing_weight(span: int) -> float:
     return 2 / (span + 1)
 
 
-def memory_of(span: int) -> int:
-    """After how many rows the weight of a value in an exponential mean underflows to zero.
-
-    Older rows cannot show in a double, so a mean restarted this far back equals the mean of the
-    whole series. For a span of 26 that is about 9,700 rows.
-    """
-    decay = 1 - smoothing_weight(span)
-    return math.ceil((math.log(math.ulp(0.0)) - math.log(2)) / math.log(decay)) if decay else 1
-
-
 @dataclass(frozen=True)
 class IndicatorSettings:
     """Lengths of the indicators. They count rows, so calendar gaps are ignored."""
@@ -42,12 +31,6 @@ class IndicatorSettings:
         """How many earlier rows a row's RSI and bands depend on."""
         return max(self.rsi_length, self.band_length - 1)
 
-    @property
-    def full_reach(self) -> int:
-        """How many earlier rows any of a row's indicators depends on."""
-        longest_span = max(self.fast_span, self.slow_span, self.signal_span)
-        return max(self.window_reach, memory_of(longest_span))
-
 
 STANDARD = IndicatorSettings()
 
@@ -97,15 +80,11 @@ def newest_moments(closes: str, length: int) -> Column:
         END""")
 
 
-def _fresh_means(first_close: Column) -> Column:
-    """The ``fast``, ``slow`` and ``signal`` means of a series after its first close."""
-    return F.struct(
-        first_close.alias("fast"), first_close.alias("slow"), F.lit(0.0).alias("signal")
-    )
-
+def macd_means(closes: str, settings: IndicatorSettings) -> Column:
+    """The ``fast``, ``slow`` and ``signal`` means behind MACD at the array's last close."""
 
-def _advanced_means(means: Column, closes: Column, settings: IndicatorSettings) -> Column:
-    """The three means behind MACD after some further closes."""
+    def means(fast: Column, slow: Column, signal: Column) -> Column:
+        return F.struct(fast.alias("fast"), slow.alias("slow"), signal.alias("signal"))
 
     def blend(mean: Column, value: Column, span: int) -> Column:
         weight = smoothing_weight(span)
@@ -114,15 +93,7 @@ def _advanced_means(means: Column, closes: Column, settings: IndicatorSettings)
     def step(before: Column, close: Column) -> Column:
         fast = blend(before["fast"], close, settings.fast_span)
         slow = blend(before["slow"], close, settings.slow_span)
-        signal = blend(before["signal"], fast - slow, settings.signal_span)
-        return F.struct(fast.alias("fast"), slow.alias("slow"), signal.alias("signal"))
-
-    return F.aggregate(closes, means, step)
-
+        return means(fast, slow, blend(before["signal"], fast - slow, settings.signal_span))
 
-def macd_means(closes: str, settings: IndicatorSettings, carried: Column | None = None) -> Column:
-    """The three means at the array's last close, going on from ``carried`` where it is not null."""
-    start, skipped = _fresh_means(F.get(closes, 0)), F.lit(1)
-    if carried is not None:
-        start, skipped = F.coalesce(carried, start), carried.isNull().cast("int")
-    return _advanced_means(start, F.slice(closes, skipped + 1, F.size(closes)), settings)
+    first = F.get(closes, 0)
+    return F.aggregate(F.slice(closes, 2, F.size(closes)), means(first, first, F.lit(0.0)), step)

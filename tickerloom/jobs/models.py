@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 
 from tickerloom.forecasting.forecasts import forecast_targets
 from tickerloom.forecasting.models import ADDITIVE, Model
-from tickerloom.learning.tone import learn_polarities, predict_tone, train_tone_model, with_holdout
+from tickerloom.learning.tone import (
+    TONE_MODEL,
+    learn_polarities,
+    predict_tone,
+    train_tone_model,
+    with_holdout,
+)
+from tickerloom.operators.sentiment import Scorer
 from tickerloom.sources.tables import Published
 from tickerloom.workspace import checkpointed
 
@@ -32,6 +39,14 @@ def publish_tone_model(rated: DataFrame, saved: Published) -> DataFrame:
     return predict_tone(headlines, model)
 
 
+def saved_tone_scorer(saved: Published) -> Scorer:
+    """The scorer that goes by a saved tone model. It needs no training and no rated headlines."""
+    if not saved.current():
+        raise FileNotFoundError(f"No tone model has been saved in {saved.path}")
+    model = saved.read(TONE_MODEL)
+    return lambda titles: predict_tone(titles, model)
+
+
 def publish_learned_lexicon(
     rated: DataFrame, lexicon: DataFrame, saved: Published, min_headlines: int = 5
 ) -> DataFrame:

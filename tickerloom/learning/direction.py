@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.indicators import STANDARD, IndicatorSettings
 from tickerloom.functions.signals import macd_side
-from tickerloom.operators.indicators import with_indicators
-from tickerloom.operators.series import WholeSeries, over_bars
+from tickerloom.operators.indicators import with_indicators, with_next_close
+from tickerloom.operators.series import Series, per_series
 from tickerloom.schemas import CLOSES
 
 FEATURES = ("intercept", "rsi", "band", "macd")
@@ -31,11 +31,10 @@ class _Slope(NamedTuple):
 def direction_cases(bars: DataFrame, settings: IndicatorSettings = STANDARD) -> DataFrame:
     """The features and the ``label`` of every bar that has indicators and a later bar."""
 
-    def described(rows: DataFrame, series: WholeSeries) -> DataFrame:
-        next_close = F.lead("close_price").over(series.window)
-        return with_indicators(rows.withColumn("next_close", next_close), series, settings)
+    def described(rows: DataFrame, series: Series) -> DataFrame:
+        return with_indicators(with_next_close(rows, series), series, settings)
 
-    values = over_bars(bars.select(*CLOSES), described, settings.full_reach, after=1)
+    values = per_series(bars.select(*CLOSES), ["ts"], described)
     return values.where("next_close IS NOT NULL AND rsi IS NOT NULL AND close_std > 0").select(
         F.expr("double(next_close > close_price) AS label"),
         F.expr("1D AS intercept"),

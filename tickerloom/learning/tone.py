@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.text import NEGATORS
 from tickerloom.operators.sentiment import (
+    Scorer,
     current_titles,
     score_fetches_with,
     signed_words,
     with_sentiment,
 )
 from tickerloom.operators.series import Series, per_series
+from tickerloom.operators.skew import word_lookup
 from tickerloom.workspace import checkpointed
 
 TONES = {"negative": -1, "neutral": 0, "positive": 1}
@@ -38,7 +40,7 @@ def train_tone_model(headlines: DataFrame, smoothing: float = 0.5) -> DataFrame:
     The row of the empty word, which every title has once, holds the tones' prior weights.
     """
     occurrences = (F.count_if(F.col("tone") == tone).alias(name) for name, tone in TONES.items())
-    features = _features(headlines.where(_IS_RATED).select("tone", "title"))
+    features = signed_words(headlines.where(_IS_RATED).select("tone", "title"))
     counts = checkpointed(features.groupBy("word", "sign").agg(*occurrences))
     smoothed = {name: F.col(name) + smoothing for name in TONES}
     totals = counts.where("word != ''").agg(*(F.sum(count) for count in smoothed.values())).first()
@@ -56,8 +58,7 @@ def predict_tone(rows: DataFrame, model: DataFrame) -> DataFrame:
     """
     kept = [name for name in rows.columns if name != "title"]
     evidence = (
-        _features(rows)
-        .join(model, ["word", "sign"], "left")
+        word_lookup(signed_words(rows), model, also_on=["sign"])
         .groupBy(*kept)
         .agg(*(F.expr(f"coalesce(double(sum({name})), 0) AS {name}") for name in TONES))
     )
@@ -69,17 +70,16 @@ def predict_tone(rows: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def ticker_tone(news: DataFrame, model: DataFrame) -> DataFrame:
-    """Each ticker's score and sentiment, with the tone model in place of the lexicon."""
-    scores = score_fetches_with(current_titles(news), lambda titles: predict_tone(titles, model))
-    return with_sentiment(scores)
+def ticker_tone(news: DataFrame, scorer: Scorer) -> DataFrame:
+    """Each ticker's score and sentiment, with a tone model's scorer in place of the lexicon."""
+    return with_sentiment(score_fetches_with(current_titles(news), scorer))
 
 
 def learn_polarities(headlines: DataFrame, min_headlines: int = 5) -> DataFrame:
     """Per word, the mean tone of the headlines that it occurs in, turned around after a negator."""
     votes = signed_words(headlines.where(_IS_RATED).select("headline_id", "tone", "title"))
     per_headline = (
-        votes.where(~F.col("word").isin(*NEGATORS))
+        votes.where(~F.col("word").isin("", *NEGATORS))
         .groupBy("word", "headline_id")
         .agg(F.count("*").alias("occurrences"), F.expr("sum(sign * tone) AS votes"))
     )
@@ -89,10 +89,3 @@ def learn_polarities(headlines: DataFrame, min_headlines: int = 5) -> DataFrame:
         F.expr("sum(votes) / sum(occurrences) AS learned_polarity"),
     )
     return learned.where(F.col("headlines") >= min_headlines)
-
-
-def _features(rows: DataFrame) -> DataFrame:
-    """The signed words, with each title's closing row as the empty word."""
-    return signed_words(rows).withColumns(
-        {"word": F.coalesce("word", F.lit("")), "sign": F.expr("IF(word IS NULL, 1, sign)")}
-    )

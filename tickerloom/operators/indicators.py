@@ -4,10 +4,11 @@ The ``with_*`` steps add columns over any ordered series and combine freely with
 functions after them apply these steps to a table of bars.
 """
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.indicators import (
@@ -15,16 +16,15 @@ from tickerloom.functions.indicators import (
     IndicatorSettings,
     bands,
     macd_means,
-    memory_of,
     newest_moments,
     newest_rsi,
     relative_strength,
 )
 from tickerloom.functions.signals import intraday_return, rsi_zone
 from tickerloom.operators.ranking import last_bars
-from tickerloom.operators.series import WholeSeries, over_bars
+from tickerloom.operators.series import Series, WholeSeries, over_bars, per_series
 from tickerloom.operators.smoothing import ExponentialMean, with_exponential_means
-from tickerloom.operators.trailing import total, trail_of, with_trail
+from tickerloom.operators.trailing import LONGEST_TRAIL, total, trail_of, with_trail
 from tickerloom.schemas import BANDS, BAR_KEY, CLOSES, INDICATORS
 
 
@@ -65,8 +65,14 @@ def with_rsi(
 def with_moments(rows: DataFrame, series: WholeSeries, column: str, length: int) -> DataFrame:
     """Add the column's ``moving_mean`` and its sample deviation ``moving_std``.
 
-    Sums are taken around the current value, which keeps them small and makes a flat stretch exact.
+    Short windows are summed around the current value, which keeps the sums small and makes a flat
+    stretch exact. Long ones are left to Spark's frames.
     """
+    if length > LONGEST_TRAIL:
+        frame, value = series.trailing(length), F.col(column).cast("double")
+        is_full = F.count(value).over(frame) == length
+        mean, std = (F.when(is_full, of(value).over(frame)) for of in (F.avg, F.stddev_samp))
+        return rows.withColumns({"moving_mean": mean, "moving_std": std})
     values = trail_of(column, length - 1)
     offsets = [f"({value} - {values[0]})" for value in values]
     plain, squared = total(offsets), total([f"{offset} * {offset}" for offset in offsets])
@@ -100,7 +106,10 @@ def with_rsi_and_bands(
 
 
 def with_macd(
-    rows: DataFrame, series: WholeSeries, settings: IndicatorSettings = STANDARD
+    rows: DataFrame,
+    series: Series,
+    settings: IndicatorSettings = STANDARD,
+    resume: Sequence[Column] = (),
 ) -> DataFrame:
     """Add ``ema_fast``, ``ema_slow``, ``macd`` and ``macd_signal``. They need no warm-up."""
     means = (
@@ -108,16 +117,27 @@ def with_macd(
         ExponentialMean("ema_slow", settings.slow_span, of="close_price"),
         ExponentialMean("macd_signal", settings.signal_span, of="ema_fast", minus="ema_slow"),
     )
-    smoothed = with_exponential_means(rows, series, means)
+    smoothed = with_exponential_means(rows, series, means, resume)
     return smoothed.withColumn("macd", F.expr("ema_fast - ema_slow"))
 
 
 def with_indicators(
-    rows: DataFrame, series: WholeSeries, settings: IndicatorSettings = STANDARD
+    rows: DataFrame, series: Series, settings: IndicatorSettings = STANDARD
 ) -> DataFrame:
     """Add RSI, the bands and MACD."""
-    windowed = with_rsi_and_bands(rows, series, settings).drop("avg_gain", "avg_loss", "rsi_zone")
-    return with_macd(windowed, series, settings)
+    step = partial(with_rsi_and_bands, settings=settings)
+    windowed = series.sliding(rows, step, settings.window_reach)
+    windowed = windowed.drop("avg_gain", "avg_loss", "rsi_zone")
+    return with_macd(series.settled(windowed), series, settings)
+
+
+def with_next_close(rows: DataFrame, series: Series) -> DataFrame:
+    """Add ``next_close``, which is null on a series' last row."""
+
+    def look_ahead(block: DataFrame, whole: WholeSeries) -> DataFrame:
+        return block.withColumn("next_close", F.lead("close_price").over(whole.window))
+
+    return series.settled(series.sliding(rows, look_ahead, before=0, after=1))
 
 
 def with_newest_indicators(rows: DataFrame, settings: IndicatorSettings = STANDARD) -> DataFrame:
@@ -157,26 +177,25 @@ def bollinger_bands(bars: DataFrame, settings: IndicatorSettings = STANDARD) ->
 
 def macd_series(bars: DataFrame, settings: IndicatorSettings = STANDARD) -> DataFrame:
     """Both exponential means, the MACD line and its signal line for every bar."""
-    values = over_bars(
-        bars.select(*CLOSES), partial(with_macd, settings=settings), settings.full_reach
-    )
+    values = per_series(bars.select(*CLOSES), ["ts"], partial(with_macd, settings=settings))
     return values.select(*BAR_KEY, "ema_fast", "ema_slow", "macd", "macd_signal")
 
 
 def indicator_series(closes: DataFrame, settings: IndicatorSettings = STANDARD) -> DataFrame:
     """Add all indicators to every bar."""
-    return over_bars(closes, partial(with_indicators, settings=settings), settings.full_reach)
+    return per_series(closes, ["ts"], partial(with_indicators, settings=settings))
 
 
 def moving_averages(bars: DataFrame, column: str, length: int = 20) -> DataFrame:
     """The moving mean, moving deviation and exponential mean of any numeric bar column."""
 
-    def averages(rows: DataFrame, series: WholeSeries) -> DataFrame:
+    def averages(rows: DataFrame, series: Series) -> DataFrame:
+        moments = partial(with_moments, column="value", length=length)
+        windowed = series.settled(series.sliding(rows, moments, length - 1))
         mean = ExponentialMean("exp_mean", length, of="value")
-        return with_exponential_means(with_moments(rows, series, "value", length), series, [mean])
+        return with_exponential_means(windowed, series, [mean])
 
-    values = bars.select(*BAR_KEY, F.col(column).alias("value"))
-    averaged = over_bars(values, averages, memory_of(length))
+    averaged = per_series(bars.select(*BAR_KEY, F.col(column).alias("value")), ["ts"], averages)
     return averaged.select(*BAR_KEY, "moving_mean", "moving_std", "exp_mean")
 
 

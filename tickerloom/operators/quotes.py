@@ -5,7 +5,6 @@ order of time, that is by ``quote_ts`` and then ``seq``.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,8 +91,7 @@ def quote_indicators(quotes: DataFrame, settings: IndicatorSettings = STANDARD)
 
     def indicators(rows: DataFrame, series: Series) -> DataFrame:
         closes = rows.withColumnRenamed("price", "close_price")
-        step = partial(with_indicators, settings=settings)
-        return series.sliding(closes, step, settings.full_reach)
+        return with_indicators(closes, series, settings)
 
     values = over_prices(quotes, indicators)
     return values.selectExpr(*QUOTE_ID, "close_price AS price", *INDICATORS)

@@ -34,7 +34,7 @@ def with_day_end(rows: DataFrame, series: WholeSeries) -> DataFrame:
     return rows.withColumn("ends_day", ~next_day.eqNullSafe(day_of("ts")))
 
 
-def last_bars(bars: DataFrame, count: int = 30) -> DataFrame:
+def last_bars(bars: DataFrame, count: int = 30, order: str = "ts") -> DataFrame:
     """Each ticker's newest bars with their ``recency``, which is 1 for the newest.
 
     Up to a limit of its own, Spark applies the cut inside every scan task. Longer look-backs are
@@ -42,10 +42,10 @@ def last_bars(bars: DataFrame, count: int = 30) -> DataFrame:
     """
     conf = bars.sparkSession.conf
     if count <= int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        newest_first = Window.partitionBy("ticker").orderBy(F.desc("ts"))
+        newest_first = Window.partitionBy("ticker").orderBy(F.desc(order))
         ranked = bars.withColumn("recency", F.row_number().over(newest_first))
     else:
-        ranked = per_series(bars, ["ts"], _with_recency)
+        ranked = per_series(bars, [order], _with_recency)
     recency = F.col("recency")
     return ranked.where(recency <= count).withColumn("recency", recency.cast("int"))
 

@@ -1,7 +1,5 @@
 """Screens and studies over the indicators of whole histories."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +44,7 @@ def macd_crossovers(bars: DataFrame, settings: IndicatorSettings = STANDARD) ->
     """
 
     def crossings(rows: DataFrame, series: Series) -> DataFrame:
-        lines = series.sliding(rows, partial(with_macd, settings=settings), settings.full_reach)
+        lines = with_macd(rows, series, settings)
         sided = lines.withColumn("side", macd_side()).where("side IS NOT NULL")
         candidates = series.settled(sided.where(~_clearly_keeps_side(settings)))
         return series.with_previous(candidates, "side_before", F.col("side"))

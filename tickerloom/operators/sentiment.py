@@ -15,6 +15,7 @@ from tickerloom.functions.text import NEGATORS, exchange_code, fill, words
 from tickerloom.functions.times import day_of
 from tickerloom.operators.ranking import first_midnight, newest, with_day_end
 from tickerloom.operators.series import WholeSeries, over_bars
+from tickerloom.operators.skew import word_lookup
 from tickerloom.schemas import CLOSES
 
 FETCH_ID = ("fetch_id", "ticker", "fetched_at")
@@ -24,18 +25,23 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 ALERT_MESSAGE = "{ticker}: Strong negative ({score})"
 NEWS_LINK = "• [{title}]({link})"
 
+# Replaces the rows' ``title`` by its ``polarity``. The other columns identify a row.
+Scorer = Callable[[DataFrame], DataFrame]
+
 
 def signed_words(rows: DataFrame) -> DataFrame:
     """One row per ``word`` of each ``title``, in its place; ``sign`` is -1 after a negator.
 
-    Each title also yields one closing row with a null word, so titles without words are kept.
+    Each title also yields one closing row with an empty word, so titles without words are kept.
     """
     kept = [name for name in rows.columns if name != "title"]
     pairs = F.expr("arrays_zip(_words, array_prepend(_words, ''))")
+    is_negated = F.isnotnull("word") & F.col("_before").isin(*NEGATORS)
     return (
         rows.select(*kept, words("title").alias("_words"))
         .select(*kept, F.inline_outer(pairs).alias("word", "_before"))
-        .withColumn("sign", F.when(F.col("_before").isin(*NEGATORS), -1).otherwise(1))
+        .withColumn("sign", F.when(is_negated, -1).otherwise(1))
+        .fillna({"word": ""})
         .drop("_before")
     )
 
@@ -43,16 +49,20 @@ def signed_words(rows: DataFrame) -> DataFrame:
 def score_titles(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Replace ``title`` by ``matched_words`` and ``polarity``. The other columns identify a row.
 
-    Spark broadcasts the lexicon when its measured size allows, and the words then stay in the task
-    that split them.
+    If the lexicon is small enough to broadcast, the words stay in the task that split them.
     """
-    opinions = signed_words(rows).join(lexicon, "word", "left")
+    opinions = word_lookup(signed_words(rows), lexicon.where("word != ''"))
     return opinions.groupBy(*(name for name in rows.columns if name != "title")).agg(
         F.expr("int(count(polarity)) AS matched_words"),
         F.expr("coalesce(avg(sign * polarity), 0D) AS polarity"),
     )
 
 
+def lexicon_scorer(lexicon: DataFrame) -> Scorer:
+    """The scorer that goes by a lexicon's opinion words."""
+    return lambda titles: score_titles(titles, lexicon)
+
+
 def articles(fetches: DataFrame) -> DataFrame:
     """One row per entry of each fetch's list, with its ``pos`` from 1, ``title`` and ``link``."""
     entries = fetches.select(*FETCH_ID, F.posexplode("articles").alias("index", "article"))
@@ -67,11 +77,11 @@ def leading_titles(news: DataFrame, count: int = 5) -> DataFrame:
 
 def score_fetches(fetches: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Replace each distinct fetch's ``titles`` by their number, ``headlines``, and ``score``."""
-    return score_fetches_with(fetches, lambda titles: score_titles(titles, lexicon))
+    return score_fetches_with(fetches, lexicon_scorer(lexicon))
 
 
-def score_fetches_with(fetches: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``score_fetches`` for any ``scorer`` that replaces ``title`` by ``polarity``."""
+def score_fetches_with(fetches: DataFrame, scorer: Scorer) -> DataFrame:
+    """``score_fetches`` for any scorer."""
     kept = [name for name in fetches.columns if name != "titles"]
     titles = fetches.select(*kept, F.posexplode_outer("titles").alias("index", "title"))
     return (
@@ -145,12 +155,6 @@ def news_links(news: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
-def first_sightings(news: DataFrame) -> DataFrame:
-    """Per ticker and link, the first article that showed the story with a title."""
-    stories = articles(news).where("title != '' AND link != ''")
-    return newest(stories, ["ticker", "link"], [F.bitwise_not("fetch_id"), F.negative("pos")])
-
-
 def news_reach(news: DataFrame, precision: int = 15) -> DataFrame:
     """Per exchange and day: fetches, linked articles, and estimated distinct stories and tickers.
 

@@ -162,6 +162,10 @@ class SplitSeries:
         computed = compute(blocks, WholeSeries((self._key, "_block"), self._order))
         return computed.where("_block = _home").drop("_block", "_home")
 
+    def in_segments(self, rows: DataFrame) -> tuple[DataFrame, WholeSeries]:
+        """The rows with the number of their segment, and the segments as series of their own."""
+        return self._segmented(rows), self._segments
+
     def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """Per key, the sorted places at which segments start, from a hash sample of the places."""
         hot_rows = sum(self._hot.counts.values())

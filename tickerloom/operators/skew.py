@@ -76,6 +76,18 @@ def lookup(
     return spread.join(repeated, [*_SALTED_KEY, *also_on], how).drop("_salt")
 
 
+def word_lookup(words: DataFrame, table: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+    """Left-join the words of some titles to a table of a few numbers per ``word``.
+
+    A table that is too large to broadcast is joined with the frequent words salted.
+    """
+    keys = ["word", *also_on]
+    if fits_broadcast(table, F.octet_length("word") + 8 * len(table.columns)):
+        return words.join(F.broadcast(table), keys, "left")
+    spread, repeated = _salted(words, table, HotKeys.of(words, "word"), "word")
+    return spread.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+
+
 def fan_out(events: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Each event once for every subscriber of its ticker.
 
@@ -92,18 +104,21 @@ def fan_out(events: DataFrame, subscribers: DataFrame) -> DataFrame:
     return spread.join(repeated, _SALTED_KEY).drop("_salt")
 
 
-def _salted(rows: DataFrame, table: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
-    """Give each of a hot ticker's rows one salt, and each of its table rows every salt.
+def _salted(
+    rows: DataFrame, table: DataFrame, hot: HotKeys, key: str = "ticker"
+) -> tuple[DataFrame, DataFrame]:
+    """Give each of a hot key's rows one salt, and each of its table rows every salt.
 
     Salts come from a row's content, so a retried task draws the same ones. Exact copies of a row
     are therefore not spread.
     """
     parts = [math.ceil(count / hot.part_rows) for count in hot.counts.values()]
-    salts = rows.sparkSession.createDataFrame(pa.table({"ticker": [*hot.counts], "_salts": parts}))
+    schema = pa.schema({key: pa.string(), "_salts": pa.int64()})
+    salts = rows.sparkSession.createDataFrame(pa.table([[*hot.counts], parts], schema))
     count = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.join(F.broadcast(salts), "ticker", "left")
+        counted = side.join(F.broadcast(salts), key, "left")
         return counted.withColumn("_salt", salt).drop("_salts")
 
     return (

@@ -6,11 +6,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.indicators import smoothing_weight
-from tickerloom.operators.series import WholeSeries
+from tickerloom.operators.series import Series, WholeSeries
 
 
 class ExponentialMean(NamedTuple):
@@ -21,18 +21,85 @@ class ExponentialMean(NamedTuple):
     of: str
     minus: str | None = None
 
+    @property
+    def before(self) -> str:
+        """The working column with the mean's value before a series' first row."""
+        return f"_{self.name}_before"
+
 
 def with_exponential_means(
-    rows: DataFrame, series: WholeSeries, means: Sequence[ExponentialMean]
+    rows: DataFrame, series: Series, means: Sequence[ExponentialMean], resume: Sequence[Column] = ()
 ) -> DataFrame:
-    """Add exponential means that start at each series' first value. One may use those before it.
+    """Add exponential means over each whole series. A mean may use those before it.
 
-    Where the rows hold a mean already, it is kept and the following rows go on from it; that is
-    how stored indicators are extended. Sorted partitions stream through in Arrow batches, so no
-    series has to fit into memory.
+    They start at a series' first value, or go on from the values in ``resume`` where those are not
+    null. Where a row holds the means already, they are kept and the following rows go on from
+    them; that is how stored indicators are extended. Sorted partitions stream through in Arrow
+    batches, so no series has to fit into memory.
     """
     unknown = F.lit(None).cast("double")
-    rows = rows.withColumns({mean.name: unknown for mean in means if mean.name not in rows.columns})
+    starts = dict(zip((mean.before for mean in means), resume or [unknown] * len(means)))
+    absent = {mean.name: unknown for mean in means if mean.name not in rows.columns}
+    rows = rows.withColumns(starts | absent)
+    if not series.is_split:
+        return _smoothed(rows, series, means).drop(*starts)
+    rows, segments = series.in_segments(rows)
+    carried = F.broadcast(_segment_starts(rows, segments, means))
+    seeded = rows.drop(*starts).join(carried, list(segments.keys))
+    return _smoothed(seeded, segments, means).drop(*starts, segments.keys[-1])
+
+
+def _segment_starts(
+    rows: DataFrame, segments: WholeSeries, means: Sequence[ExponentialMean]
+) -> DataFrame:
+    """The exact means before each segment of a split series.
+
+    Each segment is first smoothed as if it were a series of its own. The recurrence is linear, so
+    the difference that the true start makes after n rows is the n-th power of one step's matrix.
+    """
+    (key, segment), starts = segments.keys, [mean.before for mean in means]
+    state, place = F.array(*(mean.name for mean in means)), F.struct(*segments.order)
+    marked = rows.withColumns({"_resume": F.array(*starts), "_given": F.isnotnull(means[0].name)})
+    afresh = marked.withColumns(dict.fromkeys(starts, F.lit(None).cast("double")))
+    outlines = (
+        _smoothed(afresh, segments, means)
+        .groupBy(key, segment)
+        .agg(
+            F.count("*").alias("rows"),
+            F.bool_or("_given").alias("restarts"),
+            F.first("_resume").alias("resume"),
+            F.min_by(state, place).alias("first"),
+            F.max_by(state, place).alias("last"),
+        )
+    )
+    step = _step_matrix(means)
+
+    def fold(line: pa.Table) -> pa.Table:
+        line = line.sort_by(segment)
+        reached = [np.array(line["resume"][0].as_py(), float)]
+        for number, outline in enumerate(line.to_pylist()):
+            last = np.array(outline["last"])
+            if not (outline["restarts"] or number == 0 and np.isnan(reached[0]).any()):
+                lasting = np.linalg.matrix_power(step, outline["rows"])
+                last += lasting @ (reached[-1] - outline["first"])
+            reached.append(last)
+        columns = [line[key], line[segment], *np.array(reached[:-1]).T]
+        return pa.table(columns, [key, segment, *starts])
+
+    return outlines.groupBy(key).applyInArrow(fold, afresh.select(key, segment, *starts).schema)
+
+
+def _step_matrix(means: Sequence[ExponentialMean]) -> np.ndarray:
+    """How much of each mean's value before a row is in each mean's value after it."""
+    shares: dict[str, np.ndarray] = {}
+    for mean, own in zip(means, np.eye(len(means))):
+        weight = smoothing_weight(mean.span)
+        passed_on = shares.get(mean.of, 0) - shares.get(mean.minus, 0)
+        shares[mean.name] = (1 - weight) * own + weight * passed_on
+    return np.array([*shares.values()])
+
+
+def _smoothed(rows: DataFrame, series: WholeSeries, means: Sequence[ExponentialMean]) -> DataFrame:
     keys = series.keys
     in_order = series.gathered(rows).sortWithinPartitions(*keys, *series.order)
     return in_order.mapInArrow(lambda batches: _smooth(batches, keys, means), rows.schema)
@@ -49,12 +116,14 @@ def _smooth(
         changes = [np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1])) for key in keys]
         starts = np.append(True, np.any(changes, axis=0))
         for mean in means:
+            decay = 1 - smoothing_weight(mean.span)
             values = _doubles(batch, mean.of) - (_doubles(batch, mean.minus) if mean.minus else 0)
-            known = _doubles(batch, mean.name)
+            known, before = _doubles(batch, mean.name), _doubles(batch, mean.before)
+            known = np.where(starts & np.isnan(known), values + decay * (before - values), known)
             is_known = ~np.isnan(known)
-            smoothed = _recurrence(np.where(is_known, known, values), starts | is_known, mean.span)
+            smoothed = _recurrence(np.where(is_known, known, values), starts | is_known, decay)
             index = batch.schema.get_field_index(mean.name)
-            batch = batch.set_column(index, batch.schema.field(index), smoothed)
+            batch = batch.set_column(index, batch.schema.field(index), pa.array(smoothed))
         yield batch.slice(len(last_row))
         last_row = [batch.slice(batch.num_rows - 1)]
 
@@ -63,10 +132,15 @@ def _doubles(batch: pa.RecordBatch, column: str) -> np.ndarray:
     return batch[column].to_numpy(zero_copy_only=False).astype(float, copy=False)
 
 
-def _recurrence(values: np.ndarray, restarts: np.ndarray, span: int) -> pa.Array:
-    """Run step by step, so that no digit of a result depends on where a batch began."""
-    weight = smoothing_weight(span)
-    decay, mean = 1 - weight, 0.0
-    steps = zip(np.where(restarts, values, weight * values).tolist(), restarts.tolist())
-    means = [mean := new if restart else decay * mean + new for new, restart in steps]
-    return pa.array(means, pa.float64())
+def _recurrence(values: np.ndarray, restarts: np.ndarray, decay: float) -> np.ndarray:
+    """A prefix scan that doubles its reach in each pass, back to the last restart.
+
+    It sums how far the mean lags behind the value, which is exactly 0 along a flat series.
+    """
+    rows = np.arange(len(values))
+    since_restart = rows - np.maximum.accumulate(rows * restarts)
+    lags = np.where(restarts, 0, decay * (np.roll(values, 1) - values))
+    for bit in range(int(since_restart.max()).bit_length()):
+        reach = 1 << bit
+        lags[reach:] += np.where(since_restart[reach:] >= reach, decay**reach * lags[:-reach], 0)
+    return values + lags

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 
 from tickerloom.operators.series import WholeSeries
 
+# Beyond this many rows, the lagged columns outgrow generated code and frames are faster.
+LONGEST_TRAIL = 64
+
 
 def trail_of(column: str, reach: int) -> list[str]:
     """The names under which ``with_trail`` adds a column's current and earlier values."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.jobs.models import publish_learned_lexicon, publish_tone_model
+from tickerloom.jobs.models import publish_learned_lexicon, publish_tone_model, saved_tone_scorer
 from tickerloom.learning.tone import ticker_tone, train_tone_model
 from tickerloom.operators import sentiment
 from tickerloom.sources.inputs import Inputs
@@ -56,10 +56,18 @@ def headline_tone_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_tone_model(Inputs(spark, data_dir).rated_headlines, saved)
 
 
-def ticker_model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's current sentiment by a tone model, which also knows words the lexicon lacks."""
+def ticker_model_sentiment(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Each ticker's current sentiment by a tone model, which also knows words the lexicon lacks.
+
+    The model is trained only if ``model_dir`` holds none yet.
+    """
     inputs = Inputs(spark, data_dir)
-    return ticker_tone(inputs.news, train_tone_model(inputs.rated_headlines))
+    saved = Published(spark, model_dir or scratch_folder(spark, "tone-model"))
+    if not saved.current():
+        saved.write(train_tone_model(inputs.rated_headlines))
+    return ticker_tone(inputs.news, saved_tone_scorer(saved))
 
 
 def lexicon_learning(spark: SparkSession, data_dir: str) -> DataFrame:

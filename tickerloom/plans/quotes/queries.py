@@ -22,9 +22,9 @@ def price_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.select("report_id", "ticker", "quote_ts", "price", "change_pct", "arrow")
 
 
-def price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every move of at least 2% between a ticker's consecutive prices."""
-    return alerts.price_alerts(Inputs(spark, data_dir).quotes, threshold=2)
+def price_alerts(spark: SparkSession, data_dir: str, threshold: float = 2) -> DataFrame:
+    """Every move of at least ``threshold`` percent between a ticker's consecutive prices."""
+    return alerts.price_alerts(Inputs(spark, data_dir).quotes, threshold)
 
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,10 @@ def price_monitor_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.result()
 
 
-def price_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moves of at least 2% between consecutive prices, as the quotes arrived."""
-    return PriceAlerts(Inputs(spark, data_dir), scratch_folder(spark, "price-alerts")).catch_up()
+def price_alerts_stream(spark: SparkSession, data_dir: str, threshold: float = 2) -> DataFrame:
+    """The moves of at least ``threshold`` percent between prices, as the quotes arrived."""
+    folder = scratch_folder(spark, "price-alerts")
+    return PriceAlerts(Inputs(spark, data_dir), folder, threshold).catch_up()
 
 
 def hourly_quotes_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ class PriceAlerts(StreamJob):
         side_by_side(
             self.spark,
             lambda: self.alerts.append_new(reaching(as_moves(notable), self.threshold)),
-            lambda: self.state.advance(batch_id, newest(notable, ["ticker"], ["seq"])),
+            lambda: self.state.advance(batch, batch_id, newest(notable, ["ticker"], ["seq"])),
         )
 
     def result(self) -> DataFrame:
@@ -81,7 +81,7 @@ class PriceMonitor(StreamJob):
         side_by_side(
             self.spark,
             lambda: self._raise_alerts(polls.where("NOT is_open")),
-            lambda: self.state.advance(batch_id, polls.where("is_open")),
+            lambda: self.state.advance(batch, batch_id, polls.where("is_open")),
         )
 
     def finish(self) -> None:

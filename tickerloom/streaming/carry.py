@@ -6,30 +6,34 @@ joins it and runs through the same series operators as a batch job, which split
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.quotes import resolve, without_late
 from tickerloom.operators.series import Series, per_series
+from tickerloom.operators.skew import lookup
 from tickerloom.sources import folders
-from tickerloom.sources.tables import Published
+from tickerloom.sources.tables import Published, Table
 
 LAST_QUOTE = "ticker string, seq bigint, quote_ts timestamp_ntz"
 
 
-@dataclass(frozen=True)
 class CarriedState:
     """A row per ticker, starting with ``LAST_QUOTE``: the last of its quotes that was not late.
 
     Each micro-batch publishes the state under its own id, so a repeated micro-batch starts from the
-    same state as it did the first time.
+    same state as it did the first time. Of the states that one run writes, the last few are kept.
+
+    A quote whose ``seq`` the state has passed is taken for a repeat. So is one whose file landed
+    out of order, and the table ``skipped`` counts both per micro-batch and ticker.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str = LAST_QUOTE
+    def __init__(self, spark: SparkSession, path: str, schema: str = LAST_QUOTE):
+        self.spark, self.path, self.schema = spark, path, schema
+        counts = "batch_id bigint, ticker string, quotes bigint"
+        self.skipped = Table(spark, f"{path}/skipped", counts, ("batch_id", "ticker"))
+        self._own_states = folders.OwnFolders(spark)
 
     def before(self, batch_id: int) -> DataFrame:
         """The state that a micro-batch starts from."""
@@ -43,10 +47,24 @@ class CarriedState:
         begun = sorted(map(int, folders.labels(self.spark, self.path, "batch")), reverse=True)
         return self.before(next((n + 1 for n in begun if self._of_batch(n).current()), 0))
 
-    def advance(self, batch_id: int, changed: DataFrame) -> None:
+    def advance(self, batch: DataFrame, batch_id: int, changed: DataFrame) -> None:
         """Publish the state after a micro-batch, given the rows of the tickers that it changed."""
-        unchanged = self.before(batch_id).join(changed, "ticker", "left_anti")
-        self._of_batch(batch_id).write(unchanged.unionByName(changed.select(*unchanged.columns)))
+        before = self.before(batch_id)
+        if batch_id > 0:
+            self._count_skipped(batch, batch_id, before)
+        unchanged = before.join(changed, "ticker", "left_anti")
+        after = self._of_batch(batch_id)
+        with self._own_states.making(after.path):
+            after.write(unchanged.unionByName(changed.select(*unchanged.columns)))
+
+    def _count_skipped(self, batch: DataFrame, batch_id: int, before: DataFrame) -> None:
+        (reached,) = before.agg(F.max("seq")).first()
+        early = batch.where(F.col("seq") <= reached).select("ticker", "seq")
+        if not early.isEmpty():
+            known = lookup(early, before.selectExpr("ticker", "seq AS reached"))
+            passed = known.where("seq <= reached")
+            counts = passed.groupBy("ticker").agg(F.count("*").alias("quotes"))
+            self.skipped.append_new(counts.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def _of_batch(self, batch_id: int) -> Published:
         return Published(self.spark, f"{self.path}/batch={batch_id}")

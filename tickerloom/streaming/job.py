@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.sources.inputs import Inputs
+from tickerloom.sources.tables import RevisableTable
+
+_BATCHES_PER_COMPACTION = 16
 
 
 class StreamJob(ABC):
@@ -53,3 +56,9 @@ class StreamJob(ABC):
         """Process everything that has landed, and return the result."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
+
+
+def compact_now_and_then(table: RevisableTable, batch_id: int) -> None:
+    """Fold a stream's corrections into its closed periods, once in so many micro-batches."""
+    if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+        table.compact(spare_newest=True)

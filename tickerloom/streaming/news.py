@@ -1,9 +1,10 @@
-"""Streams over news fetches. Their tables remember what was seen, so nothing has to expire."""
+"""Streams over news fetches. Nothing that they have seen ever expires."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.operators.sentiment import (
-    first_sightings,
+    articles,
     leading_titles,
     negative_alerts,
     score_fetches,
@@ -39,9 +40,14 @@ class SentimentAlertLog(StreamJob):
 
 
 class NewHeadlines(StreamJob):
-    """Each story once per ticker, as it was first seen, with the polarity of its title."""
+    """Each story once per ticker, as it was first seen, with the polarity of its title.
+
+    The first sightings are a streaming aggregation, whose state Spark keys by ticker and link. So
+    a micro-batch touches only the stories that it holds, and the days on which they are filed.
+    """
 
     source = "news_feed"
+    output_mode = "update"
 
     def __init__(self, inputs: Inputs, folder: str):
         super().__init__(inputs, folder)
@@ -49,12 +55,25 @@ class NewHeadlines(StreamJob):
             "ticker string, link string, fetch_id bigint, pos int, fetched_at timestamp_ntz, "
             "title string, polarity double"
         )
-        self.stories = Table(self.spark, f"{folder}/stories", schema, ("ticker", "link"))
+        key = ("ticker", "link")
+        self.stories = Table(self.spark, f"{folder}/stories", schema, key, "fetched_at")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # A stream's clock stands still within a micro-batch, also when that is repeated.
+        stories = articles(stream).where("title != '' AND link != ''")
+        return (
+            stories.withColumn("batch_time", F.current_timestamp())
+            .groupBy("ticker", "link")
+            .agg(
+                F.min(F.struct("fetch_id", "pos", "fetched_at", "title")).alias("first"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = checkpointed(self.stories.unstored(first_sightings(batch)))
-        scores = score_titles(unseen.select("fetch_id", "pos", "title"), self.inputs.lexicon)
-        self.stories.append(unseen.join(scores, ["fetch_id", "pos"]))
+        unseen = checkpointed(batch.where("is_new").select("ticker", "link", "first.*"))
+        scores = score_titles(unseen.withColumn("shown", F.col("title")), self.inputs.lexicon)
+        self.stories.append_new(scores.withColumnRenamed("shown", "title"))
 
     def result(self) -> DataFrame:
         return self.stories.read()

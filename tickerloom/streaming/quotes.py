@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.indicators import STANDARD, IndicatorSettings, last_items, macd_means
+from tickerloom.functions.indicators import STANDARD, IndicatorSettings, last_items
 from tickerloom.functions.times import hour_start
 from tickerloom.operators.alerts import hourly_polls
-from tickerloom.operators.indicators import with_newest_indicators
+from tickerloom.operators.indicators import with_macd, with_newest_indicators
 from tickerloom.operators.quotes import QUOTE_ID, TIME_ORDER, newest_quotes, price_board, resolve
-from tickerloom.operators.ranking import newest
+from tickerloom.operators.ranking import last_bars, newest
 from tickerloom.operators.series import Series
 from tickerloom.operators.skew import NO_HOT_KEYS
 from tickerloom.operators.watchlists import watched_tickers
 from tickerloom.schemas import INDICATOR_FIELDS, INDICATORS
+from tickerloom.sources.folders import OwnFolders
 from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.tables import Published, RevisableTable, Table
 from tickerloom.streaming.carry import LAST_QUOTE, CarriedState, over_new_quotes
-from tickerloom.streaming.job import StreamJob
+from tickerloom.streaming.job import StreamJob, compact_now_and_then
 from tickerloom.workspace import checkpointed, side_by_side
 
 
@@ -42,6 +43,10 @@ class HourlyQuotes(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         polls = resolve(hourly_polls(batch)).withColumn("hour_start", hour_start("quote_ts"))
         self.hours.upsert(polls, newer_by=TIME_ORDER)
+        compact_now_and_then(self.hours, batch_id)
+
+    def finish(self) -> None:
+        self.hours.compact()
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -59,7 +64,7 @@ class LivePriceBoard(StreamJob):
 
     def __init__(self, inputs: Inputs, folder: str):
         super().__init__(inputs, folder)
-        self.board = Published(self.spark, f"{folder}/board")
+        self.board = Published(self.spark, f"{folder}/board", OwnFolders(self.spark))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return newest_quotes(stream)
@@ -99,12 +104,12 @@ class LiveIndicators(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state.before(batch_id)
-        arrivals = over_new_quotes(batch, state.select(*QUOTE_ID), self._arrivals)
-        all_closes = F.concat(F.coalesce("closes", F.array()), "prices")
+        arrivals = over_new_quotes(batch, state.select(*QUOTE_ID, "means"), self._arrivals)
+        all_closes = F.concat(*(F.coalesce(part, F.array()) for part in ("closes", "prices")))
         advanced = {
             "quotes": F.expr("coalesce(quotes, 0) + priced"),
             "closes": last_items(all_closes, self.settings.window_reach + 1),
-            "means": macd_means("prices", self.settings, F.expr("IF(quotes > 0, means, NULL)")),
+            "means": F.coalesce("last_priced.means", "means"),
         }
         changed = checkpointed(
             arrivals.join(state.drop("seq", "quote_ts"), "ticker", "left")
@@ -116,26 +121,29 @@ class LiveIndicators(StreamJob):
         side_by_side(
             self.spark,
             lambda: self.updates.append_new(updates),
-            lambda: self.state.advance(batch_id, changed),
+            lambda: self.state.advance(batch, batch_id, changed),
         )
 
     def result(self) -> DataFrame:
         return newest(self.updates.read().drop("quote_ts"), ["ticker"], ["seq"])
 
     def _arrivals(self, quotes: DataFrame, series: Series) -> DataFrame:
-        """Per ticker: its last quote, and those new ``prices`` that still have any weight."""
-        counted = series.with_totals(series.settled(quotes), priced=F.count("price"))
-        placed = series.with_earlier_sum(counted, "earlier", F.isnotnull("price").cast("int"))
-        has_weight = f"price IS NOT NULL AND priced - earlier <= {self.settings.full_reach + 1}"
-        recent = F.collect_list(F.expr(f"IF({has_weight}, struct(seq, quote_ts, price), NULL)"))
-        gathered = placed.groupBy("ticker", "priced").agg(
+        """Per ticker: its last quote, its newest ``prices``, and the means after all new ones."""
+        quotes = series.settled(quotes)
+        closes = quotes.where("price IS NOT NULL").withColumnRenamed("price", "close_price")
+        carried = [F.col(f"carried.means.{name}") for name in ("fast", "slow", "signal")]
+        smoothed = with_macd(closes.drop("change_pct"), series, self.settings, carried)
+        means = "struct(ema_fast AS fast, ema_slow AS slow, macd_signal AS signal) AS means"
+        priced = F.expr(f"struct(seq, quote_ts, close_price AS price, {means})")
+        windows = (
+            last_bars(smoothed, self.settings.window_reach + 1, order="seq")
+            .groupBy("ticker")
+            .agg(F.sort_array(F.collect_list(priced)).alias("recent"))
+            .selectExpr("ticker", "recent.price AS prices", "element_at(recent, -1) AS last_priced")
+        )
+        last_quotes = quotes.groupBy("ticker").agg(
             F.max("seq").alias("seq"),
             F.max("quote_ts").alias("quote_ts"),
-            F.sort_array(recent).alias("recent"),
-        )
-        return gathered.selectExpr(
-            *QUOTE_ID,
-            "priced",
-            "recent.price AS prices",
-            "try_element_at(recent, -1) AS last_priced",
+            F.count("price").alias("priced"),
         )
+        return last_quotes.join(windows, "ticker", "left")

@@ -1,5 +1,7 @@
 """The hourly refresh of the report's figures."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tickerloom.functions.times import hour_end
 from tickerloom.operators.alerts import timely_polls
 from tickerloom.operators.ingest import fetched_tickers
 from tickerloom.operators.quotes import QUOTE_ID
-from tickerloom.operators.ranking import first_midnight, newest
+from tickerloom.operators.ranking import newest
 from tickerloom.operators.sentiment import (
     FETCH_ORDER,
     leading_titles,
@@ -21,9 +23,10 @@ from tickerloom.operators.skew import NO_HOT_KEYS, TickerScope
 from tickerloom.reporting.figures import history_figures
 from tickerloom.schemas import INDICATOR_FIELDS
 from tickerloom.sources.inputs import Inputs
+from tickerloom.sources.summaries import Summary
 from tickerloom.sources.tables import RevisableTable
 from tickerloom.streaming.carry import CarriedState, over_new_quotes
-from tickerloom.streaming.job import StreamJob
+from tickerloom.streaming.job import StreamJob, compact_now_and_then
 from tickerloom.workspace import checkpointed, side_by_side
 
 # The wording of a refresh's heading.
@@ -34,7 +37,8 @@ class ReportRefresh(StreamJob):
     """A row of figures for each fetched ticker and each hour in which it was quoted.
 
     A refresh is filed under ``tick_ts``, the end of its hour. It appears with the hour's first
-    quote and is revised as more arrive.
+    quote and is revised as more arrive. What the bars and the news say is kept in two summaries,
+    so a micro-batch reads those tables only as far as something has landed in them.
     """
 
     source = "quote_ticks"
@@ -51,6 +55,17 @@ class ReportRefresh(StreamJob):
         self.refreshes = RevisableTable(
             self.spark, f"{folder}/refreshes", schema, ("ticker", "tick_ts"), "tick_ts"
         )
+        self.bar_figures = Summary(
+            self.spark,
+            f"{folder}/bar_figures",
+            f"ticker string, {INDICATOR_FIELDS}, forecast_price double, failure string",
+        )
+        self.news_scores = Summary(
+            self.spark,
+            f"{folder}/news_scores",
+            "ticker string, known_from timestamp_ntz, fetched_at timestamp_ntz, fetch_id bigint, "
+            "score double",
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state.before(batch_id)
@@ -60,27 +75,44 @@ class ReportRefresh(StreamJob):
         last_quotes = newest(polls.select(*QUOTE_ID), ["ticker"], ["seq"])
         side_by_side(
             self.spark,
-            lambda: self.refreshes.upsert(self._figures(polls)),
-            lambda: self.state.advance(batch_id, last_quotes),
+            lambda: self.refreshes.upsert(self._figures(polls, state)),
+            lambda: self.state.advance(batch, batch_id, last_quotes),
         )
+        compact_now_and_then(self.refreshes, batch_id)
+
+    def finish(self) -> None:
+        self.refreshes.compact()
 
     def result(self) -> DataFrame:
         return self.refreshes.read()
 
-    def _figures(self, polls: DataFrame) -> DataFrame:
+    def _figures(self, polls: DataFrame, state: DataFrame) -> DataFrame:
         """Polls and scores have a row per ticker and hour at most, so no ticker is hot here."""
-        quoted = polls.select("ticker").distinct()
-        scope = TickerScope(fetched_tickers(self.inputs.feed).join(quoted, "ticker"))
+        inputs = self.inputs
+        from_bars, scores = side_by_side(
+            self.spark,
+            lambda: self.bar_figures.refreshed(self._with_bars, inputs.feed, inputs.history),
+            lambda: self.news_scores.refreshed(partial(self._with_news, state), inputs.news),
+        )
         ticks = polls.select("ticker", hour_end("quote_ts").alias("tick_ts"), "price", "change_pct")
-        scores = self._hourly_scores(scope, ticks)
+        scores = scores.select("ticker", "known_from", "score")
         informed = with_sentiment(as_of(ticks, "tick_ts", scores, "known_from", NO_HOT_KEYS))
         heading = fill(HEADING, time=F.format_string("%02d:00:00", F.hour("tick_ts")))
-        figures = informed.join(history_figures(scope, self.inputs.history, self.model), "ticker")
-        return figures.withColumn("heading", heading)
+        return informed.join(from_bars, "ticker").withColumn("heading", heading)
+
+    def _with_bars(self, figures: DataFrame, downloads: DataFrame, bars: DataFrame) -> DataFrame:
+        """Analyse the tickers that are newly fetched, and the fetched ones that have new bars."""
+        newly_fetched = fetched_tickers(downloads).join(figures, "ticker", "left_anti")
+        changed = bars.select("ticker").distinct().join(figures, "ticker", "left_semi")
+        stale = TickerScope(newly_fetched.union(changed))
+        fresh = history_figures(stale, self.inputs.history, self.model).select(*figures.columns)
+        return figures.join(stale.tickers, "ticker", "left_anti").unionByName(fresh)
 
-    def _hourly_scores(self, scope: TickerScope, ticks: DataFrame) -> DataFrame:
-        """The score of each hour's last fetch. Of the days before the ticks, one fetch suffices."""
-        known_from = F.greatest(hour_end("fetched_at"), first_midnight(ticks, "tick_ts"))
-        fetches = leading_titles(scope.thin(self.inputs.news)).withColumn("known_from", known_from)
-        last = newest(fetches, ["ticker", "known_from"], FETCH_ORDER)
-        return score_fetches(last.select("ticker", "known_from", "titles"), self.inputs.lexicon)
+    def _with_news(self, state: DataFrame, scores: DataFrame, news: DataFrame) -> DataFrame:
+        """Add the score of each hour's last fetch. Up to a ticker's last quote, one suffices."""
+        hour = ["ticker", "known_from"]
+        fetches = leading_titles(news).withColumn("known_from", hour_end("fetched_at"))
+        fresh = score_fetches(newest(fetches, hour, FETCH_ORDER), self.inputs.lexicon)
+        both = scores.unionByName(fresh.drop("headlines")).join(state, "ticker", "left")
+        needed = both.withColumn("known_from", F.greatest("known_from", hour_end("quote_ts")))
+        return newest(needed.select(*scores.columns), hour, FETCH_ORDER)
