@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.indicators import STANDARD, IndicatorSettings
 from tickerloom.operators.indicators import indicator_series
 from tickerloom.operators.ranking import bars_since, first_midnight, last_bars
-from tickerloom.operators.skew import lookup
+from tickerloom.operators.skew import HotKeys, TickerScope, lookup
 from tickerloom.schemas import BAR_KEY, CLOSES, INDICATOR_FIELDS
 from tickerloom.sources.tables import RevisableTable
 from tickerloom.workspace import checkpointed
@@ -54,8 +54,9 @@ def _recomputed(
     """
     reach = settings.window_reach
     starts = changed.groupBy("ticker").agg(F.min("ts").alias("stale_from"))
-    recent = bars_since(table.read().select(*CLOSES, *_MEANS), first_midnight(changed, "ts"), reach)
-    stored = lookup(checkpointed(recent), starts)
+    own = TickerScope(starts).thin(table.read().select(*CLOSES, *_MEANS))
+    recent = bars_since(own, first_midnight(changed, "ts"), reach)
+    stored = lookup(recent, starts, hot=HotKeys.of(own))
     lead_in = last_bars(stored.where("ts < stale_from"), reach)
     following = stored.where("ts > stale_from").join(changed, list(BAR_KEY), "left_anti")
     stale = following.select(*CLOSES).unionByName(changed)
