@@ -15,7 +15,8 @@ from tickerloom.forecasting.models import ADDITIVE
 from tickerloom.jobs.archive import ReportArchive
 from tickerloom.jobs.daily_report import ReportStore, run_daily_report
 from tickerloom.jobs.dashboard import Dashboard
-from tickerloom.jobs.history import export_series, load_history, merge_history
+from tickerloom.jobs.export import export_series
+from tickerloom.jobs.history import load_history, merge_history
 from tickerloom.jobs.indicator_table import indicator_table, revise_indicators, update_indicators
 from tickerloom.operators.indicators import indicator_series
 from tickerloom.operators.ingest import first_versions

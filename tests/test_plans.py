@@ -4,8 +4,11 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import QUERIES
+from tickerloom.operators.sentiment import signed_words
+from tickerloom.operators.skew import word_lookup
 from tickerloom.workspace import shared_folder
 
 
@@ -61,3 +64,36 @@ def test_a_cluster_gets_no_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.fixture(scope="module")
+def without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+@pytest.mark.parametrize(
+    ("name", "scans", "exchanges"),
+    [
+        ("forecast_backtest", 1, 2),
+        ("forecast_interval_coverage", 1, 3),
+        ("ordered_series_export", 2, 2),
+    ],
+)
+def test_scans_and_shuffles_stay_few_when_nothing_is_small(
+    without_broadcasts, sample_dir, capsys, name, scans, exchanges
+):
+    QUERIES[name](without_broadcasts, sample_dir).explain("formatted")
+    text = capsys.readouterr().out
+    assert (nodes(text, "Scan parquet"), nodes(text, "Exchange")) == (scans, exchanges)
+
+
+def test_frequent_words_are_spread_when_their_table_is_too_large_to_broadcast(without_broadcasts):
+    titles = without_broadcasts.range(200_000).selectExpr("id", "'rally' AS title")
+    weights = without_broadcasts.createDataFrame([("rally", 1.0), ("", 0.5)], ["word", "weight"])
+    joined = word_lookup(signed_words(titles), weights)
+    shares = joined.groupBy(F.spark_partition_id()).agg(F.count("weight") / 400_000).collect()
+    assert sum(share for _, share in shares) == pytest.approx(1)
+    assert max(share for _, share in shares) < 0.25

@@ -15,6 +15,10 @@ SETUPS = {
 }
 STATED = [name for name in QUERIES if has_statement(name)]
 FITTED = [name for name in QUERIES if not has_statement(name)]
+STATED_BUT_FOR_THE_FIT = {
+    "daily_report_run": "loaded_report_figures",
+    "database_analysis_run": "database_figures",
+}
 
 
 @pytest.fixture(scope="module")
@@ -45,10 +49,10 @@ def test_query_equals_its_statement(request, result_of, name, setup):
 
 
 @pytest.mark.parametrize("setup", SETUPS)
-@pytest.mark.parametrize("name", ["daily_report_run"])
-def test_daily_run_analyses_the_loaded_history(request, result_of, name, setup):
+@pytest.mark.parametrize("name", STATED_BUT_FOR_THE_FIT)
+def test_a_run_analyses_the_loaded_history(request, result_of, name, setup):
     figures = result_of(name, setup)
-    expected = stated("loaded_report_figures", request.getfixturevalue(SETUPS[setup][1]))
+    expected = stated(STATED_BUT_FOR_THE_FIT[name], request.getfixturevalue(SETUPS[setup][1]))
     assert_same_rows(figures.drop_columns("forecast_price"), expected)
     assert figures["forecast_price"].is_null() == figures["forecast_ts"].is_null()
 

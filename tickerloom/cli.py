@@ -9,11 +9,18 @@ from tickerloom.jobs.daily_report import ReportStore, run_daily_report
 from tickerloom.jobs.dashboard import Dashboard
 from tickerloom.jobs.history import load_history, merge_history
 from tickerloom.jobs.indicator_table import indicator_table, revise_indicators
-from tickerloom.jobs.models import publish_forecasts, publish_learned_lexicon, publish_tone_model
-from tickerloom.jobs.payloads import parse_payloads
+from tickerloom.jobs.models import (
+    publish_forecasts,
+    publish_learned_lexicon,
+    publish_tone_model,
+    saved_tone_scorer,
+)
+from tickerloom.jobs.payloads import parse_payloads, run_from_responses
+from tickerloom.jobs.readjustment import readjust_history
 from tickerloom.plans.catalog import all_queries
 from tickerloom.reporting.documents import ReportRun
 from tickerloom.session import open_session
+from tickerloom.sources.database import URL_SETTING, HistoryDatabase
 from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.tables import Published
 from tickerloom.streaming.alerts import PriceAlerts, PriceMonitor
@@ -32,12 +39,16 @@ STREAMS = {
     "sentiment-log": SentimentAlertLog,
     "headlines": NewHeadlines,
 }
+_ALERTING = ("price-alerts", "sentiment-log")
 
 
 def report(inputs: Inputs, options: argparse.Namespace) -> None:
     """Load the feed, save every watchlist's report and queue the mail."""
     run = ReportRun(options.at, options.zone, options.currency)
-    run_daily_report(inputs, options.output, run, MODELS[options.model])
+    spark, model = inputs.spark, MODELS[options.model]
+    scorer = options.tone_model and saved_tone_scorer(Published(spark, options.tone_model))
+    database = HistoryDatabase.of_session(spark) if spark.conf.get(URL_SETTING, None) else None
+    run_daily_report(inputs, options.output, run, model, scorer, database)
 
 
 def load(inputs: Inputs, options: argparse.Namespace) -> None:
@@ -45,17 +56,34 @@ def load(inputs: Inputs, options: argparse.Namespace) -> None:
     store = ReportStore.opened(inputs, options.output)
     if options.every:
         ingest = BarIngest(inputs, f"{options.output}/streams/bars", store.history)
-        ingest.start(options.every).awaitTermination()
+        ingest.start(options.every, options.files_per_batch).awaitTermination()
     else:
         write = merge_history if options.merge else load_history
         write(inputs.feed, store.history, store.quarantine)
 
 
+def readjust(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Rescale the stored histories whose past prices the source has adjusted."""
+    log = Published(inputs.spark, f"{options.output}/adjustments")
+    readjust_history(inputs.feed, ReportStore.opened(inputs, options.output).history, log)
+
+
+def compact(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Fold all corrections into the history and the indicator table."""
+    ReportStore(inputs.spark, options.output).history.compact()
+    indicator_table(inputs.spark, f"{options.output}/indicators").compact()
+
+
 def parse(inputs: Inputs, options: argparse.Namespace) -> None:
     """Turn raw responses into tables of bars, quotes and headlines."""
     parse_payloads(inputs.payloads, f"{options.output}/parsed")
 
 
+def responses(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Go from raw responses to loaded bars, report figures and price alerts."""
+    run_from_responses(inputs, options.output, options.threshold, MODELS[options.model])
+
+
 def dashboard(inputs: Inputs, options: argparse.Namespace) -> None:
     """Publish the dashboard's data sets."""
     board = Dashboard(inputs.spark, f"{options.output}/dashboard")
@@ -84,8 +112,9 @@ def learn(inputs: Inputs, options: argparse.Namespace) -> None:
 def stream(inputs: Inputs, options: argparse.Namespace) -> None:
     """Run a streaming job, from where it last stopped."""
     folder = f"{options.output}/streams/{options.name}"
-    job = STREAMS[options.name](_with_stored_history(inputs, options), folder)
-    job.start(options.every).awaitTermination()
+    threshold = {} if options.threshold is None else {"threshold": options.threshold}
+    job = STREAMS[options.name](_with_stored_history(inputs, options), folder, **threshold)
+    job.start(options.every, options.files_per_batch).awaitTermination()
     if options.finish:
         job.finish()
 
@@ -98,8 +127,11 @@ def query(inputs: Inputs, options: argparse.Namespace) -> None:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = _parser().parse_args(arguments)
-    options.job(Inputs(open_session(options.cores), options.data), options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.job is stream and options.threshold is not None and options.name not in _ALERTING:
+        parser.error(f"--threshold applies only to the streams {' and '.join(_ALERTING)}")
+    options.job(Inputs(open_session(options.cores), options.data, feeds=options.feeds), options)
 
 
 def _with_stored_history(inputs: Inputs, options: argparse.Namespace) -> Inputs:
@@ -111,10 +143,12 @@ def _with_stored_history(inputs: Inputs, options: argparse.Namespace) -> Inputs:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
     commands, parsers = parser.add_subparsers(required=True, metavar="job"), {}
-    for job in (report, load, parse, dashboard, indicators, forecast, learn, stream, query):
+    loading = (report, responses, parse, load, readjust, compact)
+    for job in (*loading, dashboard, indicators, forecast, learn, stream, query):
         command = parsers[job] = commands.add_parser(job.__name__, help=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="folder of the input tables")
+        command.add_argument("--feeds", help="folder of the three feeds, if not that of --data")
         command.add_argument("--output", required=True, help="folder that keeps all results")
         command.add_argument("--cores", type=int, default=0, help="run locally on so many cores")
     for job in (report, dashboard):
@@ -125,9 +159,14 @@ def _parser() -> argparse.ArgumentParser:
             help="the run time to show (default: now in UTC)",
         )
         parsers[job].add_argument("--currency", default="$", help="the sign before prices")
-    for job in (report, forecast):
+    for job in (report, responses, forecast):
         parsers[job].add_argument("--model", choices=MODELS, default="additive")
     parsers[report].add_argument("--zone", default="UTC", help="the label after the run time")
+    parsers[report].add_argument("--tone-model", help="folder of a saved model to score news by")
+    for job in (responses, stream):
+        parsers[job].add_argument("--threshold", type=float, help="what it takes to raise an alert")
+    for job in (load, stream):
+        parsers[job].add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
     parsers[query].add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
 
     every = "keep running at this interval, such as '1 hour'"

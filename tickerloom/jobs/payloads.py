@@ -1,14 +1,27 @@
-"""Turning raw feed responses into typed tables."""
+"""From raw responses to typed tables or to feeds, and on to report figures and price alerts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from tickerloom.forecasting.models import ADDITIVE, Model
+from tickerloom.jobs.daily_report import ReportStore
+from tickerloom.jobs.history import load_history
+from tickerloom.operators.alerts import MOVE_FIELDS, price_alerts
+from tickerloom.operators.ingest import fetched_tickers, overlapping, valid_bars
+from tickerloom.operators.sentiment import lexicon_scorer
+from tickerloom.operators.series import Series, per_series
+from tickerloom.reporting.figures import ticker_figures
+from tickerloom.schemas import BAR_KEY, INPUT_TABLES
+from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.payloads import (
     parse_bar_files,
+    parse_fetches,
     parse_news,
     parse_quotes,
     payload_quarantine,
 )
-from tickerloom.sources.tables import Table
+from tickerloom.sources.tables import Published, Table, no_rows
+from tickerloom.workspace import checkpointed, side_by_side
 
 # Per table: its parser, its key and the column that holds the time of the fetch.
 _TABLES = {
@@ -26,3 +39,75 @@ def parse_payloads(payloads: DataFrame, folder: str) -> None:
         rows, rejects = parse(payloads)
         Table(spark, f"{folder}/{name}", rows.schema.toDDL(), key, fetched_at).append_new(rows)
         quarantine.append_new(rejects)
+
+
+def land_feeds(payloads: DataFrame, folder: str) -> Inputs:
+    """Append the responses to the folder's ``bar_feed``, ``quote_ticks`` and ``news_feed``.
+
+    What cannot be read goes to ``quarantine``, and an unreadable quote or news response also lands
+    as a failed poll. Responses that have landed before are skipped.
+    """
+    feeds = Inputs(payloads.sparkSession, folder)
+    bars, quotes, news = parse_bar_files(payloads), parse_quotes(payloads), parse_fetches(payloads)
+    # The responses of one instant form one batch, in which only a bar's first response may count.
+    first_response = F.min("payload_id").over(Window.partitionBy("fetched_at", *BAR_KEY))
+    lines = (
+        bars.rows.withColumn("first_response", first_response)
+        .where("payload_id = first_response")
+        .selectExpr("*", "fetched_at AS run_ts", "string(ts) AS bar_time")
+    )
+    polls = quotes.rows.withColumn("change_pct", F.col("source_change_pct"))
+    rejects = bars.rejects.unionByName(quotes.rejects).unionByName(news.rejects)
+    side_by_side(
+        feeds.spark,
+        lambda: _land(lines, feeds, "bar_feed", "run_ts", ("payload_id", "line_no")),
+        lambda: _land(polls, feeds, "quote_ticks", "quote_ts", ("payload_id",)),
+        lambda: _land(news.rows, feeds, "news_feed", "fetched_at", ("payload_id",)),
+        lambda: payload_quarantine(feeds.spark, f"{folder}/quarantine").append_new(rejects),
+    )
+    return feeds
+
+
+def run_from_responses(
+    inputs: Inputs, folder: str, threshold: float | None = None, model: Model = ADDITIVE
+) -> DataFrame:
+    """Land the responses under ``feeds``, load their bars, and publish figures and price alerts.
+
+    Returns the figures of each ticker with a readable bar, with its number of ``alerts`` and of
+    ``added_bars``, those that ``bar_history`` lacks. Without a threshold there are no alerts. A
+    run that stopped can simply be started again.
+    """
+    spark, feeds = inputs.spark, land_feeds(inputs.payloads, f"{folder}/feeds")
+    store, feed = ReportStore.opened(inputs, folder), feeds.feed
+    load_history(feed, store.history, store.quarantine)
+
+    tickers, scorer = fetched_tickers(feed), lexicon_scorer(inputs.lexicon)
+    figures = store.figures.write(
+        ticker_figures(tickers, store.history.read(), feeds.quotes, feeds.news, scorer, model)
+    )
+    moves = no_rows(spark, MOVE_FIELDS)
+    if threshold is not None:
+        moves = price_alerts(feeds.quotes, threshold)
+    alerts = Published(spark, f"{folder}/alerts").write(moves)
+
+    added = valid_bars(feed).select(*BAR_KEY).distinct()
+    if inputs.has("bar_history"):
+        added = added.join(overlapping(inputs.history, feed), list(BAR_KEY), "left_anti")
+    for name, rows in {"added_bars": added, "alerts": alerts}.items():
+        counts = rows.groupBy("ticker").agg(F.count("*").alias(name))
+        figures = figures.join(counts, "ticker", "left").fillna({name: 0})
+    return figures
+
+
+def _land(rows: DataFrame, feeds: Inputs, name: str, time: str, key: tuple[str, ...]) -> None:
+    """Append the new rows, numbered in order of time after those that the feed has."""
+    origin = rows.select(*key).schema.toNullable().toDDL()
+    feed = Table(feeds.spark, feeds.path(name), f"{INPUT_TABLES[name]}, {origin}", key)
+    number = feed.columns[0]
+    (last,) = feed.read().agg(F.max(number)).first()
+
+    def numbered(part: DataFrame, series: Series) -> DataFrame:
+        return series.numbered(part, number).withColumn(number, F.col(number) + (last or 0))
+
+    new = checkpointed(feed.unstored(rows).withColumn("feed", F.lit(name)))
+    feed.append(per_series(new, [time, *key], numbered, key="feed"))

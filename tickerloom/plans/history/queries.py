@@ -5,9 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.forecasting.models import ADDITIVE
 from tickerloom.jobs import history as jobs
+from tickerloom.jobs.daily_report import ReportStore
+from tickerloom.jobs.export import export_series
+from tickerloom.jobs.readjustment import readjust_history
 from tickerloom.operators import history, ingest
 from tickerloom.operators.ranking import last_bars
+from tickerloom.operators.skew import TickerScope, lookup
+from tickerloom.operators.watchlists import watched_tickers
+from tickerloom.reporting.figures import FORECAST, TECHNICALS, history_figures
 from tickerloom.sources.database import HistoryDatabase
 from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.tables import Published
@@ -39,7 +46,34 @@ def history_database_load(
     database = database or HistoryDatabase.of_session(spark)
     quarantine = jobs.bar_quarantine(spark, scratch_folder(spark, "quarantine"))
     jobs.load_history(Inputs(spark, data_dir).feed, database, quarantine)
-    return history.ticker_overview(database.read())
+    return database.overview()
+
+
+def database_analysis_run(
+    spark: SparkSession,
+    data_dir: str,
+    database: HistoryDatabase | None = None,
+    end: datetime = datetime(2025, 3, 7),
+) -> DataFrame:
+    """Each watched ticker's technicals and forecast, from its bars in a database before ``end``."""
+    inputs, database = Inputs(spark, data_dir), database or HistoryDatabase.of_session(spark)
+    store = ReportStore.opened(inputs, scratch_folder(spark, "database-analysis"), database)
+    jobs.load_history(inputs.feed, database, store.quarantine)
+    scope = TickerScope(watched_tickers(inputs.watchlists, inputs.defaults))
+    bars = database.read_tickers(scope.tickers, end=end)
+    stored = bars.groupBy("ticker").agg(F.count("*").alias("stored_bars"), F.max("ts").alias("ts"))
+    figures = history_figures(scope, bars, ADDITIVE).join(stored, "ticker", "left")
+    saved = store.figures.write(figures.fillna({"stored_bars": 0}))
+    return saved.select("ticker", "stored_bars", "ts", *TECHNICALS, *FORECAST)
+
+
+def history_readjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the history, rescaled where the feed shows that past prices were adjusted."""
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "readjustment")
+    table = jobs.history_table(spark, f"{folder}/history")
+    table.seed(inputs.history)
+    factors = readjust_history(inputs.feed, table, Published(spark, f"{folder}/adjustments"))
+    return lookup(table.read(), factors, "left").fillna({"overlap_bars": 0, "factor": 1.0})
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,4 +136,4 @@ def suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history exported as time and close series, in order of ticker and time."""
     export = Published(spark, scratch_folder(spark, "series-export"))
-    return jobs.export_series(Inputs(spark, data_dir).history, export)
+    return export_series(Inputs(spark, data_dir).history, export)

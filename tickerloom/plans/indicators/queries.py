@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.jobs.indicator_table import indicator_table, update_indicators
 from tickerloom.learning.direction import direction_cases, fit_direction_model
-from tickerloom.operators import indicators, screens
+from tickerloom.operators import backtest, correlations, indicators, screens
 from tickerloom.operators.ingest import first_versions
+from tickerloom.operators.watchlists import watchlist_tickers
 from tickerloom.schemas import CLOSES, INDICATORS
 from tickerloom.sources.inputs import Inputs
 from tickerloom.workspace import scratch_folder
@@ -83,3 +84,15 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_close_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How RSI, band position and MACD bear on a higher next close, as logistic coefficients."""
     return fit_direction_model(direction_cases(Inputs(spark, data_dir).history))
+
+
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading each ticker on its RSI, MACD or band signals would have earned and risked."""
+    return backtest.signal_backtest(Inputs(spark, data_dir).history)
+
+
+def watched_pair_correlations(spark: SparkSession, data_dir: str, min_days: int = 20) -> DataFrame:
+    """The correlation of daily returns for every two tickers that share a watchlist."""
+    inputs = Inputs(spark, data_dir)
+    listed = watchlist_tickers(inputs.watchlists, inputs.defaults)
+    return correlations.watched_pair_correlations(listed, inputs.history, min_days)

@@ -3,19 +3,24 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.forecasting.forecasts import forecast_targets
 from tickerloom.forecasting.models import LINEAR, Model
+from tickerloom.forecasting.trend_fit import require_fitted
 from tickerloom.jobs.archive import ReportArchive
-from tickerloom.jobs.daily_report import run_daily_report
+from tickerloom.jobs.daily_report import ReportStore, run_daily_report
 from tickerloom.jobs.dashboard import Dashboard
+from tickerloom.jobs.models import publish_tone_model, saved_tone_scorer
+from tickerloom.jobs.payloads import run_from_responses
 from tickerloom.operators.indicators import technical_snapshot
 from tickerloom.operators.ingest import fetched_tickers
 from tickerloom.operators.quotes import newest_quotes, with_arrow
-from tickerloom.operators.sentiment import ticker_sentiment
+from tickerloom.operators.sentiment import alert_message, lexicon_scorer, ticker_sentiment
 from tickerloom.reporting import documents, figures, lines, mail
 from tickerloom.reporting.documents import ReportRun
 from tickerloom.sources.inputs import Inputs
+from tickerloom.sources.tables import Published
 from tickerloom.workspace import scratch_folder
 
 # The run that stamps the output unless the caller names one, so that results are repeatable.
@@ -25,7 +30,42 @@ DEFAULT_RUN = ReportRun(datetime(2025, 3, 8, 0, 5, 30))
 def daily_report_run(spark: SparkSession, data_dir: str, run: ReportRun = DEFAULT_RUN) -> DataFrame:
     """The figures of a whole daily run, which loads bars, saves reports and queues their mail."""
     folder = scratch_folder(spark, "daily-report")
-    return run_daily_report(Inputs(spark, data_dir), folder, run).drop("arrow")
+    return run_daily_report(Inputs(spark, data_dir), folder, run).drop("arrow", "headlines")
+
+
+def raw_response_run(spark: SparkSession, data_dir: str, threshold: float | None = 3) -> DataFrame:
+    """From raw responses to each fetched ticker's figures, loaded bars and price alerts."""
+    ran = run_from_responses(Inputs(spark, data_dir), scratch_folder(spark, "responses"), threshold)
+    live = ("price", "change_pct", "score", "sentiment", "alerts")
+    return ran.select("ticker", "added_bars", *live, *figures.TECHNICALS, *figures.FORECAST)
+
+
+def tone_model_report_run(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, run: ReportRun = DEFAULT_RUN
+) -> DataFrame:
+    """The sentiment lines and alerts of every watchlist's saved report, by a saved tone model.
+
+    The model is trained only if ``model_dir`` holds none yet.
+    """
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "tone-report")
+    saved, store = Published(spark, model_dir or f"{folder}/tone_model"), ReportStore(spark, folder)
+    if not saved.current():
+        publish_tone_model(inputs.rated_headlines, saved)
+    tickers, scorer = fetched_tickers(inputs.feed), saved_tone_scorer(saved)
+    rows = store.figures.write(
+        figures.ticker_figures(tickers, inputs.history, inputs.quotes, inputs.news, scorer, LINEAR)
+    )
+    watchlists, defaults = inputs.watchlists, inputs.defaults
+    store.archive.save(documents.report_documents(rows, watchlists, defaults, run), run)
+    shown = rows.select(
+        "ticker",
+        "headlines",
+        "score",
+        "sentiment",
+        lines.sentiment_line().alias("line_text"),
+        F.when(F.col("sentiment") == "Negative", alert_message()).alias("message"),
+    )
+    return figures.per_watchlist(shown, watchlists, defaults)
 
 
 def dashboard_refresh(
@@ -40,10 +80,11 @@ def dashboard_refresh(
 def ticker_report(spark: SparkSession, data_dir: str, model: Model = LINEAR) -> DataFrame:
     """Each fetched ticker's quote, sentiment, technicals and forecast, from the stored history."""
     inputs = Inputs(spark, data_dir)
-    tickers = fetched_tickers(inputs.feed)
-    return figures.ticker_figures(
-        tickers, inputs.history, inputs.quotes, inputs.news, inputs.lexicon, model
-    ).drop("forecast_ts")
+    tickers, scorer = fetched_tickers(inputs.feed), lexicon_scorer(inputs.lexicon)
+    rows = figures.ticker_figures(
+        tickers, inputs.history, inputs.quotes, inputs.news, scorer, model
+    )
+    return require_fitted(rows).drop("headlines", "forecast_ts")
 
 
 def watchlist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +141,5 @@ def technical_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_lines(spark: SparkSession, data_dir: str, model: Model = LINEAR) -> DataFrame:
     """Each ticker's prediction for 30 days ahead, with its report line."""
-    targets = forecast_targets(Inputs(spark, data_dir).history, model).where("failure IS NULL")
+    targets = require_fitted(forecast_targets(Inputs(spark, data_dir).history, model))
     return targets.select("ticker", *figures.FORECAST, lines.forecast_line().alias("line_text"))

@@ -1,21 +1,22 @@
 """The bar history in a relational database, over JDBC."""
 
-from collections.abc import Mapping
-from contextlib import closing
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from itertools import pairwise
+from functools import reduce
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerloom.schemas import BAR_COLUMNS, BAR_HISTORY, BAR_KEY, BAR_VALUES
-from tickerloom.sources.tables import no_rows
+from tickerloom.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 from tickerloom.workspace import checkpointed, runs_in_one_process, scratch_folder
 
 URL_SETTING = "spark.tickerloom.jdbc.url"
+CONNECTIONS_SETTING = "spark.tickerloom.jdbc.connections"
 
 # Times are ISO text, which sorts like time. A JDBC timestamp would pass through the machine's zone,
 # where daylight saving skips some wall-clock times and repeats others.
@@ -30,6 +31,18 @@ _CREATE_TABLE = """
         volume BIGINT NOT NULL,
         PRIMARY KEY (ticker, ts)
     )"""
+_CREATE_REQUEST = "CREATE TABLE {table} (wanted VARCHAR(1000) NOT NULL, reader INTEGER NOT NULL)"
+_LONGEST_TICKER = 1000
+
+_OVERVIEW = """(
+    SELECT bar.*, bars, avg_volume
+    FROM (
+        SELECT ticker AS summed, COUNT(*) AS bars, MAX(ts) AS newest,
+               AVG(CAST(volume AS DOUBLE PRECISION)) AS avg_volume
+        FROM {table} WHERE {ticker_range} GROUP BY ticker
+    ) sums JOIN {table} bar ON ticker = summed AND ts = newest
+    WHERE {ticker_range}
+) overview"""
 
 # Some databases ignore trailing spaces when they compare keys. A ticker that ends in a space is
 # therefore stored with the end mark "|", and so is one that ends in that mark itself.
@@ -41,7 +54,8 @@ _END_MARK = r"\|\z"
 class HistoryDatabase:
     """A history table behind a JDBC URL. Credentials, if any, come in ``properties``.
 
-    Reads and writes run in up to ``connections`` tasks at once.
+    Reads and writes run in up to ``connections`` tasks at once, each on tickers of its own, so
+    that the database finds their rows by its key.
     """
 
     spark: SparkSession
@@ -56,13 +70,14 @@ class HistoryDatabase:
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "HistoryDatabase":
-        """The database named in ``spark.tickerloom.jdbc.url``.
+        """The database of the settings ``spark.tickerloom.jdbc.url`` and ``...jdbc.connections``.
 
-        Without the setting, local mode gets a new embedded database in a scratch folder. Only the
+        Without a URL, local mode gets a new embedded database in a scratch folder. Only the
         process that opens it can use it, which rules it out on a cluster.
         """
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections)))
         if url := spark.conf.get(URL_SETTING, None):
-            return cls(spark, url)
+            return cls(spark, url, connections=connections)
         if not runs_in_one_process(spark):
             raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach")
         # Derby would otherwise leave a log file in the working directory.
@@ -70,18 +85,21 @@ class HistoryDatabase:
         spark._jvm.java.lang.System.setProperty("derby.stream.error.method", no_log)
         folder = urlparse(scratch_folder(spark, "database"), scheme="file")
         storage = "directory" if folder.scheme == "file" else "memory"
-        return cls(spark, f"jdbc:derby:{storage}:{folder.path};create=true")
+        url = f"jdbc:derby:{storage}:{folder.path};create=true"
+        return cls(spark, url, connections=connections)
 
     def create(self) -> None:
         """Create the table with its key, if it is absent. Spark's own DDL cannot declare a key."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        properties.update(self.properties)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            catalog = connection.getMetaData()
-            spellings = {self.table, self.table.lower(), self.table.upper()}
-            if not any(catalog.getTables(None, None, name, None).next() for name in spellings):
-                connection.createStatement().executeUpdate(_CREATE_TABLE.format(table=self.table))
+        if not self._has_table(self.table):
+            self._execute(_CREATE_TABLE.format(table=self.table))
+
+    def seed(self, bars: DataFrame) -> None:
+        """Start the table from existing bars. Once that has finished, later calls do nothing."""
+        marker = f"{self.table}_seeded"
+        if not self._has_table(marker):
+            self.create()
+            self.append_new(bars)
+            self._execute(f"CREATE TABLE {marker} (unused INTEGER)")
 
     def append_new(self, bars: DataFrame, attempts: int = 3) -> None:
         """Insert the bars whose key is not stored yet. Each task commits one transaction.
@@ -90,12 +108,13 @@ class HistoryDatabase:
         The next attempt sees what has been stored and inserts only the rest.
         """
         bars = checkpointed(bars.select(*BAR_COLUMNS))
-        span = bars.agg(F.min("ts"), F.max("ts")).first()
+        first, last = bars.agg(F.min("ts"), F.max("ts")).first()
+        if first is None:
+            return
         for attempts_left in reversed(range(attempts)):
-            # The new keys are settled first, so that no task reads the table while others insert.
-            new = checkpointed(bars.join(self._read_between(*span), list(BAR_KEY), "left_anti"))
+            stored = self.read_tickers(bars, first, last + timedelta(microseconds=1))
             try:
-                self._insert(new)
+                self._insert(checkpointed(bars.join(stored, list(BAR_KEY), "left_anti")))
                 return
             except Py4JJavaError:
                 if not attempts_left:
@@ -103,32 +122,101 @@ class HistoryDatabase:
 
     def read(self) -> DataFrame:
         """All stored bars."""
-        query = f"(SELECT MIN(ts) AS first_ts, MAX(ts) AS last_ts FROM {self.table}) span"
-        span = self.spark.read.jdbc(self.url, query, properties=self._options).first()
-        return self._read_between(*(text and datetime.fromisoformat(text) for text in span))
+        return self._select(self.table, self._ticker_ranges(), BAR_COLUMNS)
+
+    def read_tickers(
+        self, tickers: DataFrame, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """Some tickers' bars from ``start`` until before ``end``. No others leave the database.
+
+        The tickers go there as rows of a table that exists for this one read. So there can be any
+        number of them, and none becomes part of a statement.
+        """
+        request = f"{self.table}_request_{uuid.uuid4().hex}"
+        wanted = _as_stored(tickers.select("ticker").distinct()).select(
+            F.col("ticker").alias("wanted"),
+            F.pmod(F.hash("ticker"), self.connections).alias("reader"),
+        )
+        fits = F.octet_length(F.encode("wanted", "UTF-16BE")) <= 2 * _LONGEST_TICKER
+        limits = [f"ts {is_} '{_time_text(at)}'" for is_, at in ((">=", start), ("<", end)) if at]
+        matches = " AND ".join(["ticker = wanted", *limits])
+        bars = f"(SELECT bar.*, reader FROM {request} JOIN {self.table} bar ON {matches}) bars"
+        readers = [f"reader = {reader}" for reader in range(self.connections)]
+        self._execute(_CREATE_REQUEST.format(table=request))
+        try:
+            self._write(wanted.where(fits).coalesce(self.connections), request)
+            return checkpointed(self._select(bars, readers, BAR_COLUMNS))
+        finally:
+            self._execute(f"DROP TABLE {request}")
+
+    def overview(self) -> DataFrame:
+        """Per ticker: its number of bars, their mean volume and its newest bar, summed in place."""
+        columns = ("ticker", "bars", "avg_volume", "ts", *BAR_VALUES)
+        parts = (
+            self._select(_OVERVIEW.format(table=self.table, ticker_range=part), None, columns)
+            for part in self._ticker_ranges()
+        )
+        return reduce(DataFrame.union, parts).withColumn("bars", F.col("bars").cast("long"))
 
     @property
     def _options(self) -> dict[str, str]:
         return {"fetchsize": "10000", **self.properties}
 
+    @contextmanager
+    def _connection(self) -> Iterator:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.properties)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            yield connection
+
+    def _execute(self, statement: str) -> None:
+        with self._connection() as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    def _has_table(self, table: str) -> bool:
+        with self._connection() as connection:
+            catalog, spellings = connection.getMetaData(), {table, table.lower(), table.upper()}
+            return any(catalog.getTables(None, None, name, None).next() for name in spellings)
+
     def _insert(self, bars: DataFrame) -> None:
-        as_stored = {
-            "ticker": F.regexp_replace("ticker", _NEEDS_END_MARK, "$1|"),
-            "ts": F.col("ts").cast("string"),
-        }
         ranges = bars.repartitionByRange(self.connections, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
-        ranges.withColumns(as_stored).write.jdbc(self.url, self.table, "append", self._options)
+        self._write(_as_stored(ranges).withColumn("ts", F.col("ts").cast("string")), self.table)
 
-    def _read_between(self, first: datetime | None, last: datetime | None) -> DataFrame:
-        """The bars from ``first`` to ``last``, read in one slice of time per connection."""
-        if first is None:
-            return no_rows(self.spark, BAR_HISTORY)
-        step = (last - first + timedelta(minutes=1)) / self.connections
-        edges = ((first + step * n).isoformat(" ", "seconds") for n in range(self.connections + 1))
-        slices = [f"ts >= '{start}' AND ts < '{end}'" for start, end in pairwise(edges)]
-        stored = self.spark.read.jdbc(
-            self.url, self.table, predicates=slices, properties=self._options
-        )
-        ticker = F.regexp_replace("ticker", _END_MARK, "")
-        bars = stored.select(ticker, F.col("ts").cast("timestamp_ntz"), *BAR_VALUES)
-        return bars.toDF(*BAR_COLUMNS)
+    def _write(self, rows: DataFrame, table: str) -> None:
+        rows.write.jdbc(self.url, table, "append", self._options)
+
+    def _select(self, table: str, parts: list[str] | None, columns: tuple[str, ...]) -> DataFrame:
+        stored = self.spark.read.jdbc(self.url, table, predicates=parts, properties=self._options)
+        as_read = {
+            "ticker": F.regexp_replace("ticker", _END_MARK, ""),
+            "ts": F.col("ts").cast("timestamp_ntz"),
+        }
+        return stored.toDF(*map(str.lower, stored.columns)).withColumns(as_read).select(*columns)
+
+    def _ticker_ranges(self) -> list[str]:
+        """Conditions that cut the tickers into a range per connection, with about as many bars.
+
+        The database does the counting and the ordering, since it may not order text as Spark does.
+        """
+        query = f"SELECT ticker, COUNT(*) AS bars FROM {self.table} GROUP BY ticker ORDER BY ticker"
+        counts = self.spark.read.jdbc(self.url, f"({query}) counts", properties=self._options)
+        counts = counts.toDF("ticker", "bars").withColumn("place", F.monotonically_increasing_id())
+        total = F.sum("bars").over(Window.partitionBy())
+        before = F.sum("bars").over(Window.orderBy("place")) - F.col("bars")
+        shares = counts.withColumn("share", F.floor(before * self.connections / total))
+        firsts = shares.where("share > 0").groupBy("share").agg(F.min_by("ticker", "place"))
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        edges = [dialect.compileValue(ticker) for _, ticker in sorted(firsts.collect())]
+        lower = ["1 = 1", *(f"ticker >= {edge}" for edge in edges)]
+        upper = [*(f"ticker < {edge}" for edge in edges), "1 = 1"]
+        return [" AND ".join(bounds) for bounds in zip(lower, upper)]
+
+
+def _as_stored(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ticker", F.regexp_replace("ticker", _NEEDS_END_MARK, "$1|"))
+
+
+def _time_text(time: datetime) -> str:
+    """A time as Spark spells it, with no zeros at the end of a fraction."""
+    return time.isoformat(" ").rstrip("0" if time.microsecond else "")
