@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-_LANE_TOKENS = 128
+_LANE_TOKENS = 64
 
 
 @dataclass(frozen=True)

@@ -28,6 +28,8 @@ BLOCK_BYTES = 8 << 20
 _COUNTED = np.uint64(1)
 _IS_WORD = np.uint64(2)
 
+_LONG_MESSAGE = 1024
+
 
 @dataclass(frozen=True)
 class Keys:
@@ -183,8 +185,9 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[is_first], places
 
 
-def _packed(data: bytes) -> bytes:
-    return len(data).to_bytes(4) + pa.compress(data, "zstd", asbytes=True)
+def _packed(*parts: bytes | np.ndarray) -> bytes:
+    frames = (pa.compress(part, "zstd", asbytes=True) for part in parts)
+    return b"".join([sum(map(len, parts)).to_bytes(4), *frames])
 
 
 def _unpacked(packed: bytes) -> bytes:
@@ -192,8 +195,12 @@ def _unpacked(packed: bytes) -> bytes:
 
 
 def _packed_numbers(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on, so that unused high bytes cost nothing."""
-    return _packed(numbers.view(np.uint8).reshape(-1, 8).T.copy().tobytes())
+    """All first bytes, then all second bytes and so on, so that unused high bytes cost nothing.
+
+    In a long message each of these gets a frame, and so a code table, of its own.
+    """
+    planes = numbers.view(np.uint8).reshape(-1, 8).T.copy()
+    return _packed(*(planes if len(numbers) > _LONG_MESSAGE else [planes.ravel()]))
 
 
 def _unpacked_numbers(messages: pa.ChunkedArray) -> list[np.ndarray]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import chain, offsets_of, ranges, scramble
+from tickerloom.llm.arrays import chain, offsets_of, portions, ranges, scramble
 from tickerloom.llm.automaton import BackoffAutomaton, Smoothing
 from tickerloom.llm.block_counts import BLOCK_BYTES, Counts, Keys, map_with_counts
 from tickerloom.llm.words import Words
@@ -18,6 +18,7 @@ from tickerloom.llm.words import Words
 # The tokens around each text. No word is spelled like them, whatever a text contains.
 _START, _END = scramble(np.array([1, 2], np.uint64))
 
+_TOKENS_AT_ONCE = 1 << 18
 _SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
     base_score double, score double"""
 
@@ -86,21 +87,35 @@ def _scores(block: pa.Table, found: Counts, order: int, smoothing: Smoothing) ->
     ngrams = np.full((order, found.sizes.sum()), -1, np.int32)
     ngrams[np.stack(_ngram_ends(found.sizes, order))] = found.places
     mass = found.total_words + smoothing.added * (found.distinct_words + 1)
-    automaton = BackoffAutomaton(ngrams, found.counts, mass, smoothing)
-    tokens, starts = ngrams[0], offsets_of(found.sizes)[:-1]
-
-    def per_text(values: np.ndarray) -> np.ndarray:
-        values[starts] = 0
-        return np.add.reduceat(values, starts)
-
+    bounds = offsets_of(found.sizes)
+
+    def read(texts: slice) -> np.ndarray:
+        own, counts = _renumbered(ngrams[:, bounds[texts.start] : bounds[texts.stop]], found.counts)
+        automaton, tokens = BackoffAutomaton(own, counts, mass, smoothing), own[0]
+        weights = automaton.weights[tokens], automaton.traverse(tokens)
+        by_token = np.stack([counts[tokens] > 0, *weights])
+        starts = bounds[texts] - bounds[texts.start]
+        by_token[:, starts] = 0
+        return np.add.reduceat(by_token, starts, axis=1)
+
+    known, base_scores, scores = np.hstack([*map(read, portions(found.sizes, _TOKENS_AT_ONCE))])
     return pa.table(
         {
             "doc_id": block["doc_id"],
             "held_out": block["held_out"],
             "n_tokens": found.sizes - 1,
-            "n_known": per_text(np.sign(found.counts[tokens])),
+            "n_known": known.astype(np.int64),
             "train_tokens": np.full(len(block), found.total_words),
-            "base_score": per_text(automaton.weights[tokens]),
-            "score": per_text(automaton.traverse(tokens)),
+            "base_score": base_scores,
+            "score": scores,
         }
     )
+
+
+def _renumbered(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and counts for only those n-grams that occur; -1 stays."""
+    occurs = np.zeros(len(counts) + 1, bool)
+    occurs[ngrams] = True
+    numbers = np.cumsum(occurs, dtype=np.int32) - 1
+    numbers[-1] = -1
+    return numbers[ngrams], counts[occurs[:-1]]
