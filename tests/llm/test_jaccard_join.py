@@ -4,9 +4,11 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpora import bag, documents, id_and_text, prose, words
-from tickerloom.llm import queries
+from tickerloom.llm import jaccard_join, queries
 from tickerloom.llm.jaccard_join import drop_near_copies, similar_documents
 
+SMALL_PARTS = {"group_tokens": 1000, "block_bytes": 10_000}
+
 
 def brute_force(rows, percent=75, length=5):
     def shingles(text):
@@ -51,10 +53,29 @@ def test_awkward_rows_equal_brute_force(awkward_documents):
 @pytest.mark.parametrize(("percent", "length"), [(75, 5), (88, 2)])
 def test_families_that_are_split_over_many_groups_and_blocks_lose_no_link(spark, percent, length):
     rows = families(percent)
-    found = similar_documents(documents(spark, rows), percent, length, 1000, block_bytes=10_000)
+    found = similar_documents(documents(spark, rows), percent, length, **SMALL_PARTS)
     assert bag(found) == bag(brute_force(rows, percent, length))
 
 
+def test_components_are_the_same_without_counting_links(spark):
+    rows = families(0)
+    found = similar_documents(documents(spark, rows), count_links=False, **SMALL_PARTS)
+    assert bag(found) == bag(row[:3] for row in brute_force(rows))
+
+
+def test_a_crowd_of_near_copies_is_counted_without_opening_a_group(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("A group was opened")
+
+    monkeypatch.setattr(jaccard_join, "_overlaps", refuse)
+    base = prose(0, 100).split()
+    rows = [
+        (i, " ".join([*base[: i % 100], f"edit{i}", *base[i % 100 :]])) for i in range(1, 30_000)
+    ]
+    found = similar_documents(documents(spark, [(0, " ".join(base)), *rows]))
+    assert bag(found.groupBy("component_id", "n_links").count()) == bag([(0, 29_999, 30_000)])
+
+
 def test_a_tie_links_and_a_chain_keeps_only_its_least_id(spark):
     sizes = {7: 16, 5: 12, 6: 9, 1: 6}
     corpus = documents(spark, [(doc_id, prose(0, size + 4)) for doc_id, size in sizes.items()])

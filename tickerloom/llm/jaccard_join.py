@@ -5,9 +5,10 @@ members' tokens: its row of the matrix (Li, Yu and Koudas, 2021). No member can
 more than that union does, so a group is opened only for the queries whose bound reaches the
 threshold. How the sets are grouped decides the speed, never the result.
 
-Equal sets are merged first, and an opened group yields a count and one edge for each set, not its
-pairs. So only comparisons grow faster than the input, with the square of the largest family of
-texts that are similar but not equal. They are matrix products, spread over the family's groups.
+No pairs of documents are ever formed. Equal sets are merged first, and a crowd of near copies
+becomes a family whose links follow from each member's overlap with one pivot, so that its groups
+are never opened for each other. Only sets that lie too far from a crowd's pivot for that have to
+be compared with all of it, as matrix products that yield a count and one edge for each set.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.arrays import from_lists, offsets_of, owners
 from tickerloom.llm.block_counts import BLOCK_BYTES
 from tickerloom.llm.components import connected_components
-from tickerloom.llm.joins import lookup, without_documents
+from tickerloom.llm.joins import flag_suspects, lookup, without_documents
 from tickerloom.llm.shingles import shingle_sets
 from tickerloom.workspace import checkpointed, settled
 
@@ -37,6 +38,7 @@ def similar_documents(
     documents: DataFrame,
     percent: int = 75,
     words: int = 5,
+    count_links: bool = True,
     group_tokens: int = GROUP_TOKENS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -46,6 +48,7 @@ def similar_documents(
     case; a shorter text is one shingle. Two rows are linked if their sets' intersection is at
     least ``percent`` of their union, so a tie links. ``n_links`` counts the other rows that a row
     is linked to, and ``component_id`` is the least id that it can reach, its own included.
+    Without ``count_links`` there is no ``n_links``, and families can take in more of a crowd.
 
     A null or blank text is linked to nothing. Repeated rows are linked to each other, and a row
     without an id is linked like any other but names no component. Other columns are ignored, and
@@ -56,7 +59,7 @@ def similar_documents(
     rows = settled(shingle_sets(documents, words, percent, block_bytes))
     linkable = rows.where(F.size("tokens") > 0)
     sets = settled(
-        linkable.groupBy("fingerprint", "n_shingles", "anchor")
+        linkable.groupBy("fingerprint", "n_shingles", "anchor", "typicality")
         .agg(
             F.first("tokens").alias("tokens"),
             F.min("doc_id").alias("least_id"),
@@ -64,15 +67,17 @@ def similar_documents(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
+    sets = _with_families(sets, percent, group_tokens, all_linked=count_links)
     groups = settled(_token_groups(sets, percent, group_tokens))
     opened = _qualifying(groups, percent).mapInArrow(
         lambda batches: _open_groups(batches, percent), "node long, parent long, links long"
     )
-    results = _set_results(sets, settled(opened))
+    results = _set_results(sets, settled(opened.union(_family_links(sets))))
 
     linked = lookup(linkable, results, "fingerprint", "copies", F.xxhash64("doc_id"))
     alone = rows.where(F.size("tokens") == 0).select("doc_id", "n_shingles", "doc_id", F.lit(0))
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links").union(alone)
+    found = linked.select("doc_id", "n_shingles", "component_id", "n_links").union(alone)
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_copies(documents: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
@@ -80,29 +85,75 @@ def drop_near_copies(documents: DataFrame, percent: int = 75, words: int = 5) ->
 
     All columns are kept. Rows that share an id go or stay together, and rows without one stay.
     """
-    found = similar_documents(documents, percent, words)
+    found = similar_documents(documents, percent, words, count_links=False)
     return without_documents(documents, found.where("doc_id != component_id"))
 
 
+def _anchors(sets: DataFrame, group_tokens: int) -> DataFrame:
+    """Per anchor: its number of ``sets``, the ``parts`` they fill and the most typical ``node``."""
+    weight = F.sum(F.size("tokens") + _MEMBER_TOKENS)
+    return sets.groupBy("anchor").agg(
+        F.count("*").alias("sets"),
+        F.ceil(weight / group_tokens).alias("parts"),
+        _most_typical(),
+    )
+
+
+def _most_typical() -> Column:
+    return F.max(F.struct("typicality", "n_shingles", "node"))["node"].alias("node")
+
+
+def _with_families(sets: DataFrame, percent: int, group_tokens: int, all_linked: bool) -> DataFrame:
+    """Add ``family``: where an anchor overflows a group, the pivot that a set is linked to.
+
+    The pivot is the most typical set known to have the anchor, so the several anchors of one crowd
+    agree on it. With ``all_linked``, a member must lack so little of the pivot that any two
+    members are linked to each other even if they lack different parts.
+    """
+    crowds = checkpointed(_anchors(sets, group_tokens).where("parts > 1"))
+    if crowds.isEmpty():
+        return sets.withColumn("family", F.lit(None).cast("long"))
+    typical = crowds.select("node")
+    typical = flag_suspects(sets, typical).where("suspect").join(typical, "node")
+    offers = typical.select(F.explode("tokens").alias("anchor"), "typicality", "n_shingles", "node")
+    chosen = offers.groupBy("anchor").agg(_most_typical())
+    pivots = typical.select("node", F.struct("node", "n_shingles", "tokens").alias("pivot"))
+    pivots = crowds.drop("node").join(chosen, "anchor").join(pivots, "node").drop("node")
+
+    overlap = F.size(F.array_intersect("tokens", "pivot.tokens"))
+    pivot_share = (100 + percent) / 2 if all_linked else percent
+    needed = percent * F.col("n_shingles") + pivot_share * F.col("pivot.n_shingles")
+    family = F.when(overlap * F.lit(100 + percent).cast("long") >= needed, F.col("pivot.node"))
+    placed = lookup(sets, checkpointed(pivots), "anchor", "sets", F.xxhash64("fingerprint"))
+    placed = placed.select(*sets.columns, family.alias("family"))
+    return settled(placed.withColumn("anchor", F.xxhash64("anchor", "family")))
+
+
+def _family_links(sets: DataFrame) -> DataFrame:
+    """Each member's links within its family and its edge to the pivot, as if groups were opened."""
+    members = sets.where("family IS NOT NULL").select("node", "family", "copies")
+    families = members.groupBy("family").agg(F.sum("copies").alias("rows"))
+    counted = lookup(members, families, "family", "rows", F.xxhash64("node"))
+    edges = members.select(F.greatest("node", "family"), F.least("node", "family"), F.lit(0))
+    return counted.selectExpr("node", "node AS parent", "rows - copies AS links").union(edges)
+
+
 def _token_groups(sets: DataFrame, percent: int, group_tokens: int) -> DataFrame:
     """One row per ``group``: its ``members``, their ``token_union`` and their ``rare_tokens``.
 
     Two linked sets must share one of the rarest tokens of both: so many that the rest of a set
     would be too few for the overlap that it needs.
     """
-    weight = F.sum(F.size("tokens") + _MEMBER_TOKENS)
-    anchors = sets.groupBy("anchor").agg(
-        F.count("*").alias("sets"), F.ceil(weight / group_tokens).alias("parts")
-    )
-    spread = F.xxhash64("fingerprint")
+    anchors, spread = _anchors(sets, group_tokens).drop("node"), F.xxhash64("fingerprint")
     spare = F.size("tokens") - F.ceil(F.col("n_shingles") * percent / 100).cast("int")
     members = lookup(sets, anchors, "anchor", "sets", spread).select(
         F.xxhash64("anchor", F.pmod(spread, F.col("parts"))).alias("group"),
+        "family",
         F.struct("node", "n_shingles", "copies", "tokens", spare.alias("spare")).alias("member"),
     )
     rare_tokens = F.transform("members", lambda set_: F.slice(set_.tokens, 1, set_.spare + 1))
     return (
-        members.groupBy("group")
+        members.groupBy("group", "family")
         .agg(F.collect_list("member").alias("members"))
         .withColumn("token_union", F.array_distinct(F.flatten("members.tokens")))
         .withColumn("rare_tokens", F.array_distinct(F.flatten(rare_tokens)))
@@ -113,15 +164,20 @@ def _qualifying(groups: DataFrame, percent: int) -> DataFrame:
     """The ``members`` of each group to open, and the ``queries`` to open it for.
 
     Empty queries stand for the members themselves. The matrix is sparse: only groups that share a
-    rare token are held against each other's unions, and each such pair only one way round.
+    rare token are held against each other's unions, and each such pair only one way round. In
+    this, the groups of a family act as one unit.
     """
-    postings = groups.select("group", F.explode("rare_tokens").alias("token"))
+    unit = F.nvl2("family", F.xxhash64("family"), F.col("group"))
+    units = groups.select(unit.alias("unit"), "group", "rare_tokens")
+    postings = units.select("unit", F.explode("rare_tokens").alias("token")).distinct()
     neighbours = (
-        postings.withColumnRenamed("group", "query_group")
+        postings.withColumnRenamed("unit", "query_unit")
         .join(postings, "token")
-        .where("query_group < group")
-        .select("query_group", "group")
+        .where("query_unit < unit")
+        .select("query_unit", "unit")
         .distinct()
+        .join(units.selectExpr("unit AS query_unit", "group AS query_group"), "query_unit")
+        .join(units.select("unit", "group"), "unit")
     )
     queries = groups.select(F.col("group").alias("query_group"), F.col("members").alias("queries"))
     sizes = F.col("members.n_shingles")
@@ -135,7 +191,8 @@ def _qualifying(groups: DataFrame, percent: int) -> DataFrame:
 
     across = neighbours.join(queries, "query_group").join(targets, "group")
     across = across.select(F.filter("queries", may_link).alias("queries"), "members")
-    within = groups.where(F.size("members") > 1).select(F.slice("members", 1, 0), "members")
+    within = groups.where("family IS NULL AND size(members) > 1")
+    within = within.select(F.slice("members", 1, 0), "members")
     return across.where(F.size("queries") > 0).union(within)
 
 

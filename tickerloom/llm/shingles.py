@@ -9,7 +9,8 @@ from tickerloom.llm.arrays import chain, offsets_of, owners, ranges, scramble, t
 from tickerloom.llm.block_counts import BLOCK_BYTES, Counts, Keys, map_with_counts
 from tickerloom.llm.words import Words
 
-_SETS = "doc_id long, n_shingles long, fingerprint binary, anchor long, tokens array<long>"
+_SETS = """doc_id long, n_shingles long, fingerprint binary, anchor long, typicality double,
+    tokens array<long>"""
 
 
 def shingle_sets(
@@ -21,7 +22,8 @@ def shingle_sets(
     row has too, rarest in the corpus first. They are left empty unless they make up ``percent``
     of the set, since it cannot be that similar to any other. Similar sets mostly get the same
     ``anchor``: the least hash among their shingles of middling frequency, which leaves out both
-    common phrases and a text's own edits.
+    common phrases and a text's own edits. ``typicality`` is the share of a set that is not rare
+    beside the rest of it, so among near copies it is highest for the least edited.
     """
     return map_with_counts(
         documents.select(F.col("doc_id").cast("long"), "text"),
@@ -65,12 +67,14 @@ def _sets(doc_ids: pa.ChunkedArray, found: Counts, percent: int) -> pa.Table:
     middling = (2 * counts >= medians) & (counts <= 2 * medians)
     anchors = np.full(len(doc_ids), np.iinfo(np.int64).max)
     np.minimum.at(anchors, rows[middling], tokens[middling])
+    typical = np.bincount(rows[2 * counts >= medians], minlength=len(doc_ids))
     return pa.table(
         {
             "doc_id": doc_ids,
             "n_shingles": sizes,
             "fingerprint": pa.array(sums.view("V16").ravel().tolist(), pa.binary()),
             "anchor": anchors,
+            "typicality": typical / np.maximum(sizes, 1),
             "tokens": to_lists(tokens, shared),
         }
     )
