@@ -10,6 +10,7 @@ from tests.llm.corpora import bag, largest_task_share, unaided, words
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.joins import flag_suspects, lookup, without_documents
 from tickerloom.llm.words import ALPHANUMERIC, NON_SPACE, Words
+from tickerloom.llm.workers import limit_batches
 
 TEXTS = st.lists(st.none() | st.text() | st.text("aAbZ0 \t\n.\x00é", max_size=60))
 
@@ -64,3 +65,18 @@ def test_a_long_shuffled_chain_and_a_star_become_two_components(spark):
     roots = connected_components(spark.createDataFrame(edges, "node long, parent long"))
     expected = [(node, 0) for node in range(1, 100)] + [(n, 500) for n in [*range(501, 900), 999]]
     assert bag(roots) == bag(expected)
+
+
+@pytest.mark.parametrize(("own_limit", "most_rows"), [(None, 5), ("32m", 20)])
+def test_long_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(
+    spark, own_limit, most_rows
+):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    limit_batches(session)
+    texts = session.range(20, numPartitions=1).selectExpr("rpad(id, 1000000, 'x') AS text")
+    sizes = texts.mapInArrow(
+        lambda batches: (pa.record_batch({"rows": [len(batch)]}) for batch in batches), "rows long"
+    )
+    assert max(sizes.collect()) == (most_rows,)

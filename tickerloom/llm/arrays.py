@@ -1,7 +1,5 @@
 """Helpers for the flat NumPy arrays in which tasks hold many short lists at once."""
 
-import ctypes
-import platform
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -13,21 +11,6 @@ GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
-# The numbers of two settings of the GNU C library's ``mallopt``.
-_TRIM_THRESHOLD, _MMAP_THRESHOLD = -1, -3
-_KEPT_BYTES = 512 << 20
-
-
-def reuse_freed_memory() -> None:
-    """Let this worker process keep up to half a gigabyte of freed memory for its next arrays.
-
-    By default every large array is fresh memory from the kernel. On virtual machines, faulting it
-    in can take several times as long as the arithmetic on it.
-    """
-    if platform.libc_ver()[0] == "glibc":
-        for setting in (_TRIM_THRESHOLD, _MMAP_THRESHOLD):
-            ctypes.CDLL(None).mallopt(setting, _KEPT_BYTES)
-
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit integers one to one onto evenly spread ones."""

@@ -17,12 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import offsets_of, reuse_freed_memory
+from tickerloom.llm.arrays import offsets_of
 from tickerloom.llm.words import text_slices
-
-# A task needs about 30 times this in memory. A corpus of N bytes wants at least 10 * sqrt(N), so
-# that a block has some dozens of keys for each shard.
-BLOCK_BYTES = 8 << 20
+from tickerloom.llm.workers import limit_batches, reuse_freed_memory
 
 # The two lowest bits of a hash make way for these flags.
 _COUNTED = np.uint64(1)
@@ -69,13 +66,17 @@ def map_with_counts(
     keys_of: Callable[[pa.Table], Keys],
     finish: Callable[[pa.Table, Counts], pa.Table],
     schema: str,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int,
 ) -> DataFrame:
     """The rows that ``finish`` makes of each block of documents and the counts of its keys.
 
     A block is a table with the documents' columns, ``text`` in UTF-8 and empty for null. Which
     block a row is in depends only on its content, so a retried task rebuilds the same block.
+
+    A task needs about 50 bytes for each hash of its block. For a corpus of N bytes, ``block_bytes``
+    should be at least 10 * sqrt(N), so that a block has some dozens of keys for each shard.
     """
+    limit_batches(documents.sparkSession)
     (total_bytes,) = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()
     cores = documents.sparkSession.sparkContext.defaultParallelism
     count = max(math.ceil((total_bytes or 0) / block_bytes), cores)

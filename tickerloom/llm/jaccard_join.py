@@ -20,12 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import from_lists, offsets_of, owners
-from tickerloom.llm.block_counts import BLOCK_BYTES
 from tickerloom.llm.components import connected_components
 from tickerloom.llm.joins import flag_suspects, lookup, without_documents
 from tickerloom.llm.shingles import shingle_sets
 from tickerloom.workspace import checkpointed, settled
 
+BLOCK_BYTES = 4 << 20
 GROUP_TOKENS = 1 << 16
 
 # Each member counts as this many more tokens, which also bounds the members of a group.

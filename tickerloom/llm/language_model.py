@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import chain, offsets_of, portions, ranges, scramble
 from tickerloom.llm.automaton import BackoffAutomaton, Smoothing
-from tickerloom.llm.block_counts import BLOCK_BYTES, Counts, Keys, map_with_counts
+from tickerloom.llm.block_counts import Counts, Keys, map_with_counts
 from tickerloom.llm.words import Words
 
+BLOCK_BYTES = 8 << 20
+
 # The tokens around each text. No word is spelled like them, whatever a text contains.
 _START, _END = scramble(np.array([1, 2], np.uint64))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import offsets_of, to_lists
 from tickerloom.llm.words import ALPHANUMERIC, Words, text_slices
+from tickerloom.llm.workers import limit_batches
 
 SEGMENT_BYTES = 8 << 20
 
@@ -46,6 +47,7 @@ class PositionalIndex:
             for segment, batch in enumerate(text_slices(batches, segment_bytes), first):
                 yield from _segment_rows(segment, batch).to_batches()
 
+        limit_batches(documents.sparkSession)
         rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, _COLUMNS)
         # Neither hashes nor positions repeat within a segment, so a dictionary would only cost.
         rows.write.option("parquet.enable.dictionary", "false").parquet(path)

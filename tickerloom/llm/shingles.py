@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import chain, offsets_of, owners, ranges, scramble, to_lists
-from tickerloom.llm.block_counts import BLOCK_BYTES, Counts, Keys, map_with_counts
+from tickerloom.llm.block_counts import Counts, Keys, map_with_counts
 from tickerloom.llm.words import Words
 
 _SETS = """doc_id long, n_shingles long, fingerprint binary, anchor long, typicality double,
     tokens array<long>"""
 
 
-def shingle_sets(
-    documents: DataFrame, words: int, percent: int, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def shingle_sets(documents: DataFrame, words: int, percent: int, block_bytes: int) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``fingerprint``, ``tokens`` and ``anchor``.
 
     Equal sets have equal fingerprints. ``tokens`` are the hashes of those shingles that another

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.llm import warc_records
 from tickerloom.llm.joins import flag_suspects, lookup
+from tickerloom.llm.workers import limit_batches
 from tickerloom.operators.skew import shuffle_partitions
 from tickerloom.sources import folders
 from tickerloom.workspace import checkpointed
@@ -52,6 +53,7 @@ def write_archives(
     succeeded. So losing an executor neither damages nor duplicates an indexed record.
     """
     spark = pages.sparkSession
+    limit_batches(spark)
     archives = folders.qualified(spark, f"{folder}/archives")
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     schema = to_arrow_schema(StructType.fromDDL(_INDEX))

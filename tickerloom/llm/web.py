@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerloom.llm.words import map_texts
+
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 # HTML elements whose content is not shown, and those that start a new line.
@@ -34,14 +36,14 @@ def host_of(url: Column) -> Column:
 
 def visible_text(markup: Column) -> Column:
     """What a browser shows of a page, one line per block, without blank lines. Null stays null."""
+    return map_texts(_rendered, "string", text=markup)
 
-    @F.arrow_udf("string")
-    def render(pages: pa.Array) -> pa.Array:
-        for pattern, replacement in _REWRITES:
-            pages = pc.replace_substring_regex(pages, pattern, replacement)
-        return pa.array((_tidied(page.as_py()) for page in pages), pa.string(), size=len(pages))
 
-    return render(markup)
+def _rendered(batch: pa.RecordBatch) -> pa.Array:
+    pages = batch["text"]
+    for pattern, replacement in _REWRITES:
+        pages = pc.replace_substring_regex(pages, pattern, replacement)
+    return pa.array([_tidied(page) for page in pages.to_pylist()], pa.string())
 
 
 def _tidied(text: str | None) -> str | None:

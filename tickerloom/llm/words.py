@@ -6,17 +6,11 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import (
-    GOLDEN_GAMMA,
-    offsets_of,
-    portions,
-    ranges,
-    reuse_freed_memory,
-    scramble,
-)
+from tickerloom.llm.arrays import GOLDEN_GAMMA, offsets_of, portions, ranges, scramble
+from tickerloom.llm.workers import limit_batches, reuse_freed_memory
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -103,6 +97,7 @@ def map_texts(
     **columns: Column | str,
 ) -> Column:
     """A column with what a function makes of small slices of ``text`` and any other columns."""
+    limit_batches(SparkSession.active())
     names = [*columns]
 
     @F.arrow_udf(result_type)
