@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, id_and_text, words
+from tests.llm.corpora import documents, id_and_text, prose, words
 from tickerloom.llm import queries
 from tickerloom.llm.labels import in_fold
 from tickerloom.llm.language_model import score_texts
@@ -91,3 +91,10 @@ def test_without_training_rows_every_token_is_unknown(spark):
 
 def test_no_rows_give_no_rows(no_documents):
     assert score_texts(no_documents, in_fold(1)).isEmpty()
+
+
+def test_a_task_may_hold_several_blocks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    corpus = documents(session, [(doc_id, prose(doc_id, 100)) for doc_id in range(200)])
+    assert_equals_the_plain_model(score_texts(corpus, in_fold(1), block_bytes=1), corpus, 3)

@@ -4,7 +4,7 @@ The counts of all n-grams are as large as the corpus, so they cannot be broadcas
 a row per token would shuffle many times the corpus. Instead the documents are dealt into blocks of
 bounded size. Each block sends its distinct keys, with its own counts, to the shards that own their
 hash ranges. A shard adds them up and answers every block in the order asked, so the answers hold
-no keys. Both the blocks and the shards grow in number with the corpus, never in size, and even
+no keys. There are as many shards as blocks, so both stay small as the corpus grows, and even
 the most frequent key costs its shard only one entry per block.
 """
 
@@ -14,18 +14,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import offsets_of
 from tickerloom.llm.words import text_slices
 from tickerloom.llm.workers import limit_batches, reuse_freed_memory
+from tickerloom.operators.skew import shuffle_partitions
 
 # The two lowest bits of a hash make way for these flags.
 _COUNTED = np.uint64(1)
 _IS_WORD = np.uint64(2)
 
 _LONG_MESSAGE = 1024
+_TASKS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -73,16 +75,19 @@ def map_with_counts(
     A block is a table with the documents' columns, ``text`` in UTF-8 and empty for null. Which
     block a row is in depends only on its content, so a retried task rebuilds the same block.
 
-    A task needs about 50 bytes for each hash of its block. For a corpus of N bytes, ``block_bytes``
-    should be at least 10 * sqrt(N), so that a block has some dozens of keys for each shard.
+    A task needs about 50 bytes of memory for each hash of its block. Blocks hold ``block_bytes`` of
+    text, or ten times the square root of the corpus's bytes if that is more (100 MB of 100 TB), so
+    that each has some dozens of keys for every shard.
     """
     limit_batches(documents.sparkSession)
     (total_bytes,) = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()
     cores = documents.sparkSession.sparkContext.defaultParallelism
+    block_bytes = max(block_bytes, 10 * math.isqrt(total_bytes or 0))
     count = max(math.ceil((total_bytes or 0) / block_bytes), cores)
+    tasks = min(count, _TASKS_PER_PARTITION * shuffle_partitions(documents))
 
-    def dealt(rows: DataFrame, column: str):
-        return rows.repartitionById(count, column).groupBy(column)
+    def dealt(rows: DataFrame, column: str) -> GroupedData:
+        return rows.repartitionById(tasks, column).groupBy(column)
 
     def ask(block: pa.Table) -> pa.Table:
         reuse_freed_memory()
