@@ -33,7 +33,7 @@ def test_words_equal_a_regular_expression_and_have_hashes_of_their_own(texts, wo
 
 
 def test_a_lookup_spreads_a_hot_key_and_equals_a_plain_join(spark):
-    key = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") > 9, F.col("id") % 997).alias("key")
+    key = F.when(F.col("id") % 2 == 0, 7).when(F.col("id") > 12_000, F.col("id") % 997).alias("key")
     rows = unaided(spark).range(20_000).select("id", key)
     counts = rows.groupBy("key").count().where("key != 5")
     joined = lookup(rows, counts, "key", "count", F.xxhash64("id"))

@@ -15,7 +15,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, size: str, spread: Colum
 
     The table's column ``size`` says how many rows have the key. The rows of the largest keys are
     salted by the hash ``spread``. Two keys per shuffle partition are treated so, which bounds the
-    broadcast and leaves no other key with more than half an average partition.
+    broadcast and leaves no other key with more than half an average partition. Rows without a key
+    match nothing, and are spread freely.
     """
     partitions = shuffle_partitions(rows)
     salts = F.least(F.ceil(F.col(size) / _ROWS_PER_SALT), F.lit(partitions))
@@ -27,7 +28,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, size: str, spread: Colum
         return side.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
 
     repeated = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
-    return salted(rows, F.pmod(spread, count)).join(repeated, [key, "_salt"], "left").drop("_salt")
+    salt = F.when(F.isnull(key), spread).otherwise(F.pmod(spread, count))
+    return salted(rows, salt).join(repeated, [key, "_salt"], "left").drop("_salt")
 
 
 def flag_suspects(rows: DataFrame, keys: DataFrame) -> DataFrame:
