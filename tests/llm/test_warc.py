@@ -44,7 +44,7 @@ def test_awkward_pages_come_back_exactly(spark, tmp_path, revisit_min_bytes):
     ]
     rows += [(4, "http://é/🙂", "é🙂\x00"), (5, "http://a/long", prose(0, 400_000))]
     rows += [(page_id, "http://a/same", "equal") for page_id in (6, 8, 8, 0, None)]
-    rows += [(page_id, "http://a/hot", "hot") for page_id in range(100, 600)]
+    rows += [(page_id, "http://a/hot", "hot") for page_id in (100, *range(100, 600))]
     folder = str(tmp_path / "a folder")
     index = warc.write_archives(pages(spark, rows), folder, NOON, revisit_min_bytes, 20_000)
     records = warc.read_records(index, folder)

@@ -136,8 +136,7 @@ def _captures(pages: DataFrame, date: str, revisit_min_bytes: int) -> DataFrame:
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     ).withColumns({"sha1": F.unhex(F.sha1("payload")), "payload_bytes": F.length("payload")})
     repeated = checkpointed(
-        payloads.where(F.col("payload_bytes") >= revisit_min_bytes)
-        .groupBy("sha1")
+        payloads.groupBy("sha1")
         .agg(F.max("page").alias("response"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
@@ -150,7 +149,8 @@ def _captures(pages: DataFrame, date: str, revisit_min_bytes: int) -> DataFrame:
         name = F.md5(F.to_json(F.struct(F.lit(date), "sha1", f"{page}.*", number.alias("repeat"))))
         return F.regexp_replace(name, "(.{8})(.{4}).(...).(...)(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
-    is_revisit = (F.col("page") != F.col("response")) | (F.col("repeat") > 1)
+    is_copy = (F.col("page") != F.col("response")) | (F.col("repeat") > 1)
+    is_revisit = is_copy & (F.col("payload_bytes") >= revisit_min_bytes)
     original = F.col("response").withField("record_id", record_id("response", F.lit(1)))
     return unique.unionByName(suspects.withColumn("repeat", repeat), True).select(
         "url",
