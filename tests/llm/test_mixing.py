@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import cycle
 
@@ -77,3 +78,10 @@ def test_a_source_of_equal_documents_is_spread_over_tasks(spark):
 def test_no_rows_give_no_rows(no_documents):
     assert plan_mix(no_documents, queries.standard_recipe()).isEmpty()
     assert mix_sources(no_documents, queries.standard_recipe()).isEmpty()
+
+
+def test_words_are_counted_once_and_the_plan_shuffles_no_text(sample_documents, capsys):
+    plan_mix(sample_documents, queries.standard_recipe()).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count(") ArrowEvalPython") == 1
+    assert not re.search(r"\) Exchange\nInput .*text#", plan)

@@ -110,4 +110,6 @@ def map_texts(
 
 def word_count(text: Column | str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
-    return map_texts(lambda batch: Words(batch["text"]).sizes, "long", text=text)
+    counts = map_texts(lambda batch: Words(batch["text"]).sizes, "long", text=text)
+    # If it could be null, a join on it would count again, in a second worker, to filter nulls out.
+    return F.coalesce(counts, F.lit(0))
