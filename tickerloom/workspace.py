@@ -1,7 +1,10 @@
 """How jobs use the cluster. Scratch data goes to its shared folder and so outlives any executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTING = threading.Lock()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -19,13 +23,17 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only local mode can do without the setting."""
+    """The folder named in ``spark.checkpoint.dir``. Only local mode can do without the setting.
+
+    It then gets a temporary folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not runs_in_one_process(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tickerloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -49,13 +57,14 @@ def settled(rows: DataFrame) -> DataFrame:
     steps would need the disk for all of them together.
     """
     conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
-    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        # A DataFrame takes the setting when it is made.
-        rows = rows.where("true")
-    finally:
-        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    with _CHANGING_SETTING:
+        before = conf.get(_SHUFFLE_CLEANUP_SETTING)
+        conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            # A DataFrame takes the setting when it is made.
+            rows = rows.where("true")
+        finally:
+            conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return checkpointed(rows)
 
 
