@@ -14,9 +14,9 @@ def stop_before_writing(name: str) -> AbstractContextManager:
     """While this holds, every append to a table in a folder of this name fails."""
     append = Table.append
 
-    def append_or_stop(table, rows):
+    def append_or_stop(table, *arguments):
         if table.path.endswith(f"/{name}"):
             raise Stopped
-        append(table, rows)
+        append(table, *arguments)
 
     return patch.object(Table, "append", append_or_stop)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,11 +15,12 @@ from tests.stopping import Stopped, stop_before_writing
 from tickerloom import cli
 from tickerloom.jobs import indicator_table as indicator_job
 from tickerloom.jobs.daily_report import ReportStore, run_daily_report
+from tickerloom.jobs.history import merge_history
 from tickerloom.jobs.payloads import run_from_responses
 from tickerloom.jobs.readjustment import readjust_history
 from tickerloom.operators.ingest import last_versions
 from tickerloom.plans.reports.queries import DEFAULT_RUN
-from tickerloom.schemas import BAR_COLUMNS, BAR_HISTORY
+from tickerloom.schemas import BAR_COLUMNS, BAR_HISTORY, BAR_KEY
 from tickerloom.sources import folders
 from tickerloom.sources.database import CONNECTIONS_SETTING, HistoryDatabase
 from tickerloom.sources.inputs import Inputs
@@ -149,3 +151,11 @@ def test_reports_come_from_a_saved_tone_model_without_rated_headlines(spark, awk
     assert all(
         row["score"] == pytest.approx(scores.get(row["ticker"])) for row in trained.to_pylist()
     )
+
+
+def test_every_stored_file_is_in_the_order_of_its_key(inputs, tmp_path):
+    store = ReportStore.opened(inputs, str(tmp_path))
+    merge_history(inputs.feed, store.history, store.quarantine)
+    for file in Path(store.history.path).glob("period_start=*/*.parquet"):
+        rows = pq.read_table(file, columns=list(BAR_KEY))
+        assert rows == rows.sort_by([(name, "ascending") for name in BAR_KEY])

@@ -49,7 +49,7 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     monitored = alerts.monitors(inputs.watchlists, inputs.defaults)
     raised = alerts.monitor_alerts(alerts.replayed_poll_moves(inputs.quotes), monitored)
     outbox = mail.alert_outbox(spark, scratch_folder(spark, "alert-outbox"))
-    outbox.append_new(mail.alert_messages(raised, inputs.recipients))
+    mail.queue_alerts(raised, inputs.recipients, outbox)
     return outbox.read().drop("quote_ts")
 
 

@@ -4,7 +4,7 @@ Each assumes one writer at a time.
 """
 
 import secrets
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -24,6 +24,8 @@ PERIOD = "period_start"
 _WRITERS_PER_PERIOD = 16
 _MAX_FILE_ROWS = 20_000_000
 
+Arrangement = Callable[[DataFrame], DataFrame]
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -77,9 +79,12 @@ class Table:
         in_periods = F.col(PERIOD).between(self._period_of(first), self._period_of(last))
         return self._visible(in_periods & (time >= first) & (time < last))
 
-    def append(self, rows: DataFrame) -> None:
-        """Append rows whose keys are known to be new."""
-        self._write(rows, self._dealt_out)
+    def append(self, rows: DataFrame, derived: Mapping[str, Column] | None = None) -> None:
+        """Append rows whose keys are known to be new.
+
+        Wide columns can be given as ``derived``, and are then computed only after the shuffle.
+        """
+        self._write(rows, self._dealt_out, derived or {})
 
     def unstored(self, rows: DataFrame) -> DataFrame:
         """Those of the rows whose key is not in the table. Null parts of a key count as equal."""
@@ -102,7 +107,7 @@ class Table:
         """Start the table from existing rows. Once that has finished, later calls do nothing."""
         marker = f"{self.path}/_SEEDED"
         if not folders.exists(self.spark, marker):
-            self._write(self.unstored(rows), self._in_key_ranges)
+            self._write(self.unstored(rows), self._in_key_ranges, {})
             folders.touch(self.spark, marker)
 
     def _visible(self, scope: Column) -> DataFrame:
@@ -112,12 +117,13 @@ class Table:
         day = time.cast("date")
         return day if self.period == "day" else F.trunc(day, self.period)
 
-    def _write(self, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame]) -> None:
-        rows = rows.select(*self.columns)
-        writer = rows.write
+    def _write(self, rows: DataFrame, arrange: Arrangement, derived: Mapping[str, Column]) -> None:
+        partitions = []
         if self.dated_by:
             arranged = arrange(rows.withColumn(PERIOD, self._period_of(F.col(self.dated_by))))
-            writer = arranged.sortWithinPartitions(PERIOD, *self.key).write.partitionBy(PERIOD)
+            rows, partitions = arranged.sortWithinPartitions(PERIOD, *self.key), [PERIOD]
+        complete = rows.withColumns(dict(derived)).select(*self.columns, *partitions)
+        writer = complete.write.partitionBy(partitions)
         # Hadoop commits all task output that it finds under the same attempt number. A number of
         # its own keeps this write from publishing what a crashed one left behind.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
@@ -232,9 +238,9 @@ class RevisableTable(Table):
         self._trade_places()
         return scoped
 
-    def _write(self, rows: DataFrame, arrange: Callable[[DataFrame], DataFrame]) -> None:
+    def _write(self, rows: DataFrame, arrange: Arrangement, derived: Mapping[str, Column]) -> None:
         self._trade_places()
-        super()._write(rows, arrange)
+        super()._write(rows, arrange, derived)
 
     def _visible(self, scope: Column) -> DataFrame:
         return self._current(scope).drop("revision")

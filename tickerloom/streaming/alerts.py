@@ -17,7 +17,7 @@ from tickerloom.operators.alerts import (
 from tickerloom.operators.quotes import QUOTE_ID
 from tickerloom.operators.ranking import newest
 from tickerloom.operators.series import Series
-from tickerloom.reporting.mail import alert_messages, alert_outbox
+from tickerloom.reporting.mail import alert_outbox, queue_alerts
 from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.tables import Table
 from tickerloom.streaming.carry import LAST_QUOTE, CarriedState, over_new_quotes
@@ -108,9 +108,8 @@ class PriceMonitor(StreamJob):
     def _raise_alerts(self, polls: DataFrame) -> None:
         monitored = monitors(self.inputs.watchlists, self.inputs.defaults)
         alerts = checkpointed(monitor_alerts(as_moves(polls), monitored))
-        messages = alert_messages(alerts, self.inputs.recipients, self.currency)
         side_by_side(
             self.spark,
             lambda: self.alerts.append_new(alerts),
-            lambda: self.outbox.append_new(messages),
+            lambda: queue_alerts(alerts, self.inputs.recipients, self.outbox, self.currency),
         )
