@@ -46,7 +46,7 @@ def test_the_query_equals_brute_force(spark, sample_dir, sample_documents):
         (*counts, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), contaminated)
         for *counts, found, contaminated in brute_force(id_and_text(sample_documents), items)
     ]
-    assert bag(queries.benchmark_overlap(spark, sample_dir)) == bag(expected)
+    assert bag(queries.benchmark_overlap(spark, sample_dir).drop("n_near")) == bag(expected)
     assert any(row[-1] for row in expected)
 
 
@@ -79,6 +79,15 @@ def test_matches_equal_a_scan_over_many_segments_and_blocks(spark, tmp_path, slo
     assert bag(found.select("doc_id", "item_id", "start", "end", "exact")) == bag(expected)
 
 
+def test_inserted_words_make_a_match_near_but_not_exact(spark):
+    rows = [(1, "a b c d"), (2, "a b x y c d e"), (3, "a x b y z c d"), (4, "a a b c d")]
+    index, items = scratch_index(documents(spark, rows)), benchmark(spark, [(7, "a b c d")])
+    found = contamination(index, items, slop=2).select("doc_id", "n_hit", "n_near", "items")
+    assert sorted(found.collect()) == [
+        (1, 4, 4, ["7"]), (2, 0, 6, []), (3, 0, 0, []), (4, 4, 5, ["7"])
+    ]
+
+
 def test_exactly_a_twentieth_contaminates(spark):
     passage = prose(0, 13)
     corpus = documents(spark, [(size, passage + " other" * (size - 13)) for size in (260, 261)])

@@ -9,7 +9,7 @@ from tickerloom.llm import queries, statements
     ("query", "statement"),
     [
         pytest.param(queries.exact_copies, statements.EXACT_COPIES, id="exact_copies"),
-        pytest.param(queries.benchmark_overlap, statements.BENCHMARK_OVERLAP, id="overlap"),
+        pytest.param(queries.benchmark_overlap, statements.EXACT_BENCHMARK_OVERLAP, id="overlap"),
         pytest.param(queries.near_copies, statements.NEAR_COPIES, id="near_copies"),
     ],
 )
@@ -18,4 +18,4 @@ def test_a_query_equals_its_statement(spark, sample_dir, query, statement):
         for name in ("documents", "benchmark"):
             database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         expected = database.sql(statement).to_arrow_table()
-    assert_same_rows(query(spark, sample_dir), expected)
+    assert_same_rows(query(spark, sample_dir).drop("n_near"), expected)

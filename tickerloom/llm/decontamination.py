@@ -1,6 +1,6 @@
 """Finding the documents that contain passages of a benchmark."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.joins import without_documents
@@ -14,20 +14,31 @@ def contamination(
 ) -> DataFrame:
     """For each indexed row: ``doc_id``, ``n_words``, ``n_hit``, ``items`` and ``contaminated``.
 
-    A word is hit if it lies in a match of ``find_windows``, and a row is contaminated if some of
-    its words are, and at least ``percent``. ``items`` are the ids of the matching items, sorted as
-    strings. A null text has no words, in either table. Repeated documents and those without an id
-    are judged each on their own. A repeated item is listed once, and one without an id hits words
-    but is not listed. Without items nothing is hit, and no documents give no rows.
+    A word is hit if it lies in an exact match of ``find_windows``, and a row is contaminated if
+    some of its words are, and at least ``percent``. ``items`` are the ids of those matches' items,
+    sorted as strings. A last column, ``n_near``, also counts the words of matches that need the
+    ``slop``, and so shows benchmark text into which words were inserted.
+
+    A null text has no words, in either table. Repeated documents and those without an id are
+    judged each on their own. A repeated item is listed once, and one without an id hits words but
+    is not listed. Without items nothing is hit, and no documents give no rows.
     """
     row = ["segment", "first_word"]
     earlier = Window.partitionBy(*row).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
+
+    def newly_covered(counts: Column) -> Column:
+        covered = F.greatest("start", F.max(F.when(counts, F.col("end"))).over(earlier))
+        return F.when(counts & (F.col("end") > covered), F.col("end") - covered)
+
     hits = (
         find_windows(index, benchmark, window, slop)
-        .withColumn("newly_hit", newly_hit)
+        .withColumns({"hit": newly_covered(F.col("exact")), "near": newly_covered(F.lit(True))})
         .groupBy(*row)
-        .agg(F.sum("newly_hit").alias("n_hit"), F.collect_set("item_id").alias("items"))
+        .agg(
+            F.sum("hit").alias("n_hit"),
+            F.sum("near").alias("n_near"),
+            F.collect_set(F.when(F.col("exact"), F.col("item_id"))).alias("items"),
+        )
     )
     # A text without words starts where the next one does, whose hits it must not take.
     documents = index.documents
@@ -40,6 +51,7 @@ def contamination(
         n_hit.alias("n_hit"),
         F.coalesce(F.sort_array("items"), F.array()).alias("items"),
         ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated"),
+        F.coalesce("n_near", F.lit(0)).alias("n_near"),
     )
 
 

@@ -83,15 +83,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document is benchmark text, and from which items."""
+    """How much of each document is benchmark text, exactly or but for two inserted words."""
     index = scratch_index(read_table(spark, folder, "documents"))
-    return contamination(index, read_table(spark, folder, "benchmark")).select(
+    return contamination(index, read_table(spark, folder, "benchmark"), slop=2).select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
+        "n_near",
     )
 
 

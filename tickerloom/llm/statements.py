@@ -17,7 +17,8 @@ FROM digests
 
 _TERMS = rf"coalesce(regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), [])"
 
-BENCHMARK_OVERLAP = f"""
+# The columns of the overlap that exact matches decide.
+EXACT_BENCHMARK_OVERLAP = f"""
 WITH texts AS (
     SELECT doc_id, {_TERMS} AS words FROM documents
 ), items AS (
