@@ -20,7 +20,10 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 def sample_of(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The documents of at most ``max_rows`` labels, chosen by a hash of the id, with ``label``.
 
-    The chosen labels are few enough to broadcast, so no text is shuffled to find them.
+    The chosen labels are few enough to broadcast, so no text is shuffled to find them. Hashes that
+    are far too large to be among the least are dropped before the rest meet in one task.
     """
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
-    return documents.join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
+    draw, share = F.xxhash64("doc_id"), 2 * (max_rows + 100) / max(labels.count(), 1)
+    likely = labels.select("doc_id", "label").where(draw / 2.0**64 + 0.5 <= share)
+    chosen = likely.distinct().orderBy(draw, "doc_id", "label").limit(max_rows)
+    return documents.join(F.broadcast(chosen), "doc_id")
