@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 
-# The numbers of two settings of the GNU C library's ``mallopt``.
-_TRIM_THRESHOLD, _MMAP_THRESHOLD = -1, -3
+# The numbers of two settings of the GNU C library's ``mallopt``, and the most that its older
+# versions accept for the second.
+_TRIM_THRESHOLD, _MMAP_THRESHOLD, _OLD_MMAP_LIMIT = -1, -3, 32 << 20
 _KEPT_BYTES = 512 << 20
 
 
@@ -30,5 +31,6 @@ def reuse_freed_memory() -> None:
     in can take several times as long as the arithmetic on it.
     """
     if platform.libc_ver()[0] == "glibc":
-        for setting in (_TRIM_THRESHOLD, _MMAP_THRESHOLD):
-            ctypes.CDLL(None).mallopt(setting, _KEPT_BYTES)
+        mallopt = ctypes.CDLL(None).mallopt
+        if mallopt(_MMAP_THRESHOLD, _KEPT_BYTES) or mallopt(_MMAP_THRESHOLD, _OLD_MMAP_LIMIT):
+            mallopt(_TRIM_THRESHOLD, _KEPT_BYTES)
