@@ -37,7 +37,7 @@ def chat_windows(
     ``text``, ``n_tokens``, ``n_repeated`` (leading turns that an earlier window owns) and
     ``loss_spans``: ``start`` from 0 and ``length``, in code points, of the window's own assistant
     texts. No turn is cut: one that cannot fit beside the system turn gets a window to itself,
-    which is ``over_budget``.
+    which is ``over_budget``. History never takes more than half of what the system turn leaves.
 
     Turns are ordered by number, null last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is empty, and the rows without an id form one conversation. Other
@@ -46,12 +46,9 @@ def chat_windows(
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than the budget")
     spans = _spans(_laid_out(turns, count_tokens), budget, history)
-    previous = spans.select("conversation", F.col("end").alias("start"), F.col("own").alias("past"))
-    spans = spans.join(previous, ["conversation", "start"], "left")
-
-    used = _system_tokens() + F.col("end") - F.col("start")
-    reach = F.col("start") - F.least(F.lit(history), budget - used)
-    recalled = F.coalesce(F.filter("past", lambda past: past.start >= reach)["turn"], F.array())
+    spare = budget - _system_tokens() - (F.col("end") - F.col("start"))
+    reach = F.col("start") - F.least("overlap", spare)
+    recalled = F.filter("past", lambda past: past.start >= reach)["turn"]
     context = F.concat(F.array_compact(F.array("system")), recalled)
     windows = spans.withColumn("context", context).select(
         "conversation.conv_id",
@@ -89,8 +86,9 @@ def _system_tokens() -> Column:
 def _laid_out(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     """Each ``turn`` with its conversation's ``system`` turn and its ``start`` and ``end``.
 
-    These count tokens from the end of the system turn. Stretches of turn numbers are summed
-    first, and each turn then adds the sum within its stretch to that of the earlier stretches.
+    These count tokens from the end of the system turn, as does the conversation's ``length``.
+    Stretches of turn numbers are summed first, and each turn then adds the sum within its stretch
+    to that of the earlier stretches.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
@@ -118,6 +116,7 @@ def _laid_out(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Dat
         .select(
             *_STRETCH,
             (F.sum("tokens").over(in_conversation) - F.col("tokens")).alias("before"),
+            F.sum("tokens").over(Window.partitionBy("conversation")).alias("total"),
             F.first("opener.system").over(in_conversation).alias("system"),
         )
     )
@@ -127,25 +126,45 @@ def _laid_out(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> Dat
         rows.join(stretches, _STRETCH)
         .withColumn("end", F.col("before") + F.sum("tokens").over(so_far) - _system_tokens())
         .withColumn("start", F.greatest(F.col("end") - F.col("tokens"), F.lit(0)))
-        .select("conversation", "system", "start", "end", turn.alias("turn"))
+        .withColumn("length", F.col("total") - _system_tokens())
+        .select("conversation", "system", "length", "start", "end", turn.alias("turn"))
     )
 
 
 def _spans(laid_out: DataFrame, budget: int, history: int) -> DataFrame:
-    """The ``own`` turns of each window. A turn that starts before its frame is a span by itself."""
+    """The ``own`` turns of each window, and the ``past`` ones that it may repeat.
+
+    Frame f holds span 2f. A turn that is too long for the frame of its end is a span by itself,
+    numbered 2f + 1 after the frame of its start. So the span after 2f is one of the next two, and
+    the turns of every frame but the last are offered to both.
+    """
     room = F.greatest(budget - _system_tokens(), F.lit(1))
-    stride = room - F.least(F.lit(history), F.floor(room / 2))
-    frame = F.greatest(F.ceil((F.col("end") - room) / stride), F.lit(0))
-    sticks_out = F.col("start") < frame * stride
-    # The first turn joins the system turn in the first span, even if it ends in a later frame.
-    span = F.when(F.col("start") > 0, 2 * frame - sticks_out.cast("int")).otherwise(0)
-    own = F.when(F.col("end") > 0, F.struct("start", "turn"))
-    return laid_out.groupBy("conversation", span.alias("span")).agg(
-        F.min("start").alias("start"),
+    overlap = F.least(F.lit(history), F.floor(room / 2))
+
+    def frame_of(position: str) -> Column:
+        return F.greatest(F.ceil((F.col(position) - room) / (room - overlap)), F.lit(0))
+
+    fits = F.col("start") >= frame_of("end") * (room - overlap)
+    # The first turn stays with the system turn, even if it does not fit.
+    alone = F.when(F.col("start") > 0, 2 * frame_of("start") + 1).otherwise(0)
+    home = F.when(fits, 2 * frame_of("end")).otherwise(alone)
+    offers = F.when(fits & (frame_of("end") < frame_of("length")), 2).otherwise(0)
+    receivers = F.posexplode(F.sequence(home, home + offers)).alias("away", "span")
+    dealt = laid_out.select("*", overlap.alias("overlap"), receivers)
+
+    def gathered(wanted: Column) -> Column:
+        placed = F.when(wanted & (F.col("end") > 0), F.struct("start", "turn"))
+        return F.sort_array(F.collect_list(placed))
+
+    at_home = F.col("away") == 0
+    spans = dealt.groupBy("conversation", "span", "overlap").agg(
+        F.min(F.when(at_home, F.col("start"))).alias("start"),
         F.max("end").alias("end"),
         F.first("system").alias("system"),
-        F.sort_array(F.collect_list(own)).alias("own"),
+        gathered(at_home).alias("own"),
+        gathered(~at_home).alias("past"),
     )
+    return spans.where("start IS NOT NULL")
 
 
 def _loss_spans(turns: Column, n_repeated: Column) -> Column:
