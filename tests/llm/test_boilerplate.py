@@ -14,7 +14,7 @@ def pages(spark, rows):
     return table(spark, rows, page_id="int64", url="string", text="string")
 
 
-def brute_force(rows):
+def brute_force(rows, max_share=0.1):
     def content(text):
         return [line.strip(" \t\v\f\r") for line in (text or "").split("\n")]
 
@@ -23,7 +23,7 @@ def brute_force(rows):
     common = {
         (host, line)
         for (host, line), count in seen.items()
-        if host and line and count >= 3 and count / hosts.count(host) > 0.3
+        if host and line and count >= 3 and count / hosts.count(host) > max_share
     }
     for host, (page_id, _, text) in zip(hosts, rows):
         lines = (text or "").split("\n")
@@ -51,9 +51,9 @@ def test_awkward_pages_equal_brute_force(spark, broadcasts):
     rows += [(10, "http://b.example", "Menu"), (11, "http://b.example", "Menu\nMenu\nMenu")]
     rows += [(i, url, "Menu") for i in (20, 21, 22) for url in (None, "", "no host")]
     rows += [(i, "//c.example", text) for i, text in enumerate([None, "", long, long, long + "!"])]
-    stripped = strip_boilerplate(pages(spark if broadcasts else unaided(spark), rows))
+    stripped = strip_boilerplate(pages(spark if broadcasts else unaided(spark), rows), 0.3)
     found = results(stripped)
-    assert found == bag(brute_force(rows))
+    assert found == bag(brute_force(rows, 0.3))
     assert (0, "a.example", "\nstory 0", 3, 2) in found
     assert (None, "a.example", "on three of ten", 2, 1) in found
     assert (4, "c.example", "line 29999!", 30_000, 29_999) in found

@@ -1,7 +1,8 @@
 """Line deduplication by site-relative frequency.
 
 A line is boilerplate on a host if too large a share of that host's pages have it. The same line
-may be content on another host, and a line that is merely popular across the web stays.
+may be content on another host, and a line that is merely popular across the web stays. The default
+of a tenth is that of Gibson, Punera and Tomkins (2005), as large sites have several templates.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ _BUCKETS = 256
 _ADDED_COLUMNS = ("host", "text", "n_lines", "n_dropped")
 
 
-def boilerplate_lines(pages: DataFrame, max_share: float = 0.3, min_pages: int = 3) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, max_share: float = 0.1, min_pages: int = 3) -> DataFrame:
     """``host``, ``line_hash``, ``line_pages`` and ``host_pages`` of every boilerplate line.
 
     Such a line is on more than ``max_share`` of its host's pages, and on at least ``min_pages``,
@@ -39,7 +40,7 @@ def boilerplate_lines(pages: DataFrame, max_share: float = 0.3, min_pages: int =
     return counted.where(F.col("line_pages") / F.col("host_pages") > max_share)
 
 
-def strip_boilerplate(pages: DataFrame, max_share: float = 0.3, min_pages: int = 3) -> DataFrame:
+def strip_boilerplate(pages: DataFrame, max_share: float = 0.1, min_pages: int = 3) -> DataFrame:
     """Pages (``url``, ``text``) without their host's boilerplate lines, one row for each row.
 
     Adds ``host``, ``n_lines`` (not blank, before) and ``n_dropped``, replacing columns of those

@@ -80,7 +80,7 @@ class ToxicityClassifier:
         ballots = checkpointed(texts.select("doc_id", ballot).join(labels, "doc_id", "left"))
         label_model, posteriors = _label_model(ballots, np.array([*sides.values()]))
         soft = ballots.where("doc_id IS NOT NULL").join(F.broadcast(posteriors), "ballot")
-        soft = soft.select("doc_id", F.coalesce("label", "posterior").alias("label")).distinct()
+        soft = soft.select("doc_id", F.coalesce("label", "posterior").alias("label"))
         examples = sample_of(texts, soft, max_rows)
         machine = Machine.fit(examples, partial(_features, matcher), _TRAINING)
         return cls(lexicons, (*sides,), label_model, machine)
