@@ -267,13 +267,14 @@ def _links(queries: _Sets, members: _Sets, percent: int) -> Iterator[np.ndarray]
 
 def _overlaps(queries: _Sets, members: _Sets) -> np.ndarray:
     """The size of each query's intersection with each member, as products of incidence matrices."""
-    distinct, columns = np.unique(np.append(queries.tokens, members.tokens), return_inverse=True)
-    rows = np.append(queries.token_owners, members.token_owners + len(queries.nodes))
+    tokens = np.append(queries.tokens, members.tokens)
+    order = np.argsort(tokens)
+    rows = np.append(queries.token_owners, members.token_owners + len(queries.nodes))[order]
+    columns = offsets_of(np.diff(tokens[order]) != 0)
     overlaps = np.zeros((len(queries.nodes), len(members.nodes)))
-    for first in range(0, len(distinct), _COLUMNS_AT_ONCE):
-        width = min(_COLUMNS_AT_ONCE, len(distinct) - first)
-        inside = (columns >= first) & (columns < first + width)
-        incidence = np.zeros((sum(overlaps.shape), width), np.float32)
+    for first in range(0, columns[-1] + 1, _COLUMNS_AT_ONCE):
+        inside = slice(*np.searchsorted(columns, [first, first + _COLUMNS_AT_ONCE]))
+        incidence = np.zeros((sum(overlaps.shape), columns[inside][-1] - first + 1), np.float32)
         incidence[rows[inside], columns[inside] - first] = 1
         overlaps += incidence[: len(queries.nodes)] @ incidence[len(queries.nodes) :].T
     return overlaps
