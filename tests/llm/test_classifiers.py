@@ -130,3 +130,9 @@ def test_interactions_of_a_word_with_metadata_are_learned_where_a_linear_model_f
         return scores.where("abs(score - label) >= 0.5").count()
 
     assert wrong(rank=8) == 0 and wrong(rank=0) >= 50
+
+
+def test_clean_rows_stay_even_without_ids_and_with_broken_bytes(spark):
+    text = F.concat(F.lit(prose(0, 20)), F.unhex(F.lit("20FFC3")).cast("string"))
+    corpus = spark.range(3).select(F.lit(None).cast("long").alias("doc_id"), text.alias("text"))
+    assert ToxicityClassifier.fit(corpus, labels(spark, [])).drop_toxic(corpus).count() == 3

@@ -67,8 +67,12 @@ class ToxicityClassifier:
         At most ``max_rows`` labelled documents add lexicons to those given, and the classifier is
         fitted on the posterior labels of at most ``max_rows`` documents. The label model sees the
         votes on all of them. Without labels, the given lexicons and the patterns decide alone.
+        Repeated rows each vote, rows without an id are unlabelled, and no rows make all scores 0.5.
         """
-        texts = documents.select("doc_id", "text")
+        texts = documents.select(
+            F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"),
+            F.make_valid_utf8("text").alias("text"),
+        )
         lexicons = (*lexicons, *learn_lexicons(sample_of(texts, labels, max_rows)))
         sides = {lexicon.name: 1 for lexicon in lexicons}
         sides |= {name: side for name, (side, _) in (TALLIES | PATTERNS).items()}
@@ -92,7 +96,7 @@ class ToxicityClassifier:
         def chances(batch: pa.RecordBatch) -> np.ndarray:
             return machine.probabilities(_features(matcher, batch))
 
-        return map_texts(chances, "double", text=text)
+        return map_texts(chances, "double", text=F.make_valid_utf8(text))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Each row with ``score`` in place of any column of that name. Equal texts tie."""

@@ -36,7 +36,7 @@ def host_of(url: Column) -> Column:
 
 def visible_text(markup: Column) -> Column:
     """What a browser shows of a page, one line per block, without blank lines. Null stays null."""
-    return map_texts(_rendered, "string", text=markup)
+    return map_texts(_rendered, "string", text=F.make_valid_utf8(markup))
 
 
 def _rendered(batch: pa.RecordBatch) -> pa.Array:
