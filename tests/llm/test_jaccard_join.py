@@ -76,6 +76,13 @@ def test_a_crowd_of_near_copies_is_counted_without_opening_a_group(spark, monkey
     assert bag(found.groupBy("component_id", "n_links").count()) == bag([(0, 29_999, 30_000)])
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_pages_of_one_template_link_only_where_their_own_words_are_few(spark, count_links):
+    rows = [(i, f"{prose(-1000, 100)} {prose(i, i % 40)}") for i in range(3, 300)]
+    found = similar_documents(documents(spark, rows), count_links=count_links, **SMALL_PARTS)
+    assert bag(found) == bag(row[: len(found.columns)] for row in brute_force(rows))
+
+
 def test_a_tie_links_and_a_chain_keeps_only_its_least_id(spark):
     sizes = {7: 16, 5: 12, 6: 9, 1: 6}
     corpus = documents(spark, [(doc_id, prose(0, size + 4)) for doc_id, size in sizes.items()])

@@ -89,6 +89,11 @@ def drop_near_copies(documents: DataFrame, percent: int = 75, words: int = 5) ->
     return without_documents(documents, found.where("doc_id != component_id"))
 
 
+def _surplus(overlap: Column, both_sizes: Column, percent: int) -> Column:
+    """At least 0 exactly if two sets with this overlap are linked."""
+    return overlap.cast("long") * (100 + percent) - both_sizes * percent
+
+
 def _anchors(sets: DataFrame, group_tokens: int) -> DataFrame:
     """Per anchor: its number of ``sets``, the ``parts`` they fill and the most typical ``node``."""
     weight = F.sum(F.size("tokens") + _MEMBER_TOKENS)
@@ -120,12 +125,13 @@ def _with_families(sets: DataFrame, percent: int, group_tokens: int, all_linked:
     pivots = typical.select("node", F.struct("node", "n_shingles", "tokens").alias("pivot"))
     pivots = crowds.drop("node").join(chosen, "anchor").join(pivots, "node").drop("node")
 
-    overlap = F.size(F.array_intersect("tokens", "pivot.tokens"))
-    pivot_share = (100 + percent) / 2 if all_linked else percent
-    needed = percent * F.col("n_shingles") + pivot_share * F.col("pivot.n_shingles")
-    family = F.when(overlap * F.lit(100 + percent).cast("long") >= needed, F.col("pivot.node"))
+    overlap, size = F.col("overlap"), F.col("n_shingles")
+    belongs = _surplus(overlap, size + F.col("pivot.n_shingles"), percent) >= 0
+    if all_linked:
+        belongs &= _surplus(2 * overlap - F.size("pivot.tokens"), 2 * size, percent) >= 0
     placed = lookup(sets, checkpointed(pivots), "anchor", "sets", F.xxhash64("fingerprint"))
-    placed = placed.select(*sets.columns, family.alias("family"))
+    placed = placed.withColumn("overlap", F.size(F.array_intersect("tokens", "pivot.tokens")))
+    placed = placed.select(*sets.columns, F.when(belongs, F.col("pivot.node")).alias("family"))
     return settled(placed.withColumn("anchor", F.xxhash64("anchor", "family")))
 
 
@@ -142,19 +148,21 @@ def _token_groups(sets: DataFrame, percent: int, group_tokens: int) -> DataFrame
     """One row per ``group``: its ``members``, their ``token_union`` and their ``rare_tokens``.
 
     Two linked sets must share one of the rarest tokens of both: so many that the rest of a set
-    would be too few for the overlap that it needs.
+    would be too few for the overlap that it needs. And as their own shingles weigh against them,
+    the ``margin`` of one must make up for that of the other; a group has its members' best.
     """
     anchors, spread = _anchors(sets, group_tokens).drop("node"), F.xxhash64("fingerprint")
     spare = F.size("tokens") - F.ceil(F.col("n_shingles") * percent / 100).cast("int")
     members = lookup(sets, anchors, "anchor", "sets", spread).select(
         F.xxhash64("anchor", F.pmod(spread, F.col("parts"))).alias("group"),
         "family",
+        _surplus(F.size("tokens"), 2 * F.col("n_shingles"), percent).alias("margin"),
         F.struct("node", "n_shingles", "copies", "tokens", spare.alias("spare")).alias("member"),
     )
     rare_tokens = F.transform("members", lambda set_: F.slice(set_.tokens, 1, set_.spare + 1))
     return (
         members.groupBy("group", "family")
-        .agg(F.collect_list("member").alias("members"))
+        .agg(F.collect_list("member").alias("members"), F.max("margin").alias("margin"))
         .withColumn("token_union", F.array_distinct(F.flatten("members.tokens")))
         .withColumn("rare_tokens", F.array_distinct(F.flatten(rare_tokens)))
     )
@@ -168,13 +176,18 @@ def _qualifying(groups: DataFrame, percent: int) -> DataFrame:
     this, the groups of a family act as one unit.
     """
     unit = F.nvl2("family", F.xxhash64("family"), F.col("group"))
-    units = groups.select(unit.alias("unit"), "group", "rare_tokens")
-    postings = units.select("unit", F.explode("rare_tokens").alias("token")).distinct()
+    units = groups.select(unit.alias("unit"), "group", "margin", "rare_tokens")
+    postings = (
+        units.select(F.explode("rare_tokens").alias("token"), "unit", "margin")
+        .groupBy("token", "unit")
+        .agg(F.max("margin").alias("margin"))
+    )
     neighbours = (
-        postings.withColumnRenamed("unit", "query_unit")
+        postings.where("margin >= 0")
+        .toDF("token", "other", "other_margin")
         .join(postings, "token")
-        .where("query_unit < unit")
-        .select("query_unit", "unit")
+        .where("other != unit AND other_margin + margin >= 0")
+        .selectExpr("least(other, unit) AS query_unit", "greatest(other, unit) AS unit")
         .distinct()
         .join(units.selectExpr("unit AS query_unit", "group AS query_group"), "query_unit")
         .join(units.select("unit", "group"), "unit")
@@ -184,14 +197,13 @@ def _qualifying(groups: DataFrame, percent: int) -> DataFrame:
     targets = groups.withColumns({"smallest": F.array_min(sizes), "largest": F.array_max(sizes)})
 
     def may_link(query: Column) -> Column:
-        # Solved for the overlap, the threshold is: overlap * (100 + percent) >= percent * sizes.
         overlap = F.least(F.size(F.array_intersect("token_union", query.tokens)), F.col("largest"))
         partner = F.greatest(F.col("smallest"), F.ceil(query.n_shingles * percent / 100))
-        return overlap * (100 + percent) >= percent * (query.n_shingles + partner)
+        return _surplus(overlap, query.n_shingles + partner, percent) >= 0
 
     across = neighbours.join(queries, "query_group").join(targets, "group")
     across = across.select(F.filter("queries", may_link).alias("queries"), "members")
-    within = groups.where("family IS NULL AND size(members) > 1")
+    within = groups.where("family IS NULL AND margin >= 0 AND size(members) > 1")
     within = within.select(F.slice("members", 1, 0), "members")
     return across.where(F.size("queries") > 0).union(within)
 
