@@ -18,7 +18,7 @@ from tickerloom.llm.positional_index import PositionalIndex, terms_of
 
 BLOCK_CHARACTERS = 8 << 20
 
-_CANDIDATES_AT_ONCE = 1 << 20
+_CANDIDATES_AT_ONCE = 1 << 18
 _MATCHES = """segment long, first_word long, doc_id long, item_id string, start long, end long,
     exact boolean"""
 

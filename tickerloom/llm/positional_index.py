@@ -21,6 +21,9 @@ from tickerloom.llm.workers import limit_batches
 
 SEGMENT_BYTES = 8 << 20
 
+# Neither hashes nor positions repeat within a segment, so a dictionary would only cost. Writers
+# and readers hold a whole row group in memory.
+_STORAGE = {"parquet.enable.dictionary": "false", "parquet.block.size": 8 << 20}
 _COLUMNS = """segment long, term long, positions array<int>,
     doc_id long, first_word long, n_words long"""
 
@@ -49,8 +52,7 @@ class PositionalIndex:
 
         limit_batches(documents.sparkSession)
         rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, _COLUMNS)
-        # Neither hashes nor positions repeat within a segment, so a dictionary would only cost.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+        rows.write.options(**_STORAGE).parquet(path)
         return cls(documents.sparkSession, path)
 
     @property
