@@ -95,6 +95,14 @@ def test_exactly_a_twentieth_contaminates(spark):
     assert bag(kept) == bag(corpus.where("doc_id = 261"))
 
 
+def test_rows_with_a_missing_or_shared_id_go_or_stay_by_their_own_text(spark):
+    passage = prose(0, 20)
+    clean = [(1, prose(1, 40)), (1, None), (None, prose(2, 40)), (None, prose(2, 40))]
+    leaked = [(1, passage), (None, f"{prose(3, 40)} {passage}"), (4, passage), (4, passage)]
+    kept = drop_contaminated(documents(spark, clean + leaked), benchmark(spark, [(1, passage)]))
+    assert bag(kept) == bag(documents(spark, clean))
+
+
 def test_empty_tables(spark, no_documents):
     assert drop_contaminated(no_documents, benchmark(spark, [(1, "a")])).isEmpty()
     assert drop_contaminated(documents(spark, [(1, "a")]), benchmark(spark, [])).count() == 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag, largest_task_share, unaided, words
 from tickerloom.llm.components import connected_components
-from tickerloom.llm.joins import flag_suspects, lookup, without_documents
+from tickerloom.llm.joins import flag_suspects, lookup, text_hash, without_documents
 from tickerloom.llm.words import ALPHANUMERIC, NON_SPACE, Words
 from tickerloom.llm.workers import limit_batches
 
@@ -47,15 +47,19 @@ def test_the_filter_flags_every_key_and_few_others(spark):
     assert flagged.count() < 10_010
 
 
-def test_dropping_documents_keeps_all_columns_and_rows_without_an_id(spark, awkward_documents):
-    unwanted = spark.createDataFrame([(8,), (8,), (None,), (99,)], "doc_id long")
-    left = without_documents(awkward_documents, unwanted)
-    assert bag(left) == bag(awkward_documents.where("doc_id IS DISTINCT FROM 8"))
+def test_dropping_documents_keeps_all_columns_and_other_texts_of_an_id(awkward_documents):
+    is_unwanted = F.expr("doc_id <=> 8 OR (doc_id <=> 11 OR doc_id IS NULL) AND source <=> 'web'")
+    unwanted = awkward_documents.where(is_unwanted).select("doc_id", text_hash())
+    unknown = unwanted.withColumn("doc_id", F.lit(99))
+    left = without_documents(awkward_documents, unwanted.union(unknown))
+    assert bag(left) == bag(awkward_documents.where(~is_unwanted))
 
 
 def test_dropping_documents_matches_ids_of_a_narrower_type(spark):
-    documents = spark.range(4).select(F.col("id").cast("int").alias("doc_id"))
-    assert bag(without_documents(documents, spark.range(3).toDF("doc_id"))) == bag([(3,)])
+    rows = spark.range(4).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    documents = rows.withColumn("doc_id", F.col("doc_id").cast("int"))
+    unwanted = rows.where("doc_id < 3").select("doc_id", text_hash())
+    assert bag(without_documents(documents, unwanted)) == bag([(3, "a")])
 
 
 def test_a_long_shuffled_chain_and_a_star_become_two_components(spark):

@@ -89,5 +89,26 @@ def test_a_tie_links_and_a_chain_keeps_only_its_least_id(spark):
     assert bag(drop_near_copies(corpus)) == bag(corpus.where("doc_id IN (1, 5)"))
 
 
+def test_one_row_of_each_component_stays_whatever_the_ids(spark):
+    staying = [
+        (1, prose(1, 60)),
+        (2, prose(2, 60)),
+        (3, prose(3, 60), "books"),
+        (None, prose(4, 60)),
+        (None, prose(5, 60)),
+        *[(6, None), (7, " ")] * 2,
+    ]
+    going = [
+        (2, prose(1, 59)),
+        (None, prose(1, 58)),
+        (3, prose(3, 60), "books"),
+        (3, prose(3, 60), "web"),
+        (None, prose(4, 60)),
+    ]
+    tied = [(8, prose(8, 60)), (8, prose(8, 61))]
+    kept = bag(drop_near_copies(documents(spark, staying + going + tied)))
+    assert kept in [bag(documents(spark, [*staying, one])) for one in tied]
+
+
 def test_no_rows_give_no_rows(no_documents):
     assert similar_documents(no_documents).isEmpty()

@@ -8,9 +8,16 @@ from tickerloom.llm.phrase_search import find_windows
 from tickerloom.llm.positional_index import PositionalIndex
 from tickerloom.workspace import scratch_folder
 
+WINDOW = 13
+PERCENT = 5
+
 
 def contamination(
-    index: PositionalIndex, benchmark: DataFrame, window: int = 13, slop: int = 0, percent: int = 5
+    index: PositionalIndex,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    slop: int = 0,
+    percent: int = PERCENT,
 ) -> DataFrame:
     """For each indexed row: ``doc_id``, ``n_words``, ``n_hit``, ``items`` and ``contaminated``.
 
@@ -23,6 +30,12 @@ def contamination(
     judged each on their own. A repeated item is listed once, and one without an id hits words but
     is not listed. Without items nothing is hit, and no documents give no rows.
     """
+    return _judged(index, benchmark, window, slop, percent).drop("text_hash")
+
+
+def _judged(
+    index: PositionalIndex, benchmark: DataFrame, window: int, slop: int, percent: int
+) -> DataFrame:
     row = ["segment", "first_word"]
     earlier = Window.partitionBy(*row).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -47,6 +60,7 @@ def contamination(
     n_hit = F.coalesce("n_hit", F.lit(0))
     return judged.select(
         "doc_id",
+        "text_hash",
         "n_words",
         n_hit.alias("n_hit"),
         F.coalesce(F.sort_array("items"), F.array()).alias("items"),
@@ -60,10 +74,12 @@ def scratch_index(documents: DataFrame) -> PositionalIndex:
     return PositionalIndex.build(documents, scratch_folder(documents.sparkSession, "postings"))
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, percent: int = PERCENT
+) -> DataFrame:
     """The documents that are not contaminated, with all their columns.
 
-    Rows that share an id go together if one of them is, and rows without an id stay.
+    Each row is judged by its own text, also where its id is missing or another row's too.
     """
-    found = contamination(scratch_index(documents), benchmark)
+    found = _judged(scratch_index(documents), benchmark, window, 0, percent)
     return without_documents(documents, found.where("contaminated"))

@@ -54,15 +54,46 @@ def similar_documents(
     without an id is linked like any other but names no component. Other columns are ignored, and
     no rows give no rows. Shingles are told apart by 62-bit hashes.
     """
+    rows = _row_sets(documents, percent, words, block_bytes)
+    linked = _linked(rows, percent, group_tokens, count_links)
+    alone = rows.where(F.size("tokens") == 0).select("doc_id", "n_shingles", "doc_id", F.lit(0))
+    component_id = F.col("first_row.doc_id").alias("component_id")
+    found = linked.select("doc_id", "n_shingles", component_id, "n_links").union(alone)
+    return found if count_links else found.drop("n_links")
+
+
+def drop_near_copies(documents: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
+    """Exactly one row of each component of ``similar_documents``, with all its columns.
+
+    The least id stays, and a null id comes last. Rows that share an id are judged each by its own
+    text, whose hash decides between them if they are in one component. Null and blank texts are
+    linked to nothing and so all stay.
+    """
+    rows = _row_sets(documents, percent, words, BLOCK_BYTES)
+    linked = _linked(rows, percent, GROUP_TOKENS, count_links=False)
+    stays = (_precedence() == F.col("first_row")).alias("stays")
+    unwanted = linked.groupBy("doc_id", "text_hash", stays).count().where("NOT stays OR count > 1")
+    return without_documents(documents, unwanted, keep_one=F.col("stays"))
+
+
+def _row_sets(documents: DataFrame, percent: int, words: int, block_bytes: int) -> DataFrame:
     if not 0 < percent <= 100 or words < 1:
         raise ValueError("percent must lie above 0 and up to 100, and words must be positive")
-    rows = settled(shingle_sets(documents, words, percent, block_bytes))
+    return settled(shingle_sets(documents, words, percent, block_bytes))
+
+
+def _precedence() -> Column:
+    return F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash")
+
+
+def _linked(rows: DataFrame, percent: int, group_tokens: int, count_links: bool) -> DataFrame:
+    """The rows that could have a link, with ``n_links`` and their component's ``first_row``."""
     linkable = rows.where(F.size("tokens") > 0)
     sets = settled(
         linkable.groupBy("fingerprint", "n_shingles", "anchor", "typicality")
         .agg(
             F.first("tokens").alias("tokens"),
-            F.min("doc_id").alias("least_id"),
+            F.min(_precedence()).alias("first_row"),
             F.count("*").alias("copies"),
         )
         .withColumn("node", F.monotonically_increasing_id())
@@ -73,20 +104,7 @@ def similar_documents(
         lambda batches: _open_groups(batches, percent), "node long, parent long, links long"
     )
     results = _set_results(sets, settled(opened.union(_family_links(sets))))
-
-    linked = lookup(linkable, results, "fingerprint", "copies", F.xxhash64("doc_id"))
-    alone = rows.where(F.size("tokens") == 0).select("doc_id", "n_shingles", "doc_id", F.lit(0))
-    found = linked.select("doc_id", "n_shingles", "component_id", "n_links").union(alone)
-    return found if count_links else found.drop("n_links")
-
-
-def drop_near_copies(documents: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
-    """Of each component of ``similar_documents``, the document with the least id.
-
-    All columns are kept. Rows that share an id go or stay together, and rows without one stay.
-    """
-    found = similar_documents(documents, percent, words, count_links=False)
-    return without_documents(documents, found.where("doc_id != component_id"))
+    return lookup(linkable, results, "fingerprint", "copies", F.xxhash64("doc_id"))
 
 
 def _surplus(overlap: Column, both_sizes: Column, percent: int) -> Column:
@@ -209,7 +227,7 @@ def _qualifying(groups: DataFrame, percent: int) -> DataFrame:
 
 
 def _set_results(sets: DataFrame, opened: DataFrame) -> DataFrame:
-    """For each distinct set: ``fingerprint``, ``copies``, ``component_id`` and ``n_links``."""
+    """For each distinct set: ``fingerprint``, ``copies``, ``first_row`` and ``n_links``."""
     roots = connected_components(opened.where("parent < node"))
     links = opened.groupBy("node").agg(F.sum("links").alias("links"))
     placed = checkpointed(
@@ -218,15 +236,15 @@ def _set_results(sets: DataFrame, opened: DataFrame) -> DataFrame:
         .select(
             "fingerprint",
             "copies",
-            "least_id",
+            "first_row",
             F.coalesce("root", "node").alias("root"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
     components = placed.groupBy("root").agg(
-        F.min("least_id").alias("component_id"), F.count("*").alias("sets")
+        F.min("first_row").alias("first_row"), F.count("*").alias("sets")
     )
-    return lookup(placed, components, "root", "sets", F.xxhash64("fingerprint"))
+    return lookup(placed.drop("first_row"), components, "root", "sets", F.xxhash64("fingerprint"))
 
 
 class _Sets(NamedTuple):

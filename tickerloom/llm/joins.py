@@ -54,13 +54,31 @@ def flag_suspects(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return probed.withColumn("suspect", suspect).drop("_word", "_bits", "_set_bits")
 
 
-def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not in ``unwanted``. Rows without an id always stay.
+def text_hash() -> Column:
+    """Beside ``doc_id``, this tells documents apart even where ids are missing or used twice."""
+    return F.xxhash64("text").alias("text_hash")
 
-    Only rows that the filter suspects are shuffled, so most texts go straight to the output.
+
+def without_documents(
+    documents: DataFrame, unwanted: DataFrame, keep_one: Column | bool = False
+) -> DataFrame:
+    """The rows whose ``doc_id`` and ``text_hash`` are not in ``unwanted``; null ids match.
+
+    Where ``keep_one`` holds for an entry, one of the rows that match it stays, the same one in
+    every run. Only rows that the filter suspects are shuffled, so most texts go straight to the
+    output.
     """
-    doc_id = F.col("doc_id").cast(documents.schema["doc_id"].dataType)
-    ids = checkpointed(unwanted.select(doc_id).dropna())
-    rows = flag_suspects(documents.select("doc_id", F.struct("*").alias("row")), ids)
-    cleared = rows.where("suspect").join(ids, "doc_id", "left_anti")
-    return rows.where("NOT suspect").unionByName(cleared).select("row.*")
+
+    def key(hashed: Column) -> Column:
+        return F.struct(F.col("doc_id").cast("long").alias("doc_id"), hashed).alias("key")
+
+    entries = unwanted.select(key(F.col("text_hash")), F.lit(keep_one).alias("keep_one"))
+    entries = checkpointed(entries)
+    rows = documents.select(key(text_hash()), F.struct("*").alias("row"))
+    rows = flag_suspects(rows, entries.select("key"))
+    suspects, repeated = rows.where("suspect"), entries.where("keep_one")
+    kept = rows.where("NOT suspect").unionByName(suspects.join(entries, "key", "left_anti"))
+    if repeated.isEmpty():
+        return kept.select("row.*")
+    firsts = suspects.groupBy("key").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
+    return kept.select("row.*").union(firsts.join(repeated, "key", "left_semi").select("row.*"))

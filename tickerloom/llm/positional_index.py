@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import offsets_of, to_lists
+from tickerloom.llm.joins import text_hash
 from tickerloom.llm.words import ALPHANUMERIC, Words, text_slices
 from tickerloom.llm.workers import limit_batches
 
@@ -25,7 +26,7 @@ SEGMENT_BYTES = 8 << 20
 # and readers hold a whole row group in memory.
 _STORAGE = {"parquet.enable.dictionary": "false", "parquet.block.size": 8 << 20}
 _COLUMNS = """segment long, term long, positions array<int>,
-    doc_id long, first_word long, n_words long"""
+    doc_id long, text_hash long, first_word long, n_words long"""
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,8 @@ class PositionalIndex:
                 yield from _segment_rows(segment, batch).to_batches()
 
         limit_batches(documents.sparkSession)
-        rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, _COLUMNS)
-        rows.write.options(**_STORAGE).parquet(path)
+        texts = documents.select(F.col("doc_id").cast("long"), text_hash(), "text")
+        texts.mapInArrow(index, _COLUMNS).write.options(**_STORAGE).parquet(path)
         return cls(documents.sparkSession, path)
 
     @property
@@ -62,9 +63,9 @@ class PositionalIndex:
 
     @property
     def documents(self) -> DataFrame:
-        """``segment``, ``doc_id``, ``first_word`` and ``n_words`` of each indexed row."""
+        """``segment``, ``doc_id``, ``text_hash``, ``first_word`` and ``n_words`` of each row."""
         rows = self._rows().where("n_words IS NOT NULL")
-        return rows.select("segment", "doc_id", "first_word", "n_words")
+        return rows.select("segment", "doc_id", "text_hash", "first_word", "n_words")
 
     def _rows(self) -> DataFrame:
         return self.spark.read.schema(_COLUMNS).parquet(self.path)
@@ -82,6 +83,7 @@ def _segment_rows(segment: int, batch: pa.RecordBatch) -> pa.Table:
     codes = encoded.indices.to_numpy().astype(np.int64)
     positions = np.sort(codes << 32 | np.arange(len(codes))).astype(np.int32)
     postings = {"term": encoded.dictionary, "positions": to_lists(positions, np.bincount(codes))}
-    documents = {"doc_id": batch["doc_id"], "first_word": offsets_of(sizes)[:-1], "n_words": sizes}
+    documents = {name: batch[name] for name in ("doc_id", "text_hash")}
+    documents |= {"first_word": offsets_of(sizes)[:-1], "n_words": sizes}
     rows = pa.concat_tables([pa.table(postings), pa.table(documents)], promote_options="default")
     return rows.add_column(0, "segment", pa.repeat(segment, len(rows)))

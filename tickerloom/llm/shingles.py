@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import chain, offsets_of, owners, ranges, scramble, to_lists
 from tickerloom.llm.block_counts import Counts, Keys, map_with_counts
+from tickerloom.llm.joins import text_hash
 from tickerloom.llm.words import Words
 
 _SETS = """doc_id long, n_shingles long, fingerprint binary, anchor long, typicality double,
-    tokens array<long>"""
+    tokens array<long>, text_hash long"""
 
 
 def shingle_sets(documents: DataFrame, words: int, percent: int, block_bytes: int) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``fingerprint``, ``tokens`` and ``anchor``.
+    """Each row's ``doc_id``, ``text_hash``, ``n_shingles``, ``fingerprint`` and ``tokens``.
 
     Equal sets have equal fingerprints. ``tokens`` are the hashes of those shingles that another
     row has too, rarest in the corpus first. They are left empty unless they make up ``percent``
@@ -24,9 +25,9 @@ def shingle_sets(documents: DataFrame, words: int, percent: int, block_bytes: in
     beside the rest of it, so among near copies it is highest for the least edited.
     """
     return map_with_counts(
-        documents.select(F.col("doc_id").cast("long"), "text"),
+        documents.select(F.col("doc_id").cast("long"), text_hash(), "text"),
         lambda block: _shingles(Words(block["text"].combine_chunks()), words),
-        lambda block, found: _sets(block["doc_id"], found, percent),
+        lambda block, found: _sets(block, found, percent),
         _SETS,
         block_bytes,
     )
@@ -45,7 +46,8 @@ def _shingles(words: Words, length: int) -> Keys:
     return Keys(hashes[ranges(starts[:-1], sizes)], sizes)
 
 
-def _sets(doc_ids: pa.ChunkedArray, found: Counts, percent: int) -> pa.Table:
+def _sets(block: pa.Table, found: Counts, percent: int) -> pa.Table:
+    doc_ids = block["doc_id"]
     entries, own_counts = np.unique(owners(found.sizes) << 32 | found.places, return_counts=True)
     rows, places = entries >> 32, entries & 0xFFFFFFFF
     tokens, counts = found.keys[places], found.counts[places]
@@ -74,5 +76,6 @@ def _sets(doc_ids: pa.ChunkedArray, found: Counts, percent: int) -> pa.Table:
             "anchor": anchors,
             "typicality": typical / np.maximum(sizes, 1),
             "tokens": to_lists(tokens, shared),
+            "text_hash": block["text_hash"],
         }
     )
