@@ -15,16 +15,18 @@ from tests.stopping import Stopped, stop_before_writing
 from tickerloom import cli
 from tickerloom.jobs import indicator_table as indicator_job
 from tickerloom.jobs.daily_report import ReportStore, run_daily_report
-from tickerloom.jobs.history import merge_history
+from tickerloom.jobs.history import load_history, merge_history
 from tickerloom.jobs.payloads import run_from_responses
 from tickerloom.jobs.readjustment import readjust_history
-from tickerloom.operators.ingest import last_versions
+from tickerloom.operators.ingest import fetched_tickers, last_versions
+from tickerloom.operators.skew import HOT_KEY_ROWS_SETTING
 from tickerloom.plans.reports.queries import DEFAULT_RUN
+from tickerloom.reporting.mail import alert_outbox, queue_alerts
 from tickerloom.schemas import BAR_COLUMNS, BAR_HISTORY, BAR_KEY
 from tickerloom.sources import folders
 from tickerloom.sources.database import CONNECTIONS_SETTING, HistoryDatabase
 from tickerloom.sources.inputs import Inputs
-from tickerloom.sources.tables import Published, RevisableTable
+from tickerloom.sources.tables import Published, RevisableTable, Table
 from tickerloom.streaming.alerts import PriceAlerts
 
 
@@ -65,6 +67,39 @@ def test_a_job_retires_only_the_versions_that_it_wrote(spark, tmp_path):
     assert {path.name for path in tmp_path.iterdir()} == {f"version={n}" for n in (1, 19, 20, 21)}
 
 
+def test_a_load_checkpoints_its_bars_once_and_takes_the_tickers_from_there(inputs, tmp_path):
+    store, frame = ReportStore.opened(inputs, str(tmp_path)), type(inputs.feed)
+    with patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as spy:
+        fetched = load_history(inputs.feed, store.history, store.quarantine)
+    assert spy.call_count == 1
+    assert not fetched.inputFiles()
+    assert_same_rows(fetched, fetched_tickers(inputs.feed))
+
+
+def test_one_reports_alerts_meet_their_recipients_in_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "4")
+    alerts = session.range(3000).selectExpr(
+        "IF(id < 2700, 0, id) AS report_id",
+        "id AS seq",
+        "'A' AS ticker",
+        "TIMESTAMP_NTZ '2025-03-04 10:00:00' AS quote_ts",
+        *(f"2D AS {name}" for name in ("old_price", "new_price", "move_pct")),
+    )
+    # The addresses are made up.
+    recipients = session.range(2900).selectExpr(
+        "id AS report_id", "'a@example.org' AS sender", "array('b@example.org') AS recipients"
+    )
+    outbox = alert_outbox(session, f"{tmp_path}/outbox")
+    with patch.object(Table, "append", autospec=True, side_effect=Table.append) as spy:
+        queue_alerts(alerts, recipients, outbox)
+    tasks = spy.call_args.args[1].groupBy(F.spark_partition_id()).count().collect()
+    assert max(rows for _, rows in tasks) < 1000
+    assert sorted(row.seq for row in outbox.read().collect()) == [*range(2900)]
+
+
 def test_a_back_filled_bar_checkpoints_no_other_tickers_rows(inputs, tmp_path):
     table = indicator_job.indicator_table(inputs.spark, f"{tmp_path}/indicators")
     indicator_job.update_indicators(inputs.history, table)

@@ -7,7 +7,7 @@ from tickerloom.forecasting.models import ADDITIVE, Model
 from tickerloom.jobs.daily_report import ReportStore
 from tickerloom.jobs.history import load_history
 from tickerloom.operators.alerts import MOVE_FIELDS, price_alerts
-from tickerloom.operators.ingest import fetched_tickers, overlapping, valid_bars
+from tickerloom.operators.ingest import overlapping, valid_bars
 from tickerloom.operators.sentiment import lexicon_scorer
 from tickerloom.operators.series import Series, per_series
 from tickerloom.reporting.figures import ticker_figures
@@ -79,9 +79,9 @@ def run_from_responses(
     """
     spark, feeds = inputs.spark, land_feeds(inputs.payloads, f"{folder}/feeds")
     store, feed = ReportStore.opened(inputs, folder), feeds.feed
-    load_history(feed, store.history, store.quarantine)
+    tickers = load_history(feed, store.history, store.quarantine)
 
-    tickers, scorer = fetched_tickers(feed), lexicon_scorer(inputs.lexicon)
+    scorer = lexicon_scorer(inputs.lexicon)
     figures = store.figures.write(
         ticker_figures(tickers, store.history.read(), feeds.quotes, feeds.news, scorer, model)
     )

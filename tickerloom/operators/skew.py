@@ -9,6 +9,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tickerloom.workspace import checkpointed
 
@@ -29,7 +30,7 @@ class HotKeys:
     be measured on a cheaper table than the one they are used for.
     """
 
-    counts: Mapping[str, int] = field(default_factory=dict)
+    counts: Mapping[str | int, int] = field(default_factory=dict)
     part_rows: int = DEFAULT_HOT_KEY_ROWS
 
     @classmethod
@@ -76,16 +77,23 @@ def lookup(
     return spread.join(repeated, [*_SALTED_KEY, *also_on], how).drop("_salt")
 
 
-def word_lookup(words: DataFrame, table: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-    """Left-join the words of some titles to a table of a few numbers per ``word``.
+def measured_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_bytes: Column, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a table with few matches for each, which is broadcast if measured to fit.
 
-    A table that is too large to broadcast is joined with the frequent words salted.
+    A larger table is joined with the hot values of the first key salted.
     """
-    keys = ["word", *also_on]
-    if fits_broadcast(table, F.octet_length("word") + 8 * len(table.columns)):
-        return words.join(F.broadcast(table), keys, "left")
-    spread, repeated = _salted(words, table, HotKeys.of(words, "word"), "word")
-    return spread.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+    if fits_broadcast(table, row_bytes):
+        return rows.join(F.broadcast(table), [*keys], how)
+    spread, repeated = _salted(rows, table, HotKeys.of(rows, keys[0]), keys[0])
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def word_lookup(words: DataFrame, table: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+    """Left-join the words of some titles to a table of a few numbers per ``word``."""
+    row_bytes = F.octet_length("word") + 8 * len(table.columns)
+    return measured_lookup(words, table, ["word", *also_on], row_bytes, "left")
 
 
 def fan_out(events: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -113,7 +121,7 @@ def _salted(
     are therefore not spread.
     """
     parts = [math.ceil(count / hot.part_rows) for count in hot.counts.values()]
-    schema = pa.schema({key: pa.string(), "_salts": pa.int64()})
+    schema = pa.schema({key: to_arrow_type(rows.schema[key].dataType), "_salts": pa.int64()})
     salts = rows.sparkSession.createDataFrame(pa.table([[*hot.counts], parts], schema))
     count = F.coalesce("_salts", F.lit(1))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES
-from tickerloom.workspace import checkpointed, runs_in_one_process, scratch_folder
+from tickerloom.workspace import checkpointed, narrowed, runs_in_one_process, scratch_folder
 
 URL_SETTING = "spark.tickerloom.jdbc.url"
 CONNECTIONS_SETTING = "spark.tickerloom.jdbc.connections"
@@ -107,7 +107,7 @@ class HistoryDatabase:
         A task that is lost just after its commit is run again and then fails on the table's key.
         The next attempt sees what has been stored and inserts only the rest.
         """
-        bars = checkpointed(bars.select(*BAR_COLUMNS))
+        bars = checkpointed(narrowed(bars, BAR_COLUMNS))
         first, last = bars.agg(F.min("ts"), F.max("ts")).first()
         if first is None:
             return

@@ -17,7 +17,7 @@ from tickerloom.functions.times import time_literal
 from tickerloom.operators.ranking import newest
 from tickerloom.operators.skew import fits_broadcast
 from tickerloom.sources import folders
-from tickerloom.workspace import checkpointed
+from tickerloom.workspace import checkpointed, narrowed
 
 PERIOD = "period_start"
 
@@ -101,7 +101,7 @@ class Table:
 
     def append_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that a replay adds nothing."""
-        self.append(self.unstored(rows.select(*self.columns)))
+        self.append(self.unstored(narrowed(rows, self.columns)))
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from existing rows. Once that has finished, later calls do nothing."""
@@ -193,7 +193,7 @@ class RevisableTable(Table):
         if not self.exists():
             self.append(rows)
             return
-        rows, scope = self._scoped(rows.select(*self.columns))
+        rows, scope = self._scoped(narrowed(rows, self.columns))
         values = F.struct(*(newer_by or self.columns))
         stored = self._current(scope).select(*self.key, "revision", values.alias("_stored"))
         replaces = values > F.col("_stored") if newer_by else values != F.col("_stored")

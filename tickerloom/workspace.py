@@ -6,7 +6,8 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+import weakref
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CHANGING_SETTING = threading.Lock()
+_CHECKPOINTS: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -45,9 +47,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the shared folder, for steps that read them several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute the rows once, into the shared folder, for steps that read them several times.
+
+    Rows that came from here are not written again.
+    """
+    if rows not in _CHECKPOINTS:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _CHECKPOINTS.add(rows)
+    return rows
+
+
+def narrowed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Just the named columns. Those of a checkpoint need no checkpoint of their own."""
+    selected = rows.select(*columns)
+    if rows in _CHECKPOINTS:
+        _CHECKPOINTS.add(selected)
+    return selected
 
 
 def settled(rows: DataFrame) -> DataFrame:
