@@ -6,7 +6,6 @@ import shutil
 import tempfile
 import threading
 import uuid
-import weakref
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CHANGING_SETTING = threading.Lock()
-_CHECKPOINTS: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+# An attribute of the DataFrames. A list of them here would be pickled with code sent to workers.
+_CHECKPOINT_MARK = "_tickerloom_checkpoint"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -51,18 +51,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
     Rows that came from here are not written again.
     """
-    if rows not in _CHECKPOINTS:
+    if _CHECKPOINT_MARK not in vars(rows):
         shared_folder(rows.sparkSession)
         rows = rows.checkpoint()
-        _CHECKPOINTS.add(rows)
+        setattr(rows, _CHECKPOINT_MARK, True)
     return rows
 
 
 def narrowed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Just the named columns. Those of a checkpoint need no checkpoint of their own."""
     selected = rows.select(*columns)
-    if rows in _CHECKPOINTS:
-        _CHECKPOINTS.add(selected)
+    if _CHECKPOINT_MARK in vars(rows):
+        setattr(selected, _CHECKPOINT_MARK, True)
     return selected
 
 
