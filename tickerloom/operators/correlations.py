@@ -1,76 +1,185 @@
-"""Whether tickers that are watched together also move together."""
+"""Whether tickers that are watched together also move together.
 
+A list of n tickers has n(n-1)/2 pairs, so returns are never shuffled with the pairs. Spark cuts the
+lists into tiles, deals the tiles into batches of bounded load, and sends a ticker's returns once to
+each batch that needs them. Pairs are formed there, and only their figures are shuffled.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.history import sound_closes
 from tickerloom.operators.series import WholeSeries
-from tickerloom.operators.skew import HotKeys, TickerScope, lookup
-from tickerloom.workspace import checkpointed
+from tickerloom.operators.skew import TickerScope, lookup
+from tickerloom.workspace import settled
 
 _LEAST_SPREAD = 1e-9
-_DAYS_PER_PAIR = 64
+
+# The most tickers, and calendar days of their returns, in one block of a list.
+_BLOCK_TICKERS, _BLOCK_DAYS = 512, 1 << 20
+# A day of returns counts 1 towards a batch's load. A pair takes about four times that memory.
+_BATCH_LOAD, _PAIR_LOAD = 1 << 22, 4
+_DAYS_PER_STEP = 1 << 16
+
+_FIGURES = (
+    "ticker_a string, ticker_b string, shared_lists bigint, common_days bigint, correlation double"
+)
 
 # A ticker has one close per date here, so the calendar bounds its series and its arrays.
 _DAILY = WholeSeries(("ticker",), ("day",))
+_LISTS = WholeSeries(("list_no",), ("ticker",))
+_TILE = ["list_no", "block_a", "block_b"]
 
 
 def watched_pair_correlations(listed: DataFrame, bars: DataFrame, min_days: int = 20) -> DataFrame:
-    """Pearson's correlation of daily returns for each two tickers that share a ``report_id``.
-
-    A pair is computed once, however many lists hold it. Each ticker's returns travel as one row,
-    and are paired by date only inside the task that sums them up.
-    """
-    pairs = checkpointed(_shared_lists(listed))
+    """Pearson's correlation of daily returns for each two tickers that share a ``report_id``."""
     scope = TickerScope(listed.select("ticker").distinct())
-    returns = checkpointed(_daily_returns(scope.thin(sound_closes(bars)), min_days))
-
-    def with_returns(rows: DataFrame, side: str, *columns: str) -> DataFrame:
-        hot = HotKeys.of(pairs, side, weight=_DAYS_PER_PAIR)
-        keyed = rows.withColumn("ticker", F.col(side))
-        return lookup(keyed, returns.select("ticker", *columns), hot=hot)
-
-    both = with_returns(with_returns(pairs, "ticker_a", "dated"), "ticker_b", "start", "by_day")
-    days = (
-        both.select(*pairs.columns, "start", "by_day", F.inline("dated").alias("day", "a"))
-        .withColumn("b", F.get("by_day", F.col("day") - F.col("start")))
-        .where("b IS NOT NULL")
-    )
-    varies = F.least(*(F.max(side) - F.min(side) for side in "ab")) >= _LEAST_SPREAD
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    correlated = days.groupBy(*pairs.columns).agg(
-        F.count("*").alias("common_days"), F.when(varies, pearson).alias("correlation")
-    )
-    return correlated.where(F.col("common_days") >= min_days)
-
-
-def _shared_lists(listed: DataFrame) -> DataFrame:
-    lists = listed.groupBy("report_id").agg(F.sort_array(F.collect_set("ticker")).alias("tickers"))
-    later = F.slice("tickers", F.col("place") + 2, F.size("tickers"))
+    returns = settled(_daily_returns(scope.thin(sound_closes(bars)), min_days))
+    members = lookup(settled(_distinct_lists(listed)), returns.select("ticker", "span"))
+    seats = _batched(settled(_tiled(members)))
+    needed = seats.select("batch", "ticker").distinct().join(returns, "ticker")
+    needed = needed.withColumnsRenamed({"batch": "wanted_by", "ticker": "owner"})
+    batches = seats.groupBy("batch").cogroup(needed.groupBy("wanted_by"))
+    found = batches.applyInArrow(lambda own, series: _correlated(own, series, min_days), _FIGURES)
+    # A pair has the same figures in every batch. Few are in several, so none is merged in advance.
+    pair = ("ticker_a", "ticker_b")
     return (
-        lists.select("tickers", F.posexplode("tickers").alias("place", "ticker_a"))
-        .select("ticker_a", F.explode(later).alias("ticker_b"))
-        .groupBy("ticker_a", "ticker_b")
-        .agg(F.count("*").alias("shared_lists"))
+        found.repartition(*pair)
+        .groupBy(*pair)
+        .agg(
+            F.sum("shared_lists").alias("shared_lists"),
+            F.max("common_days").alias("common_days"),
+            F.max("correlation").alias("correlation"),
+        )
     )
 
 
 def _daily_returns(closes: DataFrame, min_days: int) -> DataFrame:
-    """Per ticker, its returns both ``dated`` and ``by_day`` from ``start``, null on days off."""
+    """Per ticker, its returns as ``changes`` on ``days``, which cover ``span`` from ``start``."""
     day = F.unix_date(F.col("ts").cast("date")).alias("day")
     daily = closes.groupBy("ticker", day).agg(F.max_by("close_price", "ts").alias("close"))
-    days_off = F.col("day") - F.lag("day").over(_DAILY.window) - 1
     change = F.col("close") / F.lag("close").over(_DAILY.window) - 1
     series = (
-        daily.withColumns({"change": change, "days_off": days_off})
+        daily.withColumn("change", change)
         .where("change IS NOT NULL")
         .groupBy("ticker")
-        .agg(F.sort_array(F.collect_list(F.struct("day", "change", "days_off"))).alias("steps"))
+        .agg(
+            F.expr("min(day) AS start"),
+            F.expr("max(day) - min(day) + 1 AS span"),
+            F.sort_array(F.collect_list(F.struct("day", "change"))).alias("steps"),
+        )
+    )
+    return series.where(F.size("steps") >= min_days).selectExpr(
+        "ticker", "start", "span", "steps.day AS days", "steps.change AS changes"
+    )
+
+
+def _distinct_lists(listed: DataFrame) -> DataFrame:
+    """The tickers of each different list, with its ``list_no`` and its number of ``copies``."""
+    lists = listed.groupBy("report_id").agg(F.sort_array(F.collect_set("ticker")).alias("tickers"))
+    return (
+        lists.groupBy("tickers")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("list_no", F.monotonically_increasing_id())
+        .select("list_no", "copies", F.explode("tickers").alias("ticker"))
+    )
+
+
+def _tiled(members: DataFrame) -> DataFrame:
+    """A seat for each ticker in every tile that pairs its ``block`` with a block of its list."""
+    room = F.greatest("span", F.lit(_BLOCK_DAYS // _BLOCK_TICKERS))
+    blocks = _LISTS.with_earlier_sum(members, "taken", room).withColumn(
+        "block", F.expr(f"taken div {_BLOCK_DAYS}")
     )
-    padded = "array_append(array_repeat(double(NULL), step.days_off), step.change)"
-    return series.where(F.size("steps") >= min_days).select(
-        "ticker",
-        F.arrays_zip("steps.day", "steps.change").alias("dated"),
-        F.expr("steps[0].day - steps[0].days_off AS start"),
-        F.expr(f"flatten(transform(steps, step -> {padded})) AS by_day"),
+    return (
+        _LISTS.with_totals(blocks, last_block=F.max("block"), tickers=F.count("*"))
+        .where("tickers > 1")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), "last_block")))
+        .selectExpr(
+            "list_no",
+            "least(block, other) AS block_a",
+            "greatest(block, other) AS block_b",
+            "block",
+            "ticker",
+            "copies",
+            f"span + least(tickers, {_BLOCK_TICKERS}) * {_PAIR_LOAD} div 2 AS load",
+        )
     )
+
+
+def _batched(seats: DataFrame) -> DataFrame:
+    """Add the ``batch`` of each seat's tile. More input makes more batches, not larger ones."""
+    (load,) = seats.agg(F.sum("load")).first()
+    batch = F.pmod(F.xxhash64(*_TILE), (load or 0) // _BATCH_LOAD + 1)
+    return seats.withColumn("batch", batch).drop("load")
+
+
+def _correlated(seats: pa.Table, series: pa.Table, min_days: int) -> pa.Table:
+    """The figures of one batch's pairs. ``shared_lists`` counts only the batch's own lists."""
+    series = series.sort_by("owner")
+    tickers = series["owner"].combine_chunks()
+    seats = seats.append_column("row", pc.index_in(seats["ticker"], tickers))
+    sides = [
+        seats.filter(pc.equal(seats["block"], seats[block])).select([*_TILE, "row", "copies"])
+        for block in ("block_a", "block_b")
+    ]
+    met = sides[0].join(sides[1], _TILE, join_type="inner", right_suffix="_b", use_threads=False)
+    pairs = (
+        met.filter(pc.less(met["row"], met["row_b"]))
+        .group_by(["row", "row_b"], use_threads=False)
+        .aggregate([("copies", "sum")])
+    )
+    a, b = pairs["row"].to_numpy(), pairs["row_b"].to_numpy()
+    common_days, correlation = np.zeros(len(a), np.int64), np.ma.masked_all(len(a))
+    for step, counts, x, y in _common_returns(series, a, b):
+        common_days[step], correlation[step] = counts, _pearson(x, y, counts)
+    figures = {
+        "ticker_a": tickers.take(a),
+        "ticker_b": tickers.take(b),
+        "shared_lists": pairs["copies_sum"],
+        "common_days": common_days,
+        "correlation": correlation,
+    }
+    return pa.table(figures).filter(common_days >= max(min_days, 1))
+
+
+def _common_returns(series: pa.Table, a: np.ndarray, b: np.ndarray) -> Iterator[tuple]:
+    """Step by step: some pairs, their numbers of common days, and both sides' returns on those."""
+    start, span = series["start"].to_numpy(), series["span"].to_numpy()
+    # All series lie end to end, with a cell for every calendar day at ``origin`` plus that day.
+    origin = np.cumsum(span) - span - start
+    cells = np.repeat(origin, pc.list_value_length(series["days"]).to_numpy())
+    cells += pc.list_flatten(series["days"]).to_numpy()
+    changes, is_known = np.zeros(span.sum()), np.zeros(span.sum(), bool)
+    changes[cells], is_known[cells] = pc.list_flatten(series["changes"]).to_numpy(), True
+
+    first = np.maximum(start[a], start[b])
+    overlap = np.maximum(np.minimum(start[a] + span[a], start[b] + span[b]) - first, 0)
+    before = np.cumsum(overlap) - overlap
+    cuts = np.flatnonzero(np.diff(before // _DAYS_PER_STEP)) + 1
+    for step in np.split(np.arange(len(a)), cuts):
+        step = step[overlap[step] > 0]
+        lengths = overlap[step]
+        begins, each = np.cumsum(lengths) - lengths, np.arange(lengths.sum())
+        at_a, at_b = (
+            each + np.repeat(origin[side[step]] + first[step] - begins, lengths) for side in (a, b)
+        )
+        is_common = is_known[at_a] & is_known[at_b]
+        counts = np.add.reduceat(is_common, begins, dtype=np.int64)
+        meet = counts > 0
+        yield step[meet], counts[meet], changes[at_a[is_common]], changes[at_b[is_common]]
+
+
+def _pearson(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> np.ma.MaskedArray:
+    """The correlation in each run of ``counts`` values, masked where either side is flat."""
+    begins = np.cumsum(counts) - counts
+    spreads = (np.maximum.reduceat(v, begins) - np.minimum.reduceat(v, begins) for v in (x, y))
+    is_flat = np.fmin(*spreads) < _LEAST_SPREAD
+    x, y = (v - np.repeat(np.add.reduceat(v, begins) / counts, counts) for v in (x, y))
+    xy, xx, yy = (np.add.reduceat(v, begins) for v in (x * y, x * x, y * y))
+    return np.ma.array(xy / np.where(is_flat, 1, np.sqrt(xx) * np.sqrt(yy)), mask=is_flat)
