@@ -1,8 +1,10 @@
 """Forecasts: planted signals, optimality conditions and accuracy on held-out days."""
 
+import tracemalloc
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tests import awkward
 from tests.comparing import QUERIES, assert_same_rows
 from tickerloom.forecasting import forecasts
 from tickerloom.forecasting.models import ADDITIVE, LINEAR
-from tickerloom.forecasting.trend_fit import trend_changepoints
+from tickerloom.forecasting.trend_fit import KNOTS, _totals, trend_changepoints
 from tickerloom.jobs.models import publish_forecasts
 from tickerloom.operators.skew import NO_HOT_KEYS, HotKeys
 from tickerloom.schemas import BAR_HISTORY
@@ -169,3 +171,19 @@ def test_a_fit_that_runs_out_of_steps_is_never_passed_over(spark, awkward_dir, m
     monkeypatch.setattr("tickerloom.forecasting.solver._MAX_STEPS", 1)
     with pytest.raises(SparkRuntimeException, match="could not be fitted: .* did not settle"):
         QUERIES[name](spark, awkward_dir).collect()
+
+
+def test_a_fit_needs_no_more_memory_for_a_batch_of_more_tickers():
+    def peak_bytes(tickers):
+        knots = [{"ts": datetime(2024, 1, 1 + n), "seconds": float(n)} for n in range(KNOTS)]
+        outlines = [{"ticker": f"T{n // 3}", "knots": knots} for n in range(3 * tickers)]
+        batch = pa.record_batch({"outline": outlines, "data": [[1.0]] * len(outlines)})
+        tracemalloc.start()
+        try:
+            totals = _totals(iter([batch]), lambda _, data: data.to_numpy())
+            assert sum(total.item() == 3 for _, total in totals) == tickers
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(1_000) < 2 * peak_bytes(100)

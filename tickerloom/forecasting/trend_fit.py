@@ -28,6 +28,7 @@ from tickerloom.schemas import CLOSES
 KNOTS = 25
 BLOCK_BARS = 2_048
 
+_OUTLINES_AT_ONCE = 64
 _TICKERS_PER_SOLVE = 256
 _NOISE_UPDATES = 5
 _LEAST_VARIANCE = 1e-10
@@ -183,8 +184,16 @@ def _chunks(items: Iterator) -> Iterator[list]:
 def _totals(
     batches: Iterator[pa.RecordBatch], gram_of: Callable[[dict, pa.Array], np.ndarray]
 ) -> Totals:
-    """Each ticker's outline with the sum of the Gram matrices of its rows."""
-    rows = (row for batch in batches for row in zip(batch["outline"].to_pylist(), batch["data"]))
+    """Each ticker's outline with the sum of the Gram matrices of its rows.
+
+    Outlines are many times larger as Python objects than in Arrow, so few are converted at a time.
+    """
+    parts = (
+        batch.slice(start, _OUTLINES_AT_ONCE)
+        for batch in batches
+        for start in range(0, batch.num_rows, _OUTLINES_AT_ONCE)
+    )
+    rows = (row for part in parts for row in zip(part["outline"].to_pylist(), part["data"]))
     for _, group in groupby(rows, key=lambda row: row[0]["ticker"]):
         outline, data = next(group)
         first = gram_of(outline, data.values)
