Stop alert_outbox from replaying the quotes twice

Symptom: alert_outbox scanned the quotes seven times and computed every alert twice when the recipients were too many to broadcast.
Evidence: On 2.6 million quotes it read 19,003,332 rows. The 56 MB shuffle by ticker and its windows ran once to count hot reports and again for the join, and hot tickers were scanned anew to cut them into segments.
Fix: Rows that are measured before they are used are checkpointed: the new alerts, only if they must be counted, and the quotes of hot tickers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1183 -> 788 s, shuffle 2.94 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.46 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3838 -> 2452 s, shuffle 17.45 -> 8.40 GB, spill 0.00 -> 0.00 GB, read 19.73 -> 8.89 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1304 -> 738 s, shuffle 3.22 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.41 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -124,7 +124,7 @@ def replayed_poll_moves(quotes: DataFrame) -> DataFrame:
         timely = without_late(series.distinct(rows), series)
         return moves(timely_polls(timely), POLL_SERIES)
 
-    return per_series(resolve(quotes).drop("change_pct"), ["seq"], poll_moves)
+    return per_series(resolve(quotes).drop("change_pct"), ["seq"], poll_moves, costly=True)
 
 
 def alert_news_context(

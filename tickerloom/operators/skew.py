@@ -78,14 +78,22 @@ def lookup(
 
 
 def measured_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_bytes: Column, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_bytes: Column,
+    how: str = "inner",
+    *,
+    costly: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a table with few matches for each, which is broadcast if measured to fit.
 
-    A larger table is joined with the hot values of the first key salted.
+    A larger table is joined with the hot values of the first key salted. The rows are then counted
+    before they are joined, so pass ``costly`` if they should not be computed twice.
     """
     if fits_broadcast(table, row_bytes):
         return rows.join(F.broadcast(table), [*keys], how)
+    rows = checkpointed(rows) if costly else rows
     spread, repeated = _salted(rows, table, HotKeys.of(rows, keys[0]), keys[0])
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
