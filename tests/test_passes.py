@@ -7,10 +7,14 @@ from datetime import datetime
 
 import pytest
 
+from tests import awkward
+from tests.comparing import assert_same_rows
 from tickerloom.operators.alerts import MOVE_FIELDS, replayed_poll_moves
-from tickerloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys
+from tickerloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, fan_out
 from tickerloom.reporting.mail import alert_outbox, queue_alerts
 from tickerloom.schemas import QUOTE_TICKS, REPORT_RECIPIENTS
+from tickerloom.sources.inputs import Inputs
+from tickerloom.streaming.alerts import PriceMonitor
 
 
 def at(hour, minute=0):
@@ -89,7 +93,7 @@ def test_a_replay_reads_the_quotes_of_hot_tickers_once(session):
     quotes, passes = watched(session.createDataFrame(QUOTES, QUOTE_TICKS))
     assert HotKeys.of(session.createDataFrame(QUOTES, QUOTE_TICKS)).counts == {"BUSY": 7}
     replayed_poll_moves(quotes).collect()
-    assert passes() == 4
+    assert passes() == 3
 
 
 def test_a_replay_of_odd_quotes(session):
@@ -97,3 +101,52 @@ def test_a_replay_of_odd_quotes(session):
     found = moves.select("seq", "ticker", "move_pct").collect()
     assert sorted(found) == [(2, "BUSY", 50), (5, "BUSY", -50), (7, None, 100), (9, "T20", 25)]
     assert replayed_poll_moves(session.createDataFrame([], QUOTE_TICKS)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("sizes", "hot"),
+    [
+        ({"A": 30, "B": 5, "C": 4}, {"A": 30, "B": 5}),
+        ({"A": 30, "B": 5, "": 20, None: 200}, {"A": 30, "": 20}),
+        ({"A": 30}, {"A": 30}),
+        ({None: 30}, {}),
+        ({"A": 4, "B": 4}, {}),
+        (dict.fromkeys("ABCDEFGHIJKLMNO", 32), dict.fromkeys("ABCDEFGHIJKLMNO", 32)),
+    ],
+)
+def test_one_pass_finds_the_same_hot_keys(session, sizes, hot):
+    tickers = [(ticker,) for ticker, size in sizes.items() for _ in range(size)]
+    rows, passes = watched(session.createDataFrame(tickers, "ticker string"))
+    assert HotKeys.of(rows, costly=True).counts == hot
+    assert passes() == 1
+    assert HotKeys.of(rows).counts == hot
+
+
+def test_subscribers_are_computed_once_and_odd_ones_join_as_ever(session):
+    readers = [*(("A", reader) for reader in range(9)), ("A", 1), ("B", None), (None, 2), ("", 3)]
+    plain = session.createDataFrame(readers, "ticker string, reader int")
+    events = session.createDataFrame(
+        [("A", 1), ("A", 1), ("B", 2), (None, 3), ("", 4)], "ticker string, event int"
+    )
+    subscribers, passes = watched(plain)
+    assert_same_rows(fan_out(events, subscribers), plain.join(events, "ticker"))
+    assert passes() == 1
+    assert fan_out(events, plain.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize(("quotes", "moves"), [(QUOTES, [(2, 50), (5, -50), (9, 25)]), ([], [])])
+def test_the_monitor_on_odd_and_no_quotes(session, tmp_path, quotes, moves):
+    watchlists = [(0, "busy,BUSY,,t20", False, True, 25.0), (1, "busy", False, True, None)]
+    tables = {**awkward.tables(), "quote_ticks": quotes, "watchlists": watchlists}
+    inputs = Inputs(session, awkward.write_tables(tmp_path, tables))
+    monitor = PriceMonitor(inputs, f"{tmp_path}/job")
+    monitor.catch_up()
+    monitor.finish()
+    assert sorted(monitor.result().select("seq", "move_pct").collect()) == moves
+    assert monitor.outbox.read().count() == len(moves)
+
+
+def test_the_monitor_counts_a_micro_batch_once(session, awkward_dir, tmp_path):
+    batch, passes = watched(session.createDataFrame(QUOTES, QUOTE_TICKS))
+    PriceMonitor(Inputs(session, awkward_dir), str(tmp_path)).process(batch, 0)
+    assert passes() == 4

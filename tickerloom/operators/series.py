Find the hot keys of price_monitor_run in one pass

Symptom: price_monitor_run read its inputs again just to total their rows: the whole micro-batch once more, and the watchlists three times for each round of alerts.
Evidence: On 2.6 million quotes it read 14,768,974 rows. Spark cannot prune a micro-batch, so the total alone decoded all 2,626,000 quotes, and the watchlists and default tickers were scanned six times each.
Fix: Looking for hot keys no longer repeats costly rows. Their total is rolled up with the counts per key, and a fan-out computes its subscribers once for the count and the join. Plain scans are counted as they were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1055 -> 996 s, shuffle 2.02 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 1.70 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3124 -> 3041 s, shuffle 12.26 -> 12.00 GB, spill 0.00 -> 0.00 GB, read 19.36 -> 10.29 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1131 -> 1062 s, shuffle 2.18 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.68 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -219,7 +219,7 @@ def per_series(
     ``order`` must tell the rows of a key apart. Hot keys are measured on ``rows`` unless given.
     Their rows are passed over several times, so pass ``costly`` if they are more than a scan.
     """
-    hot = hot or HotKeys.of(rows, key)
+    hot = hot or HotKeys.of(rows, key, costly=costly)
     whole = WholeSeries((key,), tuple(order))
     if not hot.counts:
         return compute(rows, whole)

@@ -34,23 +34,30 @@ class HotKeys:
     part_rows: int = DEFAULT_HOT_KEY_ROWS
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str = "ticker", weight: int = 1) -> "HotKeys":
+    def of(
+        cls, rows: DataFrame, key: str = "ticker", weight: int = 1, *, costly: bool = False
+    ) -> "HotKeys":
         """Count the rows per key, which reads one column and shuffles only partial counts.
 
         A key is hot if it has more rows than half an average shuffle partition and than the
         setting ``spark.tickerloom.hotKeyRows``. So there are at most two hot keys per shuffle
         partition however large the table is, and anything with a row per hot key can be broadcast.
         ``weight`` lowers the setting for rows that will each turn into about that many.
+
+        The total of a plain scan is nearly free to count. That of ``costly`` rows is rolled up in
+        the same pass as their keys, where it is the greatest count.
         """
         conf = rows.sparkSession.conf
         floor = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))) // weight
         most = 2 * shuffle_partitions(rows)
-        large = rows.groupBy(key).count().where(f"count > {floor} AND {key} IS NOT NULL")
+        groups = rows.rollup(key) if costly else rows.where(F.isnotnull(key)).groupBy(key)
+        large = groups.count().where(f"count > {floor}")
         largest = large.orderBy(F.desc("count")).limit(most).collect()
         if not largest:
             return cls()
-        limit = max(1, floor, rows.count() // most)
-        counts = {value: count for value, count in largest if count > limit}
+        total = largest[0]["count"] if costly else rows.count()
+        limit = max(1, floor, total // most)
+        counts = {value: count for value, count in largest if value is not None and count > limit}
         return cls(counts, math.ceil(limit / _PARTS_PER_LIMIT))
 
     @classmethod
@@ -94,7 +101,7 @@ def measured_lookup(
     if fits_broadcast(table, row_bytes):
         return rows.join(F.broadcast(table), [*keys], how)
     rows = checkpointed(rows) if costly else rows
-    spread, repeated = _salted(rows, table, HotKeys.of(rows, keys[0]), keys[0])
+    spread, repeated = _salted(rows, table, HotKeys.of(rows, keys[0], costly=costly), keys[0])
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -108,9 +115,11 @@ def fan_out(events: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Each event once for every subscriber of its ticker.
 
     Here the output is what grows hot. Both sides are spread over all partitions, since either may
-    be small enough for Spark to broadcast, which would leave the other in a single task.
+    be small enough for Spark to broadcast, which would leave the other in a single task. The
+    subscribers are computed once, for both their count and the join.
     """
-    hot = HotKeys.of(subscribers, weight=_EVENTS_PER_TICKER)
+    subscribers = checkpointed(subscribers)
+    hot = HotKeys.of(subscribers, weight=_EVENTS_PER_TICKER, costly=True)
     if not hot.counts:
         return subscribers.join(events, "ticker")
     partitions = shuffle_partitions(events)
