@@ -15,6 +15,7 @@ from tickerloom.reporting.mail import alert_outbox, queue_alerts
 from tickerloom.schemas import QUOTE_TICKS, REPORT_RECIPIENTS
 from tickerloom.sources.inputs import Inputs
 from tickerloom.streaming.alerts import PriceMonitor
+from tickerloom.streaming.refresh import ReportRefresh
 
 
 def at(hour, minute=0):
@@ -146,7 +147,25 @@ def test_the_monitor_on_odd_and_no_quotes(session, tmp_path, quotes, moves):
     assert monitor.outbox.read().count() == len(moves)
 
 
-def test_the_monitor_counts_a_micro_batch_once(session, awkward_dir, tmp_path):
+@pytest.mark.parametrize("job_type", [PriceMonitor, ReportRefresh])
+def test_a_micro_batch_is_read_for_its_counts_its_hot_tickers_and_the_rest(
+    session, awkward_dir, tmp_path, job_type
+):
     batch, passes = watched(session.createDataFrame(QUOTES, QUOTE_TICKS))
-    PriceMonitor(Inputs(session, awkward_dir), str(tmp_path)).process(batch, 0)
-    assert passes() == 4
+    job_type(Inputs(session, awkward_dir), str(tmp_path)).process(batch, 0)
+    assert passes() == 3
+
+
+@pytest.mark.parametrize(
+    ("quotes", "prices"),
+    [
+        (QUOTES, {"BUSY": [100, 150, None, 75], "T20": [4, 5]}),
+        ([], {}),
+    ],
+)
+def test_refreshes_of_odd_and_no_quotes(session, tmp_path, quotes, prices):
+    tables = {**awkward.tables(), "quote_ticks": quotes}
+    inputs = Inputs(session, awkward.write_tables(tmp_path, tables))
+    refreshes = ReportRefresh(inputs, f"{tmp_path}/job").catch_up().orderBy("ticker", "tick_ts")
+    expected = [(ticker, price) for ticker, hourly in prices.items() for price in hourly]
+    assert refreshes.select("ticker", "price").collect() == expected

Take hot tickers out of a report_refresh_stream micro-batch once

Symptom: With a hot ticker, report_refresh_stream read each micro-batch of quotes five times, or four since the total is rolled up.
Evidence: On 2.6 million quotes it read 18,963,973 rows. Spark cannot prune a micro-batch, so cutting the hot ticker into segments and then processing it each decoded all 2,626,000 quotes to keep a tenth.
Fix: The quotes of hot tickers are checkpointed, and both steps read that. The monitor, price alert and live indicator streams share the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1247 -> 994 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 2.50 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3616 -> 3364 s, shuffle 14.37 -> 14.37 GB, spill 0.00 -> 0.00 GB, read 23.61 -> 15.13 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1050 -> 1070 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.44 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.quotes import resolve, without_late
 from tickerloom.operators.series import Series, per_series
-from tickerloom.operators.skew import HotKeys, lookup
+from tickerloom.operators.skew import lookup
 from tickerloom.sources import folders
 from tickerloom.sources.tables import Published, Table
 
@@ -86,5 +86,5 @@ def over_new_quotes(
         )
         return compute(without_late(unseen, series), series)
 
-    # Spark prunes neither columns nor rows of a micro-batch, so even a count reads all of it.
-    return per_series(resolve(batch), ["seq"], on_timely, hot=HotKeys.of(batch, costly=True))
+    # Spark prunes neither columns nor rows of a micro-batch, so every pass reads all of it.
+    return per_series(resolve(batch), ["seq"], on_timely, costly=True)
